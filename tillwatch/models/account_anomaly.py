@@ -15,7 +15,7 @@ from tillwatch.functions.numeric import finite
 from tillwatch.models.anomaly import MODEL_FIELDS, RAW_SCORE, AnomalyModel, isolate, with_verdict
 from tillwatch.models.per_account import TASK_ROWS, fit_in_tasks, split_by_size
 from tillwatch.models.projection import Projection, array_moments, moment_aggregates
-from tillwatch.operators.core.frames import arrow_schema, existing_columns, named, task_count
+from tillwatch.operators.core.frames import arrow_schema, cogrouped, existing_columns, named
 from tillwatch.operators.core.quantiles import group_medians, ranked_values, value_at
 from tillwatch.operators.core.sampling import RANDOM_KEY, oversampled, with_random_key
 from tillwatch.operators.risk import ANOMALY_RESULTS
@@ -112,7 +112,7 @@ def _grow_from_pools(
         return pa.Table.from_pylist([account | model.to_record()], schema)
 
     pools = sized.where(F.col(RANDOM_KEY) * F.col("rows") < pool_rows)
-    return pools.groupBy("account_id").cogroup(moments.groupBy("account_id")).applyInArrow(grow, fields)
+    return cogrouped(pools, moments, ["account_id"]).applyInArrow(grow, fields)
 
 
 def _score_in_pieces(
@@ -125,10 +125,8 @@ def _score_in_pieces(
         raw = model.raw_scores(np.column_stack(piece.select(features).columns))
         return piece.select(_IDENTITY).append_column(RAW_SCORE, pa.array(raw))
 
-    pieces, keys = F.ceil(F.col("rows") / task_rows), ["account_id", "piece"]
+    pieces = F.ceil(F.col("rows") / task_rows)
     dealt = sized.withColumn("piece", F.floor(F.col(RANDOM_KEY) * pieces))
     copies = models.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    left, right = (
-        side.repartition(task_count(sized.sparkSession), *keys).groupBy(*keys) for side in (dealt, copies)
-    )
-    return left.cogroup(right).applyInArrow(score, sized.select(*_IDENTITY).schema.add(RAW_SCORE, "double"))
+    schema = sized.select(*_IDENTITY).schema.add(RAW_SCORE, "double")
+    return cogrouped(dealt, copies, ["account_id", "piece"]).applyInArrow(score, schema)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.core.frames import arrow_schema, task_count
+from tillwatch.operators.core.frames import arrow_schema, grouped
 from tillwatch.session import checkpointed
 
 # The most rows of one account that a single task is given.
@@ -54,10 +54,9 @@ def fit_in_tasks(
             scores_field, pa.ListArray.from_arrays([0, len(scored)], scored, scores_field.type)
         )
 
-    spark = rows.sparkSession
-    accounts = rows.repartition(task_count(spark), "account_id").groupBy("account_id")
-    accounts.applyInArrow(fit_group, fields).write.parquet(path)
-    scores = spark.read.schema(fields).parquet(path).select("account_id", *keep, F.inline("scores"))
+    grouped(rows, ["account_id"]).applyInArrow(fit_group, fields).write.parquet(path)
+    saved = rows.sparkSession.read.schema(fields).parquet(path)
+    scores = saved.select("account_id", *keep, F.inline("scores"))
     return scores.select("trans_num", "account_id", "is_fraud", *keep, "score")
 
 

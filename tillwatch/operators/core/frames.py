@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -90,6 +90,17 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Groups for costly work, on all cores even if they have few bytes."""
+    return rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
+
+
+def cogrouped(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
+    """Matching groups of two tables. Naming the columns anew lets both stem from one table."""
+    first, second = (grouped(side.toDF(*side.columns), keys) for side in (left, right))
+    return first.cogroup(second)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of rows that come from fewer files than there are cores."""
     spark = rows.sparkSession

@@ -32,8 +32,9 @@ _LAMBERT_TERMS = {
     "_far": "_east + _north",
     "_angle": "2 * atan2(sqrt(_near), sqrt(_far))",
     "_sine": "2 * sqrt(_near * _far)",
-    "_lambert": f"""_angle - {FLATTENING / 2}D * ((_angle - _sine) * _p * (1 - _q) / _far
-                    + (_angle + _sine) * (1 - _p) * _q / (_near + 1e-300))""",
+    "_lambert": f"""_angle - {FLATTENING / 2}D * (
+        (_angle - _sine) * (_p + 1e-300) * (1 - _q) / _far
+        + (_angle + _sine) * (1 - _p) * _q / (_near + 1e-300))""",
 }
 
 # Geodesics from one point meet again within `_reach` of its antipode. The shortest is found by
@@ -43,7 +44,7 @@ _SWING_TERMS = {
     "_guess": "sqrt(4 * _north + pow(greatest(2 * sqrt(_east) - _reach, 0), 2))",
     "_root": "2 * sqrt(_north + _east * pow(_guess / (_reach + _guess), 2))",
     "_saving": """(_reach + _root) / 2 + 2 * _east / (_reach + _root) + 2 * _north / _root
-                  - 2 * sqrt(_far) - _reach * _north / _far / 2""",
+        - 2 * sqrt(_far) - _reach * _north / _far / 2""",
 }
 
 # The swing counts within about 2,500 km of the antipode.

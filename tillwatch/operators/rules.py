@@ -72,21 +72,50 @@ def check_rules(
 ) -> DataFrame:
     """Every transaction with `flag_names`, their stored text `rule_flags`, and `rule_triggered`."""
     transactions = transactions.drop(*RESULT_COLUMNS)
-    facts = _with_velocity(_with_time(transactions), transactions, settings.max_daily_transactions)
-    facts = _with_account(facts, accounts)
-    flags = [*_row_flags(transactions, settings), _velocity_flag(settings)]
-    return facts.select(*transactions.columns, *named(_results(flags)))
+    facts = with_rule_facts(transactions, accounts)
+    facts = with_velocity(facts, timed(transactions), settings.max_daily_transactions)
+    return facts.select(*transactions.columns, *named(rule_results(transactions, settings)))
 
 
 def immediate_violations(
     transactions: DataFrame, accounts: DataFrame, settings: RuleSettings = RuleSettings()
 ) -> DataFrame:
     """Add `violations` of the rules that need no other transaction. Works on streams too."""
-    facts = _with_account(_with_time(transactions), accounts)
     flags = [flag for flag in _row_flags(transactions, settings) if flag.is_violation]
+    facts = with_rule_facts(transactions, accounts)
     return facts.select(*transactions.columns, _names(flags).alias("violations"))
 
 
+def with_rule_facts(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add what the rules ask of a single row: `trans_ts`, its account's facts and `home_km`."""
+    require_columns(transactions, [TIME_COLUMN, "account_id"], "transactions")
+    facts = join_dimension(transactions, account_facts(accounts), "account_id", "left")
+    facts = computed_once(facts, "trans_ts", purchase_time())
+    if not has_columns(transactions, *MERCHANT):
+        return facts
+    return with_distance(facts, "home_km", ACCOUNT_HOME, MERCHANT)
+
+
+def with_velocity(facts: DataFrame, moments: DataFrame, above: int) -> DataFrame:
+    """Add `trans_24h`, counted among `moments`, where it exceeds `above`.
+
+    Leaving out the lower counts keeps that side of the join small.
+    """
+    busy = trailing_day_counts(moments).where(F.col("trans_24h") > above)
+    return facts.join(busy, MOMENT, "left")
+
+
+def rule_results(transactions: DataFrame, settings: RuleSettings) -> dict[str, Column]:
+    """The `RESULT_COLUMNS` for transactions like these, once facts and velocity are added."""
+    flags = [*_row_flags(transactions, settings), _velocity_flag(settings)]
+    violated = [indicator(flag.applies) for flag in flags if flag.is_violation]
+    return {
+        "flag_names": _names(flags),
+        "rule_flags": F.concat_ws(SEPARATOR, *[flag.text() for flag in flags]),
+        "rule_triggered": F.greatest(*violated),
+    }
+
+
 def is_young_account(settings: RuleSettings) -> Column:
     """Whether at `trans_ts` the account's age in whole days is within the limit, or negative."""
     return seconds_between("created_at", "trans_ts") < (settings.recent_account_days + 1) * DAY
@@ -119,10 +148,11 @@ def changed_flags(
             changed, "account_id", "left_semi"
         )
     )
-    results = _results([*_row_flags(affected, settings), _velocity_flag(settings)])
-    rows = _with_velocity(_with_time(affected.distinct()), affected, settings.max_daily_transactions)
+    results = rule_results(affected, settings)
+    rows = affected.distinct().withColumn("trans_ts", purchase_time())
+    rows = with_velocity(rows, timed(affected), settings.max_daily_transactions)
     for version, accounts in (("before", accounts_before), ("after", accounts_after)):
-        rows = _with_account(rows, accounts).select(
+        rows = with_rule_facts(rows, accounts).select(
             *rows.columns,
             results["flag_names"].alias(f"flags_{version}"),
             results["rule_triggered"].alias(f"triggered_{version}"),
@@ -139,8 +169,8 @@ def sweep_thresholds(
     settings: RuleSettings = RuleSettings(),
 ) -> DataFrame:
     """Back-test the amount, distance and velocity rules at several thresholds in one pass."""
-    facts = _with_velocity(_with_time(transactions), transactions, min(thresholds["velocity"]))
-    measures = _with_account(facts, accounts).select(
+    facts = with_rule_facts(transactions, accounts)
+    measures = with_velocity(facts, timed(transactions), min(thresholds["velocity"])).select(
         "is_fraud",
         finite("amt").alias("amount"),
         _distance_for_rule().alias("distance"),
@@ -160,31 +190,13 @@ def sweep_thresholds(
     return measures.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
-def _with_time(transactions: DataFrame) -> DataFrame:
-    require_columns(transactions, [TIME_COLUMN, "account_id"], "transactions")
-    return computed_once(transactions, "trans_ts", purchase_time())
-
-
-def _with_velocity(rows: DataFrame, history: DataFrame, above: int) -> DataFrame:
-    """Add `trans_24h` where it exceeds `above`; leaving out the rest keeps that join side small."""
-    busy = trailing_day_counts(timed(history)).where(F.col("trans_24h") > above)
-    return rows.join(busy, MOMENT, "left")
-
-
-def _with_account(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    facts = join_dimension(rows, account_facts(accounts), "account_id", "left")
-    if not has_columns(rows, *MERCHANT):
-        return facts
-    return with_distance(facts, "_distance_km", ACCOUNT_HOME, MERCHANT)
-
-
 def _has_home() -> Column:
     return F.col("home_lat").isNotNull() & F.col("home_long").isNotNull()
 
 
 def _distance_for_rule() -> Column:
     """Null without a home on record; with one, a place that cannot be located is endlessly far."""
-    return F.when(_has_home(), F.coalesce("_distance_km", F.lit(math.inf)))
+    return F.when(_has_home(), F.coalesce("home_km", F.lit(math.inf)))
 
 
 def _row_flags(transactions: DataFrame, settings: RuleSettings) -> list[Flag]:
@@ -204,7 +216,7 @@ def _row_flags(transactions: DataFrame, settings: RuleSettings) -> list[Flag]:
 
 
 def _location_flags(limit: float) -> list[Flag]:
-    whole_km = F.coalesce(F.rint("_distance_km").cast("bigint").cast("string"), F.lit("inf"))
+    whole_km = F.coalesce(F.rint("home_km").cast("bigint").cast("string"), F.lit("inf"))
     details = F.concat(whole_km, F.lit(f"km > {limit:.15g}km"))
     return [
         Flag(FAR_FROM_HOME, _distance_for_rule() > limit, details),
@@ -230,12 +242,3 @@ def _names(flags: Sequence[Flag]) -> Column:
     """The names of the flags that apply. `array_compact` would end code generation here."""
     names = [F.when(flag.applies, flag.name).otherwise("") for flag in flags]
     return F.array_remove(F.array(*names), "")
-
-
-def _results(flags: Sequence[Flag]) -> dict[str, Column]:
-    violated = [indicator(flag.applies) for flag in flags if flag.is_violation]
-    return {
-        "flag_names": _names(flags),
-        "rule_flags": F.concat_ws(SEPARATOR, *[flag.text() for flag in flags]),
-        "rule_triggered": F.greatest(*violated),
-    }

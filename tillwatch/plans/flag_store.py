@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import purchase_time
 from tillwatch.operators.core.frames import collect_within, require_columns, union_all
 from tillwatch.operators.core.ranking import latest_per_key
-from tillwatch.operators.rules import check_rules
-from tillwatch.operators.timeline import ACCOUNT_DAY, around_changes
+from tillwatch.operators.rules import is_young_account, rule_results, with_rule_facts, with_velocity
+from tillwatch.operators.timeline import ACCOUNT_DAY, around_changes, timed
 from tillwatch.session import checkpointed
 from tillwatch.settings import RuleSettings
 from tillwatch.sources.stored_tables import KeyedTable
@@ -18,9 +17,9 @@ MAX_BACKLOG_DAYS = 100_000
 class FlagStore:
     """The latest version of each transaction, flagged as if all had been checked together.
 
-    Only the velocity rule looks at other rows, and only 24 hours back. So a delivery can change
-    the flags of its account on its own date and the next, and judging those takes one more day
-    of history. Nothing else is checked or written again.
+    Only the velocity rule looks at other rows: 24 hours back, and only on young accounts. So a
+    delivery can change no flags but those of its young account on its own date and the next.
+    Rows are stored with the facts that the rules judged, and only those few are judged again.
     """
 
     def __init__(
@@ -37,48 +36,59 @@ class FlagStore:
         """Flag and store the history, each transaction once, unless the store has been started."""
         require_columns(history, ["trans_num"], "transactions")
         rows = history.distinct().withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
-        checked = check_rules(_with_date(rows), self._accounts, self._settings)
-        self.table.upsert(checked.sortWithinPartitions("trans_date"), "history")
-
-    def apply_by_day(self, deliveries: DataFrame) -> None:
-        """Merge whole days of deliveries in order of arrival; days merged earlier are skipped."""
-        require_columns(deliveries, ["trans_num", "received_at"], "deliveries")
-        day = F.col("received_at").cast("date")
-        days = collect_within(deliveries.select(day).distinct(), MAX_BACKLOG_DAYS, "days of deliveries")
-        for (date,) in sorted(days):
-            self.apply(deliveries.where(day == date), f"day-{date}")
+        flagged = self._flagged(self._with_facts(rows), timed(history, "trans_num").distinct())
+        self.table.upsert(flagged.sortWithinPartitions("trans_date"), "history")
 
     def apply(self, deliveries: DataFrame, batch: str) -> None:
         """Merge deliveries into a started store, unless a batch of that name has been merged."""
+        self._merge(self._with_facts(deliveries), batch)
+
+    def apply_by_day(self, deliveries: DataFrame) -> None:
+        """Merge deliveries one date of arrival at a time, skipping days merged as they are."""
+        facts, day = checkpointed(self._with_facts(deliveries)), F.col("received_at").cast("date")
+        days = collect_within(facts.groupBy(day).count(), MAX_BACKLOG_DAYS, "days of deliveries")
+        for date, rows in sorted(days):
+            self._merge(facts.where(day == date), f"day-{date}-of-{rows}-rows")
+
+    def _with_facts(self, transactions: DataFrame) -> DataFrame:
+        require_columns(transactions, ["trans_num", "received_at"], "deliveries")
+        return with_rule_facts(transactions, self._accounts).withColumns(
+            {"trans_date": F.col("trans_ts").cast("date"), "young": is_young_account(self._settings)}
+        )
+
+    def _flagged(self, facts: DataFrame, moments: DataFrame) -> DataFrame:
+        counted = with_velocity(facts, moments, self._settings.max_daily_transactions)
+        return counted.withColumns(rule_results(facts, self._settings)).drop("trans_24h")
+
+    def _merge(self, facts: DataFrame, batch: str) -> None:
         if batch in self.table.batches():
             return
-        winners = checkpointed(self._winners(deliveries))
-        context = checkpointed(
-            union_all([self._neighbours(winners), winners.drop("replaced").withColumn("due", F.lit(True))])
-        )
-        changes = check_rules(context, self._accounts, self._settings).where(
-            F.col("due") & ~F.col("rule_flags").eqNullSafe(F.col("stored_flags"))
-        )
+        winners = checkpointed(self._winners(facts))
+        arrivals = winners.drop("replaced").withColumn("due", F.lit(True))
+        context = checkpointed(union_all([self._neighbours(winners), arrivals]))
+        is_news = F.col("due") & ~F.col("rule_flags").eqNullSafe(F.col("stored_flags"))
+        changes = self._flagged(context, context.where("young")).where(is_news)
         self.table.upsert(changes.drop("due", "stored_flags"), batch)
 
-    def _winners(self, deliveries: DataFrame) -> DataFrame:
-        """The deliveries newer than what is stored, with the account and date they have `replaced`."""
-        stored = self.table.lookup(deliveries).select(
-            "trans_num", F.col("received_at").alias("stored_at"), F.struct(*ACCOUNT_DAY).alias("replaced")
+    def _winners(self, facts: DataFrame) -> DataFrame:
+        """The deliveries newer than what is stored, each with the place of the row it `replaced`."""
+        stored = self.table.lookup(facts).select(
+            "trans_num",
+            F.col("received_at").alias("stored_at"),
+            F.struct(*ACCOUNT_DAY, "young").alias("replaced"),
         )
         return (
-            _with_date(latest_per_key(deliveries, ["trans_num"], "received_at"))
+            latest_per_key(facts, ["trans_num"], "received_at")
             .join(stored, "trans_num", "left")
             .where(F.col("stored_at").isNull() | (F.col("received_at") > F.col("stored_at")))
             .drop("stored_at")
         )
 
     def _neighbours(self, winners: DataFrame) -> DataFrame:
-        """The stored rows within a day of a change; `due` marks those whose flags may change."""
-        changes = winners.select(F.inline(F.array(F.struct(*ACCOUNT_DAY), "replaced")))
-        nearby = around_changes(self.table.read(), changes).join(winners, "trans_num", "left_anti")
-        return nearby.withColumnRenamed("rule_flags", "stored_flags")
-
-
-def _with_date(transactions: DataFrame) -> DataFrame:
-    return transactions.withColumn("trans_date", purchase_time().cast("date"))
+        """The stored rows near to where a row of a young account has come or gone."""
+        places = winners.select(F.inline(F.array(F.struct(*ACCOUNT_DAY, "young"), "replaced")))
+        return (
+            around_changes(self.table.read().where("young"), places.where("young"))
+            .join(winners, "trans_num", "left_anti")
+            .withColumnRenamed("rule_flags", "stored_flags")
+        )

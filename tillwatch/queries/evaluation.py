@@ -140,7 +140,7 @@ WITH mixes AS (
     FROM mixes LEFT JOIN (SELECT *, unnest(range(11)) AS rule_tenths FROM {sql.LABELLED_RESULTS})
         USING (rule_tenths)
 )
-SELECT * EXCLUDE tn, {sql.F1_SCORE},
+SELECT rule_tenths, anomaly_tenths, classifier_tenths, tp, fp, fn, {sql.F1_SCORE},
     (row_number() OVER (ORDER BY f1_score DESC, rule_tenths, anomaly_tenths))::INT AS place
 FROM (SELECT rule_tenths, anomaly_tenths, classifier_tenths, {sql.confusion("alert")}
       FROM verdicts GROUP BY ALL)"""

@@ -73,7 +73,7 @@ WITH reduced AS (
 SELECT * EXCLUDE (b1, b2, hl, hp, hq, near, east, north, far, angle, reach, guess, root),
     CASE WHEN {valid_point(lat, long)} AND {valid_point("merch_lat", "merch_long")}
     THEN 6378.137e0 * (angle
-        - {flattening} / 2 * ((angle - sin(angle)) * hp * (1 - hq) / far
+        - {flattening} / 2 * ((angle - sin(angle)) * (hp + 1e-300) * (1 - hq) / far
                               + (angle + sin(angle)) * (1 - hp) * hq / (near + 1e-300))
         - if(far < 0.04, (reach + root) / 2 + 2 * east / (reach + root) + 2 * north / root
                          - 2 * sqrt(far) - reach * north / far / 2, 0))

@@ -22,6 +22,9 @@ SESSION_DEFAULTS = {
     SPLIT_SKEWED_JOINS: "true",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Stores and streams run the same plans batch after batch: keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -1,6 +1,9 @@
 """Thresholds, weights and model parameters, with their defaults."""
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, fields, replace
+
+from tillwatch.errors import InputError
 
 
 @dataclass(frozen=True)
@@ -69,3 +72,18 @@ class Settings:
     classifier: ClassifierSettings = ClassifierSettings()
     risk: RiskSettings = RiskSettings()
     merchants: MerchantSettings = MerchantSettings()
+
+    def changed(self, assignments: Iterable[str]) -> "Settings":
+        """These settings with assignments such as `rules.max_amount=2000`; lists take commas."""
+        settings = self
+        for assignment in assignments:
+            path, _, text = assignment.partition("=")
+            group_name, _, name = path.partition(".")
+            try:
+                group = vars(settings)[group_name]
+                kind = {field.name: field.type for field in fields(group)}[name]
+                value = kind(text) if kind in (int, float, str) else tuple(text.split(","))
+            except (KeyError, ValueError):
+                raise InputError(f"not a valid setting: {assignment}") from None
+            settings = replace(settings, **{group_name: replace(group, **{name: value})})
+        return settings

@@ -1,15 +1,15 @@
 """Streams of Parquet files: a live landing folder, or a stored table replayed for a backfill."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillwatch.functions.times import epoch_seconds
 from tillwatch.sources.files import list_matching
+from tillwatch.sources.schemas import COLUMN_TYPES, schema_text
 
 REPLAY_BATCHES = 3
 
@@ -22,10 +22,11 @@ class Replay(NamedTuple):
 
 
 def file_feed(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, columns: Iterable[str], files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the declared schema."""
-    reader = spark.readStream.schema(schema)
+    """The Parquet files that land in a folder, as a stream of known columns in their declared types."""
+    declared = {name: COLUMN_TYPES[name] for name in columns if name in COLUMN_TYPES}
+    reader = spark.readStream.schema(schema_text(declared))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -36,7 +37,7 @@ def replay(table: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> Repl
     rows = table.count()
     table.write.option("maxRecordsPerFile", math.ceil(rows / batches)).parquet(folder)
     files = len(list_matching(table.sparkSession, f"{folder}/*.parquet"))
-    return Replay(file_feed(table.sparkSession, folder, table.schema, max(1, files // batches)), rows)
+    return Replay(file_feed(table.sparkSession, folder, table.columns, max(1, files // batches)), rows)
 
 
 def replay_in_order(
@@ -48,4 +49,4 @@ def replay_in_order(
     borders = table.select(second.alias("second")).approxQuantile("second", fractions, 0.01)
     for start, end in pairwise([-math.inf, *borders, math.inf]):
         table.where((second > start) & (second <= end)).write.mode("append").parquet(folder)
-        yield file_feed(table.sparkSession, folder, table.schema)
+        yield file_feed(table.sparkSession, folder, table.columns)
