@@ -92,11 +92,11 @@ def test_a_sample_depends_on_content_and_seed_only(spark, skewed, monkeypatch):
     assert_same_rows(sampling.sample_rows(rearranged, 5000, 1), skewed)
 
 
-def test_a_sample_per_group_takes_small_groups_whole(spark, skewed):
-    drawn = sampling.sample_per_group(frame(spark, skewed), "key", 5, 1)
+def test_a_stratified_sample_takes_small_strata_whole(spark, skewed):
+    drawn = sampling.sample_strata(frame(spark, skewed), "key", 5, 1)
     sizes = Counter(key for key, _ in skewed)
     expected = [(key, size, min(size, 5)) for key, size in sizes.items()]
-    assert_same_rows(drawn.groupBy("key", "group_rows").count(), expected)
+    assert_same_rows(drawn.groupBy("key", "stratum_rows").count(), expected)
 
 
 def test_draws_with_replacement_are_independent(spark):

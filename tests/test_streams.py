@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -13,7 +13,6 @@ from tests.making import (
     DELIVERY_COLUMNS,
     NAN,
     START,
-    at,
     by_key,
     holder,
     holders,
@@ -25,7 +24,7 @@ from tests.making import (
 from tillwatch.models.anomaly import fit_anomaly_model, score_anomalies
 from tillwatch.models.classifier import train_classifier
 from tillwatch.models.features import prepared
-from tillwatch.operators.core import frames
+from tillwatch.operators.core import joins
 from tillwatch.settings import ClassifierSettings
 from tillwatch.streaming import alerts, monitors
 from tillwatch.streaming.adaptive import adaptive_scores
@@ -77,7 +76,7 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(deliver, folder, written_befo
 
 
 def test_accounts_too_large_to_broadcast_are_joined_with_salt(spark, deliver, folder, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     far = [purchase(str(n), merch_lat=0.0) for n in range(50)]
     feed = deliver(*far, *far, purchase("near"), purchase("unowned", account_id=None, amt=2000.0))
     found = alerts.rule_alerts(feed, holders(spark, [holder()]), folder).catch_up(expected_rows=100)

@@ -14,8 +14,9 @@ from tillwatch.errors import InputError
 from tillwatch.functions.numeric import finite
 from tillwatch.models.anomaly import MODEL_FIELDS, RAW_SCORE, AnomalyModel, isolate, with_verdict
 from tillwatch.models.per_account import TASK_ROWS, fit_in_tasks, split_by_size
-from tillwatch.models.projection import Projection, array_moments, moment_aggregates
+from tillwatch.models.projection import Projection, array_moments, filled, moment_aggregates
 from tillwatch.operators.core.frames import arrow_schema, cogrouped, existing_columns, named
+from tillwatch.operators.core.joins import join_summary
 from tillwatch.operators.core.quantiles import group_medians, ranked_values, value_at
 from tillwatch.operators.core.sampling import RANDOM_KEY, oversampled, with_random_key
 from tillwatch.operators.risk import ANOMALY_RESULTS
@@ -73,18 +74,8 @@ def _grown(
 def _fit_large(
     rows: DataFrame, features: list[str], path: str, settings: AnomalySettings, task_rows: int
 ) -> DataFrame:
-    medians = group_medians(rows, "account_id", features).select(
-        "account_id", F.array(*features).alias("medians")
-    )
-    fills = [F.coalesce(F.get("medians", index), F.lit(0.0)) for index in range(len(features))]
-    gapless = checkpointed(
-        with_random_key(rows, settings.seed)
-        .join(medians, "account_id", "left")
-        .withColumns({name: F.coalesce(name, fill) for name, fill in zip(features, fills, strict=True)})
-        .withColumn("medians", F.array(*fills))
-    )
-    moments = checkpointed(gapless.groupBy("account_id", "medians").agg(*moment_aggregates(features)))
-    sized = gapless.drop("medians").join(moments.select("account_id", "rows"), "account_id")
+    sized = checkpointed(_filled_per_account(rows, features, settings.seed))
+    moments = sized.groupBy("account_id", "medians").agg(*moment_aggregates(features))
     models = checkpointed(_grow_from_pools(sized, moments, features, settings))
     raw = checkpointed(_score_in_pieces(sized, models, features, task_rows))
 
@@ -98,6 +89,19 @@ def _fit_large(
     return scored.select(*_IDENTITY, *ANOMALY_RESULTS)
 
 
+def _filled_per_account(rows: DataFrame, features: list[str], seed: int) -> DataFrame:
+    """The rows without gaps, with a random key and their account's `medians` and size as `rows`."""
+    accounts = (
+        rows.groupBy("account_id")
+        .agg(F.count("*").alias("rows"))
+        .join(group_medians(rows, "account_id", features), "account_id", "left")
+        .select("account_id", "rows", F.array(*map(F.zeroifnull, features)).alias("medians"))
+    )
+    medians = {name: F.col("medians")[index] for index, name in enumerate(features)}
+    joined = join_summary(with_random_key(rows, seed), accounts, ["account_id"])
+    return joined.withColumns(filled(medians))
+
+
 def _grow_from_pools(
     sized: DataFrame, moments: DataFrame, features: list[str], settings: AnomalySettings
 ) -> DataFrame:

@@ -23,8 +23,8 @@ def split_by_size(rows: DataFrame, task_rows: int) -> tuple[DataFrame, DataFrame
     large = checkpointed(sizes.where(F.col("count") > task_rows).select("account_id"))
     if large.isEmpty():
         return rows, None
-    large_rows = checkpointed(rows.join(large, "account_id", "left_semi"))
-    return rows.join(large, "account_id", "left_anti"), large_rows
+    marked = checkpointed(rows.join(large.withColumn("_large", F.lit(True)), "account_id", "left"))
+    return marked.where("_large IS NULL").drop("_large"), marked.where("_large").drop("_large")
 
 
 def fit_in_tasks(

@@ -9,7 +9,8 @@ from tillwatch.functions.times import (
     purchase_time,
     whole_days_between,
 )
-from tillwatch.operators.core.frames import join_dimension, require_columns
+from tillwatch.operators.core.frames import require_columns
+from tillwatch.operators.core.joins import join_dimension
 from tillwatch.operators.geodesy import ACCOUNT_HOME, MERCHANT, ROW_HOME, with_distance
 from tillwatch.settings import RuleSettings
 

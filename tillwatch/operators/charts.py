@@ -22,9 +22,10 @@ from tillwatch.operators.core.frames import (
     union_all,
     zero_filled,
 )
+from tillwatch.operators.core.joins import join_summary
 from tillwatch.operators.core.quantiles import quartiles, ranked_values
 from tillwatch.operators.core.ranking import top_rows
-from tillwatch.operators.core.sampling import sample_per_group
+from tillwatch.operators.core.sampling import sample_strata
 from tillwatch.operators.evaluation import ANOMALY_MODEL, CLASSIFIER
 from tillwatch.operators.geodesy import MERCHANT, ROW_HOME, with_distance
 from tillwatch.operators.risk import ANOMALY_RESULTS, CLASSIFIER_RESULTS
@@ -86,7 +87,7 @@ def box_stats(rows: DataFrame, key: str, value: Column) -> DataFrame:
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        ranked.join(boxes, key)
+        join_summary(ranked, boxes, [key])
         .groupBy(key)
         .agg(
             F.sum("copies").alias("row_count"),
@@ -198,8 +199,9 @@ def amount_by_score(anomaly_scores: DataFrame, classifier_scores: DataFrame) ->
 def risk_scatter(assessment: DataFrame, per_level: int = 1000, seed: int = 42) -> DataFrame:
     """Points of risk against amount, drawn level by level so that rare levels stay visible."""
     points = assessment.select("risk_level", "trans_num", "risk_score", finite("amt").alias("amt"))
-    drawn = sample_per_group(points, "risk_level", per_level, seed)
-    return drawn.select("risk_level", F.col("group_rows").alias("level_rows"), *points.columns[1:])
+    drawn = sample_strata(checkpointed(points), "risk_level", per_level, seed)
+    level_rows = F.col("stratum_rows").alias("level_rows")
+    return drawn.select("risk_level", level_rows, "trans_num", "risk_score", "amt")
 
 
 def pair_scores(anomaly_scores: DataFrame, classifier_scores: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ pass is made of aggregations and joins, so no node's neighbours are ever gathere
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.core.joins import join_summary
 from tillwatch.session import checkpointed
 
 
@@ -30,14 +31,14 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _lift_greater(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to its least neighbour instead."""
     least = _least_neighbours(links).withColumnRenamed("node", "root")
-    lifted = links.join(least, "root", "left")
+    lifted = join_summary(links, least, ["root"], "left")
     return lifted.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _gather_lesser(links: DataFrame) -> DataFrame:
     """Link each node, and its lesser neighbours, to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    gathered = links.join(_least_neighbours(links), "node")
+    gathered = join_summary(links, _least_neighbours(links), ["node"])
     return gathered.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 

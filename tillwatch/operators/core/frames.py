@@ -1,4 +1,4 @@
-"""Small helpers for checking, reshaping and joining DataFrames."""
+"""Small helpers for checking, reshaping and fetching DataFrames."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -11,9 +11,6 @@ from pyspark.sql.types import StructType
 
 from tillwatch.errors import InputError
 
-MAX_BROADCAST_BYTES = 64 * 2**20
-SALTS = 32
-
 
 def require_columns(rows: DataFrame, columns: Iterable[str], name: str) -> None:
     """Stop unless the input called `name` has all the columns."""
@@ -102,25 +99,7 @@ def cogrouped(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasC
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that come from fewer files than there are cores."""
-    spark = rows.sparkSession
-    if not 0 < len(rows.inputFiles()) < spark.sparkContext.defaultParallelism:
+    """Share the rows of a lone file among all cores: it often has just one row group to read."""
+    if len(rows.inputFiles()) != 1:
         return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism)
-
-
-def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:
-    """Join rows, of which one key may hold a large share, to a table with one row per key.
-
-    In a batch, adaptive execution broadcasts the dimension if it measures small and splits hot
-    keys if not. Stateful streams run without it, so there the dimension is measured here, and
-    salted if it is too large to broadcast.
-    """
-    if not rows.isStreaming:
-        return rows.join(dimension, key, how)
-    size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(dimension), key, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

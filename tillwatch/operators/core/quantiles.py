@@ -24,7 +24,7 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: ColumnOrName) ->
     """One row per group and distinct `value`, to be aggregated with `quantile` or `value_at`.
 
     `copies` counts the value's rows, `up_to` the group's rows up to and with it, and `total`
-    all rows of the group.
+    all rows of the group, whose values add up to `value_sum`.
     """
     values = rows.select(*keys, as_column(value).alias("value")).where(F.col("value").isNotNull())
     return _ranked(values.groupBy(*keys, "value").agg(F.count("*").alias("copies")), keys)
@@ -86,8 +86,8 @@ def column_medians(rows: DataFrame) -> dict[str, float | None]:
 
 
 def _ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    ordered = order_within(counts, keys, ["value"])
-    return ordered.with_sums({"up_to": "copies"}, totals={"total": "copies"}).rows()
+    totals = {"total": "copies", "value_sum": F.col("value") * F.col("copies")}
+    return order_within(counts, keys, ["value"]).with_sums({"up_to": "copies"}, totals).rows()
 
 
 def _bracket_counts(rows: DataFrame, brackets: dict[str, list[float]]) -> DataFrame:

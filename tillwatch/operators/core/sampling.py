@@ -9,11 +9,13 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.core.frames import collect_within
 from tillwatch.operators.core.ordering import order_within
 from tillwatch.operators.core.ranking import top_per_group
 
 RANDOM_KEY = "_random"
 COPIES_PER_TASK = 16_384
+MAX_STRATA = 1000
 
 
 def uniform(*parts: Column | str) -> Column:
@@ -37,16 +39,21 @@ def with_random_key(rows: DataFrame, seed: int) -> DataFrame:
 
 def sample_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """Exactly `size` rows without replacement, or all if there are fewer."""
-    return with_random_key(rows, seed).orderBy(RANDOM_KEY, *rows.columns).limit(size).drop(RANDOM_KEY)
+    shuffled = with_random_key(rows, seed).orderBy(RANDOM_KEY, *rows.columns)
+    return shuffled.limit(size).drop(RANDOM_KEY)
 
 
-def sample_per_group(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """Exactly `size` rows of each group, or all of a smaller one, with its size as `group_rows`."""
-    sizes = rows.groupBy(key).agg(F.count("*").alias("group_rows"))
+def sample_strata(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
+    """Exactly `size` rows for each of the few values of a text column, or all if it has fewer.
+
+    `stratum_rows` gives the number of rows that each was drawn from.
+    """
+    sizes = collect_within(rows.groupBy(key).count(), MAX_STRATA, f"values of {key}")
+    cases = [F.when(F.col(key).eqNullSafe(stratum), count) for stratum, count in sizes]
     candidates = (
         with_random_key(rows, seed)
-        .join(sizes, key)
-        .where(F.col(RANDOM_KEY) * F.col("group_rows") < oversampled(size))
+        .withColumn("stratum_rows", F.coalesce(*cases, F.lit(0).cast("bigint")))
+        .where(F.col(RANDOM_KEY) * F.col("stratum_rows") < oversampled(size))
     )
     drawn = top_per_group(candidates, [key], [RANDOM_KEY, *rows.columns], size)
     return drawn.drop(RANDOM_KEY, "place")
@@ -54,11 +61,10 @@ def sample_per_group(rows: DataFrame, key: str, size: int, seed: int) -> DataFra
 
 def sample_with_replacement(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """`size` independent draws, numbered from 1 as `draw_no`; none from an empty table."""
-    population = rows.count()
     numbered = order_within(rows, [], rows.columns).with_position("_row", first=0).rows()
-    draws = rows.sparkSession.range(1, size + 1).toDF("draw_no")
-    drawn_row = F.floor(uniform(F.lit(seed), "draw_no") * population)
-    return draws.withColumn("_row", drawn_row).join(numbered, "_row").select("draw_no", *rows.columns)
+    drawn_row = F.floor(uniform(F.lit(seed), "draw_no") * rows.count())
+    draws = rows.sparkSession.range(1, size + 1).toDF("draw_no").withColumn("_row", drawn_row)
+    return draws.join(numbered, "_row").select("draw_no", *rows.columns)
 
 
 def _numbered_copies(rows: DataFrame) -> DataFrame:

@@ -74,19 +74,15 @@ def describe_risk(assessed: DataFrame) -> DataFrame:
     groups = F.explode(F.array("risk_level", F.lit("All"))).alias("risk_level")
     ranked = ranked_values(assessed.select(groups, "risk_score"), ["risk_level"], "risk_score")
     value, copies = F.col("value"), F.col("copies")
-    centres = ranked.groupBy("risk_level").agg((F.sum(value * copies) / F.sum(copies)).alias("mean"))
-    squares = F.sum(copies * F.pow(value - F.col("mean"), 2))
-    described = (
-        ranked.join(centres, "risk_level")
-        .groupBy("risk_level")
-        .agg(
-            F.sum(copies).alias("row_count"),
-            F.max("mean").alias("mean"),
-            F.sqrt(F.try_divide(squares, F.sum(copies) - 1)).alias("std"),
-            F.min(value).alias("min"),
-            *quartiles(),
-            F.max(value).alias("max"),
-        )
+    mean = F.col("value_sum") / F.col("total")
+    variance = F.try_divide(F.sum(copies * F.pow(value - mean, 2)), F.sum(copies) - 1)
+    described = ranked.groupBy("risk_level").agg(
+        F.sum(copies).alias("row_count"),
+        F.max(mean).alias("mean"),
+        F.sqrt(variance).alias("std"),
+        F.min(value).alias("min"),
+        *quartiles(),
+        F.max(value).alias("max"),
     )
     all_rows = F.max("row_count").over(Window.partitionBy())
     share = percent("row_count", all_rows).alias("share_pct")

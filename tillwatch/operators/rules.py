@@ -16,13 +16,8 @@ from tillwatch.functions.flags import SEPARATOR, violation_text
 from tillwatch.functions.numeric import finite, indicator, is_one, percent
 from tillwatch.functions.times import DAY, TIME_COLUMN, is_unreadable, purchase_time, seconds_between
 from tillwatch.operators.accounts import account_facts
-from tillwatch.operators.core.frames import (
-    computed_once,
-    has_columns,
-    join_dimension,
-    named,
-    require_columns,
-)
+from tillwatch.operators.core.frames import computed_once, has_columns, named, require_columns
+from tillwatch.operators.core.joins import join_dimension
 from tillwatch.operators.geodesy import ACCOUNT_HOME, MERCHANT, with_distance
 from tillwatch.operators.timeline import MOMENT, timed, trailing_day_counts
 from tillwatch.session import checkpointed

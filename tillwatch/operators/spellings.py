@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.errors import InputError
 from tillwatch.functions.numeric import is_one
 from tillwatch.operators.core.components import component_roots
+from tillwatch.operators.core.joins import join_summary
 from tillwatch.operators.merchants import listed_names, with_merchant_name
 from tillwatch.session import checkpointed
 from tillwatch.settings import MerchantSettings
@@ -67,7 +68,7 @@ def cluster_spellings(transactions: DataFrame) -> DataFrame:
         F.sum("transactions").alias("cluster_transactions"),
         F.sum("fraud_rows").alias("cluster_fraud_rows"),
     )
-    return clustered.select("root", "merchant_name").join(clusters, "root").drop("root")
+    return join_summary(clustered.select("root", "merchant_name"), clusters, ["root"]).drop("root")
 
 
 def _name_counts(transactions: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from tillwatch.functions.times import (
     seconds_between,
 )
 from tillwatch.operators.core.frames import computed_once
+from tillwatch.operators.core.joins import join_summary
 from tillwatch.operators.core.ordering import OrderedGroups, order_within
 from tillwatch.operators.geodesy import MERCHANT, is_valid_point, with_distance
 
@@ -71,8 +72,9 @@ def around_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
         .agg((F.max("shift") >= 0).alias("due"))
     )
     # The plain range of dates reaches the scan, which then skips the bulk of the history.
-    period = days.agg(F.date_sub(F.min("trans_date"), 1), F.date_add(F.max("trans_date"), 1)).first()
-    return history.where(F.col("trans_date").between(*period)).join(reach, ACCOUNT_DAY)
+    date = F.col("trans_date")
+    first, last = days.agg(F.min(date) - 1, F.max(date) + 1).first()
+    return join_summary(history.where(date.between(first, last)), reach, ACCOUNT_DAY)
 
 
 def velocities(transactions: DataFrame) -> DataFrame:

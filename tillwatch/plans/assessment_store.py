@@ -36,16 +36,13 @@ class AssessmentStore:
         applied = self.table.batches()
         if batch in applied:
             return
-        parts = []
-        for table, (latest, signal) in zip((flags, anomaly_scores, classifier_scores), _SIGNALS.items()):
-            require_columns(table, ["trans_num", "run_id", "row_no", signal], f"table of {signal}")
-            parts.append(table.select("trans_num", F.struct("run_id", "row_no", signal).alias(latest)))
-        known = union_all(parts)
+        tables = zip((flags, anomaly_scores, classifier_scores), _SIGNALS, strict=True)
+        merged = _latest_rows(union_all(_as_struct(table, name) for table, name in tables))
         if applied:
-            known = known.unionByName(self.table.lookup(known).select(*known.columns))
-        merged = known.groupBy("trans_num").agg(*[F.max(latest).alias(latest) for latest in _SIGNALS])
-        signals = merged.withColumns({signal: F.col(latest)[signal] for latest, signal in _SIGNALS.items()})
-        self.table.upsert(with_risk(signals.fillna(0, ["rule_triggered"]), self._settings), batch)
+            merged = _latest_rows(union_all([merged, self.table.lookup(merged)]))
+        signals = {signal: F.col(latest)[signal] for latest, signal in _SIGNALS.items()}
+        filled = merged.withColumns(signals).fillna(0, ["rule_triggered"])
+        self.table.upsert(with_risk(filled, self._settings), batch)
 
     def apply_in_batches(
         self, flags: DataFrame, anomaly_scores: DataFrame, classifier_scores: DataFrame, batches: int = 3
@@ -68,3 +65,13 @@ class AssessmentStore:
             .where(F.col("flag_run_id").isNotNull())
             .select("trans_num", "flag_run_id", *_SIGNALS.values(), "risk_score", "risk_level")
         )
+
+
+def _as_struct(results: DataFrame, name: str) -> DataFrame:
+    fields = ["run_id", "row_no", _SIGNALS[name]]
+    require_columns(results, ["trans_num", *fields], f"table of {_SIGNALS[name]}")
+    return results.select("trans_num", F.struct(*fields).alias(name))
+
+
+def _latest_rows(candidates: DataFrame) -> DataFrame:
+    return candidates.groupBy("trans_num").agg(*[F.max(name).alias(name) for name in _SIGNALS])

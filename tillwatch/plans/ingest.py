@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.core.frames import require_columns
+from tillwatch.operators.core.joins import join_summary
 from tillwatch.session import checkpointed
 from tillwatch.sources.account_documents import (
     accepted_accounts,
@@ -33,7 +34,7 @@ class Intake:
         for table, rows in ((self.quarantine, rejected), (self.accepted, accepted)):
             if table.batches():
                 loaded = table.read().select(file_key).distinct()
-                rows = rows.join(loaded, file_key, "left_anti").select(*rows.columns)
+                rows = join_summary(rows, loaded, [file_key], "left_anti").select(*rows.columns)
             table.append(rows, batch)
 
 

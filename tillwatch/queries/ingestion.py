@@ -120,16 +120,19 @@ def account_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-ACCOUNT_UPSERT_SQL = f"""
+MERGED_ACCOUNTS = f"""(
 WITH winners AS (
-    SELECT * FROM {_ACCEPTED_UPLOADS}
-    QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY received_at DESC, upload_id DESC) = 1
+    SELECT * FROM {_ACCEPTED_UPLOADS} QUALIFY row_number()
+        OVER (PARTITION BY account_id ORDER BY received_at DESC, upload_id DESC) = 1
 )
 SELECT account_id,
     if(account_id IN (SELECT account_id FROM accounts), 'updated', 'inserted') AS action,
     upload_id, city, lat, long, account_creation_date, email
 FROM winners
 UNION ALL
-SELECT account_id, 'kept', NULL, city, {sql.finite("lat")}, {sql.finite("long")},
-    account_creation_date, email
-FROM accounts ANTI JOIN winners USING (account_id)"""
+SELECT account_id, 'kept', NULL, city, lat, long, account_creation_date, email
+FROM accounts ANTI JOIN winners USING (account_id))"""
+
+ACCOUNT_UPSERT_SQL = f"""
+SELECT * REPLACE ({sql.finite("lat")} AS lat, {sql.finite("long")} AS long)
+FROM {MERGED_ACCOUNTS}"""

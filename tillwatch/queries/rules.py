@@ -17,7 +17,7 @@ from tillwatch.plans.detection import run_rule_check
 from tillwatch.plans.flag_store import FlagStore
 from tillwatch.queries import inputs
 from tillwatch.queries import sql_terms as sql
-from tillwatch.queries.ingestion import ACCOUNT_UPSERT_SQL
+from tillwatch.queries.ingestion import MERGED_ACCOUNTS
 from tillwatch.session import new_work_folder
 
 
@@ -105,7 +105,7 @@ SELECT DISTINCT trans_num, earlier.account_id,
     earlier.flag_names AS flags_before, later.flag_names AS flags_after,
     earlier.rule_triggered AS triggered_before, later.rule_triggered AS triggered_after
 FROM {checked_sql()} AS earlier
-JOIN {checked_sql(accounts=f"({ACCOUNT_UPSERT_SQL})")} AS later USING (trans_num)
+JOIN {checked_sql(accounts=MERGED_ACCOUNTS)} AS later USING (trans_num)
 WHERE flags_before <> flags_after"""
 
 

@@ -12,6 +12,7 @@ from tillwatch.functions.numeric import finite
 from tillwatch.functions.text import non_empty, trimmed
 from tillwatch.functions.times import TIME_COLUMN, calendar_date, purchase_time
 from tillwatch.operators.core.frames import computed_once, named
+from tillwatch.operators.core.joins import join_summary
 from tillwatch.operators.core.ordering import order_within
 from tillwatch.sources.schemas import TRANSACTION
 
@@ -55,8 +56,8 @@ def typed_field(text: Column, data_type: str) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty data line with its file's `header`, its `fields`, and any `defect`."""
     text = F.col("line_text")
-    data = lines.where(text != "").join(_headers(lines), "file_id")
-    data = computed_once(data.where(F.col("line_no") > F.col("header_line")), "fields", _fields(text))
+    headed = join_summary(lines.where(text != ""), _headers(lines), ["file_id"])
+    data = computed_once(headed.where("line_no > header_line"), "fields", _fields(text))
     quotes = F.length(text) - F.length(F.replace(text, F.lit('"')))
     defect = F.when(quotes.bitwiseAND(1) == 1, UNCLOSED_QUOTE).when(
         F.size("fields") != F.size("header"), WRONG_FIELD_COUNT

@@ -21,6 +21,7 @@ from tillwatch.operators.geodesy import MERCHANT, ROW_HOME, with_distance
 from tillwatch.operators.timeline import timed
 from tillwatch.session import checkpointed
 from tillwatch.sources.stored_tables import AppendTable, KeyedTable
+from tillwatch.streaming.feeds import DELIVERY_KEY, first_sightings
 from tillwatch.streaming.job import StreamJob
 
 _MEASURES = ("amount", "distance")
@@ -54,16 +55,17 @@ def adaptive_scores(
         profiles.upsert(_initial_profiles(history, settings), "history")
 
     def score_then_learn(arrived: DataFrame, batch: str) -> None:
-        observed = checkpointed(_observations(arrived, "received_at", "trans_num", "received_at"))
-        now = _latest(observed)
-        known = _aged(union_all([observed, profiles.lookup(observed)]), now, settings)
+        observed = checkpointed(_observations(arrived, "received_at", *DELIVERY_KEY))
+        now, owners = _latest(observed), observed.select("account_id").distinct()
+        known = _aged(union_all([observed, profiles.lookup(owners)]), now, settings)
         # A stored profile has no `received_at`, so it comes before its account's deliveries.
         ordered = order_within(known, ["account_id"], ["received_at", "trans_num"])
         running = ordered.with_sums({f"running_{name}": name for name in _SUMS}).rows()
         scores.append(_scored(running.where(F.col("trans_num").isNotNull()), now, settings), batch)
         profiles.upsert(_summed(ordered.rows(), now), batch)
 
-    distinct = deliveries.dropna(subset="account_id").dropDuplicates(["trans_num", "received_at"])
+    used = deliveries.select(*DELIVERY_KEY, "account_id", "amt", *ROW_HOME, *MERCHANT)
+    distinct = first_sightings(used.dropna(subset="account_id"), DELIVERY_KEY)
     return StreamJob(distinct, folder, profiles, score_then_learn, present=lambda _: scores.read())
 
 

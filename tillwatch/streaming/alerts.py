@@ -9,6 +9,7 @@ from tillwatch.models.features import with_features
 from tillwatch.operators.risk import ANOMALY_RESULTS, CLASSIFIER_RESULTS, with_risk
 from tillwatch.operators.rules import immediate_violations
 from tillwatch.settings import RiskSettings, RuleSettings
+from tillwatch.streaming.feeds import DELIVERY_KEY, first_sightings
 from tillwatch.streaming.job import StreamJob
 
 
@@ -20,9 +21,8 @@ def rule_alerts(
         immediate_violations(transactions, accounts, settings)
         .where(F.size("violations") > 0)
         .select("trans_num", "account_id", "violations")
-        .dropDuplicates(["trans_num"])
     )
-    return StreamJob.appending(alerts, folder)
+    return StreamJob.appending(first_sightings(alerts, ["trans_num"]), folder)
 
 
 def risk_alerts(
@@ -51,7 +51,7 @@ def model_scores(
     folder: str,
 ) -> StreamJob:
     """Score each distinct delivery with both models; gaps take the training medians."""
-    distinct = deliveries.dropDuplicates(["trans_num", "received_at"])
+    distinct = first_sightings(deliveries, DELIVERY_KEY)
     scored = classifier.predict(with_features(score_anomalies(distinct, anomaly_model), accounts))
-    columns = ["trans_num", "received_at", *ANOMALY_RESULTS, *CLASSIFIER_RESULTS]
+    columns = [*DELIVERY_KEY, *ANOMALY_RESULTS, *CLASSIFIER_RESULTS]
     return StreamJob.appending(scored.select(*columns), folder)

@@ -12,6 +12,7 @@ from tillwatch.functions.times import epoch_seconds, seconds_between
 from tillwatch.operators.timeline import QUICK_GAP_SECONDS, timed
 from tillwatch.session import checkpointed
 from tillwatch.sources.stored_tables import KeyedTable
+from tillwatch.streaming.feeds import first_sightings
 from tillwatch.streaming.job import StreamJob
 
 _KEY = ["account_id", "first_ts"]
@@ -34,16 +35,12 @@ def quick_bursts(transactions: DataFrame, folder: str, gap: int = QUICK_GAP_SECO
         grown = merged.join(nearby, [*_KEY, "transactions"], "left_anti").select(*merged.columns)
         runs.upsert(grown, batch, remove=nearby.join(merged, _KEY, "left_anti"))
 
-    single_runs = (
-        timed(transactions, "trans_num", "amt")
-        .dropDuplicates(["trans_num"])
-        .select(
-            "account_id",
-            F.col("trans_ts").alias("first_ts"),
-            F.col("trans_ts").alias("last_ts"),
-            F.lit(1).alias("transactions"),
-            finite_or("amt", 0.0).alias("total_amt"),
-        )
+    single_runs = first_sightings(timed(transactions, "trans_num", "amt"), ["trans_num"]).select(
+        "account_id",
+        F.col("trans_ts").alias("first_ts"),
+        F.col("trans_ts").alias("last_ts"),
+        F.lit(1).alias("transactions"),
+        finite_or("amt", 0.0).alias("total_amt"),
     )
     return StreamJob(single_runs, folder, runs, merge, present=_bursts)
 

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.times import epoch_seconds
@@ -12,6 +13,7 @@ from tillwatch.sources.files import list_matching
 from tillwatch.sources.schemas import COLUMN_TYPES, schema_text
 
 REPLAY_BATCHES = 3
+DELIVERY_KEY = ["trans_num", "received_at"]
 
 
 class Replay(NamedTuple):
@@ -32,6 +34,22 @@ def file_feed(
     return reader.parquet(folder)
 
 
+def first_sightings(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """The stream without the rows whose keys it has brought before.
+
+    A stream's `dropDuplicates` shuffles every copy to the task that remembers its key. Dropping
+    the copies within each block of rows first keeps a mass of them from swamping that task.
+    """
+
+    def thin_out(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            numbered = pa.table(block).append_column("_row", pa.arange(0, len(block)))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield block.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+
+
 def replay(table: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> Replay:
     """Copy a table, unchanged, into a new landing folder and stream it in several batches."""
     rows = table.count()

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tillwatch.functions.flags import is_flagged
 from tillwatch.functions.numeric import finite, is_labelled, is_one
 from tillwatch.functions.times import purchase_time
-from tillwatch.operators.core.frames import join_dimension
+from tillwatch.operators.core.joins import join_dimension
 from tillwatch.operators.evaluation import confusion_counts, quality_measures
 from tillwatch.operators.merchants import has_suspicious_prefix, listed_names, with_merchant_name
 from tillwatch.session import checkpointed
 from tillwatch.settings import MerchantSettings
+from tillwatch.streaming.feeds import DELIVERY_KEY, first_sightings
 from tillwatch.streaming.job import StreamJob
 
 
@@ -23,10 +24,11 @@ def latest_transactions(deliveries: DataFrame, folder: str) -> StreamJob:
         finite("amt").alias("amt"),
         "received_at",
     )
+    versions = deliveries.select(*DELIVERY_KEY, version.alias("version"))
     latest = (
-        deliveries.dropDuplicates(["trans_num", "received_at"])
+        first_sightings(versions, DELIVERY_KEY)
         .groupBy("trans_num")
-        .agg(F.max_by(version, "received_at").alias("latest"), F.count("*").alias("deliveries"))
+        .agg(F.max_by("version", "received_at").alias("latest"), F.count("*").alias("deliveries"))
         .select("trans_num", "latest.*", "deliveries")
     )
     return StreamJob.upserting(latest, folder, ["trans_num"])
@@ -73,7 +75,7 @@ def merchant_watchlist(
     named = with_merchant_name(deliveries).select("merchant_name", "trans_num", "received_at")
     unknown = join_dimension(named, known, "merchant_name", "left_anti")
     # Any delivery may be the earliest, but only a transaction's first sighting is counted.
-    sightings = unknown.drop("received_at").distinct()
+    sightings = first_sightings(unknown.drop("received_at"), ["merchant_name", "trans_num"])
     watchlist = (
         unknown.drop("trans_num")
         .unionByName(sightings, allowMissingColumns=True)
