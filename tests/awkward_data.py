@@ -14,7 +14,15 @@ _TIMES = [
     *("2025-03-09 02:30:00", "2025-03-09 03:10:00", "2024-11-03 01:30:00", "1969-12-31 23:59:59"),
 ]
 _AMOUNTS = [None, NAN, INF, -INF, 0.0, -0.0, -1.0, -0.5, 10.0, 100.0, 1000.0, 1000.01]
-_PLACES = [(None, 1.0), (NAN, 1.0), (1.0, INF), (91.0, 0.0), (0.0, 0.0), (-40.0, 80.0), (40.0, 260.0)]
+_PLACES = [
+    (None, 1.0),
+    (NAN, 1.0),
+    (1.0, INF),
+    (91.0, 0.0),
+    (0.0, 0.0),
+    (-40.0, 80.0),
+    (40.0, 260.0),
+]
 _MERCHANTS = [None, "", "\t\xa0", " CORNER shop\xa0", "FRAUD_Corner Shop", 'Café "Zwölf", 東京']
 _FLAG_TEXTS = [
     "RULE_VIOLATION:TRY_2X (a); RULE_VIOLATION:TRY_2X; RULE_VIOLATION:TRY_2X; RULE_VIOLATION:B",
@@ -56,7 +64,8 @@ def _purchases() -> list[dict]:
         *({"account_id": "fleet", "trans_date_trans_time": at(seconds=n * n)} for n in range(600)),
     ]
     rows = [purchase(f"odd-{index}", **change) for index, change in enumerate(changes)]
-    return rows + [purchase("copied", account_id="fleet", trans_date_trans_time=at(seconds=4))] * 300
+    copied = purchase("copied", account_id="fleet", trans_date_trans_time=at(seconds=4))
+    return rows + [copied] * 300
 
 
 def _results(signals: list[dict]) -> list[dict]:
@@ -93,8 +102,12 @@ def _added_rows() -> dict[str, list[dict]]:
         ],
         "legit_companies": [{"line_no": -1, "company": "\tCorner Shop "}],
         "past_flags": _results([{"rule_flags": text, "rule_triggered": 1} for text in _FLAG_TEXTS]),
-        "past_anomaly_scores": _results([{"anomaly_score": score} for score in (-INF, -0.0, 0.0, -0.1)]),
-        "past_classifier_scores": _results([{"fraud_probability": p} for p in (1.0, -0.0, INF, 0.25)]),
+        "past_anomaly_scores": _results(
+            [{"anomaly_score": score} for score in (-INF, -0.0, 0.0, -0.1)]
+        ),
+        "past_classifier_scores": _results(
+            [{"fraud_probability": p} for p in (1.0, -0.0, INF, 0.25)]
+        ),
     }
 
 

@@ -25,7 +25,9 @@ def name_similarity(first: str, second: str) -> Fraction:
     lengths = Fraction(max(len(first), len(second)), min(len(first), len(second)))
     whole, reordered = _likeness(first, second), Fraction(95, 100)
     if lengths < Fraction(3, 2):
-        core, left, right = (" ".join(shared + sorted(rest)) for rest in ((), one - other, other - one))
+        core, left, right = (
+            " ".join(shared + sorted(rest)) for rest in ((), one - other, other - one)
+        )
         views = [in_order, (core, left), (core, right), (left, right)]
         return max(whole, reordered * max(_likeness(*view) for view in views))
     part = Fraction(6 if lengths > 8 else 9, 10)

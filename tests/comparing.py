@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 
 
 def assert_same_rows(
-    actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], tolerance: float = 1e-9
+    actual: DataFrame | Iterable[Sequence],
+    expected: DataFrame | Iterable[Sequence],
+    tolerance: float = 1e-9,
 ) -> None:
     """Both hold the same rows equally often."""
     found, wanted = _in_order(actual), _in_order(expected)
     for row, other in zip(found, wanted, strict=False):
-        same = len(row) == len(other) and all(_close(a, b, tolerance) for a, b in zip(row, other, strict=True))
+        same = all(_close(*values, tolerance) for values in zip(row, other, strict=True))
         assert same, f"found {row}, wanted {other} ({len(found)} rows found, {len(wanted)} wanted)"
     assert len(found) == len(wanted), f"{len(found)} rows found, {len(wanted)} wanted"
 
@@ -38,7 +40,8 @@ def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
 def _sort_key(row: tuple) -> tuple:
     """Exact values decide first, so that rounding cannot put equal rows in different places."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [(math.isnan(value), round(value, 7)) for value in row if isinstance(value, float)]
+    doubles = [value for value in row if isinstance(value, float)]
+    return exact, [(math.isnan(value), round(value, 7)) for value in doubles]
 
 
 def _close(one, other, tolerance: float) -> bool:

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 from tests.awkward_data import write_awkward_copy, write_empty_copy
 from tillwatch.session import build_session
 
+# Tests run many small plans once each, for which thorough compilation never pays.
+QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -17,7 +20,7 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILATION,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",

@@ -46,7 +46,9 @@ def holder(account_id: str = "a", **changes) -> dict:
 def table(spark: SparkSession, rows: Iterable[Mapping], columns: Iterable[str]) -> DataFrame:
     """Rows in the declared types of the columns; what a row leaves out is null."""
     types = {name: COLUMN_TYPES[name] for name in columns}
-    return local_frame(spark, [[row.get(name) for name in types] for row in rows], schema_text(types))
+    return local_frame(
+        spark, [[row.get(name) for name in types] for row in rows], schema_text(types)
+    )
 
 
 def purchases(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
@@ -60,12 +62,14 @@ def holders(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
 
 
 def result_tables(spark: SparkSession, rows: list[Mapping]) -> list[DataFrame]:
-    """Flags, anomaly scores and classifier scores; a row goes to each table whose signal it names."""
+    """Flags and both score tables; a row goes to each table whose signal it names."""
     numbered = [{"run_id": 1, "row_no": index} | dict(row) for index, row in enumerate(rows)]
     shared = ["trans_num", "run_id", "row_no", "amt", "is_fraud"]
     own = (["account_id", "rule_flags", "rule_triggered"], ["anomaly", "anomaly_score"])
     own += (["predicted_fraud", "fraud_probability"],)
-    return [table(spark, [row for row in numbered if names[-1] in row], shared + names) for names in own]
+    return [
+        table(spark, [row for row in numbered if names[-1] in row], shared + names) for names in own
+    ]
 
 
 def by_key(rows: DataFrame, value: str, key: str = "trans_num") -> dict:

@@ -4,11 +4,20 @@ import numpy as np
 import pytest
 
 from tests.brute_force import roc_area
+from tests.comparing import assert_same_rows
 from tests.making import NAN, by_key, holder, holders, purchase, purchases
-from tillwatch.models.account_anomaly import fit_account_anomaly_models, load_account_anomaly_models
-from tillwatch.models.account_classifier import large_account_path, train_account_classifiers
-from tillwatch.models.anomaly import AnomalyModel
+from tillwatch.models.account_anomaly import (
+    fit_account_anomaly_models,
+    load_account_anomaly_models,
+    score_by_account_models,
+)
+from tillwatch.models.account_classifier import (
+    large_account_path,
+    saved_probabilities,
+    train_account_classifiers,
+)
 from tillwatch.models.classifier import FraudClassifier
+from tillwatch.models.features import FEATURES, with_features
 from tillwatch.queries import models
 from tillwatch.settings import ClassifierSettings
 
@@ -31,7 +40,9 @@ def rows() -> list[dict]:
     fleet = history("fleet", 400, 900, 20)
     return [
         *history("thrifty", 100, 20, 900),
-        *(*fleet, *fleet[-1:] * 50, purchase("fleet-gap", account_id="fleet", amt=NAN, city_pop=None)),
+        *fleet,
+        *fleet[-1:] * 50,
+        purchase("fleet-gap", account_id="fleet", amt=NAN, city_pop=None),
         *[purchase("unsettled-bulk", account_id="unsettled bulk", is_fraud=None)] * 200,
         purchase("lone", account_id="lone", is_fraud=1),
         purchase("unsettled", account_id="unsettled", is_fraud=None, category=None),
@@ -50,27 +61,36 @@ def test_each_account_is_judged_by_its_own_habits(spark, rows, folder):
         assert own["anomaly"].sum() == pytest.approx(0.05 * len(own), abs=1)
         assert own.loc[own["is_fraud"] == 1, "anomaly"].all()
 
-    saved = {row.account_id: row.asDict() for row in load_account_anomaly_models(spark, folder).collect()}
-    assert saved.keys() == set(found["account_id"])
-    for row in (rows[0], rows[100]):
-        model = AnomalyModel.from_record(saved[row["account_id"]])
-        point = [[row[name] or median for name, median in model.medians.items()]]
-        assert model.raw_scores(np.array(point))[0] - model.offset == scores[row["trans_num"]]
+    saved = load_account_anomaly_models(spark, folder)
+    later = purchases(spark, [*rows, purchase("stranger", account_id="new")])
+    rescored = score_by_account_models(later, saved, task_rows=60)
+    unscored = [("unowned", None, 0, None, None), ("stranger", "new", 0, None, None)]
+    assert_same_rows(rescored, scored.collect() + unscored, tolerance=0)
 
     alone = fit_account_anomaly_models(purchases(spark, rows[99::-1]), f"{folder}-alone")
     assert by_key(alone, "anomaly_score").items() <= scores.items()
 
 
 def test_each_account_learns_from_its_own_labels(spark, rows, folder):
-    accounts, settings = holders(spark, [holder("fleet")]), ClassifierSettings(trees=20, max_depth=3)
-    scored = train_account_classifiers(purchases(spark, rows), accounts, folder, settings, TASK_ROWS)
+    accounts = holders(spark, [holder("fleet")])
+    settings = ClassifierSettings(trees=20, max_depth=3)
+    scored = train_account_classifiers(
+        purchases(spark, rows), accounts, folder, settings, TASK_ROWS
+    )
     results = {row.trans_num: row[2:] for row in scored.collect()}
     assert scored.count() == len(rows) - 1
     assert results.pop("lone") == (1, 1, 1, 1.0)
     assert results.pop("unsettled") == results.pop("unsettled-bulk") == (None, 0, None, None)
-    assert all(classes == 2 and predicted == label for label, classes, predicted, _ in results.values())
+    assert all(
+        classes == 2 and predicted == label for label, classes, predicted, _ in results.values()
+    )
     assert FraudClassifier.load(spark, large_account_path(folder, "fleet")).forest.getNumTrees == 20
 
+    saved = spark.read.parquet(f"{folder}/ordinary").where("account_id = 'thrifty'").first()
+    point = with_features(purchases(spark, rows[:1]), accounts).first()[FEATURES]
+    again = saved_probabilities(saved.asDict(), np.array([point], float), np.array(["food"]))
+    assert again.tolist() == [results["thrifty-0"][-1]]
+
 
 def test_personal_models_find_fraud_in_the_standard_tables(spark, larger_data_dir):
     anomalies = models.per_account_anomaly_models(spark, larger_data_dir).toPandas()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.making import INF, NAN, by_key, purchase, purchases
 from tillwatch.errors import InputError
-from tillwatch.models.anomaly import fit_anomaly_model
+from tillwatch.models.anomaly import fit_anomaly_model, score_anomalies
 from tillwatch.plans.detection import run_anomaly_detection
 from tillwatch.queries import features, models
 from tillwatch.sources.files import write_text
@@ -26,6 +26,10 @@ def rows() -> list[dict]:
     return [*usual, *usual[:1] * 200, *odd, purchase("outlier", amt=900.0, merch_lat=5.0)]
 
 
+def fit_and_score(transactions):
+    return score_anomalies(transactions, fit_anomaly_model(transactions))
+
+
 def test_components_equal_those_of_a_singular_value_decomposition(spark, awkward_data_dir):
     scaled = features.standardized_features(spark, awkward_data_dir).toPandas()
     points = scaled.drop(columns="trans_num").to_numpy()
@@ -43,7 +47,7 @@ def test_components_equal_those_of_a_singular_value_decomposition(spark, awkward
 
 
 def test_scores_follow_their_laws_however_the_input_is_split(spark, rows):
-    _, scored = fit_anomaly_model(purchases(spark, rows))
+    scored = fit_and_score(purchases(spark, rows))
     found = scored.toPandas()
     assert len(found) == len(rows)
     assert found["anomaly_score"].abs().max() < 1
@@ -52,14 +56,14 @@ def test_scores_follow_their_laws_however_the_input_is_split(spark, rows):
     assert found.groupby("trans_num")["anomaly_score"].nunique().max() == 1
     assert found.set_index("trans_num")["anomaly_score"].idxmin() == "outlier"
 
-    _, again = fit_anomaly_model(purchases(spark, rows[::-1]).repartition(3))
+    again = fit_and_score(purchases(spark, rows[::-1]).repartition(3))
     assert by_key(again, "anomaly_score") == by_key(scored, "anomaly_score")
 
 
 def test_a_small_input_has_one_anomaly_and_a_lone_row_none(spark, rows):
-    _, scored = fit_anomaly_model(purchases(spark, rows[:10] + rows[-1:]).select("trans_num", "amt"))
+    scored = fit_and_score(purchases(spark, rows[:10] + rows[-1:]).select("trans_num", "amt"))
     assert list(by_key(scored.where("anomaly = 1"), "anomaly")) == ["outlier"]
-    _, alone = fit_anomaly_model(purchases(spark, rows[:1]))
+    alone = fit_and_score(purchases(spark, rows[:1]))
     assert_same_rows(alone.select("anomaly", "anomaly_score"), [(0, 0.0)])
 
 
@@ -78,7 +82,9 @@ def test_an_unreadable_model_is_refitted_and_a_readable_one_scores_as_before(spa
         write_text(spark, f"{broken.model_path}/part-0.parquet", "not a model")
     transactions = purchases(spark, rows)
     fitted = run_anomaly_detection(transactions, folder, f"{folder}/model", retrain=False)
-    later = transactions.where(F.col("trans_num").isin("7", "outlier")).drop("trans_num", "is_fraud")
+    later = transactions.where(F.col("trans_num").isin("7", "outlier")).drop(
+        "trans_num", "is_fraud"
+    )
     loaded = run_anomaly_detection(later, folder, f"{folder}/model", retrain=False)
 
     assert (fitted.report()["model"], loaded.report()["model"]) == ("fitted", "loaded")
@@ -90,5 +96,6 @@ def test_an_unreadable_model_is_refitted_and_a_readable_one_scores_as_before(spa
 
 
 def test_fraud_is_anomalous_more_often(spark, larger_data_dir):
-    rates = models.anomaly_detection(spark, larger_data_dir).toPandas().groupby("is_fraud")["anomaly"].mean()
+    scored = models.anomaly_detection(spark, larger_data_dir).toPandas()
+    rates = scored.groupby("is_fraud")["anomaly"].mean()
     assert rates[1] >= 1.5 * rates[0]

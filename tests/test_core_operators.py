@@ -34,7 +34,9 @@ def test_windows_carry_across_slices(spark, skewed):
     expected = []
     for key, rows in groupby(sorted(skewed), lambda row: row[0]):
         values = [value for _, value in rows]
-        columns = zip(values, [None, *values], [*values[1:], None], accumulate(values), strict=False)
+        columns = zip(
+            values, [None, *values], [*values[1:], None], accumulate(values), strict=False
+        )
         expected += [(key, *row, sum(values), place) for place, row in enumerate(columns, start=1)]
     ordered = order_within(frame(spark, skewed), ["key"], ["n"]).with_previous("n").with_next("n")
     found = ordered.with_sums({"running": "n"}, totals={"total": "n"}).with_position("place")
@@ -63,7 +65,9 @@ def test_column_quantiles_are_exact(spark, monkeypatch, fraction, fetch_limit):
     draw = np.random.default_rng(2)
     columns = {f"c{size}": draw.lognormal(size=size).tolist() for size in (1, 2, 4, 21, 250, 3000)}
     columns |= {"tied": [1.0] * 1500 + [2.0] * 1500, "none": []}
-    rows = zip(*(values + [None] * (3000 - len(values)) for values in columns.values()), strict=True)
+    rows = zip(
+        *(values + [None] * (3000 - len(values)) for values in columns.values()), strict=True
+    )
     table = local_frame(spark, rows, ", ".join(f"{name} double" for name in columns)).repartition(5)
     found = quantiles.column_quantiles(table, fraction)
     assert found.pop("none") is None
@@ -113,6 +117,8 @@ def test_components_follow_long_chains_and_large_stars(spark):
     nodes = random.Random(3).sample(range(200), 200)
     chain, star = nodes[:60], nodes[60:]
     pairs = [*zip(chain, chain[1:], strict=False), *((star[0], leaf) for leaf in star[1:])]
-    links = local_frame(spark, [(max(pair), min(pair)) for pair in pairs], "node bigint, root bigint")
+    links = local_frame(
+        spark, [(max(pair), min(pair)) for pair in pairs], "node bigint, root bigint"
+    )
     expected = [(node, min(part)) for part in (chain, star) for node in part if node != min(part)]
     assert_same_rows(component_roots(links), expected)

@@ -34,7 +34,9 @@ def test_estimated_quartiles_have_nearly_the_right_rank(spark, awkward_data_dir)
 
 def test_distinct_counts_are_close_and_ignore_repeats(spark):
     many = [purchase(str(n), merchant=f"stall {n}") for n in range(40_000)]
-    few = [purchase("x", merchant=name, trans_date_trans_time=at(days=30)) for name in ("", " ", None)]
+    few = [
+        purchase("x", merchant=name, trans_date_trans_time=at(days=30)) for name in ("", " ", None)
+    ]
     untimed = purchase("y", account_id="b", trans_date_trans_time="")
     rows = table(spark, [*many, *few, untimed], ["trans_date_trans_time", "merchant", "account_id"])
     found = {row.period: row[1:] for row in sketches.estimate_distinct_counts(rows).collect()}
@@ -42,7 +44,9 @@ def test_distinct_counts_are_close_and_ignore_repeats(spark):
     assert found["2025-02"] == (3, 2, 1)
     assert found["all"] == (40_003, pytest.approx(40_002, rel=0.03), 1)
     doubled = sketches.estimate_distinct_counts(rows.union(rows).repartition(3))
-    assert by_key(doubled, "merchants", "period") == {period: row[1] for period, row in found.items()}
+    assert by_key(doubled, "merchants", "period") == {
+        period: row[1] for period, row in found.items()
+    }
 
 
 def test_heavy_merchants_stand_out_of_many_names(spark):

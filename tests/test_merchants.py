@@ -14,7 +14,15 @@ from tillwatch.operators.core.frames import local_frame
 from tillwatch.queries import merchants as queries
 from tillwatch.sources.company_list import require_companies, tidy_companies
 
-LINES = ["Corner Shop", " CORNER SHOP\t", "Corner Shop", "", "Fraud_Watch", "Café Zwölf", "Mill & Bake"]
+LINES = [
+    "Corner Shop",
+    " CORNER SHOP\t",
+    "Corner Shop",
+    "",
+    "Fraud_Watch",
+    "Café Zwölf",
+    "Mill & Bake",
+]
 
 
 def sold_by(spark, names):
@@ -33,7 +41,9 @@ def cleaned(name: str) -> str:
 def misspellings(seed: int) -> tuple[list[str], list[str]]:
     """Names of many lengths, and copies of them with up to four random edits."""
     draw, letters = random.Random(seed), "abcé\N{GRINNING FACE}"
-    originals = ["".join(draw.choices(letters, k=length)) for length in (1, 5, 6, 7, 11, 12, 17, 20, 28)]
+    originals = [
+        "".join(draw.choices(letters, k=length)) for length in (1, 5, 6, 7, 11, 12, 17, 20, 28)
+    ]
     copies = []
     for name in originals * 15:
         for _ in range(draw.randrange(5)):
@@ -64,7 +74,9 @@ def test_best_matches_and_suggestions_equal_full_scoring(spark, monkeypatch, com
     listed = {line.strip() for line in LINES} - {""}
     best, suggestions = [], []
     for name in names:
-        ranked = sorted((-name_similarity(cleaned(name), cleaned(known)), known) for known in listed)
+        ranked = sorted(
+            (-name_similarity(cleaned(name), cleaned(known)), known) for known in listed
+        )
         best.append((name, ranked[0][1], float(-ranked[0][0])))
         if best[-1][2] < 85:
             suggestions += [(name, n + 1, ranked[n][1], float(-ranked[n][0])) for n in range(3)]
@@ -104,7 +116,8 @@ def test_clusters_equal_comparing_every_pair(spark):
     clusters = {name: {name} for name in names if name}
     for name in clusters:
         for other in clusters:
-            if 0 <= len(name) - len(other) <= 1 and len(name) >= 7 and edit_distance(name, other) == 1:
+            comparable = len(name) >= 7 and len(name) - len(other) in (0, 1)
+            if comparable and edit_distance(name, other) == 1:
                 joined = clusters[name] | clusters[other]
                 clusters.update(dict.fromkeys(joined, joined))
     expected = []

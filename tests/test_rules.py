@@ -43,7 +43,12 @@ def test_flag_texts_and_what_triggers(spark):
             "RULE_VIOLATION:TRANSACTION_BEFORE_ACCOUNT_CREATION (2025-01-10 vs 2025-01-10)",
         ),
         (
-            {"account_id": "undated", "trans_date_trans_time": "soon", "merch_long": NAN, "amt": None},
+            {
+                "account_id": "undated",
+                "trans_date_trans_time": "soon",
+                "merch_long": NAN,
+                "amt": None,
+            },
             f"{rules.BAD_TIME}; {rules.BAD_CREATION_DATE}; {endless}; {rules.NO_AMOUNT}",
         ),
     ]
@@ -58,7 +63,8 @@ def test_velocity_counts_exactly_the_day_before(spark, many_partitions):
     rows = [purchase(str(n), trans_date_trans_time=at(seconds=s)) for n, s in enumerate(seconds)]
     others = [purchase("other", account_id="b"), purchase("unowned", account_id=None)]
     expected = {
-        str(n): 1 + sum(now - 86_400 <= then < now for then in seconds) for n, now in enumerate(seconds)
+        str(n): 1 + sum(now - 86_400 <= then < now for then in seconds)
+        for n, now in enumerate(seconds)
     }
     found = by_key(velocities(purchases(spark, rows + others)), "trans_24h")
     assert found == expected | {"other": 1, "unowned": None}
@@ -84,7 +90,9 @@ def test_absent_columns_skip_their_rule_or_stop_the_check(spark):
 
 def test_the_job_writes_csv_in_time_order_and_a_rerun_replaces_it(spark, folder, many_partitions):
     times = [at(hours=2), "never", at(), at(hours=1)]
-    rows = [purchase(str(n), trans_date_trans_time=t, merchant=' A, "B" ') for n, t in enumerate(times)]
+    rows = [
+        purchase(str(n), trans_date_trans_time=t, merchant=' A, "B" ') for n, t in enumerate(times)
+    ]
     transactions, accounts = purchases(spark, rows), holders(spark, [holder()])
     assert run_rule_check(transactions, accounts, folder).report()["triggered"] == 0
     run_rule_check(transactions, accounts, folder, RuleSettings(max_amount=12.5))

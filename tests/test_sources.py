@@ -41,14 +41,18 @@ def test_only_one_complete_object_with_a_text_id_is_accepted(spark):
 
 def test_fields_keep_their_json_type(spark):
     bodies = [
-        r'{"account_id": "a", "zip": " 007\t", "lat": -2, "long": 1.5e1, "city_pop": 9, "dob": "2000-02-29"}',
-        '{"account_id": "b", "zip": null, "lat": "2", "long": true, "city_pop": 9.0, "dob": "2001-02-29"}',
+        r'{"account_id": "a", "zip": " 007\t", "lat": -2, "long": 1.5e1,'
+        ' "city_pop": 9, "dob": "2000-02-29"}',
+        '{"account_id": "b", "zip": null, "lat": "2", "long": true,'
+        ' "city_pop": 9.0, "dob": "2001-02-29"}',
     ]
     found = parse(spark, bodies).select("account_id", "zip", "lat", "long", "city_pop", "dob")
     assert_same_rows(found, [("a", " 007\t", -2.0, 15.0, 9, date(2000, 2, 29)), ("b", *[None] * 5)])
 
 
-def test_files_of_different_layouts_load_once_and_bad_lines_are_quarantined(spark, tmp_path, folder):
+def test_files_of_different_layouts_load_once_and_bad_lines_are_quarantined(
+    spark, tmp_path, folder
+):
     long_name = 'a, ""b"" ' * 20_000
     (tmp_path / "one.csv").write_text(
         ",amt,merchant,trans_date_trans_time\n"
@@ -62,7 +66,9 @@ def test_files_of_different_layouts_load_once_and_bad_lines_are_quarantined(spar
     load_transaction_files(read_lines(spark, f"{tmp_path}/one.csv"), folder)
     intake = load_transaction_files(read_lines(spark, f"{tmp_path}/*.csv"), folder)
 
-    typed = intake.accepted.read().select("line_no", "trans_num", "amt", "merchant", "trans_ts", "is_fraud")
+    typed = intake.accepted.read().select(
+        "line_no", "trans_num", "amt", "merchant", "trans_ts", "is_fraud"
+    )
     first = (1, "0", 15.0, long_name.replace('""', '"'), datetime(2025, 4, 8, 10), 0)
     assert_same_rows(typed, [first, (5, "1", None, " padded ", None, 0)])
     rejected = [(2, "unclosed_quote"), (4, "wrong_field_count"), (1, "no_time_column")]
@@ -96,6 +102,7 @@ def test_inputs_load_by_suffix_and_missing_ones_are_named(spark, tmp_path, caplo
     with pytest.raises(InputError, match="not found.*absent.txt"):
         load_companies(spark, f"{tmp_path}/absent.txt")
     names = {"good": "export.csv", "absent": "absent.csv", "strange": "companies.txt"}
-    assert list(load_available(spark, {key: f"{tmp_path}/{name}" for key, name in names.items()})) == ["good"]
+    paths = {role: f"{tmp_path}/{name}" for role, name in names.items()}
+    assert list(load_available(spark, paths)) == ["good"]
     assert "skipping absent" in caplog.text
     assert "skipping strange" in caplog.text

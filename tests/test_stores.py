@@ -8,13 +8,24 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.making import DELIVERY_COLUMNS, at, by_key, holder, holders, purchase, purchases, result_tables, table
+from tests.making import (
+    DELIVERY_COLUMNS,
+    at,
+    by_key,
+    holder,
+    holders,
+    purchase,
+    purchases,
+    result_tables,
+    table,
+)
 from tillwatch.operators.core.frames import local_frame
 from tillwatch.operators.rules import check_rules
 from tillwatch.plans.account_store import AccountStore
 from tillwatch.plans.assessment_store import AssessmentStore
 from tillwatch.plans.flag_store import FlagStore
 from tillwatch.sources.stored_tables import KeyedTable
+from tillwatch.sources.tables import load_table
 from tillwatch.sources.versions import current_version, new_version
 
 
@@ -40,9 +51,12 @@ def test_a_keyed_table_replaces_removes_and_compacts(spark, folder):
     stored.upsert(entries(spark, a=2, d=2), "second", remove=entries(spark, b=0, c=0))
     stored.upsert(entries(spark, c=3), "third")
     with pytest.raises(PySparkException):
-        stored.upsert(entries(spark, a=0).repartition(2).withColumn("value", 1 / F.col("value")), "bad")
+        stored.upsert(
+            entries(spark, a=0).repartition(2).withColumn("value", 1 / F.col("value")), "bad"
+        )
     expected = [("a", 2), ("c", 3), ("d", 2)]
     assert_same_rows(stored.read(), expected)
+    assert_same_rows(load_table(spark, folder), expected)
     assert_same_rows(stored.lookup(entries(spark, a=0, b=0, z=0)), [("a", 2)])
 
     stored.compact()
@@ -54,17 +68,25 @@ def test_a_keyed_table_replaces_removes_and_compacts(spark, folder):
 def test_account_uploads_may_come_in_any_order_and_twice(spark, folder):
     def uploads(*rows):
         bodies = [(number, datetime(2025, 4, day), json.dumps(body)) for number, day, body in rows]
-        return local_frame(spark, bodies, "upload_id bigint, received_at timestamp_ntz, body string")
-
-    late = uploads((1, 9, {"account_id": "a", "city": "Late"}), (2, 5, {"account_id": "new"}), (3, 5, []))
-    early = uploads((4, 1, {"account_id": "a", "city": "Early"}), (5, 5, {"account_id": "new", "lat": 1}))
+        return local_frame(
+            spark, bodies, "upload_id bigint, received_at timestamp_ntz, body string"
+        )
+
+    late = uploads(
+        (1, 9, {"account_id": "a", "city": "Late"}), (2, 5, {"account_id": "new"}), (3, 5, [])
+    )
+    early = uploads(
+        (4, 1, {"account_id": "a", "city": "Early"}), (5, 5, {"account_id": "new", "lat": 1})
+    )
     store = AccountStore(spark, folder)
     store.start_from(holders(spark, [holder(), holder("b")]))
     for batch in (late, early, late):
         store.apply(batch)
     expected = [("a", "updated", 1, "Late", None), ("b", "kept", None, None, 40.0)]
     expected.append(("new", "inserted", 5, None, 1.0))
-    assert_same_rows(store.table.read().select("account_id", "action", "upload_id", "city", "lat"), expected)
+    assert_same_rows(
+        store.table.read().select("account_id", "action", "upload_id", "city", "lat"), expected
+    )
     assert_same_rows(store.quarantine.read().select("upload_id", "reason"), [(3, "not_an_object")])
 
 

@@ -23,7 +23,7 @@ from tests.making import (
 )
 from tillwatch.models.anomaly import fit_anomaly_model, score_anomalies
 from tillwatch.models.classifier import train_classifier
-from tillwatch.models.features import prepared
+from tillwatch.models.features import prepared, with_features
 from tillwatch.operators.core import joins
 from tillwatch.settings import ClassifierSettings
 from tillwatch.streaming import alerts, monitors
@@ -61,7 +61,9 @@ def test_a_replay_brings_every_row_in_several_batches(spark, folder):
 
 @pytest.mark.parametrize("written_before_crash", [False, True])
 def test_a_crash_neither_loses_nor_doubles_a_batch(deliver, folder, written_before_crash):
-    job = monitors.latest_transactions(deliver(after("t", 5, amt=2.0), after("t", 5, amt=2.0)), folder)
+    job = monitors.latest_transactions(
+        deliver(after("t", 5, amt=2.0), after("t", 5, amt=2.0)), folder
+    )
 
     def crash(rows, batch):
         if written_before_crash:
@@ -72,7 +74,9 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(deliver, folder, written_befo
         replace(job, write_batch=crash).catch_up(expected_rows=10)
     feed = deliver(after("t", 1, amt=1.0), after("t", 5, amt=2.0), after("u", 9, amt=NAN))
     found = monitors.latest_transactions(feed, folder).catch_up()
-    assert_same_rows(found.select("trans_num", "amt", "deliveries"), [("t", 2.0, 2), ("u", None, 1)])
+    assert_same_rows(
+        found.select("trans_num", "amt", "deliveries"), [("t", 2.0, 2), ("u", None, 1)]
+    )
 
 
 def test_accounts_too_large_to_broadcast_are_joined_with_salt(spark, deliver, folder, monkeypatch):
@@ -97,7 +101,9 @@ def test_late_rows_raise_and_revise_velocity_alerts(spark, deliver, folder):
 
 def test_a_late_row_joins_two_bursts(deliver, folder):
     def sizes(*rows: dict) -> dict:
-        found = by_key(quick_bursts(deliver(*rows), folder).catch_up(10), "transactions", "first_ts")
+        found = by_key(
+            quick_bursts(deliver(*rows), folder).catch_up(10), "transactions", "first_ts"
+        )
         return {(first - START).total_seconds(): size for first, size in found.items()}
 
     assert sizes(*(after(str(s), s) for s in (0, 299, 599, 600, 1000))) == {0: 2, 599: 2}
@@ -105,7 +111,12 @@ def test_a_late_row_joins_two_bursts(deliver, folder):
 
 
 def test_a_risk_alert_waits_for_all_three_results(spark, folder):
-    signals = {"trans_num": "t", "rule_triggered": 1, "anomaly_score": NAN, "fraud_probability": 1.0}
+    signals = {
+        "trans_num": "t",
+        "rule_triggered": 1,
+        "anomaly_score": NAN,
+        "fraud_probability": 1.0,
+    }
     tables = result_tables(spark, [signals, {"trans_num": "t", "run_id": 2, "anomaly_score": -1.0}])
 
     def alerts_after(*arrived: int):
@@ -119,17 +130,25 @@ def test_a_risk_alert_waits_for_all_three_results(spark, folder):
 
 
 def test_streamed_scores_equal_scoring_the_whole_table(spark, deliver, folder):
-    history = purchases(spark, [purchase(str(n), amt=10.0 * n, is_fraud=int(n > 50)) for n in range(60)])
+    history = purchases(
+        spark, [purchase(str(n), amt=10.0 * n, is_fraud=int(n > 50)) for n in range(60)]
+    )
     accounts = holders(spark, [holder()])
-    anomaly_model, _ = fit_anomaly_model(history)
-    classifier = train_classifier(prepared(history, accounts), ClassifierSettings(trees=5, max_depth=2))
-    rows = [after("a", 0, amt=900.0), after("b", 1, amt=NAN, category="new"), after("a", 2, account_id=None)]
+    anomaly_model = fit_anomaly_model(history)
+    classifier = train_classifier(
+        prepared(history, accounts), ClassifierSettings(trees=5, max_depth=2)
+    )
+    rows = [
+        after("a", 0, amt=900.0),
+        after("b", 1, amt=NAN, category="new"),
+        after("a", 2, account_id=None),
+    ]
     for batch in (rows[:2], rows[1:]):
         job = alerts.model_scores(deliver(*batch), accounts, anomaly_model, classifier, folder)
         streamed = job.catch_up(expected_rows=10)
     at_once = score_anomalies(table(spark, rows, DELIVERY_COLUMNS), anomaly_model)
-    expected = classifier.predict(prepared(at_once, accounts)).select(*streamed.columns).dropna()
-    assert_same_rows(streamed, expected, tolerance=0)
+    expected = classifier.predict(with_features(at_once, accounts))
+    assert_same_rows(streamed, expected.select(*streamed.columns).dropna(), tolerance=0)
 
 
 def test_profiles_score_before_they_learn_and_follow_new_habits(spark, deliver, folder):
@@ -137,7 +156,11 @@ def test_profiles_score_before_they_learn_and_follow_new_habits(spark, deliver,
     new = [(day * 86_400, 2000.0) for day in range(8)]
     history = purchases(spark, [after(f"old{second}", second, amt=amt) for second, amt in past])
     rows = [after(str(second), second, amt=amt) for second, amt in new]
-    odd = [after("first", 5, account_id="b"), after("gap", 6, amt=None), after("x", 7, account_id=None)]
+    odd = [
+        after("first", 5, account_id="b"),
+        after("gap", 6, amt=None),
+        after("x", 7, account_id=None),
+    ]
     for batch in (rows[:3] + odd, rows[2:]):
         scored = adaptive_scores(deliver(*batch), history, folder).catch_up(expected_rows=10)
 

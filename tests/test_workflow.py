@@ -1,4 +1,4 @@
-"""The jobs together: the full run, resuming it, reports, charts and the command line."""
+"""The jobs together: the full run, resuming it, reports and charts."""
 
 import json
 
@@ -6,7 +6,7 @@ import pytest
 
 from tests.brute_force import roc_area
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.making import at, by_key, purchase, purchases, result_tables, table
+from tests.making import at, purchase, purchases, result_tables, table
 from tillwatch import cli
 from tillwatch.errors import InputError, StepError
 from tillwatch.plans import workflow as steps
@@ -15,11 +15,10 @@ from tillwatch.plans.chart_export import CHARTS, export_charts
 from tillwatch.plans.flag_report import run_flag_analysis
 from tillwatch.plans.workflow import Workflow
 from tillwatch.queries import charts, evaluation, inputs, rules
-from tillwatch.settings import Settings
 
 
 def past_results(data_dir: str) -> dict[str, str]:
-    return {role: inputs.path_of(data_dir, name) for role, name in inputs.PAST_RESULTS.items()}
+    return inputs.paths(data_dir, *inputs.PAST_RESULTS)
 
 
 def outcomes(found: list[steps.StepOutcome]) -> list[str]:
@@ -27,16 +26,20 @@ def outcomes(found: list[steps.StepOutcome]) -> list[str]:
 
 
 def test_a_full_run_neither_drops_nor_multiplies_copies(spark, awkward_data_dir, folder, capsys):
-    names = {"transactions": "card_transactions", "accounts": "accounts", "companies": "legit_companies"}
-    options = [f"--{role}={inputs.path_of(awkward_data_dir, name)}" for role, name in names.items()]
+    paths = inputs.paths(awkward_data_dir, "transactions", "accounts", "companies")
+    options = [f"--{role}={path}" for role, path in paths.items()]
     assert cli.main(["run", *options, "--output", folder]) == 0
     reported = json.loads(capsys.readouterr().out)["report"]
-    assert [(step["step"], step["outcome"]) for step in reported] == [(step, "run") for step in steps.STEPS]
+    assert [(step["step"], step["outcome"]) for step in reported] == [
+        (step, "run") for step in steps.STEPS
+    ]
 
     output = Workflow(spark, {}, folder).output
     assessment = output("integrate").table()
     flags = f"SELECT trans_num, flag_names, rule_triggered FROM ({rules.RULE_CHECK_SQL})"
-    assert_matches_sql(assessment.select("trans_num", "flag_names", "rule_triggered"), flags, awkward_data_dir)
+    assert_matches_sql(
+        assessment.select("trans_num", "flag_names", "rule_triggered"), flags, awkward_data_dir
+    )
     found = assessment.toPandas()
     signal = (-found["anomaly_score"] / 0.1).clip(0, 1)
     risk = 0.3 * found["rule_triggered"] + 0.3 * signal + 0.4 * found["fraud_probability"]
@@ -44,7 +47,9 @@ def test_a_full_run_neither_drops_nor_multiplies_copies(spark, awkward_data_dir,
     assert found.groupby("trans_num")["risk_score"].nunique().max() == 1
     assert roc_area(found["is_fraud"], found["fraud_probability"]) >= 0.85
 
-    judged = [sum(model["confusion_matrix"].values()) for model in output("evaluate").report().values()]
+    judged = [
+        sum(model["confusion_matrix"].values()) for model in output("evaluate").report().values()
+    ]
     assert judged == [found["is_fraud"].isin([0, 1]).sum()] * 4
     assert output("analyze").report()["summary"]["total_transactions"] == len(found)
     assert output("charts").report().keys() == CHARTS.keys()
@@ -57,7 +62,8 @@ def test_a_stopped_run_resumes_and_stale_steps_are_redone(spark, data_dir, folde
     def stop(*_):
         raise InterruptedError("stopped")
 
-    workflow, chosen = Workflow(spark, past_results(data_dir), folder), ["integrate", "evaluate", "analyze"]
+    workflow = Workflow(spark, past_results(data_dir), folder)
+    chosen = ["integrate", "evaluate", "analyze"]
     with monkeypatch.context() as patch:
         patch.setattr("tillwatch.plans.assessment.evaluation_document", stop)
         with pytest.raises(StepError, match="evaluate failed: stopped"):
@@ -105,7 +111,11 @@ def test_the_flag_report_is_nested_rounded_and_follows_the_columns(spark, folder
     ]
     flags = table(spark, rows, ["account_id", "trans_date_trans_time", "is_fraud", "rule_flags"])
     assert run_flag_analysis(flags, folder, detailed=True).report() == {
-        "summary": {"total_transactions": 3, "flagged_transactions": 2, "percentage_flagged": 66.67},
+        "summary": {
+            "total_transactions": 3,
+            "flagged_transactions": 2,
+            "percentage_flagged": 66.67,
+        },
         "rule_violations": {
             "total_violations": 3,
             "unique_violation_types": 2,
@@ -145,22 +155,3 @@ def test_charts_without_their_input_are_skipped(spark, folder, caplog):
     assert "skipping amount_histograms" in caplog.text
     with pytest.raises(InputError):
         export_charts({}, folder)
-
-
-def test_the_command_line_checks_one_merchant(spark, tmp_path, capsys):
-    (tmp_path / "companies.txt").write_text("Corner Shop\nMill")
-    command = ["merchants", f"--companies={tmp_path}/companies.txt", "--name=Korner Chop"]
-    assert cli.main(command) == 0
-    assert list(json.loads(capsys.readouterr().out)["suggestions"]) == ["Corner Shop", "Mill"]
-    assert cli.main([*command, "--set=merchants.min_similarity=80"]) == 0
-    assert json.loads(capsys.readouterr().out)["reason"] == "fuzzy"
-    assert cli.main(["merchants", f"--companies={tmp_path}/absent.txt", "--name=Mill"]) == 1
-    assert "input not found" in capsys.readouterr().err
-
-
-def test_settings_take_assignments():
-    changed = Settings().changed(["rules.max_amount=12.5", "anomaly.features=amt,lat"])
-    assert (changed.rules.max_amount, changed.anomaly.features) == (12.5, ("amt", "lat"))
-    for assignment in ("rules.colour=red", "rules.max_amount=much", "nonsense"):
-        with pytest.raises(InputError, match="not a valid setting"):
-            Settings().changed([assignment])

@@ -1,81 +1,21 @@
-"""Run a fraud analytics job.
+"""The batch jobs as commands."""
 
-An input is a path ending in .parquet, .csv or (for accounts) .json, or the output folder of
-another job. What a job reports is printed as JSON, with the path of its output.
-"""
-
-import argparse
-import json
-import logging
-import sys
-from collections.abc import Callable, Sequence
-from typing import Any, NamedTuple
-
-from pyspark.sql import DataFrame, SparkSession
-
-from tillwatch.errors import InputError, TillwatchError
-from tillwatch.models.validation import HOLDOUT_START
+from tillwatch.cli.call import RESULTS, Call, Command
+from tillwatch.errors import InputError
 from tillwatch.plans import assessment, detection, ingest, merchant_review, modelling
 from tillwatch.plans.account_store import AccountStore
 from tillwatch.plans.assessment_store import AssessmentStore
 from tillwatch.plans.chart_export import export_charts
 from tillwatch.plans.flag_report import run_flag_analysis
 from tillwatch.plans.flag_store import FlagStore
-from tillwatch.plans.workflow import STEPS, Workflow
-from tillwatch.session import build_session
-from tillwatch.settings import Settings
+from tillwatch.plans.workflow import Workflow
 from tillwatch.sources.company_list import load_companies
 from tillwatch.sources.outputs import Output
-from tillwatch.sources.tables import load_available, load_table
+from tillwatch.sources.tables import load_available
 from tillwatch.sources.transaction_files import read_lines
 
-_RESULTS = ("flags", "anomaly_scores", "classifier_scores")
-_CHART_INPUTS = ("transactions", "accounts", *_RESULTS, "assessment", "evaluation")
-_RUN_INPUTS = ("transactions", "accounts", "companies", *_RESULTS)
-
-_OPTIONS = {
-    "output": {"help": "folder for the results"},
-    "transactions": {"help": "card transactions"},
-    "accounts": {"help": "account records"},
-    "companies": {"help": "known companies: a .txt file or a table with the column company"},
-    "flags": {"help": "transactions with their rule flags"},
-    "anomaly_scores": {"help": "results of the anomaly model"},
-    "classifier_scores": {"help": "results of the classifier"},
-    "assessment": {"help": "integrated risk assessment"},
-    "evaluation": {"help": "output folder of an evaluation"},
-    "deliveries": {"help": "new and corrected transactions, with received_at"},
-    "uploads": {"help": "raw account files, as upload_id, received_at and body"},
-    "files": {"help": "raw CSV files, which may differ in layout"},
-    "model": {"help": "folder of a saved model to use; by default a new one goes into the output"},
-    "retrain": {"action": "store_true", "help": "fit anew even if a saved model exists"},
-    "name": {"help": "one merchant name to check"},
-    "holdout_start": {"default": HOLDOUT_START, "help": "first time that is held out"},
-    "steps": {"nargs": "+", "choices": STEPS, "default": STEPS, "help": "run only these"},
-    "resume": {"action": "store_true", "help": "reuse the steps that have finished"},
-    "detailed": {"action": "store_true", "help": "add the flag report's detailed sections"},
-    "curves": {"action": "store_true", "help": "also store the precision-recall curves"},
-}
-
-
-class Call(NamedTuple):
-    """One use of a command."""
-
-    spark: SparkSession
-    args: argparse.Namespace
-    settings: Settings
-
-    def tables(self, *names: str) -> list[DataFrame]:
-        """The tables behind required options."""
-        return [load_table(self.spark, getattr(self.args, name)) for name in names]
-
-    def paths(self, *names: str) -> dict[str, str]:
-        """The paths of those options that were given."""
-        return {name: getattr(self.args, name) for name in names if getattr(self.args, name)}
-
-    def history(self) -> tuple[DataFrame, DataFrame | None]:
-        """The transactions, and the accounts if they can be loaded."""
-        accounts = load_available(self.spark, self.paths("accounts")).get("accounts")
-        return *self.tables("transactions"), accounts
+_CHART_INPUTS = ("transactions", "accounts", *RESULTS, "assessment", "evaluation")
+_RUN_INPUTS = ("transactions", "accounts", "companies", *RESULTS)
 
 
 def _run(call: Call) -> Output:
@@ -94,27 +34,27 @@ def _rules(call: Call) -> Output:
 
 def _anomaly(call: Call) -> Output:
     """Score transactions with the anomaly model."""
-    args, (transactions,) = call.args, call.tables("transactions")
-    model, retrain = args.model or f"{args.output}/model", args.retrain or not args.model
+    (transactions,) = call.tables("transactions")
+    retrain = call.args.retrain or not call.args.model
     return detection.run_anomaly_detection(
-        transactions, args.output, model, call.settings.anomaly, retrain
+        transactions, call.args.output, call.model_folder(), call.settings.anomaly, retrain
     )
 
 
 def _classify(call: Call) -> Output:
     """Train the classifier on labelled transactions, or apply a saved one to unlabelled ones."""
     output, settings = call.args.output, call.settings.classifier
-    return detection.run_classifier(*call.history(), output, call.args.model or f"{output}/model", settings)
+    return detection.run_classifier(*call.history(), output, call.model_folder(), settings)
 
 
 def _integrate(call: Call) -> Output:
     """Merge flags and both models' scores into a risk assessment."""
-    return assessment.run_integration(*call.tables(*_RESULTS), call.args.output, call.settings.risk)
+    return assessment.run_integration(*call.tables(*RESULTS), call.args.output, call.settings.risk)
 
 
 def _evaluate(call: Call) -> Output:
     """Measure all detectors against the fraud labels."""
-    tables, args = call.tables(*_RESULTS), call.args
+    tables, args = call.tables(*RESULTS), call.args
     return assessment.run_evaluation(*tables, args.output, call.settings.risk, args.curves)
 
 
@@ -167,7 +107,8 @@ def _account_classifiers(call: Call) -> Output:
 
 def _ingest(call: Call) -> dict:
     """Load raw CSV files into a typed table; files loaded before are skipped."""
-    intake = ingest.load_transaction_files(read_lines(call.spark, call.args.files), call.args.output)
+    lines = read_lines(call.spark, call.args.files)
+    intake = ingest.load_transaction_files(lines, call.args.output)
     return {table.folder: table.read().count() for table in (intake.accepted, intake.quarantine)}
 
 
@@ -190,25 +131,17 @@ def _update_flags(call: Call) -> list[str]:
 def _update_assessment(call: Call) -> list[str]:
     """Merge the results of further runs into the stored risk assessment."""
     store = AssessmentStore(call.spark, call.args.output, call.settings.risk)
-    store.apply_in_batches(*call.tables(*_RESULTS))
+    store.apply_in_batches(*call.tables(*RESULTS))
     return store.table.batches()
 
 
-class Command(NamedTuple):
-    """A job and its options."""
-
-    job: Callable[[Call], Any]
-    required: Sequence[str]
-    optional: Sequence[str] = ()
-
-
-COMMANDS = {
+BATCH_COMMANDS = {
     "run": Command(_run, ["output"], [*_RUN_INPUTS, "steps", "resume", "detailed", "curves"]),
     "rules": Command(_rules, ["transactions", "accounts", "output"]),
     "anomaly": Command(_anomaly, ["transactions", "output"], ["model", "retrain"]),
     "classify": Command(_classify, ["transactions", "output"], ["accounts", "model"]),
-    "integrate": Command(_integrate, [*_RESULTS, "output"]),
-    "evaluate": Command(_evaluate, [*_RESULTS, "output"], ["curves"]),
+    "integrate": Command(_integrate, [*RESULTS, "output"]),
+    "evaluate": Command(_evaluate, [*RESULTS, "output"], ["curves"]),
     "analyze": Command(_analyze, ["flags", "output"], ["detailed"]),
     "charts": Command(_charts, ["output"], _CHART_INPUTS),
     "merchants": Command(_merchants, ["companies"], ["name", "transactions", "output"]),
@@ -219,40 +152,5 @@ COMMANDS = {
     "ingest": Command(_ingest, ["files", "output"]),
     "update-accounts": Command(_update_accounts, ["accounts", "uploads", "output"]),
     "update-flags": Command(_update_flags, ["transactions", "accounts", "deliveries", "output"]),
-    "update-assessment": Command(_update_assessment, [*_RESULTS, "output"]),
+    "update-assessment": Command(_update_assessment, [*RESULTS, "output"]),
 }
-
-
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the command that the arguments name, and return the exit code."""
-    args = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("tillwatch").setLevel(logging.INFO)
-    try:
-        settings = Settings().changed(args.set)
-        result = COMMANDS[args.command].job(Call(build_session(), args, settings))
-    except TillwatchError as error:
-        print(f"error: {error}", file=sys.stderr)
-        return 1
-    if isinstance(result, Output):
-        result = {"output": result.path, "report": result.report()}
-    print(json.dumps(result, indent=2, ensure_ascii=False))
-    return 0
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, (job, required, optional) in COMMANDS.items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        for option in (*required, *optional):
-            flag = "--" + option.replace("_", "-")
-            command.add_argument(flag, required=option in required, **_OPTIONS[option])
-        command.add_argument(
-            "--set",
-            action="append",
-            default=[],
-            metavar="GROUP.NAME=VALUE",
-            help="change a setting, such as rules.max_amount=2000",
-        )
-    return parser

@@ -5,28 +5,46 @@ aggregates its medians, moments and score offset from all its rows, only the row
 are grown on come together, and it is scored in pieces.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.errors import InputError
 from tillwatch.functions.numeric import finite
-from tillwatch.models.anomaly import MODEL_FIELDS, RAW_SCORE, AnomalyModel, isolate, with_verdict
-from tillwatch.models.per_account import TASK_ROWS, fit_in_tasks, split_by_size
-from tillwatch.models.projection import Projection, array_moments, filled, moment_aggregates
-from tillwatch.operators.core.frames import arrow_schema, cogrouped, existing_columns, named
+from tillwatch.models.anomaly import (
+    MODEL_FIELDS,
+    RAW_SCORE,
+    AnomalyModel,
+    isolate,
+    usable_features,
+    with_verdict,
+)
+from tillwatch.models.per_account import IDENTITY, TASK_ROWS, Account, fit_in_tasks, split_by_size
+from tillwatch.models.projection import (
+    Moments,
+    Projection,
+    centred_features,
+    filled,
+    moment_aggregates,
+)
+from tillwatch.operators.core.frames import (
+    arrow_schema,
+    cogrouped,
+    existing_columns,
+    named,
+    union_all,
+)
 from tillwatch.operators.core.joins import join_summary
 from tillwatch.operators.core.quantiles import group_medians, ranked_values, value_at
 from tillwatch.operators.core.sampling import RANDOM_KEY, oversampled, with_random_key
-from tillwatch.operators.risk import ANOMALY_RESULTS
 from tillwatch.session import checkpointed
 from tillwatch.settings import AnomalySettings
 
 ACCOUNT_MODEL_FIELDS = f"account_id string, {MODEL_FIELDS}"
 
-_IDENTITY = ["trans_num", "account_id", "is_fraud"]
-
 
 def fit_account_anomaly_models(
     transactions: DataFrame,
@@ -35,23 +53,17 @@ def fit_account_anomaly_models(
     task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Save each account's model under `model_path`, and return its transactions' scores."""
-    features = existing_columns(transactions, settings.features)
-    if not features:
-        raise InputError(f"transactions: none of the features {', '.join(settings.features)} exists")
-    rows = transactions.select(*_IDENTITY, *named({name: finite(name) for name in features}))
+    features = usable_features(transactions, settings)
+    rows = transactions.select(*IDENTITY, *named({name: finite(name) for name in features}))
     ordinary, large = split_by_size(rows, task_rows)
 
-    def fit(group: pa.Table, points: np.ndarray, medians: dict[str, float]) -> tuple[dict, np.ndarray]:
-        model = _grown(points, medians, array_moments(points), settings)
-        raw = model.raw_scores(points)
-        offset = float(np.quantile(raw, settings.contamination_for(len(group))))
-        return model._replace(offset=offset).to_record(), raw - offset
-
-    scores = fit_in_tasks(ordinary, features, fit, MODEL_FIELDS, f"{model_path}/ordinary")
-    scored = with_verdict(scores.withColumnRenamed("score", RAW_SCORE), F.lit(0.0))
-    if large is None:
-        return scored
-    return scored.unionByName(_fit_large(large, features, f"{model_path}/large", settings, task_rows))
+    fit = partial(_fit_in_task, settings=settings)
+    fitted = fit_in_tasks(ordinary, features, fit, MODEL_FIELDS, f"{model_path}/ordinary")
+    raw = fitted.select(*IDENTITY, F.col("score").alias(RAW_SCORE), "score_offset")
+    if large is not None:
+        path = f"{model_path}/large"
+        raw = raw.unionByName(_fit_large(large, features, path, settings, task_rows))
+    return with_verdict(raw, F.col("score_offset")).drop("score_offset")
 
 
 def load_account_anomaly_models(spark: SparkSession, model_path: str) -> DataFrame:
@@ -60,46 +72,84 @@ def load_account_anomaly_models(spark: SparkSession, model_path: str) -> DataFra
     return reader.parquet(model_path)
 
 
+def score_by_account_models(
+    transactions: DataFrame,
+    models: DataFrame,
+    settings: AnomalySettings = AnomalySettings(),
+    task_rows: int = TASK_ROWS,
+) -> DataFrame:
+    """Score every transaction by its account's saved model, with that model's medians for gaps.
+
+    The results are null where the account has no model.
+    """
+    features = usable_features(transactions, settings)
+    keep = existing_columns(transactions, [*IDENTITY, "received_at"])
+    rows = transactions.select(*keep, *named({name: finite(name) for name in features}))
+    sizes = rows.groupBy("account_id").agg(F.count("*").alias("rows"))
+    offsets = models.select("account_id", "score_offset")
+    modelled = sizes.join(offsets, "account_id", "left_semi")
+    keyed = with_random_key(rows, settings.seed)
+    sized = checkpointed(join_summary(keyed, modelled, ["account_id"], "left"))
+
+    has_model, needed = F.col("rows").isNotNull(), models.join(sizes, "account_id")
+    raw = _score_in_pieces(sized.where(has_model), needed, features, keep, task_rows)
+    scored = with_verdict(raw.join(offsets, "account_id"), F.col("score_offset"))
+    return union_all([sized.where(~has_model).select(*keep), scored.drop("score_offset")])
+
+
+def _fit_in_task(account: Account, settings: AnomalySettings) -> tuple[dict, np.ndarray]:
+    moments = Moments.of_array(account.points, list(account.medians.values()))
+    model = _grown(account.points, list(account.medians), moments, settings)
+    raw = model.raw_scores(account.points)
+    offset = float(np.quantile(raw, settings.contamination_for(len(raw))))
+    return model._replace(offset=offset).to_record(), raw
+
+
 def _grown(
-    points: np.ndarray, medians: dict[str, float], moments: dict, settings: AnomalySettings
+    points: np.ndarray, features: list[str], moments: Moments, settings: AnomalySettings
 ) -> AnomalyModel:
     """A model, as yet without offset, whose trees each draw their sample from `points`."""
     random = np.random.default_rng(settings.seed)
-    projection = Projection.from_moments(moments, min(settings.max_components, moments["rows"]))
-    everything = np.tile(np.arange(len(points)), (settings.trees, 1))
-    drawn = random.permuted(everything, axis=1)[:, : settings.rows_per_tree]
-    return AnomalyModel(medians, projection, isolate(projection.apply(points)[drawn], random))
+    projection = Projection.from_moments(moments, settings.max_components)
+    drawn = np.tile(np.arange(len(points)), (settings.trees, 1))
+    if len(points) > settings.rows_per_tree:
+        drawn = random.permuted(drawn, axis=1)[:, : settings.rows_per_tree]
+    forest = isolate(projection.apply(points)[drawn], random)
+    return AnomalyModel(dict(zip(features, moments.medians, strict=True)), projection, forest)
 
 
 def _fit_large(
     rows: DataFrame, features: list[str], path: str, settings: AnomalySettings, task_rows: int
 ) -> DataFrame:
-    sized = checkpointed(_filled_per_account(rows, features, settings.seed))
-    moments = sized.groupBy("account_id", "medians").agg(*moment_aggregates(features))
+    """Write the models to `path`; return each row's raw score and its account's offset."""
+    medians = {name: F.col("medians")[index] for index, name in enumerate(features)}
+    keyed = with_random_key(rows, settings.seed)
+    sized = join_summary(keyed, _sizes_and_medians(rows, features), ["account_id"])
+    sized = checkpointed(sized.withColumns(filled(medians)))
+    moments = (
+        sized.withColumns(centred_features(medians))
+        .groupBy("account_id", "rows", "medians")
+        .agg(*moment_aggregates(features))
+    )
     models = checkpointed(_grow_from_pools(sized, moments, features, settings))
-    raw = checkpointed(_score_in_pieces(sized, models, features, task_rows))
+    raw = checkpointed(_score_in_pieces(sized, models, features, IDENTITY, task_rows))
 
     total = F.col("total")
     share = F.when(total < settings.small_input_rows, 1 / total).otherwise(settings.contamination)
     ranked = ranked_values(raw, ["account_id"], RAW_SCORE)
     offsets = ranked.groupBy("account_id").agg(value_at(share * (total - 1)).alias("score_offset"))
     models.drop("rows", "score_offset").join(offsets, "account_id").write.parquet(path)
-    saved = rows.sparkSession.read.parquet(path).select("account_id", "score_offset")
-    scored = with_verdict(raw.join(saved, "account_id"), F.col("score_offset"))
-    return scored.select(*_IDENTITY, *ANOMALY_RESULTS)
+    saved = rows.sparkSession.read.parquet(path)
+    return raw.join(saved.select("account_id", "score_offset"), "account_id")
 
 
-def _filled_per_account(rows: DataFrame, features: list[str], seed: int) -> DataFrame:
-    """The rows without gaps, with a random key and their account's `medians` and size as `rows`."""
-    accounts = (
+def _sizes_and_medians(rows: DataFrame, features: list[str]) -> DataFrame:
+    return (
         rows.groupBy("account_id")
         .agg(F.count("*").alias("rows"))
         .join(group_medians(rows, "account_id", features), "account_id", "left")
         .select("account_id", "rows", F.array(*map(F.zeroifnull, features)).alias("medians"))
     )
-    medians = {name: F.col("medians")[index] for index, name in enumerate(features)}
-    joined = join_summary(with_random_key(rows, seed), accounts, ["account_id"])
-    return joined.withColumns(filled(medians))
 
 
 def _grow_from_pools(
@@ -112,7 +162,8 @@ def _grow_from_pools(
     def grow(pool: pa.Table, summary: pa.Table) -> pa.Table:
         (account,) = summary.to_pylist()
         points = np.column_stack(pool.sort_by(RANDOM_KEY).select(features).columns)
-        model = _grown(points, dict(zip(features, account["medians"], strict=True)), account, settings)
+        own = Moments(*(account[field] for field in Moments._fields))
+        model = _grown(points, features, own, settings)
         return pa.Table.from_pylist([account | model.to_record()], schema)
 
     pools = sized.where(F.col(RANDOM_KEY) * F.col("rows") < pool_rows)
@@ -120,17 +171,21 @@ def _grow_from_pools(
 
 
 def _score_in_pieces(
-    sized: DataFrame, models: DataFrame, features: list[str], task_rows: int
+    sized: DataFrame, models: DataFrame, features: list[str], keep: Sequence[str], task_rows: int
 ) -> DataFrame:
-    """Deal each account's rows into pieces at random, and give each piece a copy of the model."""
+    """Deal each account's rows into pieces at random, and give each piece a copy of the model.
+
+    Both tables have the account's number of `rows`. The result has `keep` and the raw score.
+    """
 
     def score(piece: pa.Table, saved: pa.Table) -> pa.Table:
         model = AnomalyModel.from_record(saved.to_pylist()[0])
-        raw = model.raw_scores(np.column_stack(piece.select(features).columns))
-        return piece.select(_IDENTITY).append_column(RAW_SCORE, pa.array(raw))
+        filled_up = [piece[name].fill_null(median) for name, median in model.medians.items()]
+        raw = model.raw_scores(np.column_stack(filled_up))
+        return piece.select(keep).append_column(RAW_SCORE, pa.array(raw))
 
     pieces = F.ceil(F.col("rows") / task_rows)
-    dealt = sized.withColumn("piece", F.floor(F.col(RANDOM_KEY) * pieces))
+    dealt = sized.select(*keep, *features, F.floor(F.col(RANDOM_KEY) * pieces).alias("piece"))
     copies = models.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    schema = sized.select(*_IDENTITY).schema.add(RAW_SCORE, "double")
+    schema = sized.select(*keep).schema.add(RAW_SCORE, "double")
     return cogrouped(dealt, copies, ["account_id", "piece"]).applyInArrow(score, schema)

@@ -5,9 +5,9 @@ from Spark ML, trained across the cluster on all its labelled rows.
 """
 
 import hashlib
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -15,8 +15,8 @@ from tillwatch.functions.numeric import indicator, is_labelled
 from tillwatch.models.classifier import train_classifier
 from tillwatch.models.features import FEATURES, category_of, feature_names, prepared
 from tillwatch.models.forest import FOREST_FIELDS, LEAF, Forest, grow_decision_trees
-from tillwatch.models.per_account import TASK_ROWS, fit_in_tasks, split_by_size
-from tillwatch.session import map_concurrently
+from tillwatch.models.per_account import IDENTITY, TASK_ROWS, Account, fit_in_tasks, split_by_size
+from tillwatch.session import map_concurrently, new_work_folder
 from tillwatch.settings import ClassifierSettings
 
 MODEL_FIELDS = (
@@ -24,8 +24,6 @@ MODEL_FIELDS = (
     + FOREST_FIELDS
 )
 
-_IDENTITY = ["trans_num", "account_id", "is_fraud"]
-
 
 def train_account_classifiers(
     transactions: DataFrame,
@@ -39,67 +37,82 @@ def train_account_classifiers(
     `classes` counts the labels that the account has. With none its results are null; with one
     they equal that label.
     """
-    ordinary, large = split_by_size(prepared(transactions, accounts, *_IDENTITY), task_rows)
-
-    def fit(group: pa.Table, points: np.ndarray, medians: dict[str, float]) -> tuple[dict, np.ndarray]:
-        return _train_in_task(group, points, medians, settings)
-
-    flat = ordinary.select(*_IDENTITY, category_of(ordinary).alias("category"), f"{FEATURES}.*")
-    scores = fit_in_tasks(
-        flat, feature_names(ordinary), fit, MODEL_FIELDS, f"{model_path}/ordinary", "classes"
-    )
+    ordinary, large = split_by_size(prepared(transactions, accounts, *IDENTITY), task_rows)
+    flat = ordinary.select(*IDENTITY, category_of(ordinary).alias("category"), f"{FEATURES}.*")
+    train, path = partial(_train_in_task, settings=settings), f"{model_path}/ordinary"
+    fitted = fit_in_tasks(flat, feature_names(ordinary), train, MODEL_FIELDS, path)
+    scores = fitted.select(*IDENTITY, "classes", "score")
     if large is not None:
         scores = scores.unionByName(_train_large(large, model_path, settings))
     score = F.col("score")
     verdict = F.when(score.isNotNull(), indicator(score > settings.fraud_above))
     return scores.select(
-        *_IDENTITY, "classes", verdict.alias("predicted_fraud"), score.alias("fraud_probability")
+        *IDENTITY, "classes", verdict.alias("predicted_fraud"), score.alias("fraud_probability")
     )
 
 
+def saved_probabilities(model: dict, points: np.ndarray, category: np.ndarray) -> np.ndarray:
+    """Apply a row of the table `ordinary` under the model path; NaN if it had no labels."""
+    if not model["classes"]:
+        return np.full(len(points), np.nan)
+    return Forest.from_record(model).predict(_encoded(model, points, category))
+
+
 def large_account_path(model_path: str, account_id: str) -> str:
     """Where `FraudClassifier.load` finds the classifier of a large account."""
-    return f"{model_path}/large/{hashlib.sha256(account_id.encode()).hexdigest()}"
+    return f"{model_path}/large/{_digest(account_id)}"
+
+
+def _digest(account_id: str) -> str:
+    """A folder name for an account, whatever characters its id holds."""
+    return hashlib.sha256(account_id.encode()).hexdigest()
 
 
-def _train_in_task(
-    group: pa.Table, points: np.ndarray, medians: dict[str, float], settings: ClassifierSettings
-) -> tuple[dict, np.ndarray]:
-    labels = group["is_fraud"].to_numpy()
+def _train_in_task(account: Account, settings: ClassifierSettings) -> tuple[dict, np.ndarray]:
+    labels, category = (account.rows[name].to_numpy() for name in ("is_fraud", "category"))
     labelled = (labels == 0) | (labels == 1)
     classes = np.unique(labels[labelled])
-    model = {"classes": len(classes), "features": list(medians), "medians": list(medians.values())}
-    if len(classes) == 0:
-        return model, np.full(len(group), np.nan)
+    model = {
+        "classes": len(classes),
+        "features": list(account.medians),
+        "medians": list(account.medians.values()),
+        "categories": sorted(set(category) - {None}) if len(classes) == 2 else [],
+    }
     if len(classes) == 1:
-        constant = Forest.of_levels([(np.array([LEAF]), classes)])
-        return model | {"categories": []} | constant.to_record(), np.full(len(group), float(classes[0]))
-
-    category = group["category"].to_numpy()
-    categories = sorted(set(category) - {None})
-    points = np.column_stack([points, *(category == known for known in categories)])
-    random = np.random.default_rng(settings.seed)
-    forest = grow_decision_trees(
-        points[labelled], labels[labelled].astype(int), settings.trees, settings.max_depth, random
-    )
-    return model | {"categories": categories} | forest.to_record(), forest.predict(points)
+        model |= Forest.of_levels([(np.array([LEAF]), classes)]).to_record()
+    elif len(classes) == 2:
+        examples = _encoded(model, account.points, category)[labelled], labels[labelled].astype(int)
+        random = np.random.default_rng(settings.seed)
+        forest = grow_decision_trees(*examples, settings.trees, settings.max_depth, random)
+        model |= forest.to_record()
+    return model, saved_probabilities(model, account.points, category)
+
+
+def _encoded(model: dict, points: np.ndarray, category: np.ndarray) -> np.ndarray:
+    gapless = np.where(np.isnan(points), model["medians"], points)
+    return np.column_stack([gapless, *(category == known for known in model["categories"])])
 
 
 def _train_large(featured: DataFrame, model_path: str, settings: ClassifierSettings) -> DataFrame:
-    """Train the large accounts side by side; each saves its scores beside its model."""
+    """Train the large accounts side by side; each saves its scores beside its model.
+
+    The rows are first filed by account, so that each training reads nothing but its own.
+    """
     spark = featured.sparkSession
-    classes = F.count_distinct(F.when(is_labelled(), F.col("is_fraud"))).alias("classes")
+    filed = new_work_folder(spark, "large-accounts")
+    by_digest = featured.withColumn("digest", F.sha2("account_id", 256)).hint("rebalance", "digest")
+    by_digest.write.partitionBy("digest").parquet(filed)
 
     def train(account: Row) -> None:
-        path = large_account_path(model_path, account.account_id)
-        rows = featured.where(F.col("account_id") == account.account_id)
+        rows = spark.read.parquet(f"{filed}/digest={_digest(account.account_id)}")
+        path, score = large_account_path(model_path, account.account_id), F.lit(None).cast("double")
         if account.classes:
             model = train_classifier(rows, settings)
             model.save(spark, path)
-            rows = model.predict(rows)
-        score = F.col("fraud_probability") if account.classes else F.lit(None).cast("double")
-        scored = rows.select(*_IDENTITY, F.lit(account.classes).alias("classes"), score.alias("score"))
-        scored.write.parquet(f"{path}/scores")
+            rows, score = model.predict(rows), F.col("fraud_probability")
+        results = [F.lit(account.classes).alias("classes"), score.alias("score")]
+        rows.select(*IDENTITY, *results).write.parquet(f"{path}/scores")
 
+    classes = F.count_distinct(F.when(is_labelled(), F.col("is_fraud"))).alias("classes")
     map_concurrently(spark, train, featured.groupBy("account_id").agg(classes).toLocalIterator())
     return spark.read.parquet(f"{model_path}/large/*/scores")

@@ -1,6 +1,7 @@
 """What the personal models share: telling large accounts apart, and fitting all the others."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,59 +11,70 @@ from pyspark.sql import functions as F
 from tillwatch.operators.core.frames import arrow_schema, grouped
 from tillwatch.session import checkpointed
 
+IDENTITY = ["trans_num", "account_id", "is_fraud"]
+
 # The most rows of one account that a single task is given.
 TASK_ROWS = 25_000
 
-FitAccount = Callable[[pa.Table, np.ndarray, dict[str, float]], tuple[dict, np.ndarray]]
+
+class Account(NamedTuple):
+    """One account inside a task: its rows, their features, and the medians that filled the gaps."""
+
+    rows: pa.Table
+    points: np.ndarray
+    medians: dict[str, float]
+
+    @classmethod
+    def of(cls, rows: pa.Table, features: Sequence[str]) -> "Account":
+        """Put the rows in a fixed order. A feature without any value becomes a constant 0."""
+        rows = rows.sort_by("trans_num")
+        points = np.column_stack([rows[name].to_numpy() for name in features]).astype(float)
+        known = np.count_nonzero(~np.isnan(points), axis=0)
+        ordered, column = np.sort(points, axis=0), np.arange(len(features))
+        middle = (ordered[(known - 1) // 2, column] + ordered[known // 2, column]) / 2
+        medians = np.where(known > 0, middle, 0.0)
+        gapless = np.where(np.isnan(points), medians, points)
+        return cls(rows, gapless, dict(zip(features, medians.tolist(), strict=True)))
 
 
 def split_by_size(rows: DataFrame, task_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of accounts that fit into one task, and those of larger ones if there are any."""
     rows = rows.where(F.col("account_id").isNotNull())
-    sizes = rows.groupBy("account_id").count()
-    large = checkpointed(sizes.where(F.col("count") > task_rows).select("account_id"))
+    sizes = rows.groupBy("account_id").agg((F.count("*") > task_rows).alias("_large"))
+    large = checkpointed(sizes.where("_large"))
     if large.isEmpty():
         return rows, None
-    marked = checkpointed(rows.join(large.withColumn("_large", F.lit(True)), "account_id", "left"))
+    marked = checkpointed(rows.join(large, "account_id", "left"))
     return marked.where("_large IS NULL").drop("_large"), marked.where("_large").drop("_large")
 
 
 def fit_in_tasks(
-    rows: DataFrame, features: Sequence[str], fit: FitAccount, model_fields: str, path: str, *keep: str
+    rows: DataFrame,
+    features: Sequence[str],
+    fit: Callable[[Account], tuple[dict, np.ndarray]],
+    model_fields: str,
+    path: str,
 ) -> DataFrame:
     """Fit and score each account in one task, and write one row per account to `path`.
 
-    `fit` takes the account's rows, their gapless features and the medians that filled the gaps.
-    It returns the model as `model_fields` and a score per row. The scores are saved beside the
-    model, and returned with `trans_num`, `account_id`, `is_fraud` and the model fields in `keep`.
+    `fit` returns the model as `model_fields`, and a score for each row. The scores are saved
+    beside the model. The result has one row per transaction: its identity, `score` and model.
     """
-    identity = rows.select("trans_num", "is_fraud").schema
-    fields = f"account_id string, {model_fields}, scores array<{identity.add('score', 'double').simpleString()}>"
-    schema = arrow_schema(fields)
-    model_schema, scores_field = schema.remove(len(schema) - 1), schema.field("scores")
-
-    def fit_group(group: pa.Table) -> pa.Table:
-        group = group.sort_by("trans_num").combine_chunks()
-        points = np.column_stack([group[name].to_numpy() for name in features]).astype(float)
-        medians = _medians(points)
-        points = np.where(np.isnan(points), medians, points)
-        model, scores = fit(group, points, dict(zip(features, medians.tolist(), strict=True)))
-        record = pa.Table.from_pylist([model | {"account_id": group["account_id"][0]}], model_schema)
-        columns = [group["trans_num"].chunk(0), group["is_fraud"].chunk(0), pa.array(scores, from_pandas=True)]
-        scored = pa.StructArray.from_arrays(columns, type=scores_field.type.value_type)
-        return record.append_column(
-            scores_field, pa.ListArray.from_arrays([0, len(scored)], scored, scores_field.type)
-        )
+    entry = rows.select("trans_num", "is_fraud").schema.add("score", "double").simpleString()
+    fields = f"account_id string, {model_fields}, scores array<{entry}>"
+    *described, scores_field = arrow_schema(fields)
+    model_schema = pa.schema(described)
+
+    def fit_group(key: tuple, group: pa.Table) -> pa.Table:
+        account = Account.of(group, features)
+        model, scores = fit(account)
+        columns = [account.rows[name].combine_chunks() for name in ("trans_num", "is_fraud")]
+        columns.append(pa.array(scores, mask=np.isnan(scores)))
+        entries = pa.StructArray.from_arrays(columns, type=scores_field.type.value_type)
+        listed = pa.ListArray.from_arrays([0, len(entries)], entries, scores_field.type)
+        record = pa.Table.from_pylist([model | {"account_id": key[0]}], model_schema)
+        return record.append_column(scores_field, listed)
 
     grouped(rows, ["account_id"]).applyInArrow(fit_group, fields).write.parquet(path)
     saved = rows.sparkSession.read.schema(fields).parquet(path)
-    scores = saved.select("account_id", *keep, F.inline("scores"))
-    return scores.select("trans_num", "account_id", "is_fraud", *keep, "score")
-
-
-def _medians(points: np.ndarray) -> np.ndarray:
-    """Each column's median without its NaNs. One that has no value becomes a constant 0."""
-    known = np.count_nonzero(~np.isnan(points), axis=0)
-    ordered, column = np.sort(points, axis=0), np.arange(points.shape[1])
-    middle = (ordered[(known - 1) // 2, column] + ordered[known // 2, column]) / 2
-    return np.where(known > 0, middle, 0.0)
+    return saved.select(*model_schema.names, F.inline("scores"))

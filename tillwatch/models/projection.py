@@ -24,6 +24,34 @@ PROJECTION_FIELDS = (
 _EQUAL_MAGNITUDE = 1e-10
 
 
+class Moments(NamedTuple):
+    """The mean distances of features from their medians, and the means of their products.
+
+    A median lies within one deviation of the mean, so plain sums about it lose no precision, and
+    those of a constant feature are exactly 0. `second` is the lower triangle, row by row.
+    """
+
+    rows: int
+    medians: Sequence[float]
+    first: Sequence[float]
+    second: Sequence[float]
+
+    @classmethod
+    def of_table(cls, rows: DataFrame, medians: Mapping[str, float]) -> "Moments":
+        """The moments of a table's features, with the medians in their gaps."""
+        centred = rows.select(*named(centred_features(medians)))
+        found = centred.agg(F.count("*"), *moment_aggregates(centred.columns)).first()
+        return cls(found[0], list(medians.values()), *found[1:])
+
+    @classmethod
+    def of_array(cls, points: np.ndarray, medians: Sequence[float]) -> "Moments":
+        """The moments of gapless rows that one task holds."""
+        centred = points - medians
+        products = centred.T @ centred / len(points)
+        second = products[np.tril_indices(len(medians))]
+        return cls(len(points), medians, centred.mean(axis=0), second)
+
+
 class Projection(NamedTuple):
     """Standardization followed by a rotation. A constant feature has deviation 0 and gives 0."""
 
@@ -33,16 +61,17 @@ class Projection(NamedTuple):
     variance_ratios: list[float]
 
     @classmethod
-    def from_moments(cls, moments: Mapping, max_components: int) -> "Projection":
-        """Fit on the result of `moment_aggregates`.
+    def from_moments(cls, moments: Moments, max_components: int) -> "Projection":
+        """Fit as many components as there are features and rows, up to `max_components`.
 
         Components are ordered by falling variance, and signed so that their first entry of
         greatest magnitude is positive.
         """
-        varies = np.array(moments["varies"])
-        covariance = np.zeros((len(varies), len(varies)))
-        covariance[np.tril_indices(len(varies))] = moments["covariances"]
-        deviations = np.sqrt(np.diag(covariance)) * varies
+        shift, kept = np.array(moments.first), min(max_components, moments.rows)
+        covariance = np.zeros((len(shift), len(shift)))
+        covariance[np.tril_indices(len(shift))] = moments.second
+        covariance -= np.outer(shift, shift)
+        deviations = np.sqrt(np.diag(covariance))
         scale = _reciprocal(deviations)
         variances, vectors = np.linalg.eigh(covariance * np.outer(scale, scale))
         variances, vectors = np.maximum(variances[::-1], 0), vectors.T[::-1]
@@ -50,21 +79,17 @@ class Projection(NamedTuple):
         leading = np.argmax(magnitude > magnitude.max(axis=1)[:, None] - _EQUAL_MAGNITUDE, axis=1)
         vectors = vectors * np.sign(vectors[np.arange(len(vectors)), leading])[:, None]
         ratios = variances / (variances.sum() or 1.0)
-        return cls(
-            list(moments["means"]),
-            deviations.tolist(),
-            vectors[:max_components].tolist(),
-            ratios[:max_components].tolist(),
-        )
+        fitted = (shift + moments.medians, deviations, vectors[:kept], ratios[:kept])
+        return cls(*(part.tolist() for part in fitted))
 
     def standardized(self, values: Sequence[Column]) -> list[Column]:
         """The features scaled to mean 0 and deviation 1."""
         return standardized(values, self.means, self.deviations)
 
-    def rotated(self, standardized_values: Sequence[Column]) -> list[Column]:
+    def rotated(self, scaled: Sequence[Column]) -> list[Column]:
         """The scores of standardized features on each component."""
         return [
-            sum(loading * value for loading, value in zip(component, standardized_values, strict=True))
+            sum(loading * value for loading, value in zip(component, scaled, strict=True))
             for component in self.components
         ]
 
@@ -112,33 +137,20 @@ def standardized(
     ]
 
 
+def centred_features(medians: Mapping[str, Column | float]) -> dict[str, Column]:
+    """Each feature less its median, and 0 in its gaps."""
+    return {name: F.zeroifnull(finite(name) - median) for name, median in medians.items()}
+
+
 def moment_aggregates(features: Sequence[str]) -> list[Column]:
-    """Aggregates over gapless features: `rows`, `means`, `varies` and lower-triangle `covariances`."""
+    """Aggregates over centred features: the `first` and `second` of `Moments`."""
     pairs = zip(*np.tril_indices(len(features)), strict=True)
+    products = [F.col(features[one]) * F.col(features[other]) for one, other in pairs]
     return [
-        F.count("*").alias("rows"),
-        F.array(*[F.avg(name) for name in features]).alias("means"),
-        F.array(*[F.min(name) < F.max(name) for name in features]).alias("varies"),
-        F.array(*[F.covar_pop(features[i], features[j]) for i, j in pairs]).alias("covariances"),
+        F.array(*map(F.avg, features)).alias("first"),
+        F.array(*map(F.avg, products)).alias("second"),
     ]
 
 
-def array_moments(points: np.ndarray) -> dict:
-    """The same moments for rows that one task holds."""
-    centred = points - points.mean(axis=0)
-    return {
-        "rows": len(points),
-        "means": points.mean(axis=0).tolist(),
-        "varies": np.ptp(points, axis=0) > 0,
-        "covariances": (centred.T @ centred / len(points))[np.tril_indices(points.shape[1])],
-    }
-
-
-def measure_moments(rows: DataFrame, medians: Mapping[str, float]) -> dict:
-    """The moments of a table's features once their gaps are filled."""
-    gapless = rows.select(*named(filled(medians)))
-    return gapless.agg(*moment_aggregates(gapless.columns)).first().asDict()
-
-
 def _reciprocal(values: np.ndarray) -> np.ndarray:
     return np.divide(1, values, out=np.zeros(len(values)), where=values > 0)

@@ -50,7 +50,11 @@ def enrich_with_account(
 ) -> DataFrame:
     """Each transaction with its account's contact details and age at the time of purchase."""
     records = accounts.select(
-        "account_id", F.lit(True).alias("found"), "street", "email", creation_time().alias("created_at")
+        "account_id",
+        F.lit(True).alias("found"),
+        "street",
+        "email",
+        creation_time().alias("created_at"),
     )
     age = whole_days_between("created_at", "trans_ts")
     return (

@@ -124,7 +124,8 @@ def activity_by_time(transactions: DataFrame) -> DataFrame:
     counts = hours.select("transactions", *named(buckets)).unpivot(
         "transactions", list(buckets), "series", "bucket"
     )
-    always = [("hour", f"{hour:02d}") for hour in range(24)] + [("weekday", day) for day in WEEKDAYS]
+    always = [("hour", f"{hour:02d}") for hour in range(24)]
+    always += [("weekday", day) for day in WEEKDAYS]
     expected = local_frame(transactions.sparkSession, always, "series string, bucket string")
     return (
         zero_filled(counts, expected)

@@ -45,5 +45,5 @@ def _gather_lesser(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other link."""
     ends = links.unpivot([], ["node", "root"], "role", "id").groupBy("id")
-    degrees = ends.agg(F.count("*").alias("links"), F.bool_or(F.col("role") == "node").alias("leaf"))
-    return degrees.where(F.col("leaf") & (F.col("links") > 1)).isEmpty()
+    unsettled = F.bool_or(F.col("role") == "node") & (F.count("*") > 1)
+    return ends.agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

@@ -87,6 +87,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Read with one task per core. One task merges all sketches, so they must not be countless."""
+    return rows.coalesce(task_count(rows.sparkSession))
+
+
 def grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Groups for costly work, on all cores even if they have few bytes."""
     return rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)

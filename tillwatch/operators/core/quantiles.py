@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numeric import ColumnOrName, as_column
-from tillwatch.operators.core.frames import collect_if_within
+from tillwatch.operators.core.frames import collect_if_within, for_sketching
 from tillwatch.operators.core.ordering import order_within
 
 SKETCH_ERROR = 0.001
@@ -65,7 +65,7 @@ def column_quantiles(rows: DataFrame, fraction: float) -> dict[str, float | None
     """
     margin = 2 * SKETCH_ERROR
     around = [max(0.0, fraction - margin), min(1.0, fraction + margin)]
-    sketched = rows.approxQuantile(rows.columns, around, SKETCH_ERROR)
+    sketched = for_sketching(rows).approxQuantile(rows.columns, around, SKETCH_ERROR)
     brackets = {name: ends for name, ends in zip(rows.columns, sketched, strict=True) if ends}
     found = dict.fromkeys(rows.columns)
     if not brackets:

@@ -9,12 +9,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.core.frames import collect_within
+from tillwatch.operators.core.frames import collect_within, task_count
 from tillwatch.operators.core.ordering import order_within
 from tillwatch.operators.core.ranking import top_per_group
 
 RANDOM_KEY = "_random"
-COPIES_PER_TASK = 16_384
+COPIES_PER_TASK = 8192
 MAX_STRATA = 1000
 
 
@@ -67,15 +67,36 @@ def sample_with_replacement(rows: DataFrame, size: int, seed: int) -> DataFrame:
     return draws.join(numbered, "_row").select("draw_no", *rows.columns)
 
 
+def in_repeatable_order(rows: DataFrame, partitions: int) -> DataFrame:
+    """The rows laid out over partitions and positions by their content alone.
+
+    Spark ML draws its samples by partition and position. On this layout a rerun, or a task that
+    is repeated after its executor was lost, draws the same ones.
+    """
+    place = F.xxhash64(*rows.columns, "_first")
+    bundles = _bundled(_counted(rows)).repartition(partitions, place).sortWithinPartitions(place)
+    return _unfolded(bundles).select(*rows.columns)
+
+
 def _numbered_copies(rows: DataFrame) -> DataFrame:
     """Number identical rows from 1 as `_copy`; a mass of copies is unfolded by many tasks."""
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    copies, first = F.col("_copies"), F.col("_first")
-    few = counted.where(copies <= COPIES_PER_TASK).withColumn("_first", F.lit(1))
-    many = (
-        counted.where(copies > COPIES_PER_TASK)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_TASK))))
-        .repartition(*rows.columns, first)
-    )
-    last = F.least(copies, first + (COPIES_PER_TASK - 1))
-    return few.unionByName(many).withColumn("_copy", F.explode(F.sequence(first, last)))
+    counted, is_mass = _counted(rows), F.col("_copies") > COPIES_PER_TASK
+    few = counted.where(~is_mass).withColumn("_first", F.lit(1))
+    tasks = task_count(rows.sparkSession)
+    many = _bundled(counted.where(is_mass)).repartition(tasks, *rows.columns, "_first")
+    return _unfolded(few.unionByName(many))
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+
+
+def _bundled(counted: DataFrame) -> DataFrame:
+    """One row for each bundle of copies, with the number of its `_first`."""
+    firsts = F.sequence(F.lit(1), F.col("_copies"), F.lit(COPIES_PER_TASK))
+    return counted.withColumn("_first", F.explode(firsts))
+
+
+def _unfolded(bundles: DataFrame) -> DataFrame:
+    last = F.least(F.col("_copies"), F.col("_first") + (COPIES_PER_TASK - 1))
+    return bundles.withColumn("_copy", F.explode(F.sequence(F.col("_first"), last)))

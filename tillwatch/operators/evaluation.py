@@ -11,15 +11,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numeric import (
-    finite,
-    finite_or,
-    indicator,
-    is_labelled,
-    is_one,
-    percent,
-    ratio,
-)
+from tillwatch.functions.numeric import finite_or, indicator, is_labelled, is_one, percent, ratio
 from tillwatch.functions.risk import HIGH
 from tillwatch.operators.core.frames import local_frame, named, union_all, zero_filled
 from tillwatch.operators.core.ordering import order_within
@@ -161,7 +153,7 @@ def curves(results: DataFrame) -> DataFrame:
 
 
 def best_thresholds(results: DataFrame) -> DataFrame:
-    """For each scored model the threshold with the greatest F1; the highest of equally good ones."""
+    """Each scored model's threshold with the greatest F1; the highest of equally good ones."""
     candidates = _curve_steps(detector_verdicts(results, SCORED_MODELS)).select(
         "model",
         F.col("score").alias("threshold"),
@@ -221,7 +213,9 @@ def alert_rates_per_run(
     """How often each detector raised an alert in each run, judged from its own table alone."""
     tables = zip(VERDICT_COLUMNS.items(), (flags, anomaly_scores, classifier_scores), strict=True)
     verdicts = union_all(
-        table.select(F.lit(model).alias("detector"), "run_id", "is_fraud", F.col(column).alias("verdict"))
+        table.select(
+            F.lit(model).alias("detector"), "run_id", "is_fraud", F.col(column).alias("verdict")
+        )
         for (model, column), table in tables
     )
     return verdicts.groupBy("detector", "run_id").agg(*alert_measures("verdict"))

@@ -23,11 +23,19 @@ CLASSIFIER_RESULTS = ("predicted_fraud", "fraud_probability")
 RESULTS = {"flag": FLAG_RESULTS, "anomaly": ANOMALY_RESULTS, "classifier": CLASSIFIER_RESULTS}
 
 ASSESSMENT_COLUMNS = (
-    *("trans_num", TIME_COLUMN, "amt", "merchant", "category"),
-    *("is_fraud", "flag_names", "rule_flags", "rule_triggered"),
+    "trans_num",
+    TIME_COLUMN,
+    "amt",
+    "merchant",
+    "category",
+    "is_fraud",
+    "flag_names",
+    "rule_flags",
+    "rule_triggered",
     *ANOMALY_RESULTS,
     *CLASSIFIER_RESULTS,
-    *("risk_score", "risk_level"),
+    "risk_score",
+    "risk_level",
 )
 
 
@@ -70,7 +78,7 @@ def assessment_columns(assessed: DataFrame) -> DataFrame:
 
 
 def describe_risk(assessed: DataFrame) -> DataFrame:
-    """Size, share, mean, deviation, range and exact quartiles of the risk, per level and for All."""
+    """Size, share, mean, deviation, range and exact quartiles, per risk level and for All."""
     groups = F.explode(F.array("risk_level", F.lit("All"))).alias("risk_level")
     ranked = ranked_values(assessed.select(groups, "risk_score"), ["risk_level"], "risk_score")
     value, copies = F.col("value"), F.col("copies")
@@ -115,7 +123,8 @@ def reconcile_results(
         .groupBy("trans_num")
         .agg(*counts)
         .where((flag != 1) | (anomaly != 1) | (classifier != 1))
-        .withColumns({"integrated_rows": kept_unmatched, "matched_rows": flag * anomaly * classifier})
+        .withColumn("integrated_rows", kept_unmatched)
+        .withColumn("matched_rows", flag * anomaly * classifier)
     )
 
 

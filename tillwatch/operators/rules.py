@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.flags import SEPARATOR, violation_text
 from tillwatch.functions.numeric import finite, indicator, is_one, percent
-from tillwatch.functions.times import DAY, TIME_COLUMN, is_unreadable, purchase_time, seconds_between
+from tillwatch.functions.times import (
+    DAY,
+    TIME_COLUMN,
+    is_unreadable,
+    purchase_time,
+    seconds_between,
+)
 from tillwatch.operators.accounts import account_facts
 from tillwatch.operators.core.frames import computed_once, has_columns, named, require_columns
 from tillwatch.operators.core.joins import join_dimension
@@ -152,9 +158,8 @@ def changed_flags(
             results["flag_names"].alias(f"flags_{version}"),
             results["rule_triggered"].alias(f"triggered_{version}"),
         )
-    return rows.where(F.col("flags_before") != F.col("flags_after")).select(
-        "trans_num", "account_id", "flags_before", "flags_after", "triggered_before", "triggered_after"
-    )
+    compared = ["flags_before", "flags_after", "triggered_before", "triggered_after"]
+    return rows.where("flags_before != flags_after").select("trans_num", "account_id", *compared)
 
 
 def sweep_thresholds(

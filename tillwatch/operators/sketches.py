@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from tillwatch.functions.flags import is_flagged
 from tillwatch.functions.numeric import finite, is_labelled, is_one, sum_or_zero
 from tillwatch.functions.times import purchase_time
-from tillwatch.operators.core.frames import computed_once, named, union_all
+from tillwatch.operators.core.frames import computed_once, for_sketching, named, union_all
 from tillwatch.operators.evaluation import ANOMALY_MODEL, CLASSIFIER, curve_area
 from tillwatch.settings import AnomalySettings
 
+PERCENTS = (25, 50, 75)
 RANK_ERROR = 1e-4
 DISTINCT_SKETCH_BITS = 14
 TRACKED_MERCHANTS = 4096
@@ -27,18 +28,20 @@ def estimate_quartiles(
     transactions: DataFrame, features: Sequence[str] = AnomalySettings().features
 ) -> DataFrame:
     """Each feature's quartiles: values of the column whose rank is off by at most `RANK_ERROR`."""
+    fractions, accuracy = [percent / 100 for percent in PERCENTS], round(1 / RANK_ERROR)
     summaries = [
         F.struct(
             F.lit(name).alias("feature"),
             F.count(finite(name)).alias("value_count"),
-            F.percentile_approx(finite(name), [0.25, 0.5, 0.75], round(1 / RANK_ERROR)).alias("found"),
+            F.percentile_approx(finite(name), fractions, accuracy).alias("found"),
         )
         for name in features
     ]
     return (
-        transactions.agg(F.array(*summaries).alias("summaries"))
+        for_sketching(transactions)
+        .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
-        .select("*", F.posexplode(F.lit([25, 50, 75])).alias("index", "percent"))
+        .select("*", F.posexplode(F.lit(list(PERCENTS))).alias("index", "percent"))
         .select("feature", "percent", "value_count", F.get("found", "index").alias("estimate"))
     )
 
@@ -78,7 +81,7 @@ def estimate_heavy_merchants(flags: DataFrame, share: float = 0.01) -> DataFrame
     tracked = max(TRACKED_MERCHANTS, math.ceil(16 / share))
     heaviest = F.expr(f"approx_top_k(merchant, {math.ceil(2 / share)}, {tracked})")
     return (
-        flags.where(is_flagged() & F.col("merchant").isNotNull())
+        for_sketching(flags.where(is_flagged() & F.col("merchant").isNotNull()))
         .agg(heaviest.alias("heaviest"), F.count("*").alias("total_flagged"))
         .select(F.inline("heaviest").alias("merchant", "flagged_estimate"), "total_flagged")
         .where(F.col("flagged_estimate") >= 0.75 * share * F.col("total_flagged"))
@@ -107,8 +110,9 @@ def _estimate_curve_area(scored: DataFrame) -> DataFrame:
     """
     fraud = is_one("is_fraud")
     fractions = [step / RECALL_STEPS for step in range(RECALL_STEPS + 1)]
-    cuts = scored.where(fraud).approxQuantile("score", fractions, RANK_ERROR) or [0.0]
-    splits = sorted({-math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts), math.inf})
+    cuts = for_sketching(scored.where(fraud)).approxQuantile("score", fractions, RANK_ERROR)
+    just_above = [math.nextafter(cut, math.inf) for cut in cuts]
+    splits = sorted({-math.inf, 0.0, *cuts, *just_above, math.inf})
     downward = Window.orderBy(F.desc("bucket"))
     steps = (
         Bucketizer(splits=splits, inputCol="score", outputCol="bucket")

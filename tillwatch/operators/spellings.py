@@ -34,7 +34,8 @@ def find_lookalikes(
     pieces = (
         listed.toDF("company_name")
         .withColumn("reach", F.floor(F.length(company) * spare / least).cast("int"))
-        .withColumn("from", F.explode(F.sequence(F.lit(1), 1 + piece * F.col("reach"), F.lit(piece))))
+        .withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("reach"))))
+        .withColumn("from", 1 + piece * F.col("nth"))
         .withColumn("piece", F.substring(company, F.col("from"), piece))
     )
     stretches = (
@@ -58,10 +59,11 @@ def find_lookalikes(
 
 def cluster_spellings(transactions: DataFrame) -> DataFrame:
     """Group the merchant names that chains of single edits connect, and total each group."""
-    names = checkpointed(_name_counts(transactions).withColumn("node", F.monotonically_increasing_id()))
-    clustered = names.join(component_roots(_single_edit_links(names)), "node", "left").withColumn(
-        "root", F.coalesce("root", "node")
-    )
+    # The checkpoint pins each name to its number.
+    numbered = _name_counts(transactions).withColumn("node", F.monotonically_increasing_id())
+    names = checkpointed(numbered)
+    roots = component_roots(_single_edit_links(names))
+    clustered = names.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     clusters = clustered.groupBy("root").agg(
         F.min("merchant_name").alias("cluster_name"),
         F.count("*").alias("cluster_names"),
@@ -107,7 +109,7 @@ def _single_edit_links(names: DataFrame) -> DataFrame:
 
 
 def _fingerprint(before: Column, after: Column) -> list[Column]:
-    """128 bits in place of a pattern's text, so that a long name is not shuffled once per letter."""
+    """128 bits in place of a pattern, so that a long name is not shuffled once per letter."""
     return [
         F.xxhash64(before, F.lit(0), after).alias("high_bits"),
         F.xxhash64(after, F.lit(1), before).alias("low_bits"),

@@ -23,7 +23,6 @@ from tillwatch.operators.geodesy import MERCHANT, is_valid_point, with_distance
 
 QUICK_GAP_SECONDS = 5 * MINUTE
 MOMENT = ["account_id", "trans_ts"]
-ACCOUNT_DAY = ["account_id", "trans_date"]
 
 _VELOCITY_BLOCK = 7 * DAY
 
@@ -60,21 +59,23 @@ def trailing_day_counts(moments: DataFrame) -> DataFrame:
 
 
 def around_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows of `history` needed to recount velocities after changes on some account days.
+    """The rows of `history` needed to recount velocities after rows came or went at some moments.
 
-    A change affects its account's counts on its own `trans_date` and the next; those rows are
-    marked `due`. Counting for them takes the day before as well.
+    A change affects its account's counts from its own time until some time the next day; those
+    rows are marked `due`. Counting for them takes the day before as well. `history` needs the
+    date of each row as `trans_date`.
     """
-    days = changes.select(*ACCOUNT_DAY).dropna()
+    changes, date = changes.select(*MOMENT).dropna(), F.col("trans_ts").cast("date")
     reach = (
-        days.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
-        .groupBy("account_id", F.date_add("trans_date", "shift").alias("trans_date"))
-        .agg((F.max("shift") >= 0).alias("due"))
+        changes.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("account_id", F.date_add(date, "shift").alias("trans_date"))
+        .agg(F.min(F.when(F.col("shift") >= 0, F.col("trans_ts"))).alias("due_from"))
     )
     # The plain range of dates reaches the scan, which then skips the bulk of the history.
-    date = F.col("trans_date")
-    first, last = days.agg(F.min(date) - 1, F.max(date) + 1).first()
-    return join_summary(history.where(date.between(first, last)), reach, ACCOUNT_DAY)
+    first, last = changes.agg(F.min(date) - 1, F.max(date) + 1).first()
+    recent = history.where(F.col("trans_date").between(first, last))
+    nearby = join_summary(recent, reach, ["account_id", "trans_date"])
+    return nearby.withColumn("due", F.col("trans_ts") >= F.col("due_from")).drop("due_from")
 
 
 def velocities(transactions: DataFrame) -> DataFrame:

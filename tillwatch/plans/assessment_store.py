@@ -45,12 +45,17 @@ class AssessmentStore:
         self.table.upsert(with_risk(filled, self._settings), batch)
 
     def apply_in_batches(
-        self, flags: DataFrame, anomaly_scores: DataFrame, classifier_scores: DataFrame, batches: int = 3
+        self,
+        flags: DataFrame,
+        anomaly_scores: DataFrame,
+        classifier_scores: DataFrame,
+        batches: int = 3,
     ) -> None:
-        """Work through a backlog in ranges of `run_id`; after a stop, finished ranges are skipped."""
+        """Work through a backlog in ranges of `run_id`, skipping those finished before a stop."""
         tables = (flags, anomaly_scores, classifier_scores)
         runs = union_all(table.select("run_id") for table in tables)
-        first, last, rows = runs.agg(F.min("run_id"), F.max("run_id"), F.count("*")).fillna(0).first()
+        backlog = runs.agg(F.min("run_id"), F.max("run_id"), F.count("*"))
+        first, last, rows = backlog.fillna(0).first()
         borders = [first - 1 + (last + 1 - first) * part // batches for part in range(batches + 1)]
         for after, until in pairwise(borders):
             in_range = F.col("run_id").between(after + 1, until)

@@ -28,6 +28,8 @@ from tillwatch.sources.outputs import Output, publish
 
 log = logging.getLogger(__name__)
 
+Tables = Mapping[str, DataFrame | None]
+
 INDEX_FIELDS = "chart_table string, row_count bigint, path string"
 
 
@@ -37,10 +39,10 @@ class Recipe(NamedTuple):
     build: Callable[..., DataFrame]
     needs: Mapping[str, Sequence[str]]
 
-    def apply(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+    def apply(self, tables: Tables) -> DataFrame:
         """Build the table; raise `InputError` if an input or a column is missing."""
         for name, columns in self.needs.items():
-            if name not in tables:
+            if tables.get(name) is None:
                 raise InputError(f"{name}: not available")
             require_columns(tables[name], columns, name)
         return self.build(*(tables[name] for name in self.needs))
@@ -71,9 +73,14 @@ CHARTS = {
     ),
     "score_amount_grids": Recipe(
         charts.amount_by_score,
-        {"anomaly_scores": ["amt", *ANOMALY_RESULTS], "classifier_scores": ["amt", *CLASSIFIER_RESULTS]},
+        {
+            "anomaly_scores": ["amt", *ANOMALY_RESULTS],
+            "classifier_scores": ["amt", *CLASSIFIER_RESULTS],
+        },
+    ),
+    "model_agreement": Recipe(
+        charts.verdict_crosstab, {"score_pairs": ["anomaly", "predicted_fraud"]}
     ),
-    "model_agreement": Recipe(charts.verdict_crosstab, {"score_pairs": ["anomaly", "predicted_fraud"]}),
     "model_disagreements": Recipe(
         charts.disagreements,
         {"score_pairs": ["trans_num", "is_fraud", *ANOMALY_RESULTS, *CLASSIFIER_RESULTS]},
@@ -83,7 +90,8 @@ CHARTS = {
     ),
     "risk_score_summary": Recipe(describe_risk, {"assessment": ["risk_score", "risk_level"]}),
     "performance_comparison": Recipe(
-        charts.compare_performance, {"evaluation": ["model", "precision", "recall", "f1_score", "auprc"]}
+        charts.compare_performance,
+        {"evaluation": ["model", "precision", "recall", "f1_score", "auprc"]},
     ),
 }
 
@@ -102,7 +110,7 @@ def export_charts(
     spark = next(iter(inputs.values())).sparkSession
     recipes = {name: recipe for name, recipe in _derived(settings).items() if name not in inputs}
     derived = map_concurrently(spark, partial(_built, inputs), recipes.items())
-    tables = {**inputs, **{name: table for name, table in zip(recipes, derived, strict=True) if table}}
+    tables = {**inputs, **dict(zip(recipes, derived, strict=True))}
 
     with publish(spark, folder) as output:
 
@@ -118,7 +126,7 @@ def export_charts(
     return output
 
 
-def _built(tables: Mapping[str, DataFrame], named_recipe: tuple[str, Recipe]) -> DataFrame | None:
+def _built(tables: Tables, named_recipe: tuple[str, Recipe]) -> DataFrame | None:
     name, recipe = named_recipe
     try:
         return recipe.apply(tables)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.core.frames import collect_within, require_columns, union_all
 from tillwatch.operators.core.ranking import latest_per_key
 from tillwatch.operators.rules import is_young_account, rule_results, with_rule_facts, with_velocity
-from tillwatch.operators.timeline import ACCOUNT_DAY, around_changes, timed
+from tillwatch.operators.timeline import MOMENT, around_changes, timed
 from tillwatch.session import checkpointed
 from tillwatch.settings import RuleSettings
 from tillwatch.sources.stored_tables import KeyedTable
@@ -52,8 +52,10 @@ class FlagStore:
 
     def _with_facts(self, transactions: DataFrame) -> DataFrame:
         require_columns(transactions, ["trans_num", "received_at"], "deliveries")
-        return with_rule_facts(transactions, self._accounts).withColumns(
-            {"trans_date": F.col("trans_ts").cast("date"), "young": is_young_account(self._settings)}
+        return (
+            with_rule_facts(transactions, self._accounts)
+            .withColumn("trans_date", F.col("trans_ts").cast("date"))
+            .withColumn("young", is_young_account(self._settings))
         )
 
     def _flagged(self, facts: DataFrame, moments: DataFrame) -> DataFrame:
@@ -71,11 +73,11 @@ class FlagStore:
         self.table.upsert(changes.drop("due", "stored_flags"), batch)
 
     def _winners(self, facts: DataFrame) -> DataFrame:
-        """The deliveries newer than what is stored, each with the place of the row it `replaced`."""
+        """The deliveries newer than what is stored, with the moment of the row each `replaced`."""
         stored = self.table.lookup(facts).select(
             "trans_num",
             F.col("received_at").alias("stored_at"),
-            F.struct(*ACCOUNT_DAY, "young").alias("replaced"),
+            F.struct(*MOMENT, "young").alias("replaced"),
         )
         return (
             latest_per_key(facts, ["trans_num"], "received_at")
@@ -86,7 +88,7 @@ class FlagStore:
 
     def _neighbours(self, winners: DataFrame) -> DataFrame:
         """The stored rows near to where a row of a young account has come or gone."""
-        places = winners.select(F.inline(F.array(F.struct(*ACCOUNT_DAY, "young"), "replaced")))
+        places = winners.select(F.inline(F.array(F.struct(*MOMENT, "young"), "replaced")))
         return (
             around_changes(self.table.read().where("young"), places.where("young"))
             .join(winners, "trans_num", "left_anti")

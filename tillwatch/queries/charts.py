@@ -17,16 +17,16 @@ from tillwatch.sources.tables import load_available
 _BOX = """count(value) AS row_count, max(q1) AS q1, median(value) AS median, max(q3) AS q3,
     min(value) FILTER (inside) AS whisker_low, max(value) FILTER (inside) AS whisker_high,
     count(*) FILTER (NOT inside) AS outliers"""
-_FENCED = """*, quantile_cont(value, 0.25) OVER box AS q1, quantile_cont(value, 0.75) OVER box AS q3,
+_FENCED = """*, quantile_cont(value, 0.25) OVER box AS q1,
+    quantile_cont(value, 0.75) OVER box AS q3,
     value BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside"""
 _SCORE_PAIRS = "past_anomaly_scores JOIN past_classifier_scores USING (trans_num)"
 
 
 def chart_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the tables behind all charts, and return the index of what was written."""
-    names = {"transactions": "card_transactions", "accounts": "accounts", **inputs.PAST_RESULTS}
-    tables = load_available(spark, {role: inputs.path_of(data_dir, name) for role, name in names.items()})
-    return export_charts(tables, new_work_folder(spark, "charts")).table()
+    paths = inputs.paths(data_dir, "transactions", "accounts", *inputs.PAST_RESULTS)
+    return export_charts(load_available(spark, paths), new_work_folder(spark, "charts")).table()
 
 
 def amount_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,8 @@ def amount_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AMOUNT_BOX_STATS_SQL = f"""
 SELECT {_BOX}
-FROM (SELECT {_FENCED} FROM (SELECT {sql.AMOUNT} AS value FROM card_transactions) WINDOW box AS ())"""
+FROM (SELECT {_FENCED} FROM (SELECT {sql.AMOUNT} AS value FROM card_transactions)
+      WINDOW box AS ())"""
 
 
 def amount_box_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,8 @@ def trigger_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRIGGER_RATE_BY_HOUR_SQL = f"""
 SELECT hour({sql.purchase_time()})::INT AS hour, count(*) AS transactions,
-    count(*) FILTER (rule_triggered = 1) AS triggered, 100 * triggered / transactions AS triggered_pct
+    count(*) FILTER (rule_triggered = 1) AS triggered,
+    100 * triggered / transactions AS triggered_pct
 FROM past_flags WHERE hour IS NOT NULL GROUP BY 1"""
 
 
@@ -130,7 +132,8 @@ def score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_HISTOGRAMS_SQL = sql.histograms(f"""
 SELECT 'anomaly_score' AS series, 30 AS bins, {sql.finite("anomaly_score")} AS value
 FROM past_anomaly_scores
-UNION ALL SELECT 'fraud_probability', 30, {sql.finite("fraud_probability")} FROM past_classifier_scores
+UNION ALL SELECT 'fraud_probability', 30, {sql.finite("fraud_probability")}
+    FROM past_classifier_scores
 UNION ALL SELECT 'risk_score', 30, risk_score FROM {sql.ASSESSED}""")
 
 
@@ -194,7 +197,8 @@ def model_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MODEL_DISAGREEMENTS_SQL = f"""
-SELECT trans_num, past_anomaly_scores.is_fraud, anomaly, {sql.finite("anomaly_score")} AS anomaly_score,
+SELECT trans_num, past_anomaly_scores.is_fraud,
+    anomaly, {sql.finite("anomaly_score")} AS anomaly_score,
     predicted_fraud, {sql.finite("fraud_probability")} AS fraud_probability
 FROM {_SCORE_PAIRS} WHERE (anomaly = predicted_fraud) IS NOT TRUE"""
 

@@ -8,7 +8,9 @@ from tillwatch.operators.core.sampling import sample_rows, sample_with_replaceme
 from tillwatch.queries import inputs
 
 
-def sample_transactions(spark: SparkSession, data_dir: str, size: int = 75, seed: int = 42) -> DataFrame:
+def sample_transactions(
+    spark: SparkSession, data_dir: str, size: int = 75, seed: int = 42
+) -> DataFrame:
     """A repeatable random sample of exactly the requested size, for spot checks."""
     rows = inputs.transactions(spark, data_dir).select(
         "trans_num", "account_id", "merchant", "category", finite("amt").alias("amt"), "is_fraud"

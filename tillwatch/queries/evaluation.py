@@ -70,7 +70,8 @@ def performance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PERFORMANCE_COMPARISON_SQL = f"""
-SELECT model, precision, recall, f1_score, coalesce(auprc, 0) AS auprc FROM ({EVALUATION_REPORT_SQL})"""
+SELECT model, precision, recall, f1_score, coalesce(auprc, 0) AS auprc
+FROM ({EVALUATION_REPORT_SQL})"""
 
 
 def best_score_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.models.features import encode_categories, feature_table, known_categories
 from tillwatch.models.projection import filled, impute
 from tillwatch.operators.calibration import measure_drift
-from tillwatch.operators.core.frames import local_frame, named
+from tillwatch.operators.core.frames import local_frame
 from tillwatch.plans.modelling import fit_imputation, fit_projection
 from tillwatch.queries import inputs
 from tillwatch.queries import sql_terms as sql
@@ -19,7 +19,8 @@ _FEATURES = AnomalySettings().features
 
 def _filled_sql(*names: str) -> str:
     return ", ".join(
-        f"coalesce({sql.finite(name)}, median({sql.finite(name)}) OVER ()) AS {name}" for name in names
+        f"coalesce({sql.finite(name)}, median({sql.finite(name)}) OVER ()) AS {name}"
+        for name in names
     )
 
 
@@ -41,7 +42,8 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     transactions = inputs.transactions(spark, data_dir)
     medians, projection = fit_projection(transactions, new_work_folder(spark, "projection"))
     scaled = projection.standardized(list(filled(medians).values()))
-    return transactions.select("trans_num", *scaled).toDF("trans_num", *(f"z_{name}" for name in medians))
+    columns = [value.alias(f"z_{name}") for name, value in zip(medians, scaled, strict=True)]
+    return transactions.select("trans_num", *columns)
 
 
 _SCALED = ", ".join(
@@ -72,7 +74,8 @@ def principal_component_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = projection.rotated(projection.standardized(list(filled(medians).values())))
     # Fewer rows than features span fewer components; on the others every row scores 0.
     scores += [F.lit(0.0)] * (len(medians) - len(scores))
-    return transactions.select("trans_num", *named({f"pc{n}": score for n, score in enumerate(scores, 1)}))
+    columns = [score.alias(f"pc{number}") for number, score in enumerate(scores, start=1)]
+    return transactions.select("trans_num", *columns)
 
 
 def classifier_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +90,8 @@ FROM {sql.with_distance(WITH_HOME, "km", "home_lat", "home_long")})"""
 
 CLASSIFIER_FEATURES_SQL = f"""
 SELECT trans_num,
-    {_filled_sql("amt", "lat", "long", "city_pop", "merch_lat", "merch_long", "hour", "day_of_week")},
+    {_filled_sql("amt", "lat", "long", "city_pop", "merch_lat", "merch_long")},
+    {_filled_sql("hour", "day_of_week")},
     if(day_of_week >= 5, 1, 0) AS is_weekend, if(hour < 6 OR hour >= 22, 1, 0) AS is_night,
     {_filled_sql("distance_from_home")}, if(km < 10, 1, 0) AS dist_bin_close,
     if(km >= 10 AND km < 100, 1, 0) AS dist_bin_medium, if(km >= 100, 1, 0) AS dist_bin_far,
@@ -132,8 +136,10 @@ WITH sides AS (
 ), shares AS (
     SELECT *, count(earlier) OVER up_to / nullif(count(earlier) OVER whole, 0)
         - count(later) OVER up_to / nullif(count(later) OVER whole, 0) AS gap
-    FROM sides WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY value)
+    FROM sides
+    WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY value)
 )
 SELECT feature, count(earlier) AS history_rows, count(later) AS new_rows,
     median(earlier) AS history_median, median(later) AS new_median, max(abs(gap)) AS max_share_gap
-FROM unnest({list(_FEATURES)}) AS features(feature) LEFT JOIN shares USING (feature) GROUP BY feature"""
+FROM unnest({list(_FEATURES)}) AS features(feature)
+LEFT JOIN shares USING (feature) GROUP BY feature"""

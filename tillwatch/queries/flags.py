@@ -20,7 +20,8 @@ FROM {_ROWS} WHERE account_id IS NOT NULL AND trans_ts IS NOT NULL)"""
 
 def violation_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored flag texts as one row per rule violation."""
-    found = flag_analysis.extract_violations(inputs.flags(spark, data_dir), "run_id", "row_no", "trans_num")
+    flags = inputs.flags(spark, data_dir)
+    found = flag_analysis.extract_violations(flags, "run_id", "row_no", "trans_num")
     return found.select("run_id", "row_no", "seq", "trans_num", "violation", "rule_type")
 
 
@@ -62,10 +63,12 @@ def rule_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RULE_EFFECTIVENESS_SQL = f"""
 SELECT violation, count(*) AS hits, count(*) FILTER (is_fraud = 1) AS fraud_hits,
-    count(*) FILTER (alone) AS sole_hits, count(*) FILTER (alone AND is_fraud = 1) AS sole_fraud_hits,
+    count(*) FILTER (alone) AS sole_hits,
+    count(*) FILTER (alone AND is_fraud = 1) AS sole_fraud_hits,
     fraud_hits / hits AS precision, {sql.ratio("fraud_hits", "max(all_fraud)")} AS recall
 FROM (SELECT is_fraud, sum(is_fraud) OVER () AS all_fraud,
-          len(list_distinct(violations)) = 1 AS alone, unnest(list_distinct(violations)) AS violation
+          len(list_distinct(violations)) = 1 AS alone,
+          unnest(list_distinct(violations)) AS violation
       FROM {_ROWS} WHERE is_fraud IN (0, 1))
 GROUP BY violation"""
 
@@ -120,7 +123,8 @@ UNION ALL SELECT 'velocity',
     unnest([avg(gap), median(gap), count(*) FILTER (gap < 5), count(*) FILTER (gap < 60)])
     FROM gaps
 UNION ALL SELECT 'velocity', 'quick_succession_percentage',
-    100 * count(*) / (SELECT count(*) FROM past_flags) FROM gaps WHERE gap < 5 HAVING count(*) > 0"""
+    100 * count(*) / (SELECT count(*) FROM past_flags)
+    FROM gaps WHERE gap < 5 HAVING count(*) > 0"""
 
 
 def account_flag_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,10 +33,9 @@ def ingest_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw CSV files of varying layout into one typed table."""
     lines = inputs.table(spark, data_dir, "csv_lines")
     intake = load_transaction_files(lines, new_work_folder(spark, "transaction-files"))
-    return intake.accepted.read().select(
-        *("file_id", "line_no", "trans_num", "account_id", "trans_ts", "cc_num", "zip"),
-        *("merchant", "amt", "merch_lat", "merch_long", "is_fraud"),
-    )
+    origin = ["file_id", "line_no", "trans_num", "account_id", "trans_ts", "cc_num", "zip"]
+    purchase = ["merchant", "amt", "merch_lat", "merch_long", "is_fraud"]
+    return intake.accepted.read().select(*origin, *purchase)
 
 
 INGEST_TRANSACTION_FILES_SQL = f"""
@@ -97,10 +96,8 @@ def ingest_account_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw JSON account files into typed account records."""
     uploads = inputs.table(spark, data_dir, "account_uploads")
     intake = load_account_documents(uploads, new_work_folder(spark, "account-documents"))
-    return intake.accepted.read().select(
-        *("upload_id", "account_id", "cc_num", "last", "zip", "lat", "long", "city_pop", "dob"),
-        *("created_at", "bad_creation_date"),
-    )
+    fields = ["account_id", "cc_num", "last", "zip", "lat", "long", "city_pop", "dob"]
+    return intake.accepted.read().select("upload_id", *fields, "created_at", "bad_creation_date")
 
 
 INGEST_ACCOUNT_DOCUMENTS_SQL = f"""

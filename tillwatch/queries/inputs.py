@@ -5,22 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.sources.company_list import tidy_companies
 from tillwatch.sources.tables import load_table
 
-# The names of the tables that an earlier system's detectors left, by their role.
-PAST_RESULTS = {
+# The table that plays each role among a job's inputs.
+TABLE_NAMES = {
+    "transactions": "card_transactions",
+    "accounts": "accounts",
+    "companies": "legit_companies",
     "flags": "past_flags",
     "anomaly_scores": "past_anomaly_scores",
     "classifier_scores": "past_classifier_scores",
 }
+PAST_RESULTS = ("flags", "anomaly_scores", "classifier_scores")
 
 
-def path_of(data_dir: str, name: str) -> str:
-    """Where the table of that name lies."""
-    return f"{data_dir}/{name}.parquet"
+def paths(data_dir: str, *roles: str) -> dict[str, str]:
+    """Where the tables for these roles lie."""
+    return {role: f"{data_dir}/{TABLE_NAMES[role]}.parquet" for role in roles}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table of that name."""
-    return load_table(spark, path_of(data_dir, name))
+    return load_table(spark, f"{data_dir}/{name}.parquet")
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +54,14 @@ def companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rule flags of past runs."""
-    return table(spark, data_dir, PAST_RESULTS["flags"])
+    return table(spark, data_dir, "past_flags")
 
 
 def scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stored anomaly scores and classifier scores of past runs."""
     return (
-        table(spark, data_dir, PAST_RESULTS["anomaly_scores"]),
-        table(spark, data_dir, PAST_RESULTS["classifier_scores"]),
+        table(spark, data_dir, "past_anomaly_scores"),
+        table(spark, data_dir, "past_classifier_scores"),
     )
 
 

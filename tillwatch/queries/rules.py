@@ -80,8 +80,8 @@ def rule_check_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     store = FlagStore(spark, new_work_folder(spark, "flag-store"), inputs.accounts(spark, data_dir))
     store.start_from(inputs.transactions(spark, data_dir))
     store.apply_by_day(inputs.deliveries(spark, data_dir))
-    amount = finite("amt").alias("amt")
-    return store.table.read().select("trans_num", "received_at", amount, "flag_names", "rule_triggered")
+    stored = store.table.read().withColumn("amt", finite("amt"))
+    return stored.select("trans_num", "received_at", "amt", "flag_names", "rule_triggered")
 
 
 _LATEST_VERSIONS = """(

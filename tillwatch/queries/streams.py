@@ -4,13 +4,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.functions.times import TIME_COLUMN
+from tillwatch.operators.geodesy import MERCHANT
 from tillwatch.plans.detection import saved_anomaly_model, saved_classifier
 from tillwatch.queries import inputs
 from tillwatch.queries import sql_terms as sql
 from tillwatch.queries.merchants import LISTED, NAMED
 from tillwatch.queries.models import save_anomaly_model_of_history, save_classifier_of_history
 from tillwatch.queries.rules import checked_sql
-from tillwatch.session import new_work_folder
+from tillwatch.session import map_concurrently, new_work_folder
 from tillwatch.streaming import alerts, monitors
 from tillwatch.streaming.adaptive import adaptive_scores
 from tillwatch.streaming.bursts import quick_bursts
@@ -18,11 +20,16 @@ from tillwatch.streaming.feeds import replay, replay_in_order
 from tillwatch.streaming.job import StreamJob
 from tillwatch.streaming.velocity import velocity_alerts
 
+_PURCHASE = ("trans_num", "account_id", TIME_COLUMN, "amt")
+
 
 def _backfill(job: Callable[..., StreamJob], streamed: list[DataFrame], *standing) -> DataFrame:
     """Run a job whose arguments are streams, then what stands still, then its folder."""
-    folder = new_work_folder(streamed[0].sparkSession, job.__name__)
-    feeds = [replay(table, f"{folder}/feed-{index}") for index, table in enumerate(streamed)]
+    spark = streamed[0].sparkSession
+    folder = new_work_folder(spark, job.__name__)
+    feeds = map_concurrently(
+        spark, lambda index: replay(streamed[index], f"{folder}/feed-{index}"), range(len(streamed))
+    )
     started = job(*(feed.stream for feed in feeds), *standing, folder)
     return started.catch_up(expected_rows=max(feed.rows for feed in feeds))
 
@@ -42,13 +49,14 @@ QUALIFY row_number() OVER (PARTITION BY trans_num ORDER BY received_at DESC) = 1
 def stream_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert as soon as a transaction breaks the account-date, location or amount rule."""
     transactions, accounts = inputs.history(spark, data_dir)
-    return _backfill(alerts.rule_alerts, [transactions], accounts)
+    return _backfill(alerts.rule_alerts, [transactions.select(*_PURCHASE, *MERCHANT)], accounts)
 
 
 STREAM_RULE_ALERTS_SQL = f"""
 SELECT DISTINCT * FROM (
     SELECT trans_num, account_id, [name FOR name IN flag_names IF name IN
-        ('TRANSACTION_BEFORE_ACCOUNT_CREATION', 'LOCATION_FAR_FROM_HOME', 'HIGH_AMOUNT')] AS violations
+        ('TRANSACTION_BEFORE_ACCOUNT_CREATION', 'LOCATION_FAR_FROM_HOME', 'HIGH_AMOUNT')
+    ] AS violations
     FROM {checked_sql()})
 WHERE len(violations) > 0"""
 
@@ -56,18 +64,19 @@ WHERE len(violations) > 0"""
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch for young accounts with more than five transactions in 24 hours."""
     transactions, accounts = inputs.history(spark, data_dir)
-    return _backfill(velocity_alerts, [transactions], accounts)
+    return _backfill(velocity_alerts, [transactions.select(*_PURCHASE)], accounts)
 
 
 STREAM_VELOCITY_ALERTS_SQL = f"""
 SELECT trans_num, account_id, trans_ts, {sql.TRAILING_DAY_COUNT} AS trans_24h
-FROM (SELECT DISTINCT trans_num, account_id, trans_ts FROM {sql.TIMED}) JOIN accounts USING (account_id)
+FROM (SELECT DISTINCT trans_num, account_id, trans_ts FROM {sql.TIMED})
+JOIN accounts USING (account_id)
 QUALIFY trans_24h > 5 AND trans_ts < {sql.creation_time()} + INTERVAL 31 DAYS"""
 
 
 def stream_quick_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group arriving transactions into bursts of quick succession per account."""
-    return _backfill(quick_bursts, [inputs.transactions(spark, data_dir)])
+    return _backfill(quick_bursts, [inputs.transactions(spark, data_dir).select(*_PURCHASE)])
 
 
 STREAM_QUICK_BURSTS_SQL = f"""

@@ -21,6 +21,7 @@ CONCURRENT_JOBS = 6
 SESSION_DEFAULTS = {
     SPLIT_SKEWED_JOINS: "true",
     "spark.ui.enabled": "false",
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stores and streams run the same plans batch after batch: keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -18,7 +18,7 @@ NOT_AN_OBJECT = "not_an_object"
 MALFORMED_JSON = "malformed_json"
 NO_ACCOUNT_ID = "no_account_id"
 
-_DOCUMENT = f"struct<{schema_text(dict.fromkeys(ACCOUNT, 'variant'))}, _seal string>"
+_DOCUMENTS = f"array<struct<{schema_text(dict.fromkeys(ACCOUNT, 'variant'))}, _seal string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -27,7 +27,8 @@ def parse_account_documents(uploads: DataFrame) -> DataFrame:
     require_columns(uploads, ["body"], "account uploads")
     body, document = F.col("body"), F.col("_document")
     fields = {name: _typed(document[name], data_type) for name, data_type in ACCOUNT.items()}
-    has_id = (F.schema_of_variant(document["account_id"]) == "STRING") & (fields["account_id"] != "")
+    id_is_text = F.schema_of_variant(document["account_id"]) == "STRING"
+    has_id = id_is_text & (fields["account_id"] != "")
     reason = (
         F.when(non_empty(trimmed(body)).isNull(), EMPTY_BODY)
         .when(~trimmed(body).startswith("{"), NOT_AN_OBJECT)
@@ -62,7 +63,7 @@ def _with_document(uploads: DataFrame) -> DataFrame:
     """
     seal, pair = F.sha2("body", 256), F.col("_pair")
     sealed = F.concat(F.lit("["), "body", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    parsed = computed_once(uploads, "_pair", F.from_json(sealed, f"array<{_DOCUMENT}>", _STRICT_JSON))
+    parsed = computed_once(uploads, "_pair", F.from_json(sealed, _DOCUMENTS, _STRICT_JSON))
     return parsed.withColumn("_document", F.when(F.get(pair, 1)["_seal"] == seal, F.get(pair, 0)))
 
 

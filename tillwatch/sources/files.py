@@ -20,6 +20,11 @@ def list_matching(spark: SparkSession, pattern: str) -> list[Entry]:
     return sorted(Entry(item.getPath().toString(), item.getModificationTime()) for item in found)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether the path lies on a disk of the operating system."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new file; fail if it exists."""
     file_system, location = _locate(spark, path)

@@ -11,9 +11,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.sources.files import read_json, write_json
+from tillwatch.operators.core.frames import collect_within
+from tillwatch.sources.files import list_matching, read_json, write_json
 from tillwatch.sources.versions import current_version, new_version
 
+MAX_REPORT_ROWS = 200_000
+
 # Quotes are doubled inside quoted fields, and blanks around a field belong to it.
 CSV_DIALECT = {
     "header": True,
@@ -40,6 +43,10 @@ class Output:
         """The folder of the saved model."""
         return f"{self.path}/model"
 
+    def has_table(self, name: str = "table") -> bool:
+        """Whether a table of that name was stored."""
+        return bool(list_matching(self.spark, f"{self.path}/{name}"))
+
     def table(self, name: str = "table") -> DataFrame:
         """Read a stored table."""
         return self.spark.read.parquet(f"{self.path}/{name}")
@@ -78,6 +85,11 @@ def current_output(spark: SparkSession, folder: str) -> Output | None:
     return Output(spark, version.path) if version else None
 
 
+def as_records(rows: DataFrame) -> list[dict]:
+    """The rows of a summary for a report. One too large for a single document stops the job."""
+    return [row.asDict() for row in collect_within(rows, MAX_REPORT_ROWS, "report")]
+
+
 def _fixed_point(name: str, decimals: int) -> Column:
     """A number too large for a decimal, or not finite, keeps its usual spelling."""
     rounded = F.col(name).try_cast(f"decimal(38,{decimals})")

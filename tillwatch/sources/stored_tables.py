@@ -36,7 +36,8 @@ class _BatchedTable:
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         self._schema = self._schema or self._spark.read.parquet(versions[0].path).schema
-        return self._spark.read.schema(self._schema).parquet(*(version.path for version in versions))
+        paths = [version.path for version in versions]
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
@@ -110,4 +111,13 @@ class KeyedTable(_BatchedTable):
 
     def _commit(self, changes: DataFrame, label: str) -> None:
         with new_version(self._spark, self.folder, label) as path:
-            self._write(changes.withColumn(_VERSION, F.lit(version_number(path))), path)
+            number = F.lit(version_number(path)).alias(_VERSION, metadata={"keys": self.keys})
+            self._write(changes.select("*", number), path)
+
+
+def read_stored_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of either kind of table. A keyed one names its keys in its own schema."""
+    rows = AppendTable(spark, folder).read()
+    if _VERSION not in rows.columns:
+        return rows
+    return KeyedTable(spark, folder, rows.schema[_VERSION].metadata["keys"]).read()

@@ -13,6 +13,7 @@ from tillwatch.sources.account_documents import accepted_accounts, parse_account
 from tillwatch.sources.files import list_matching
 from tillwatch.sources.outputs import CSV_DIALECT, current_output
 from tillwatch.sources.schemas import COLUMN_TYPES
+from tillwatch.sources.stored_tables import read_stored_table
 from tillwatch.sources.transaction_files import INDEX_COLUMN_PREFIX, typed_field
 
 log = logging.getLogger(__name__)
@@ -22,7 +23,7 @@ def load_table(spark: SparkSession, path: str) -> DataFrame:
     """The table at a path, which may be a glob pattern.
 
     The suffix tells the format: `.parquet`, `.csv` with a header, or `.json` for account files
-    of one object each. A path without any of them is taken as the output folder of a job.
+    of one object each. A path without any of them is a job's output folder or a stored table.
     """
     split_skewed_joins(spark)
     path = path.rstrip("/")
@@ -35,9 +36,10 @@ def load_table(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".json"):
         documents = spark.read.text(path, wholetext=True).toDF("body")
         return accepted_accounts(parse_account_documents(documents))
-    if output := current_output(spark, path):
-        return output.table()
-    raise InputError(f"neither a known format nor a finished output: {path}")
+    output = current_output(spark, path)
+    if output is None:
+        raise InputError(f"neither a known format nor a finished output: {path}")
+    return output.table() if output.has_table() else read_stored_table(spark, path)
 
 
 def load_available(spark: SparkSession, paths: Mapping[str, str | None]) -> dict[str, DataFrame]:
@@ -67,7 +69,8 @@ def with_placeholders(transactions: DataFrame) -> DataFrame:
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read files of one layout as text, drop a leading index column, and type known columns."""
     rows = spark.read.options(**CSV_DIALECT, enforceSchema=False).csv(path)
-    if rows.columns and (rows.columns[0] == "_c0" or rows.columns[0].startswith(INDEX_COLUMN_PREFIX)):
-        rows = rows.drop(rows.columns[0])
+    leading = next(iter(rows.columns), "")
+    if leading == "_c0" or leading.startswith(INDEX_COLUMN_PREFIX):
+        rows = rows.drop(leading)
     known = [name for name in rows.columns if name in COLUMN_TYPES]
     return rows.withColumns({name: typed_field(F.col(name), COLUMN_TYPES[name]) for name in known})

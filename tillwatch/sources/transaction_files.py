@@ -18,8 +18,15 @@ from tillwatch.sources.schemas import TRANSACTION
 
 # The columns that the jobs rely on, and how a data frame's exported index column is headed.
 EXPECTED_COLUMNS = (
-    *("trans_num", "account_id", TIME_COLUMN, "merchant", "category"),
-    *("amt", "merch_lat", "merch_long", "is_fraud"),
+    "trans_num",
+    "account_id",
+    TIME_COLUMN,
+    "merchant",
+    "category",
+    "amt",
+    "merch_lat",
+    "merch_long",
+    "is_fraud",
 )
 INDEX_COLUMN_PREFIX = "Unnamed:"
 
@@ -41,7 +48,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     ordered = order_within(lines, ["file_id"], ["block", "read_order"])
-    return ordered.with_position("line_no", first=0).rows().select("file_id", "line_no", "line_text")
+    numbered = ordered.with_position("line_no", first=0).rows()
+    return numbered.select("file_id", "line_no", "line_text")
 
 
 def typed_field(text: Column, data_type: str) -> Column:

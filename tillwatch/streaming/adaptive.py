@@ -40,7 +40,10 @@ class AdaptiveSettings:
 
 
 def adaptive_scores(
-    deliveries: DataFrame, history: DataFrame, folder: str, settings: AdaptiveSettings = AdaptiveSettings()
+    deliveries: DataFrame,
+    history: DataFrame,
+    folder: str,
+    settings: AdaptiveSettings = AdaptiveSettings(),
 ) -> StreamJob:
     """Score each distinct delivery that has an account. Profiles start from the history.
 
@@ -109,7 +112,7 @@ def _summed(aged: DataFrame, now: int) -> DataFrame:
 
 
 def _deviation(measure: str, now: int, settings: AdaptiveSettings) -> Column:
-    """How many standard deviations the row lies from the rows before it, as weighted at its time."""
+    """How many deviations the row lies from the rows before it, as weighted at its own time."""
     own, before = {}, {}
     for kind in _POWERS:
         name = f"{measure}_{kind}"
@@ -126,6 +129,8 @@ def _scored(running: DataFrame, now: int, settings: AdaptiveSettings) -> DataFra
     deviations = {f"{measure}_z": _deviation(measure, now, settings) for measure in _MEASURES}
     farthest = F.greatest(*map(F.abs, deviations), F.lit(0.0))
     limit = settings.anomalous_deviations
-    return running.select("trans_num", "account_id", "received_at", *named(deviations)).withColumns(
-        {"anomaly": indicator(farthest > limit), "anomaly_score": (limit - farthest) / (limit + farthest)}
+    return (
+        running.select("trans_num", "account_id", "received_at", *named(deviations))
+        .withColumn("anomaly", indicator(farthest > limit))
+        .withColumn("anomaly_score", (limit - farthest) / (limit + farthest))
     )

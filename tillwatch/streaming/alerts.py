@@ -14,7 +14,10 @@ from tillwatch.streaming.job import StreamJob
 
 
 def rule_alerts(
-    transactions: DataFrame, accounts: DataFrame, folder: str, settings: RuleSettings = RuleSettings()
+    transactions: DataFrame,
+    accounts: DataFrame,
+    folder: str,
+    settings: RuleSettings = RuleSettings(),
 ) -> StreamJob:
     """Alert on the account-date, location and amount rules. Only alerts are remembered."""
     alerts = (
@@ -39,8 +42,8 @@ def risk_alerts(
         .join(anomaly_scores.select(*key, "anomaly_score"), key)
         .join(classifier_scores.select(*key, "fraud_probability"), key)
     )
-    alerts = with_risk(signals, settings).where(F.col("risk_score") >= settings.medium_from)
-    return StreamJob.appending(alerts.select(*key, "account_id", "risk_score", "risk_level"), folder)
+    risks = with_risk(signals, settings).select(*key, "account_id", "risk_score", "risk_level")
+    return StreamJob.appending(risks.where(F.col("risk_score") >= settings.medium_from), folder)
 
 
 def model_scores(

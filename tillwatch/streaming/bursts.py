@@ -56,7 +56,8 @@ def _nearby(stored: DataFrame, pieces: DataFrame, gap: int) -> DataFrame:
     )
     return (
         stored.join(periods, "account_id")
-        .where((seconds_between("last_ts", "since") < gap) & (seconds_between("until", "first_ts") < gap))
+        .where(seconds_between("last_ts", "since") < gap)
+        .where(seconds_between("until", "first_ts") < gap)
         .select(*stored.columns)
     )
 

@@ -26,7 +26,7 @@ class Replay(NamedTuple):
 def file_feed(
     spark: SparkSession, folder: str, columns: Iterable[str], files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream of known columns in their declared types."""
+    """The Parquet files that land in a folder, as a stream of columns in their declared types."""
     declared = {name: COLUMN_TYPES[name] for name in columns if name in COLUMN_TYPES}
     reader = spark.readStream.schema(schema_text(declared))
     if files_per_batch:
@@ -55,7 +55,8 @@ def replay(table: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> Repl
     rows = table.count()
     table.write.option("maxRecordsPerFile", math.ceil(rows / batches)).parquet(folder)
     files = len(list_matching(table.sparkSession, f"{folder}/*.parquet"))
-    return Replay(file_feed(table.sparkSession, folder, table.columns, max(1, files // batches)), rows)
+    stream = file_feed(table.sparkSession, folder, table.columns, max(1, files // batches))
+    return Replay(stream, rows)
 
 
 def replay_in_order(

@@ -1,6 +1,5 @@
 """A stream together with the stored table that it keeps current."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -8,11 +7,29 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.sources.files import is_local
 from tillwatch.sources.stored_tables import AppendTable, KeyedTable
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _ROWS_PER_STATE_PARTITION = 25_000
 
+# Without a watermark the state only grows. Beyond this many rows it belongs on disk.
+_MAX_ROWS_IN_MEMORY = 1_000_000
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On a local disk a plain rename is atomic, and Spark's default way starts processes for each file.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -52,7 +69,8 @@ class StreamJob:
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self._store)
         )
-        with _partitions_for(self.rows.sparkSession, expected_rows):
+        spark = self.rows.sparkSession
+        with _temporarily(spark, _stream_settings(spark, self.folder, expected_rows)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, expected_rows: int | None = None) -> DataFrame:
@@ -73,12 +91,29 @@ class StreamJob:
             self.write_batch(rows, batch)
 
 
+def _stream_settings(spark: SparkSession, folder: str, rows: int | None) -> dict[str, str]:
+    """Settings that suit the stream. Apart from the partitions, the session's own choices win."""
+    wanted = _PLAIN_RENAMES if is_local(spark, folder) else {}
+    if rows is None or rows > _MAX_ROWS_IN_MEMORY:
+        wanted = wanted | _STATE_ON_DISK
+    settings = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+    if rows is not None:
+        needed = rows // _ROWS_PER_STATE_PARTITION + 1
+        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), needed))
+    return settings
+
+
 @contextmanager
-def _partitions_for(spark: SparkSession, rows: int | None) -> Iterator[None]:
-    usual = spark.conf.get(_PARTITIONS)
-    needed = math.inf if rows is None else rows // _ROWS_PER_STATE_PARTITION + 1
-    spark.conf.set(_PARTITIONS, min(int(usual), needed))
+def _temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they can be put back right after."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_PARTITIONS, usual)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

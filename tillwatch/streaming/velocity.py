@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.accounts import account_facts
-from tillwatch.operators.rules import is_young_account
-from tillwatch.operators.timeline import MOMENT, around_changes, timed, trailing_day_counts
+from tillwatch.operators.rules import is_young_account, with_velocity
+from tillwatch.operators.timeline import MOMENT, around_changes, timed
 from tillwatch.session import checkpointed
 from tillwatch.settings import RuleSettings
 from tillwatch.sources.stored_tables import AppendTable, KeyedTable
@@ -17,7 +17,10 @@ from tillwatch.streaming.job import StreamJob
 
 
 def velocity_alerts(
-    transactions: DataFrame, accounts: DataFrame, folder: str, settings: RuleSettings = RuleSettings()
+    transactions: DataFrame,
+    accounts: DataFrame,
+    folder: str,
+    settings: RuleSettings = RuleSettings(),
 ) -> StreamJob:
     """Keep the transactions of young accounts whose 24-hour count exceeds the limit.
 
@@ -35,8 +38,8 @@ def velocity_alerts(
             .select("trans_num", *MOMENT, F.col("trans_ts").cast("date").alias("trans_date"))
         )
         history.append(young, batch)
-        context = around_changes(history.read(), young).distinct()
-        busy = trailing_day_counts(context).where(F.col("trans_24h") > settings.max_daily_transactions)
-        alerts.upsert(context.where("due").join(busy, MOMENT).select("trans_num", *busy.columns), batch)
+        context = checkpointed(around_changes(history.read(), young).distinct())
+        counted = with_velocity(context.where("due"), context, settings.max_daily_transactions)
+        alerts.upsert(counted.select("trans_num", *MOMENT, "trans_24h").dropna(), batch)
 
     return StreamJob(transactions, folder, alerts, revise)
