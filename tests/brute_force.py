@@ -49,6 +49,33 @@ def precision_recall_area(labels, scores) -> float:
     return float(np.trapezoid([1] + [alert.mean() for alert in alerts], recalls))
 
 
+def isolation_scores(points: np.ndarray, trees: int, rows_per_tree: int = 256) -> np.ndarray:
+    """The raw scores of an isolation forest whose trees are grown node by node."""
+    random, size = np.random.default_rng(0), min(rows_per_tree, len(points))
+    lengths = np.zeros(len(points))
+
+    def descend(sample: np.ndarray, scored: np.ndarray, depth: int) -> None:
+        varying = np.flatnonzero(np.ptp(sample, axis=0) > 1e-7)
+        if depth >= np.log2(size) or not len(varying):
+            lengths[scored] += depth + _cuts_to_isolate(len(sample))
+            return
+        feature = random.choice(varying)
+        cut = random.uniform(sample[:, feature].min(), sample[:, feature].max())
+        for side in (np.less_equal, np.greater):
+            arriving = scored[side(points[scored, feature], cut)]
+            descend(sample[side(sample[:, feature], cut)], arriving, depth + 1)
+
+    for _ in range(trees):
+        descend(random.choice(points, size, replace=False), np.arange(len(points)), 0)
+    return -(2 ** (-lengths / trees / _cuts_to_isolate(size)))
+
+
+def _cuts_to_isolate(rows: int) -> float:
+    if rows <= 2:
+        return rows - 1
+    return 2 * (np.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows
+
+
 def _likeness(first: str, second: str) -> Fraction:
     common = [0] * (len(second) + 1)
     for one in first:

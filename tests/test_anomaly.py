@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.brute_force import isolation_scores
 from tests.comparing import assert_same_rows
 from tests.making import INF, NAN, by_key, purchase, purchases
 from tillwatch.errors import InputError
@@ -14,16 +15,22 @@ from tillwatch.sources.files import write_text
 from tillwatch.sources.outputs import publish
 
 
-@pytest.fixture(scope="module")
-def rows() -> list[dict]:
+def spending(ordinary: int) -> list[dict]:
     """Ordinary purchases, a third of them copies, two with gaps and one far out."""
-    values = np.random.default_rng(1).normal([30, 40, -100], [5, 0.1, 0.1], (400, 3)).tolist()
+    values = np.random.default_rng(1).normal([30, 40, -100], [5, 0.1, 0.1], (ordinary, 3)).tolist()
     usual = [
         purchase(str(n), amt=amt, merch_lat=lat, merch_long=long)
         for n, (amt, lat, long) in enumerate(values)
     ]
     odd = [purchase("gap", amt=NAN, lat=None), purchase("endless", merch_long=INF)]
-    return [*usual, *usual[:1] * 200, *odd, purchase("outlier", amt=900.0, merch_lat=5.0)]
+    copies = usual[:1] * (ordinary // 2)
+    return [*usual, *copies, *odd, purchase("outlier", amt=900.0, merch_lat=5.0)]
+
+
+@pytest.fixture(scope="module")
+def rows() -> list[dict]:
+    """Few enough rows that most trees draw the outlier: to the others it is just an edge point."""
+    return spending(200)
 
 
 def fit_and_score(transactions):
@@ -60,6 +67,16 @@ def test_scores_follow_their_laws_however_the_input_is_split(spark, rows):
     assert by_key(again, "anomaly_score") == by_key(scored, "anomaly_score")
 
 
+def test_scores_agree_with_a_forest_grown_node_by_node(spark):
+    found = fit_and_score(purchases(spark, spending(400))).toPandas()
+    varying = found[["amt", "merch_lat", "merch_long"]].replace(INF, NAN)
+    points = varying.fillna(varying.median()).to_numpy()
+    scaled = (points - points.mean(axis=0)) / points.std(axis=0)
+    raw = isolation_scores(scaled @ np.linalg.svd(scaled, full_matrices=False).Vh.T, trees=400)
+    assert np.corrcoef(found["anomaly_score"], raw)[0, 1] > 0.985
+    assert found["anomaly_score"].std() == pytest.approx(raw.std(), rel=0.1)
+
+
 def test_a_small_input_has_one_anomaly_and_a_lone_row_none(spark, rows):
     scored = fit_and_score(purchases(spark, rows[:10] + rows[-1:]).select("trans_num", "amt"))
     assert list(by_key(scored.where("anomaly = 1"), "anomaly")) == ["outlier"]
