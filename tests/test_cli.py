@@ -8,7 +8,7 @@ import pytest
 from tests.comparing import assert_matches_sql
 from tillwatch import cli
 from tillwatch.errors import InputError
-from tillwatch.queries import inputs, rules, streams
+from tillwatch.queries import flags, inputs, rules, streams
 from tillwatch.queries.ingestion import MERGED_ACCOUNTS
 from tillwatch.settings import Settings
 from tillwatch.sources.tables import load_table
@@ -30,10 +30,10 @@ def test_one_job_reads_what_another_stored(spark, run, data_dir, folder):
     transactions, accounts = inputs.paths(data_dir, "transactions", "accounts").values()
     uploads = f"{data_dir}/account_uploads.parquet"
     run("update-accounts", accounts=accounts, uploads=uploads, output=folder)
-    flags = f"{folder}/flags"
-    checked = run("rules", transactions=transactions, accounts=f"{folder}/accounts", output=flags)
+    output = f"{folder}/flags"
+    checked = run("rules", transactions=transactions, accounts=f"{folder}/accounts", output=output)
     expected = f"SELECT trans_num, rule_flags FROM {rules.checked_sql(accounts=MERGED_ACCOUNTS)}"
-    stored = load_table(spark, flags).select("trans_num", "rule_flags")
+    stored = load_table(spark, output).select("trans_num", "rule_flags")
     assert_matches_sql(stored, expected, data_dir)
 
     analysis = run("analyze", flags=f"{checked['output']}/csv", output=f"{folder}/analysis")
@@ -59,6 +59,20 @@ def test_one_merchant_is_judged_with_suggestions(run, tmp_path):
     assert run("merchants", **question, set="merchants.min_similarity=80")["reason"] == "fuzzy"
 
 
+def test_a_listed_query_runs_by_name(spark, run, data_dir, folder):
+    purposes = run("queries")
+    assert all(purposes.values()) and "violation_shares" in purposes
+    run("query", query="violation_shares", data=data_dir, output=folder)
+    assert_matches_sql(load_table(spark, folder), flags.VIOLATION_SHARES_SQL, data_dir)
+
+
+def test_raw_files_are_audited(run, tmp_path, folder):
+    (tmp_path / "timeless.csv").write_text("amt\n5\n")
+    (tmp_path / "bare.csv").write_text("trans_date_trans_time\n")
+    audited = run("audit", files=f"{tmp_path}/*.csv", output=folder)
+    assert audited["report"] == {"empty": 1, "rejected": 1}
+
+
 def test_a_missing_input_ends_with_an_error(spark, folder, capsys):
     assert cli.main(["analyze", f"--flags={folder}/absent.csv", f"--output={folder}"]) == 1
     assert "input not found" in capsys.readouterr().err
@@ -67,6 +81,7 @@ def test_a_missing_input_ends_with_an_error(spark, folder, capsys):
 def test_settings_take_assignments():
     changed = Settings().changed(["rules.max_amount=12.5", "anomaly.features=amt,lat"])
     assert (changed.rules.max_amount, changed.anomaly.features) == (12.5, ("amt", "lat"))
-    for assignment in ("rules.colour=red", "rules.max_amount=much", "nonsense"):
+    assert not Settings().changed(["reports.curves=true", "reports.curves=false"]).reports.curves
+    for assignment in ("rules.colour=red", "rules.max_amount=much", "reports.curves=2", "nonsense"):
         with pytest.raises(InputError, match="not a valid setting"):
             Settings().changed([assignment])

@@ -59,9 +59,9 @@ def test_grouped_quantiles_are_exact(spark, skewed):
 
 
 @pytest.mark.parametrize("fraction", [0.05, 0.5, 1.0])
-@pytest.mark.parametrize("fetch_limit", [0, 1000])
-def test_column_quantiles_are_exact(spark, monkeypatch, fraction, fetch_limit):
-    monkeypatch.setattr(quantiles, "MAX_COLLECTED_VALUES", fetch_limit)
+@pytest.mark.parametrize("one_slice", [False, True])
+def test_column_quantiles_are_exact(spark, configure, fraction, one_slice):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", one_slice)
     draw = np.random.default_rng(2)
     columns = {f"c{size}": draw.lognormal(size=size).tolist() for size in (1, 2, 4, 21, 250, 3000)}
     columns |= {"tied": [1.0] * 1500 + [2.0] * 1500, "none": []}

@@ -12,7 +12,7 @@ from tillwatch.plans.ingest import load_transaction_files
 from tillwatch.sources import account_documents as documents
 from tillwatch.sources.company_list import load_companies
 from tillwatch.sources.outputs import publish
-from tillwatch.sources.tables import load_available, load_table
+from tillwatch.sources.tables import load_available, load_table, with_placeholders
 from tillwatch.sources.transaction_files import read_lines
 
 
@@ -82,6 +82,19 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path,
     assert_same_rows(lines, [(n, str(n)) for n in range(1000)])
 
 
+def test_rows_without_keys_are_numbered_by_file_name_whatever_the_sizes(spark, tmp_path):
+    for name, amounts in {"a": range(2), "b": range(2, 50), "c": range(50, 60)}.items():
+        (tmp_path / f"{name}.csv").write_text("amt\n" + "".join(f"{n}\n" for n in amounts))
+    numbered = with_placeholders(load_table(spark, f"{tmp_path}/*.csv"))
+    assert_same_rows(numbered, [(float(n), str(n), 0) for n in range(60)])
+
+
+def test_a_partitioned_parquet_folder_needs_no_suffix(spark, folder):
+    rows = purchases(spark, [purchase("1"), purchase("2", category="fuel")])
+    rows.write.partitionBy("category").parquet(folder)
+    assert by_key(load_table(spark, folder), "category") == {"1": "food", "2": "fuel"}
+
+
 def test_written_csv_reads_back_unchanged(spark, folder):
     row = purchase("1", merchant=' Café "Zwölf", Ltd ', zip="00404", dob=date(1990, 1, 2), amt=1e-7)
     rows = purchases(spark, [row, {"trans_num": "2"}])

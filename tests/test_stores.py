@@ -19,11 +19,13 @@ from tests.making import (
     result_tables,
     table,
 )
+from tillwatch.operators.core import joins
 from tillwatch.operators.core.frames import local_frame
 from tillwatch.operators.rules import check_rules
 from tillwatch.plans.account_store import AccountStore
 from tillwatch.plans.assessment_store import AssessmentStore
 from tillwatch.plans.flag_store import FlagStore
+from tillwatch.sources import stored_tables
 from tillwatch.sources.stored_tables import KeyedTable
 from tillwatch.sources.tables import load_table
 from tillwatch.sources.versions import current_version, new_version
@@ -65,6 +67,17 @@ def test_a_keyed_table_replaces_removes_and_compacts(spark, folder):
     assert_same_rows(reopened.read(), expected)
 
 
+def test_many_change_sets_are_folded_and_many_keys_are_looked_up(spark, folder, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    stored = KeyedTable(spark, folder, ["key"])
+    for number in range(4):
+        stored.upsert(entries(spark, latest=number, **{f"k{number}": number}), f"batch-{number}")
+    assert stored.batches() == [f"batch-{number}" for number in range(4)]
+    assert not any("batch-1" in file for file in stored.read().inputFiles())
+    assert_same_rows(stored.lookup(entries(spark, latest=0, k0=0)), [("latest", 3), ("k0", 0)])
+
+
 def test_account_uploads_may_come_in_any_order_and_twice(spark, folder):
     def uploads(*rows):
         bodies = [(number, datetime(2025, 4, day), json.dumps(body)) for number, day, body in rows]
@@ -100,6 +113,24 @@ def test_scores_wait_for_their_flags_and_an_older_run_never_wins(spark, folder):
     assert_same_rows(store.current(), [("t", 1, 1, 0.0, 1.0, 0.7, "High")])
 
 
+def test_another_backlog_of_the_same_runs_and_size_is_not_taken_for_a_repeat(spark, folder):
+    store = AssessmentStore(spark, folder)
+    for row_no in (1, 2, 2):
+        flag = {"trans_num": f"t{row_no}", "row_no": row_no, "rule_triggered": 1}
+        store.apply_in_batches(*result_tables(spark, [flag]), batches=1)
+    assert len(store.table.batches()) == 2
+    assert by_key(store.current(), "risk_score") == {"t1": 0.3, "t2": 0.3}
+
+
+def test_further_deliveries_of_the_same_day_are_not_taken_for_a_repeat(spark, folder):
+    store = FlagStore(spark, folder, holders(spark, [holder()]))
+    store.start_from(purchases(spark, []))
+    for hour in (8, 20):
+        delivery = purchase(f"at-{hour}", received_at=datetime(2025, 1, 20, hour))
+        store.apply_by_day(table(spark, [delivery], DELIVERY_COLUMNS))
+    assert by_key(store.table.read(), "rule_triggered") == {"at-8": 0, "at-20": 0}
+
+
 def test_late_and_corrected_rows_change_the_flags_of_stored_ones(spark, folder):
     accounts = holders(spark, [holder(account_creation_date="2025-01-05")])
     history = [purchase(str(n), trans_date_trans_time=at(hours=5 * n)) for n in range(5)]

@@ -52,11 +52,15 @@ def after(trans_num: str, seconds: int, **changes) -> dict:
     return purchase(trans_num, trans_date_trans_time=str(received), received_at=received) | changes
 
 
-def test_a_replay_brings_every_row_in_several_batches(spark, folder):
+@pytest.mark.parametrize(("per_file", "copied"), [(20, True), (7, False)])
+def test_a_replay_brings_every_row_in_several_batches(spark, tmp_path, folder, per_file, copied):
     rows = purchases(spark, [purchase(str(n % 15)) for n in range(20)]).coalesce(1)
-    job = StreamJob.appending(replay(rows, f"{folder}/feed").stream, folder)
+    rows.write.option("maxRecordsPerFile", per_file).parquet(f"{tmp_path}/stored")
+    feed = replay(spark, f"{tmp_path}/stored", f"{tmp_path}/copy")
+    job = StreamJob.appending(feed.stream, folder)
     assert_same_rows(job.catch_up(), rows)
     assert len(job.table.batches()) == 3
+    assert (tmp_path / "copy").exists() == copied
 
 
 @pytest.mark.parametrize("written_before_crash", [False, True])

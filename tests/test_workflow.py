@@ -1,6 +1,7 @@
 """The jobs together: the full run, resuming it, reports and charts."""
 
 import json
+from dataclasses import replace
 
 import pytest
 
@@ -9,19 +10,21 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.making import at, purchase, purchases, result_tables, table
 from tillwatch import cli
 from tillwatch.errors import InputError, StepError
-from tillwatch.plans import workflow as steps
+from tillwatch.plans import steps
 from tillwatch.plans.assessment import run_evaluation
 from tillwatch.plans.chart_export import CHARTS, export_charts
 from tillwatch.plans.flag_report import run_flag_analysis
-from tillwatch.plans.workflow import Workflow
+from tillwatch.plans.workflow import StepOutcome, Workflow
 from tillwatch.queries import charts, evaluation, inputs, rules
+from tillwatch.settings import Settings
+from tillwatch.sources.outputs import publish
 
 
 def past_results(data_dir: str) -> dict[str, str]:
     return inputs.paths(data_dir, *inputs.PAST_RESULTS)
 
 
-def outcomes(found: list[steps.StepOutcome]) -> list[str]:
+def outcomes(found: list[StepOutcome]) -> list[str]:
     return [step.outcome for step in found]
 
 
@@ -62,7 +65,10 @@ def test_a_stopped_run_resumes_and_stale_steps_are_redone(spark, data_dir, folde
     def stop(*_):
         raise InterruptedError("stopped")
 
-    workflow = Workflow(spark, past_results(data_dir), folder)
+    with publish(spark, f"{folder}/rules") as output:
+        output.write_table(inputs.flags(spark, data_dir))
+    scores = inputs.paths(data_dir, "anomaly_scores", "classifier_scores")
+    workflow = Workflow(spark, scores, folder)
     chosen = ["integrate", "evaluate", "analyze"]
     with monkeypatch.context() as patch:
         patch.setattr("tillwatch.plans.assessment.evaluation_document", stop)
@@ -75,7 +81,12 @@ def test_a_stopped_run_resumes_and_stale_steps_are_redone(spark, data_dir, folde
     assert outcomes(workflow.run(chosen, resume=True)) == ["reused", "run", "failed"]
     assert workflow.output("integrate") == assessment
 
-    with steps.publish(spark, workflow.path("rules")):
+    for change, still_valid in {"risk.high_from=0.8": False, "classifier.trees=5": True}.items():
+        changed = replace(workflow, settings=Settings().changed([change]))
+        assert changed.is_up_to_date("integrate") == still_valid
+    assert not replace(workflow, inputs=past_results(data_dir)).is_up_to_date("integrate")
+
+    with publish(spark, workflow.path("rules")):
         assert workflow.is_up_to_date("integrate")
     assert not workflow.is_up_to_date("integrate")
 

@@ -12,15 +12,21 @@ from collections.abc import Sequence
 
 from tillwatch.cli.batch import BATCH_COMMANDS
 from tillwatch.cli.call import Call
+from tillwatch.cli.queries import QUERY_COMMANDS
 from tillwatch.cli.streams import STREAM_COMMANDS
 from tillwatch.errors import TillwatchError
 from tillwatch.models.validation import HOLDOUT_START
-from tillwatch.plans.workflow import STEPS
-from tillwatch.session import build_session
+from tillwatch.plans.steps import STEPS
 from tillwatch.settings import Settings
 from tillwatch.sources.outputs import Output
 
-COMMANDS = BATCH_COMMANDS | STREAM_COMMANDS
+COMMANDS = BATCH_COMMANDS | STREAM_COMMANDS | QUERY_COMMANDS
+
+
+def _switch(assignment: str, description: str) -> dict:
+    """An option that stands for a `--set`."""
+    return {"action": "append_const", "dest": "set", "const": assignment, "help": description}
+
 
 _OPTIONS = {
     "output": {"help": "folder for the results"},
@@ -41,14 +47,16 @@ _OPTIONS = {
     "holdout_start": {"default": HOLDOUT_START, "help": "first time that is held out"},
     "steps": {"nargs": "+", "choices": STEPS, "default": STEPS, "help": "run only these"},
     "resume": {"action": "store_true", "help": "reuse the steps that have finished"},
-    "detailed": {"action": "store_true", "help": "add the flag report's detailed sections"},
-    "curves": {"action": "store_true", "help": "also store the precision-recall curves"},
+    "detailed": _switch("reports.detailed=true", "add the flag report's detailed sections"),
+    "curves": _switch("reports.curves=true", "also store the precision-recall curves"),
     "feed": {"help": "folder in which Parquet files land"},
     "feeds": {"nargs": 3, "help": "landing folders of flags, anomaly scores and classifier scores"},
     "anomaly_model": {"help": "folder of the saved anomaly model"},
     "classifier_model": {"help": "folder of the saved classifier"},
     "files_per_batch": {"type": int, "help": "most files in one micro-batch"},
     "every": {"help": "keep running, with a batch this often, such as '1 minute'"},
+    "query": {"help": "name of a ready-made query, as the command queries lists them"},
+    "data": {"help": "folder that holds the standard tables"},
 }
 
 
@@ -58,8 +66,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
     try:
-        settings = Settings().changed(args.set)
-        result = COMMANDS[args.command].job(Call(build_session(), args, settings))
+        settings = Settings().changed(args.set or [])
+        result = COMMANDS[args.command].job(Call(args, settings))
     except TillwatchError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -80,7 +88,6 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--set",
             action="append",
-            default=[],
             metavar="GROUP.NAME=VALUE",
             help="change a setting, such as rules.max_amount=2000",
         )

@@ -1,6 +1,6 @@
 """The batch jobs as commands."""
 
-from tillwatch.cli.call import RESULTS, Call, Command
+from tillwatch.cli.call import Call, Command
 from tillwatch.errors import InputError
 from tillwatch.plans import assessment, detection, ingest, merchant_review, modelling
 from tillwatch.plans.account_store import AccountStore
@@ -8,21 +8,20 @@ from tillwatch.plans.assessment_store import AssessmentStore
 from tillwatch.plans.chart_export import export_charts
 from tillwatch.plans.flag_report import run_flag_analysis
 from tillwatch.plans.flag_store import FlagStore
+from tillwatch.plans.steps import CHART_INPUTS, HISTORY, RESULTS
 from tillwatch.plans.workflow import Workflow
 from tillwatch.sources.company_list import load_companies
 from tillwatch.sources.outputs import Output
 from tillwatch.sources.tables import load_available
 from tillwatch.sources.transaction_files import read_lines
 
-_CHART_INPUTS = ("transactions", "accounts", *RESULTS, "assessment", "evaluation")
-_RUN_INPUTS = ("transactions", "accounts", "companies", *RESULTS)
+_RUN_INPUTS = (*HISTORY, "companies", *RESULTS)
 
 
 def _run(call: Call) -> Output:
     """Run all steps from transactions to reports, or only some."""
-    args, paths = call.args, call.paths(*_RUN_INPUTS)
-    workflow = Workflow(call.spark, paths, args.output, call.settings, args.detailed, args.curves)
-    workflow.run(args.steps, args.resume)
+    workflow = Workflow(call.spark, call.paths(*_RUN_INPUTS), call.args.output, call.settings)
+    workflow.run(call.args.steps, call.args.resume)
     return workflow.output("run")
 
 
@@ -54,18 +53,19 @@ def _integrate(call: Call) -> Output:
 
 def _evaluate(call: Call) -> Output:
     """Measure all detectors against the fraud labels."""
-    tables, args = call.tables(*RESULTS), call.args
-    return assessment.run_evaluation(*tables, args.output, call.settings.risk, args.curves)
+    tables, curves = call.tables(*RESULTS), call.settings.reports.curves
+    return assessment.run_evaluation(*tables, call.args.output, call.settings.risk, curves)
 
 
 def _analyze(call: Call) -> Output:
     """Summarize the rule flags."""
-    return run_flag_analysis(*call.tables("flags"), call.args.output, call.args.detailed)
+    (flags,) = call.tables("flags")
+    return run_flag_analysis(flags, call.args.output, call.settings.reports.detailed)
 
 
 def _charts(call: Call) -> Output:
     """Write the tables behind all charts that the given inputs allow."""
-    tables = load_available(call.spark, call.paths(*_CHART_INPUTS))
+    tables = load_available(call.spark, call.paths(*CHART_INPUTS))
     return export_charts(tables, call.args.output, call.settings)
 
 
@@ -108,8 +108,17 @@ def _account_classifiers(call: Call) -> Output:
 def _ingest(call: Call) -> dict:
     """Load raw CSV files into a typed table; files loaded before are skipped."""
     lines = read_lines(call.spark, call.args.files)
-    intake = ingest.load_transaction_files(lines, call.args.output)
-    return {table.folder: table.read().count() for table in (intake.accepted, intake.quarantine)}
+    return ingest.load_transaction_files(lines, call.args.output).row_counts()
+
+
+def _audit(call: Call) -> Output:
+    """Check raw CSV files for missing columns and broken lines, without loading them."""
+    return ingest.run_file_audit(read_lines(call.spark, call.args.files), call.args.output)
+
+
+def _ingest_accounts(call: Call) -> dict:
+    """Load raw account uploads into a typed table; uploads loaded before are skipped."""
+    return ingest.load_account_documents(*call.tables("uploads"), call.args.output).row_counts()
 
 
 def _update_accounts(call: Call) -> list[str]:
@@ -143,13 +152,15 @@ BATCH_COMMANDS = {
     "integrate": Command(_integrate, [*RESULTS, "output"]),
     "evaluate": Command(_evaluate, [*RESULTS, "output"], ["curves"]),
     "analyze": Command(_analyze, ["flags", "output"], ["detailed"]),
-    "charts": Command(_charts, ["output"], _CHART_INPUTS),
+    "charts": Command(_charts, ["output"], CHART_INPUTS),
     "merchants": Command(_merchants, ["companies"], ["name", "transactions", "output"]),
     "holdout": Command(_holdout, ["transactions", "output"], ["accounts", "holdout_start"]),
     "cross-validate": Command(_cross_validate, ["transactions", "output"], ["accounts"]),
     "account-anomaly": Command(_account_anomaly, ["transactions", "output"]),
     "account-classifiers": Command(_account_classifiers, ["transactions", "output"], ["accounts"]),
+    "audit": Command(_audit, ["files", "output"]),
     "ingest": Command(_ingest, ["files", "output"]),
+    "ingest-accounts": Command(_ingest_accounts, ["uploads", "output"]),
     "update-accounts": Command(_update_accounts, ["accounts", "uploads", "output"]),
     "update-flags": Command(_update_flags, ["transactions", "accounts", "deliveries", "output"]),
     "update-assessment": Command(_update_assessment, [*RESULTS, "output"]),

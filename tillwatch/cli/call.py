@@ -6,19 +6,22 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.session import build_session
 from tillwatch.settings import Settings
 from tillwatch.sources.tables import load_available, load_table
 
-RESULTS = ("flags", "anomaly_scores", "classifier_scores")
-
 
 class Call(NamedTuple):
     """One use of a command."""
 
-    spark: SparkSession
     args: argparse.Namespace
     settings: Settings
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session, which is started when it is first needed."""
+        return SparkSession.getActiveSession() or build_session()
+
     def tables(self, *names: str) -> list[DataFrame]:
         """The tables behind required options."""
         return [load_table(self.spark, getattr(self.args, name)) for name in names]

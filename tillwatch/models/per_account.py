@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.core.frames import arrow_schema, grouped
+from tillwatch.operators.core.joins import join_measured
 from tillwatch.session import checkpointed
 
 IDENTITY = ["trans_num", "account_id", "is_fraud"]
@@ -40,12 +41,12 @@ class Account(NamedTuple):
 def split_by_size(rows: DataFrame, task_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of accounts that fit into one task, and those of larger ones if there are any."""
     rows = rows.where(F.col("account_id").isNotNull())
-    sizes = rows.groupBy("account_id").agg((F.count("*") > task_rows).alias("_large"))
-    large = checkpointed(sizes.where("_large"))
+    sizes = rows.groupBy("account_id").count()
+    large = checkpointed(sizes.where(F.col("count") > task_rows).drop("count"))
     if large.isEmpty():
         return rows, None
-    marked = checkpointed(rows.join(large, "account_id", "left"))
-    return marked.where("_large IS NULL").drop("_large"), marked.where("_large").drop("_large")
+    ordinary = join_measured(rows, large, ["account_id"], "left_anti")
+    return ordinary, checkpointed(join_measured(rows, large, ["account_id"], "left_semi"))
 
 
 def fit_in_tasks(

@@ -231,10 +231,10 @@ def score_against_score(score_pairs: DataFrame) -> DataFrame:
     """The occupied cells of a grid of both models' scores, split by whether the verdicts agree."""
     cell = {"anomaly_bin": "anomaly_score", "probability_bin": "fraud_probability"}
     scores = {score: finite(score) for score in cell.values()}
-    points = score_pairs.withColumns(scores | {"series": F.lit("all")})
+    points = checkpointed(score_pairs.select(*named(scores | {"models_agree": _models_agree()})))
     return (
-        with_grid_cell(points, cell, {"all": BINS})
-        .groupBy(*cell, _models_agree().alias("models_agree"))
+        with_grid_cell(points.withColumn("series", F.lit("all")), cell, {"all": BINS})
+        .groupBy(*cell, "models_agree")
         .agg(F.count("*").alias("row_count"))
     )
 

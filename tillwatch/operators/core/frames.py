@@ -103,8 +103,13 @@ def cogrouped(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasC
     return first.cogroup(second)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share the rows of a lone file among all cores: it often has just one row group to read."""
-    if len(rows.inputFiles()) != 1:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+def spread(scanned: DataFrame) -> DataFrame:
+    """Share a small input among all cores before costly work; leave a large one as it is.
+
+    A Parquet file is read by no more tasks than it has row groups, and it often has just one.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    tasks = scanned.rdd.getNumPartitions()
+    if cores / 2 < tasks <= cores:
+        tasks = len(scanned.select(F.spark_partition_id()).distinct().collect())
+    return scanned if tasks > cores / 2 else scanned.repartition(cores)

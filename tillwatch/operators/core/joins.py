@@ -1,4 +1,4 @@
-"""Joins of many rows, of which one key may hold a large share, to a table with one row per key.
+"""Joins of many rows, of which one key may hold a large share, to a table with few rows per key.
 
 Nothing is broadcast on trust. Adaptive execution broadcasts a side that it has measured small and
 splits hot keys otherwise; these helpers cover the cases in which it cannot do so by itself.
@@ -24,17 +24,27 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
-def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:
-    """Join a table or a stream to a standing table.
+def join_measured(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a table or a stream to a side that is usually small, and cheap to read twice.
 
-    Stateful streams run without adaptive execution. For a stream, the dimension is therefore
-    measured here, and salted if it is too large to broadcast.
+    Adaptive execution learns of a small side only once it has begun to shuffle the large one,
+    and stateful streams run without it. So the side is measured first and broadcast if it fits.
+    If not, both are shuffled in a way that splits hot keys.
     """
-    if not rows.isStreaming:
-        return rows.join(dimension, key, how)
-    size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    size = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(dimension), key, how)
+        return rows.join(F.broadcast(side), list(keys), how)
+    if not rows.isStreaming:
+        return join_summary(rows, side, keys, how)
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+    copies = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:
+    """Join a table or a stream to a standing table, which only a stream needs to have measured."""
+    if rows.isStreaming:
+        return join_measured(rows, dimension, [key], how)
+    return rows.join(dimension, key, how)

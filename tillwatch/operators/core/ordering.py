@@ -2,8 +2,8 @@
 
 A plain window sends a whole group through one task. Here the rows are range-partitioned by group
 and order into evenly sized *slices*, so a huge group spans many slices while small groups share
-one. Each window runs within a slice, and a summary with one row per group and slice carries
-positions, sums and neighbours across the borders.
+one. Each window runs within a slice. For the few groups that cross a border, a summary with one
+row per slice carries positions, sums and neighbours across.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numeric import ColumnOrName
 from tillwatch.operators.core.frames import named
+from tillwatch.operators.core.joins import join_measured
 from tillwatch.session import checkpointed
 
 _SLICE = "_slice"
 _ORDINAL = "_ordinal"
 _CARRIED = "_carried"
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,8 @@ class OrderedGroups:
 
     _rows: DataFrame
     _keys: tuple[str, ...]
+    _slices: int
+    _partitioned_by_slice: bool
 
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
@@ -59,14 +63,16 @@ class OrderedGroups:
         per_slice = self._rows.groupBy(*self._piece).agg(
             *named({name: F.sum(value) for name, value in {**running, **totals}.items()})
         )
-        before = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        whole = before.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        carried = {name: F.coalesce(F.sum(name).over(before), F.lit(0)) for name in running}
-        carried |= {name: F.sum(name).over(whole) for name in totals}
-
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        added = {name: F.col(_CARRIED)[name] for name in carried}
-        added |= {name: added[name] + F.sum(value).over(so_far) for name, value in running.items()}
+        across, within = self._across_slices(), self._within_slice()
+        carried, added = {}, {}
+        for name, value in running.items():
+            carried[name] = F.sum(name).over(across.rowsBetween(Window.unboundedPreceding, -1))
+            so_far = F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, 0))
+            added[name] = F.zeroifnull(F.col(_CARRIED)[name]) + so_far
+        for name, value in totals.items():
+            carried[name] = F.sum(name).over(across.rowsBetween(*_ALL_ROWS))
+            in_slice = F.sum(value).over(within.rowsBetween(*_ALL_ROWS))
+            added[name] = F.coalesce(F.col(_CARRIED)[name], in_slice)
         return self._completed(per_slice, carried, added)
 
     def with_position(self, name: str, first: int = 1) -> Self:
@@ -102,9 +108,18 @@ class OrderedGroups:
     def _completed(
         self, summary: DataFrame, carried: dict[str, Column], added: dict[str, Column]
     ) -> Self:
-        borders = summary.select(*self._piece, F.struct(*named(carried)).alias(_CARRIED))
-        rows = self._rows.join(borders, self._piece).withColumns(added).drop(_CARRIED)
-        return replace(self, _rows=rows)
+        """Add columns that may refer to `_CARRIED`, which is null for a group within one slice."""
+        pieces = F.count("*").over(Window.partitionBy(*self._keys))
+        crosses_border = pieces > 1 if self._slices > 1 else F.lit(False)
+        borders = summary.select(
+            *self._piece, F.when(crosses_border, F.struct(*named(carried))).alias(_CARRIED)
+        ).where(F.col(_CARRIED).isNotNull())
+        rows = self._rows
+        if not self._partitioned_by_slice:
+            rows = rows.repartitionById(self._slices, _SLICE)
+        # Only a slice's first and last group can cross a border: two rows per slice at most.
+        rows = rows.join(F.broadcast(borders), self._piece, "left").withColumns(added)
+        return replace(self, _rows=rows.drop(_CARRIED), _partitioned_by_slice=True)
 
 
 def order_within(
@@ -116,17 +131,35 @@ def order_within(
     summary must see the same borders. The partition a row came from breaks ties, which lets
     even a mass of identical rows spread over several slices.
     """
-    sliced = (
+    sliced = checkpointed(
         rows.withColumn(_SLICE, F.spark_partition_id())
         .repartitionByRange(*keys, *order, _SLICE)
         .sortWithinPartitions(*keys, *order)
         .withColumns({_SLICE: F.spark_partition_id(), _ORDINAL: F.monotonically_increasing_id()})
     )
-    return OrderedGroups(checkpointed(sliced), tuple(keys))
+    slices = sliced.rdd.getNumPartitions()
+    return OrderedGroups(sliced, tuple(keys), slices, _partitioned_by_slice=slices == 1)
 
 
-def with_input_position(rows: DataFrame, name: str) -> DataFrame:
-    """Number rows that were just read from files from 0, in the order of reading."""
-    tagged = rows.withColumn("_read_order", F.monotonically_increasing_id())
-    numbered = order_within(tagged, [], ["_read_order"]).with_position(name, first=0)
-    return numbered.rows().drop("_read_order")
+def with_input_position(rows: DataFrame, name: str, restart_by: Sequence[str] = ()) -> DataFrame:
+    """Number rows that were just read from files from 0: by file name, then as they stand there.
+
+    Only the sizes of the blocks that Spark read are sorted, not the rows. `restart_by` names
+    columns that are constant within a file, for each value of which the numbers start anew.
+    """
+    block = {
+        "_file": F.input_file_name(),
+        "_block_start": F.input_file_block_start(),
+        "_reader": F.spark_partition_id(),
+    }
+    tagged = checkpointed(rows.withColumns(block | {_ORDINAL: F.monotonically_increasing_id()}))
+    blocks = tagged.groupBy(*restart_by, *block).agg(
+        F.count("*").alias("rows"), F.max(_ORDINAL).alias("last")
+    )
+    counted = order_within(blocks, restart_by, list(block)).with_sums({"up_to": "rows"}).rows()
+    shifts = counted.select(*block, (F.col("up_to") - 1 - F.col("last")).alias("_shift"))
+    return (
+        join_measured(tagged, shifts, list(block))
+        .withColumn(name, F.col(_ORDINAL) + F.col("_shift"))
+        .drop(*block, _ORDINAL, "_shift")
+    )

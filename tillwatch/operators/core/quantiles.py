@@ -8,16 +8,14 @@ interpolated linearly. Null values are left out.
 import math
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numeric import ColumnOrName, as_column
-from tillwatch.operators.core.frames import collect_if_within, for_sketching
+from tillwatch.operators.core.frames import for_sketching
 from tillwatch.operators.core.ordering import order_within
 
 SKETCH_ERROR = 0.001
-MAX_COLLECTED_VALUES = 100_000
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: ColumnOrName) -> DataFrame:
@@ -27,7 +25,18 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: ColumnOrName) ->
     all rows of the group, whose values add up to `value_sum`.
     """
     values = rows.select(*keys, as_column(value).alias("value")).where(F.col("value").isNotNull())
-    return _ranked(values.groupBy(*keys, "value").agg(F.count("*").alias("copies")), keys)
+    return ranked_counts(values.groupBy(*keys, "value").agg(F.count("*").alias("copies")), keys)
+
+
+def ranked_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `ranked_values`, for a table that has each `value` once, with its `copies`."""
+    totals = {"total": "copies", "value_sum": F.col("value") * F.col("copies")}
+    return order_within(counts, keys, ["value"]).with_sums({"up_to": "copies"}, totals).rows()
+
+
+def mean() -> Column:
+    """Aggregate over `ranked_values`: the group's mean."""
+    return F.max(F.col("value_sum") / F.col("total"))
 
 
 def value_at(position: Column, up_to: str = "up_to") -> Column:
@@ -61,7 +70,7 @@ def column_quantiles(rows: DataFrame, fraction: float) -> dict[str, float | None
     """The quantile of every column of a table of doubles; None for a column without values.
 
     Two scans and no sort of the table: a sketch brackets the quantile, then only the values
-    inside the bracket are counted one by one. A bracket too large to fetch is ranked by Spark.
+    inside the bracket are ranked.
     """
     margin = 2 * SKETCH_ERROR
     around = [max(0.0, fraction - margin), min(1.0, fraction + margin)]
@@ -70,14 +79,8 @@ def column_quantiles(rows: DataFrame, fraction: float) -> dict[str, float | None
     found = dict.fromkeys(rows.columns)
     if not brackets:
         return found
-    counts = _bracket_counts(rows, brackets)
-    fetched = collect_if_within(counts, MAX_COLLECTED_VALUES)
-    if fetched is None:
-        per_column = _ranked(counts, ["column"]).groupBy("column").agg(quantile(fraction))
-        return found | dict(per_column.collect())
-    for name in brackets:
-        found[name] = _interpolated([row for row in fetched if row.column == name], fraction)
-    return found
+    ranked = ranked_counts(_bracket_counts(rows, brackets), ["column"])
+    return found | dict(ranked.groupBy("column").agg(quantile(fraction)).collect())
 
 
 def column_medians(rows: DataFrame) -> dict[str, float | None]:
@@ -85,11 +88,6 @@ def column_medians(rows: DataFrame) -> dict[str, float | None]:
     return column_quantiles(rows, 0.5)
 
 
-def _ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    totals = {"total": "copies", "value_sum": F.col("value") * F.col("copies")}
-    return order_within(counts, keys, ["value"]).with_sums({"up_to": "copies"}, totals).rows()
-
-
 def _bracket_counts(rows: DataFrame, brackets: dict[str, list[float]]) -> DataFrame:
     """Count values per column; all those on one side of the bracket count as the nearest one."""
     cells = [
@@ -111,11 +109,3 @@ def _bracket_counts(rows: DataFrame, brackets: dict[str, list[float]]) -> DataFr
         .agg(nearest.alias("value"), F.count("*").alias("copies"))
         .drop("cell")
     )
-
-
-def _interpolated(counts: list[Row], fraction: float) -> float:
-    values, copies = zip(*sorted((row.value, row.copies) for row in counts), strict=True)
-    up_to = np.cumsum(copies)
-    position = fraction * (int(up_to[-1]) - 1)
-    lower, upper = np.searchsorted(up_to, [math.floor(position), math.ceil(position)], "right")
-    return values[lower] + (values[upper] - values[lower]) * (position - math.floor(position))

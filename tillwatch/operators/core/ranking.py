@@ -15,7 +15,7 @@ def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> Data
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
+    rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], count: int
 ) -> DataFrame:
     """Each group's first `count` rows, numbered from 1 as `place`.
 
@@ -26,6 +26,6 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], *recency: str) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], *recency: str) -> DataFrame:
     """For each key, the one row that is greatest in the `recency` columns."""
     return top_per_group(rows, keys, [F.desc(column) for column in recency], 1).drop("place")

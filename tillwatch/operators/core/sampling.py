@@ -5,17 +5,20 @@ how its input is ordered or split, and a task that runs again draws the same row
 """
 
 import math
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.core.frames import collect_within, task_count
+from tillwatch.operators.core.frames import collect_within, local_frame, task_count
 from tillwatch.operators.core.ordering import order_within
 from tillwatch.operators.core.ranking import top_per_group
 
 RANDOM_KEY = "_random"
 COPIES_PER_TASK = 8192
-MAX_STRATA = 1000
+BUCKETS = 4096
 
 
 def uniform(*parts: Column | str) -> Column:
@@ -38,25 +41,26 @@ def with_random_key(rows: DataFrame, seed: int) -> DataFrame:
 
 
 def sample_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    """Exactly `size` rows without replacement, or all if there are fewer."""
-    shuffled = with_random_key(rows, seed).orderBy(RANDOM_KEY, *rows.columns)
-    return shuffled.limit(size).drop(RANDOM_KEY)
+    """Exactly `size` rows without replacement, or all if there are fewer.
+
+    The rows are counted in buckets, and lots drawn among all rows give each bucket its quota.
+    Only the buckets that got one are shuffled, which for a small sample are few.
+    """
+    bucketed = rows.withColumn("_bucket", F.pmod(F.hash(*rows.columns), F.lit(BUCKETS)))
+    sizes = dict(bucketed.groupBy("_bucket").count().collect())
+    ends = np.cumsum([sizes.get(bucket, 0) for bucket in range(BUCKETS)])
+    lots = np.random.default_rng(seed).choice(ends[-1], min(size, ends[-1]), replace=False)
+    quotas = Counter(np.searchsorted(ends, lots, "right").tolist())
+    return _draw_quotas(bucketed, "_bucket", sizes, quotas, seed).select(*rows.columns)
 
 
 def sample_strata(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """Exactly `size` rows for each of the few values of a text column, or all if it has fewer.
+    """Exactly `size` rows for each of the few values of a column, or all if it has fewer.
 
     `stratum_rows` gives the number of rows that each was drawn from.
     """
-    sizes = collect_within(rows.groupBy(key).count(), MAX_STRATA, f"values of {key}")
-    cases = [F.when(F.col(key).eqNullSafe(stratum), count) for stratum, count in sizes]
-    candidates = (
-        with_random_key(rows, seed)
-        .withColumn("stratum_rows", F.coalesce(*cases, F.lit(0).cast("bigint")))
-        .where(F.col(RANDOM_KEY) * F.col("stratum_rows") < oversampled(size))
-    )
-    drawn = top_per_group(candidates, [key], [RANDOM_KEY, *rows.columns], size)
-    return drawn.drop(RANDOM_KEY, "place")
+    sizes = dict(collect_within(rows.groupBy(key).count(), BUCKETS, f"values of {key}"))
+    return _draw_quotas(rows, key, sizes, dict.fromkeys(sizes, size), seed)
 
 
 def sample_with_replacement(rows: DataFrame, size: int, seed: int) -> DataFrame:
@@ -67,15 +71,31 @@ def sample_with_replacement(rows: DataFrame, size: int, seed: int) -> DataFrame:
     return draws.join(numbered, "_row").select("draw_no", *rows.columns)
 
 
-def in_repeatable_order(rows: DataFrame, partitions: int) -> DataFrame:
-    """The rows laid out over partitions and positions by their content alone.
+def in_repeatable_order(rows: DataFrame, partitions: int, order: Sequence[Column]) -> DataFrame:
+    """The rows dealt into partitions by their content alone, and sorted there by `order`.
 
     Spark ML draws its samples by partition and position. On this layout a rerun, or a task that
     is repeated after its executor was lost, draws the same ones.
     """
     place = F.xxhash64(*rows.columns, "_first")
-    bundles = _bundled(_counted(rows)).repartition(partitions, place).sortWithinPartitions(place)
-    return _unfolded(bundles).select(*rows.columns)
+    bundles = _bundled(_counted(rows)).repartition(partitions, place)
+    return _unfolded(bundles.sortWithinPartitions(*order, place)).select(*rows.columns)
+
+
+def _draw_quotas(
+    rows: DataFrame, key: str, sizes: Mapping[object, int], quotas: Mapping[object, int], seed: int
+) -> DataFrame:
+    """Its quota of rows for each value of `key`; a random filter first keeps just enough."""
+    plan = local_frame(
+        rows.sparkSession,
+        [(value, sizes[value], quota, oversampled(quota)) for value, quota in quotas.items()],
+        f"_key {dict(rows.dtypes)[key]}, stratum_rows bigint, _quota bigint, _enough double",
+    )
+    planned = rows.join(F.broadcast(plan), F.col(key).eqNullSafe(F.col("_key")))
+    passes = F.col(RANDOM_KEY) * F.col("stratum_rows") < F.col("_enough")
+    candidates = with_random_key(planned.drop("_key"), seed).where(passes)
+    drawn = top_per_group(candidates, [key], [RANDOM_KEY], max(quotas.values(), default=0))
+    return drawn.where(F.col("place") <= F.col("_quota")).select(*rows.columns, "stratum_rows")
 
 
 def _numbered_copies(rows: DataFrame) -> DataFrame:

@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numeric import finite, is_labelled, percent, sum_or_zero
 from tillwatch.functions.text import non_empty, trimmed
 from tillwatch.functions.times import TIME_COLUMN, is_unreadable, purchase_time
-from tillwatch.operators.core.frames import named
+from tillwatch.operators.core.frames import named, union_all
 from tillwatch.operators.geodesy import MERCHANT, ROW_HOME, is_valid_point
 
 
 def profile_defects(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """For each kind of defect, the number and share of rows that have it."""
-    defects = {
+    in_row = {
         "missing_account": F.col("account_id").isNull(),
-        "unknown_account": F.col("account_id").isNotNull() & F.col("on_record").isNull(),
         "missing_time": non_empty(TIME_COLUMN).isNull(),
         "invalid_time": is_unreadable(TIME_COLUMN, purchase_time()),
         "missing_amount": finite("amt").isNull(),
@@ -25,19 +24,19 @@ def profile_defects(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
         "missing_category": F.col("category").isNull(),
         "missing_label": F.col("is_fraud").isNull() | ~is_labelled(),
     }
-    known = accounts.select("account_id", F.lit(True).alias("on_record"))
-    per_transaction = (
-        transactions.join(known, "account_id", "left")
-        .groupBy("trans_num")
-        .agg(
-            F.count("*").alias("rows"),
-            (F.count("*") - 1).alias("repeated_row"),
-            *named({defect: F.count_if(applies) for defect, applies in defects.items()}),
-        )
-        .drop("trans_num")
+    counts = {defect: F.count_if(applies) for defect, applies in in_row.items()}
+    per_account = transactions.select("account_id").dropna().groupBy("account_id").count()
+    unknown = per_account.join(accounts, "account_id", "left_anti")
+    repeats = F.count("*") - F.count_distinct("trans_num")
+    partial_totals = union_all(
+        [
+            transactions.agg(F.count("*").alias("rows"), *named(counts)),
+            transactions.agg(repeats.alias("repeated_row")),
+            unknown.agg(F.sum("count").alias("unknown_account")),
+        ]
     )
     return (
-        per_transaction.agg(*[sum_or_zero(name).alias(name) for name in per_transaction.columns])
-        .unpivot("rows", ["repeated_row", *defects], "defect", "row_count")
+        partial_totals.agg(*[sum_or_zero(name).alias(name) for name in partial_totals.columns])
+        .unpivot("rows", None, "defect", "row_count")
         .select("defect", "row_count", percent("row_count", "rows").alias("share_pct"))
     )

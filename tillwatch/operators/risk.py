@@ -13,7 +13,7 @@ from tillwatch.functions.text import non_empty
 from tillwatch.functions.times import TIME_COLUMN
 from tillwatch.operators.core.frames import existing_columns, require_columns, union_all
 from tillwatch.operators.core.ordering import order_within
-from tillwatch.operators.core.quantiles import quartiles, ranked_values
+from tillwatch.operators.core.quantiles import mean, quartiles, ranked_values
 from tillwatch.operators.core.ranking import top_per_group
 from tillwatch.settings import RiskSettings
 
@@ -82,11 +82,11 @@ def describe_risk(assessed: DataFrame) -> DataFrame:
     groups = F.explode(F.array("risk_level", F.lit("All"))).alias("risk_level")
     ranked = ranked_values(assessed.select(groups, "risk_score"), ["risk_level"], "risk_score")
     value, copies = F.col("value"), F.col("copies")
-    mean = F.col("value_sum") / F.col("total")
-    variance = F.try_divide(F.sum(copies * F.pow(value - mean, 2)), F.sum(copies) - 1)
+    from_mean = value - F.col("value_sum") / F.col("total")
+    variance = F.try_divide(F.sum(copies * F.pow(from_mean, 2)), F.sum(copies) - 1)
     described = ranked.groupBy("risk_level").agg(
         F.sum(copies).alias("row_count"),
-        F.max(mean).alias("mean"),
+        mean().alias("mean"),
         F.sqrt(variance).alias("std"),
         F.min(value).alias("min"),
         *quartiles(),

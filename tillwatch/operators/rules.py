@@ -74,7 +74,8 @@ def check_rules(
     """Every transaction with `flag_names`, their stored text `rule_flags`, and `rule_triggered`."""
     transactions = transactions.drop(*RESULT_COLUMNS)
     facts = with_rule_facts(transactions, accounts)
-    facts = with_velocity(facts, timed(transactions), settings.max_daily_transactions)
+    moments = young_moments(transactions, accounts, settings)
+    facts = with_velocity(facts, moments, settings.max_daily_transactions)
     return facts.select(*transactions.columns, *named(rule_results(transactions, settings)))
 
 
@@ -97,6 +98,18 @@ def with_rule_facts(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     return with_distance(facts, "home_km", ACCOUNT_HOME, MERCHANT)
 
 
+def young_moments(
+    transactions: DataFrame, accounts: DataFrame, settings: RuleSettings, *keep: str
+) -> DataFrame:
+    """Account, time and the kept columns of the rows made while their account was young.
+
+    The velocity rule need count no others: whatever precedes such a row is younger still.
+    """
+    created = account_facts(accounts).select("account_id", "created_at")
+    dated = timed(transactions, *keep).join(created, "account_id")
+    return dated.where(is_young_account(settings)).drop("created_at")
+
+
 def with_velocity(facts: DataFrame, moments: DataFrame, above: int) -> DataFrame:
     """Add `trans_24h`, counted among `moments`, where it exceeds `above`.
 
@@ -170,11 +183,12 @@ def sweep_thresholds(
 ) -> DataFrame:
     """Back-test the amount, distance and velocity rules at several thresholds in one pass."""
     facts = with_rule_facts(transactions, accounts)
-    measures = with_velocity(facts, timed(transactions), min(thresholds["velocity"])).select(
+    moments = young_moments(transactions, accounts, settings)
+    measures = with_velocity(facts, moments, min(thresholds["velocity"])).select(
         "is_fraud",
         finite("amt").alias("amount"),
         _distance_for_rule().alias("distance"),
-        F.when(is_young_account(settings), F.col("trans_24h")).alias("velocity"),
+        F.col("trans_24h").alias("velocity"),
     )
     outcomes = [
         F.struct(

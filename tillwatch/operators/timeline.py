@@ -17,7 +17,7 @@ from tillwatch.functions.times import (
     seconds_between,
 )
 from tillwatch.operators.core.frames import computed_once
-from tillwatch.operators.core.joins import join_summary
+from tillwatch.operators.core.joins import join_measured
 from tillwatch.operators.core.ordering import OrderedGroups, order_within
 from tillwatch.operators.geodesy import MERCHANT, is_valid_point, with_distance
 
@@ -74,7 +74,7 @@ def around_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     # The plain range of dates reaches the scan, which then skips the bulk of the history.
     first, last = changes.agg(F.min(date) - 1, F.max(date) + 1).first()
     recent = history.where(F.col("trans_date").between(first, last))
-    nearby = join_summary(recent, reach, ["account_id", "trans_date"])
+    nearby = join_measured(recent, reach, ["account_id", "trans_date"])
     return nearby.withColumn("due", F.col("trans_ts") >= F.col("due_from")).drop("due_from")
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.core.frames import require_columns, union_all
 from tillwatch.operators.risk import with_risk
+from tillwatch.session import checkpointed
 from tillwatch.settings import RiskSettings
-from tillwatch.sources.stored_tables import KeyedTable
+from tillwatch.sources.stored_tables import KeyedTable, content_digest
 
 # For each result table, the stored struct with its current row, and the signal taken from it.
 _SIGNALS = {
@@ -33,12 +34,12 @@ class AssessmentStore:
         self, flags: DataFrame, anomaly_scores: DataFrame, classifier_scores: DataFrame, batch: str
     ) -> None:
         """Merge a batch of results, unless one of that name has been merged."""
-        applied = self.table.batches()
-        if batch in applied:
+        if self.table.has_batch(batch):
             return
         tables = zip((flags, anomaly_scores, classifier_scores), _SIGNALS, strict=True)
         merged = _latest_rows(union_all(_as_struct(table, name) for table, name in tables))
-        if applied:
+        if self.table.exists():
+            merged = checkpointed(merged)
             merged = _latest_rows(union_all([merged, self.table.lookup(merged)]))
         signals = {signal: F.col(latest)[signal] for latest, signal in _SIGNALS.items()}
         filled = merged.withColumns(signals).fillna(0, ["rule_triggered"])
@@ -53,13 +54,16 @@ class AssessmentStore:
     ) -> None:
         """Work through a backlog in ranges of `run_id`, skipping those finished before a stop."""
         tables = (flags, anomaly_scores, classifier_scores)
-        runs = union_all(table.select("run_id") for table in tables)
-        backlog = runs.agg(F.min("run_id"), F.max("run_id"), F.count("*"))
-        first, last, rows = backlog.fillna(0).first()
+        backlog = union_all(
+            table.select(F.lit(name).alias("source"), "run_id", "row_no")
+            for table, name in zip(tables, _SIGNALS, strict=True)
+        )
+        summary = backlog.agg(F.min("run_id"), F.max("run_id"), content_digest(*backlog.columns))
+        first, last, digest = summary.fillna(0).first()
         borders = [first - 1 + (last + 1 - first) * part // batches for part in range(batches + 1)]
         for after, until in pairwise(borders):
             in_range = F.col("run_id").between(after + 1, until)
-            batch = f"runs-{after + 1}-to-{until}-of-{rows}-rows"
+            batch = f"runs-{after + 1}-to-{until}-{digest}"
             self.apply(*(table.where(in_range) for table in tables), batch)
 
     def current(self) -> DataFrame:

@@ -12,7 +12,6 @@ from tillwatch.functions.times import TIME_COLUMN
 from tillwatch.operators import charts
 from tillwatch.operators.core.frames import existing_columns, local_frame, require_columns
 from tillwatch.operators.evaluation import evaluate_results, labelled_results
-from tillwatch.operators.flag_analysis import rank_violations
 from tillwatch.operators.geodesy import MERCHANT, ROW_HOME
 from tillwatch.operators.risk import (
     ANOMALY_RESULTS,
@@ -22,6 +21,7 @@ from tillwatch.operators.risk import (
     describe_risk,
 )
 from tillwatch.operators.rules import check_rules
+from tillwatch.operators.violations import rank_violations
 from tillwatch.session import checkpointed, map_concurrently
 from tillwatch.settings import Settings
 from tillwatch.sources.outputs import Output, publish

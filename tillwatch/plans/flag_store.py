@@ -1,15 +1,21 @@
 """A stored table of flagged transactions, kept current by deliveries of new and corrected ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.core.frames import collect_within, require_columns, union_all
 from tillwatch.operators.core.ranking import latest_per_key
-from tillwatch.operators.rules import is_young_account, rule_results, with_rule_facts, with_velocity
-from tillwatch.operators.timeline import MOMENT, around_changes, timed
+from tillwatch.operators.rules import (
+    is_young_account,
+    rule_results,
+    with_rule_facts,
+    with_velocity,
+    young_moments,
+)
+from tillwatch.operators.timeline import MOMENT, around_changes
 from tillwatch.session import checkpointed
 from tillwatch.settings import RuleSettings
-from tillwatch.sources.stored_tables import KeyedTable
+from tillwatch.sources.stored_tables import KeyedTable, content_digest
 
 MAX_BACKLOG_DAYS = 100_000
 
@@ -36,22 +42,29 @@ class FlagStore:
         """Flag and store the history, each transaction once, unless the store has been started."""
         require_columns(history, ["trans_num"], "transactions")
         rows = history.distinct().withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
-        flagged = self._flagged(self._with_facts(rows), timed(history, "trans_num").distinct())
+        moments = young_moments(history, self._accounts, self._settings, "trans_num").distinct()
+        flagged = self._flagged(self._with_facts(rows), moments)
         self.table.upsert(flagged.sortWithinPartitions("trans_date"), "history")
 
     def apply(self, deliveries: DataFrame, batch: str) -> None:
         """Merge deliveries into a started store, unless a batch of that name has been merged."""
-        self._merge(self._with_facts(deliveries), batch)
+        self._merge(self._latest_facts(deliveries), batch)
 
     def apply_by_day(self, deliveries: DataFrame) -> None:
         """Merge deliveries one date of arrival at a time, skipping days merged as they are."""
-        facts, day = checkpointed(self._with_facts(deliveries)), F.col("received_at").cast("date")
-        days = collect_within(facts.groupBy(day).count(), MAX_BACKLOG_DAYS, "days of deliveries")
-        for date, rows in sorted(days):
-            self._merge(facts.where(day == date), f"day-{date}-of-{rows}-rows")
+        day = F.col("received_at").cast("date")
+        facts = self._latest_facts(deliveries, day)
+        days = facts.groupBy(day).agg(content_digest("trans_num", "received_at"))
+        for date, digest in sorted(collect_within(days, MAX_BACKLOG_DAYS, "days of deliveries")):
+            self._merge(facts.where(day == date), f"day-{date}-{digest}")
+
+    def _latest_facts(self, deliveries: DataFrame, *period: Column) -> DataFrame:
+        """The facts of each transaction's latest delivery, overall or in each period."""
+        require_columns(deliveries, ["trans_num", "received_at"], "deliveries")
+        latest = latest_per_key(deliveries, ["trans_num", *period], "received_at")
+        return checkpointed(self._with_facts(latest))
 
     def _with_facts(self, transactions: DataFrame) -> DataFrame:
-        require_columns(transactions, ["trans_num", "received_at"], "deliveries")
         return (
             with_rule_facts(transactions, self._accounts)
             .withColumn("trans_date", F.col("trans_ts").cast("date"))
@@ -63,7 +76,7 @@ class FlagStore:
         return counted.withColumns(rule_results(facts, self._settings)).drop("trans_24h")
 
     def _merge(self, facts: DataFrame, batch: str) -> None:
-        if batch in self.table.batches():
+        if self.table.has_batch(batch):
             return
         winners = checkpointed(self._winners(facts))
         arrivals = winners.drop("replaced").withColumn("due", F.lit(True))
@@ -80,8 +93,7 @@ class FlagStore:
             F.struct(*MOMENT, "young").alias("replaced"),
         )
         return (
-            latest_per_key(facts, ["trans_num"], "received_at")
-            .join(stored, "trans_num", "left")
+            facts.join(stored, "trans_num", "left")
             .where(F.col("stored_at").isNull() | (F.col("received_at") > F.col("stored_at")))
             .drop("stored_at")
         )

@@ -13,8 +13,14 @@ from tillwatch.sources.account_documents import (
     rejected_uploads,
     with_creation_time,
 )
+from tillwatch.sources.outputs import Output, publish
 from tillwatch.sources.stored_tables import AppendTable
-from tillwatch.sources.transaction_files import accepted_transactions, parse_lines, rejected_lines
+from tillwatch.sources.transaction_files import (
+    accepted_transactions,
+    audit_files,
+    parse_lines,
+    rejected_lines,
+)
 
 
 class Intake:
@@ -32,15 +38,26 @@ class Intake:
         """
         batch = f"load-{uuid.uuid4().hex}"
         for table, rows in ((self.quarantine, rejected), (self.accepted, accepted)):
-            if table.batches():
+            if table.exists():
                 loaded = table.read().select(file_key).distinct()
                 rows = join_summary(rows, loaded, [file_key], "left_anti").select(*rows.columns)
             table.append(rows, batch)
 
+    def row_counts(self) -> dict[str, int]:
+        """The number of rows in each of the two tables, by its folder."""
+        return {table.folder: table.read().count() for table in (self.accepted, self.quarantine)}
+
+
+def run_file_audit(lines: DataFrame, folder: str) -> Output:
+    """Store the findings on each raw CSV file, and report how many files have each status."""
+    with publish(lines.sparkSession, folder) as output:
+        statuses = output.write_table(audit_files(lines)).groupBy("status").count()
+        output.write_report(dict(sorted(statuses.collect())))
+    return output
+
 
 def load_transaction_files(lines: DataFrame, folder: str) -> Intake:
     """Type the usable lines of raw CSV files, and quarantine the others with their reason."""
-    require_columns(lines, ["file_id", "line_no", "line_text"], "transaction files")
     parsed = checkpointed(parse_lines(lines))
     intake = Intake(lines.sparkSession, folder)
     intake.add(accepted_transactions(parsed), rejected_lines(parsed), "file_id")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import flag_analysis
+from tillwatch.operators import flag_analysis, violations
 from tillwatch.plans.flag_report import DETAILS, run_flag_analysis
 from tillwatch.queries import inputs
 from tillwatch.queries import sql_terms as sql
@@ -21,7 +21,7 @@ FROM {_ROWS} WHERE account_id IS NOT NULL AND trans_ts IS NOT NULL)"""
 def violation_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored flag texts as one row per rule violation."""
     flags = inputs.flags(spark, data_dir)
-    found = flag_analysis.extract_violations(flags, "run_id", "row_no", "trans_num")
+    found = violations.extract_violations(flags, "run_id", "row_no", "trans_num")
     return found.select("run_id", "row_no", "seq", "trans_num", "violation", "rule_type")
 
 
@@ -34,7 +34,7 @@ FROM (SELECT *, unnest(found) AS text, generate_subscripts(found, 1) AS seq
 
 def violation_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of each rule and their share of all violations."""
-    return flag_analysis.rank_violations(inputs.flags(spark, data_dir))
+    return violations.rank_violations(inputs.flags(spark, data_dir))
 
 
 VIOLATION_SHARES_SQL = f"""
@@ -45,7 +45,7 @@ FROM ({VIOLATION_EXTRACTION_SQL}) GROUP BY violation"""
 
 def violation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of rules that fire together, and how often."""
-    return flag_analysis.count_violation_pairs(inputs.flags(spark, data_dir))
+    return violations.count_pairs(violations.count_combinations(inputs.flags(spark, data_dir)))
 
 
 VIOLATION_PAIRS_SQL = f"""
@@ -58,7 +58,7 @@ GROUP BY 1, 2"""
 
 def rule_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each rule fires, how often alone, and how much fraud it catches."""
-    return flag_analysis.measure_rules(inputs.flags(spark, data_dir))
+    return violations.measure_rules(inputs.flags(spark, data_dir))
 
 
 RULE_EFFECTIVENESS_SQL = f"""

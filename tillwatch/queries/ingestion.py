@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.operators.core.frames import spread
 from tillwatch.plans.account_store import AccountStore
 from tillwatch.plans.ingest import load_account_documents, load_transaction_files
 from tillwatch.queries import inputs
@@ -31,7 +32,7 @@ def _number(name: str) -> str:
 
 def ingest_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw CSV files of varying layout into one typed table."""
-    lines = inputs.table(spark, data_dir, "csv_lines")
+    lines = spread(inputs.table(spark, data_dir, "csv_lines"))
     intake = load_transaction_files(lines, new_work_folder(spark, "transaction-files"))
     origin = ["file_id", "line_no", "trans_num", "account_id", "trans_ts", "cc_num", "zip"]
     purchase = ["merchant", "amt", "merch_lat", "merch_long", "is_fraud"]

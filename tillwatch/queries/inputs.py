@@ -8,6 +8,7 @@ from tillwatch.sources.tables import load_table
 # The table that plays each role among a job's inputs.
 TABLE_NAMES = {
     "transactions": "card_transactions",
+    "deliveries": "new_transactions",
     "accounts": "accounts",
     "companies": "legit_companies",
     "flags": "past_flags",

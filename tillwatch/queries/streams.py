@@ -1,11 +1,9 @@
 """The streaming jobs as backfills: each replays stored tables and returns its final result."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.times import TIME_COLUMN
-from tillwatch.operators.geodesy import MERCHANT
 from tillwatch.plans.detection import saved_anomaly_model, saved_classifier
 from tillwatch.queries import inputs
 from tillwatch.queries import sql_terms as sql
@@ -20,15 +18,18 @@ from tillwatch.streaming.feeds import replay, replay_in_order
 from tillwatch.streaming.job import StreamJob
 from tillwatch.streaming.velocity import velocity_alerts
 
-_PURCHASE = ("trans_num", "account_id", TIME_COLUMN, "amt")
 
-
-def _backfill(job: Callable[..., StreamJob], streamed: list[DataFrame], *standing) -> DataFrame:
-    """Run a job whose arguments are streams, then what stands still, then its folder."""
-    spark = streamed[0].sparkSession
-    folder = new_work_folder(spark, job.__name__)
+def _backfill(
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[..., StreamJob],
+    streamed: Sequence[str],
+    *standing,
+) -> DataFrame:
+    """Run a job on the tables of the `streamed` roles, followed by what stands still."""
+    folder, paths = new_work_folder(spark, job.__name__), inputs.paths(data_dir, *streamed)
     feeds = map_concurrently(
-        spark, lambda index: replay(streamed[index], f"{folder}/feed-{index}"), range(len(streamed))
+        spark, lambda role: replay(spark, paths[role], f"{folder}/{role}"), streamed
     )
     started = job(*(feed.stream for feed in feeds), *standing, folder)
     return started.catch_up(expected_rows=max(feed.rows for feed in feeds))
@@ -36,7 +37,7 @@ def _backfill(job: Callable[..., StreamJob], streamed: list[DataFrame], *standin
 
 def stream_transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the live feed into a table that holds the latest version of each transaction."""
-    return _backfill(monitors.latest_transactions, [inputs.deliveries(spark, data_dir)])
+    return _backfill(spark, data_dir, monitors.latest_transactions, ["deliveries"])
 
 
 STREAM_TRANSACTION_UPSERT_SQL = f"""
@@ -48,8 +49,8 @@ QUALIFY row_number() OVER (PARTITION BY trans_num ORDER BY received_at DESC) = 1
 
 def stream_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert as soon as a transaction breaks the account-date, location or amount rule."""
-    transactions, accounts = inputs.history(spark, data_dir)
-    return _backfill(alerts.rule_alerts, [transactions.select(*_PURCHASE, *MERCHANT)], accounts)
+    accounts = inputs.accounts(spark, data_dir)
+    return _backfill(spark, data_dir, alerts.rule_alerts, ["transactions"], accounts)
 
 
 STREAM_RULE_ALERTS_SQL = f"""
@@ -63,8 +64,8 @@ WHERE len(violations) > 0"""
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch for young accounts with more than five transactions in 24 hours."""
-    transactions, accounts = inputs.history(spark, data_dir)
-    return _backfill(velocity_alerts, [transactions.select(*_PURCHASE)], accounts)
+    accounts = inputs.accounts(spark, data_dir)
+    return _backfill(spark, data_dir, velocity_alerts, ["transactions"], accounts)
 
 
 STREAM_VELOCITY_ALERTS_SQL = f"""
@@ -76,7 +77,7 @@ QUALIFY trans_24h > 5 AND trans_ts < {sql.creation_time()} + INTERVAL 31 DAYS"""
 
 def stream_quick_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group arriving transactions into bursts of quick succession per account."""
-    return _backfill(quick_bursts, [inputs.transactions(spark, data_dir).select(*_PURCHASE)])
+    return _backfill(spark, data_dir, quick_bursts, ["transactions"])
 
 
 STREAM_QUICK_BURSTS_SQL = f"""
@@ -93,7 +94,7 @@ GROUP BY account_id, run HAVING count(*) > 1"""
 
 def stream_daily_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily counts of flagged and triggered transactions current."""
-    return _backfill(monitors.daily_flag_counts, [inputs.flags(spark, data_dir)])
+    return _backfill(spark, data_dir, monitors.daily_flag_counts, ["flags"])
 
 
 STREAM_DAILY_FLAG_COUNTS_SQL = f"""
@@ -104,7 +105,7 @@ FROM past_flags WHERE trans_date IS NOT NULL GROUP BY 1"""
 
 def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise medium and high risks once a transaction's flags and both scores have arrived."""
-    return _backfill(alerts.risk_alerts, list(inputs.results(spark, data_dir)))
+    return _backfill(spark, data_dir, alerts.risk_alerts, inputs.PAST_RESULTS)
 
 
 _SAME_RUN = """(
@@ -120,7 +121,7 @@ WHERE risk_level <> 'Low'"""
 def stream_merchant_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a watchlist of merchant names that are neither known companies nor seen before."""
     known = inputs.transactions(spark, data_dir), inputs.companies(spark, data_dir)
-    return _backfill(monitors.merchant_watchlist, [inputs.deliveries(spark, data_dir)], *known)
+    return _backfill(spark, data_dir, monitors.merchant_watchlist, ["deliveries"], *known)
 
 
 STREAM_MERCHANT_WATCHLIST_SQL = f"""
@@ -133,8 +134,7 @@ WHERE merchant_name <> '' AND merchant_name NOT IN {LISTED} GROUP BY merchant_na
 
 def stream_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the classifier's precision and recall over sliding windows of seven days."""
-    predictions = inputs.table(spark, data_dir, "past_classifier_scores")
-    return _backfill(monitors.sliding_classifier_metrics, [predictions])
+    return _backfill(spark, data_dir, monitors.sliding_classifier_metrics, ["classifier_scores"])
 
 
 STREAM_CLASSIFIER_METRICS_SQL = f"""
@@ -146,10 +146,11 @@ WHERE window_start IS NOT NULL AND is_fraud IN (0, 1) GROUP BY window_start"""
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the live feed with both saved models."""
-    anomaly_model = saved_anomaly_model(spark, save_anomaly_model_of_history(spark, data_dir))
-    classifier = saved_classifier(spark, save_classifier_of_history(spark, data_dir))
-    deliveries, accounts = inputs.deliveries(spark, data_dir), inputs.accounts(spark, data_dir)
-    return _backfill(alerts.model_scores, [deliveries], accounts, anomaly_model, classifier)
+    fits = [save_anomaly_model_of_history, save_classifier_of_history]
+    folders = map_concurrently(spark, lambda fit: fit(spark, data_dir), fits)
+    models = saved_anomaly_model(spark, folders[0]), saved_classifier(spark, folders[1])
+    accounts = inputs.accounts(spark, data_dir)
+    return _backfill(spark, data_dir, alerts.model_scores, ["deliveries"], accounts, *models)
 
 
 def stream_adaptive_account_models(spark: SparkSession, data_dir: str) -> DataFrame:

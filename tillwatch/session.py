@@ -66,7 +66,9 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """`rows`, computed once and kept in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    # Spark has to be told that a small result lies in one partition, or it shuffles it again.
+    return saved if saved.rdd.getNumPartitions() > 1 else saved.coalesce(1)
 
 
 def map_concurrently(

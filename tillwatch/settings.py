@@ -10,8 +10,8 @@ from tillwatch.errors import InputError
 class RuleSettings:
     """Limits of the fraud rules. A rule fires strictly above its limit."""
 
-    max_distance_km: float = 500
-    max_amount: float = 1000
+    max_distance_km: float = 500.0
+    max_amount: float = 1000.0
     recent_account_days: int = 30
     max_daily_transactions: int = 5
 
@@ -63,6 +63,14 @@ class MerchantSettings:
     suggestions: int = 3
 
 
+@dataclass(frozen=True)
+class ReportSettings:
+    """The costly extras of the reports: detailed flag sections, and precision-recall curves."""
+
+    detailed: bool = False
+    curves: bool = False
+
+
 @dataclass(frozen=True)
 class Settings:
     """All settings of a run."""
@@ -72,6 +80,7 @@ class Settings:
     classifier: ClassifierSettings = ClassifierSettings()
     risk: RiskSettings = RiskSettings()
     merchants: MerchantSettings = MerchantSettings()
+    reports: ReportSettings = ReportSettings()
 
     def changed(self, assignments: Iterable[str]) -> "Settings":
         """These settings with assignments such as `rules.max_amount=2000`; lists take commas."""
@@ -81,9 +90,14 @@ class Settings:
             group_name, _, name = path.partition(".")
             try:
                 group = vars(settings)[group_name]
-                kind = {field.name: field.type for field in fields(group)}[name]
-                value = kind(text) if kind in (int, float, str) else tuple(text.split(","))
+                value = _parsed(text, {field.name: field.type for field in fields(group)}[name])
             except (KeyError, ValueError):
                 raise InputError(f"not a valid setting: {assignment}") from None
             settings = replace(settings, **{group_name: replace(group, **{name: value})})
         return settings
+
+
+def _parsed(text: str, kind: type) -> object:
+    if kind is bool:
+        return {"true": True, "false": False}[text]
+    return kind(text) if kind in (int, float, str) else tuple(text.split(","))

@@ -1,23 +1,33 @@
 """Small files and folder listings, on any file system that Spark can reach."""
 
 import json
-from typing import Any, NamedTuple
+from collections.abc import Iterator
+from typing import Any
 
 from pyspark.sql import SparkSession
 
+from tillwatch.errors import InputError
 
-class Entry(NamedTuple):
-    """A file or folder, and when it was last changed, in epoch milliseconds."""
 
-    path: str
-    modified: int
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    """The number of files and folders that match a glob pattern."""
+    return len(_matching(spark, pattern))
 
 
-def list_matching(spark: SparkSession, pattern: str) -> list[Entry]:
-    """The files and folders that match a glob pattern, in order of their paths."""
-    file_system, location = _locate(spark, pattern)
-    found = file_system.globStatus(location) or []
-    return sorted(Entry(item.getPath().toString(), item.getModificationTime()) for item in found)
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path or glob pattern."""
+    return count_matching(spark, pattern) > 0
+
+
+def require_path(spark: SparkSession, pattern: str) -> None:
+    """Stop unless something matches a path or glob pattern."""
+    if not exists(spark, pattern):
+        raise InputError(f"input not found: {pattern}")
+
+
+def list_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, in descending order."""
+    return (entry.getPath().toString() for entry in reversed(_matching(spark, pattern)))
 
 
 def is_local(spark: SparkSession, path: str) -> bool:
@@ -50,6 +60,11 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def _matching(spark: SparkSession, pattern: str):
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location) or []
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

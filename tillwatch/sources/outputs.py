@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.core.frames import collect_within
-from tillwatch.sources.files import list_matching, read_json, write_json
+from tillwatch.sources.files import exists, read_json, write_json
 from tillwatch.sources.versions import current_version, new_version
 
 MAX_REPORT_ROWS = 200_000
@@ -45,7 +45,7 @@ class Output:
 
     def has_table(self, name: str = "table") -> bool:
         """Whether a table of that name was stored."""
-        return bool(list_matching(self.spark, f"{self.path}/{name}"))
+        return exists(self.spark, f"{self.path}/{name}")
 
     def table(self, name: str = "table") -> DataFrame:
         """Read a stored table."""

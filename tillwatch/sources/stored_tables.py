@@ -6,17 +6,25 @@ not as the table; a batch counts wholly or not at all; and one that is already t
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.errors import InputError
+from tillwatch.operators.core.joins import join_measured
 from tillwatch.operators.core.ranking import latest_per_key
-from tillwatch.sources.versions import Version, finished_versions, new_version, version_number
+from tillwatch.sources.versions import (
+    Version,
+    current_version,
+    finished_versions,
+    has_finished,
+    new_version,
+)
+
+MAX_CHANGE_SETS = 32
 
 _VERSION, _REMOVED = "_version", "_removed"
-_SNAPSHOT = "snapshot"
-_MAX_CHANGE_SETS = 32
+_SNAPSHOT = "_snapshot"
 
 
 class _BatchedTable:
@@ -24,19 +32,32 @@ class _BatchedTable:
         self._spark, self.folder = spark, folder
         self._schema: StructType | None = None
 
+    def exists(self) -> bool:
+        """Whether any batch has been written."""
+        return current_version(self._spark, self.folder) is not None
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether a batch of that name has been written."""
+        return has_finished(self._spark, self.folder, batch)
+
     def batches(self) -> list[str]:
         """The names of the batches that have been written, oldest first."""
-        return [version.label for version in finished_versions(self._spark, self.folder)]
-
-    def _versions(self) -> list[Version]:
-        versions = finished_versions(self._spark, self.folder)
-        if not versions:
+        labels = [version.label for version in finished_versions(self._spark, self.folder)]
+        return [label for label in reversed(labels) if label != _SNAPSHOT]
+
+    def _live_paths(self) -> list[str]:
+        """The versions from the last snapshot on, oldest first."""
+        paths = []
+        for version in finished_versions(self._spark, self.folder):
+            paths.append(version.path)
+            if version.label == _SNAPSHOT:
+                break
+        if not paths:
             raise InputError(f"nothing has been written to {self.folder} yet")
-        return versions
+        return paths[::-1]
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        self._schema = self._schema or self._spark.read.parquet(versions[0].path).schema
-        paths = [version.path for version in versions]
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        self._schema = self._schema or self._spark.read.parquet(paths[0]).schema
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, path: str) -> None:
@@ -49,13 +70,13 @@ class AppendTable(_BatchedTable):
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows, unless a batch of that name has been added before."""
-        if batch not in self.batches():
+        if not self.has_batch(batch):
             with new_version(self._spark, self.folder, batch) as path:
                 self._write(rows, path)
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._scan(self._versions())
+        return self._scan(self._live_paths())
 
 
 class KeyedTable(_BatchedTable):
@@ -74,44 +95,39 @@ class KeyedTable(_BatchedTable):
 
         No key may occur twice among the two together.
         """
-        if batch in self.batches():
+        if self.has_batch(batch):
             return
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if remove is not None:
             removed = remove.select(*self.keys, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removed, allowMissingColumns=True)
         self._commit(changes, batch)
-        if len(self._since_snapshot()) > _MAX_CHANGE_SETS:
+        if len(self._live_paths()) > MAX_CHANGE_SETS:
             self.compact()
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        snapshot, *change_sets = self._since_snapshot()
+        snapshot, *change_sets = self._live_paths()
         rows = self._scan([snapshot])
         if change_sets:
             changes = self._scan(change_sets)
             untouched = rows.join(changes, self.keys, "left_anti").select(*rows.columns)
             rows = untouched.unionByName(latest_per_key(changes, self.keys, _VERSION))
-        return rows.where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED)
+        return _without_removed(rows)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in `wanted`. Only their own history is resolved."""
-        history = self._scan(self._since_snapshot())
-        rows = latest_per_key(history.join(wanted, self.keys, "left_semi"), self.keys, _VERSION)
-        return rows.where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED)
+        """The current rows of the keys in `wanted`. For few keys the table is not shuffled."""
+        history = self._scan(self._live_paths())
+        own = join_measured(history, wanted.select(*self.keys), self.keys, "left_semi")
+        return _without_removed(latest_per_key(own, self.keys, _VERSION))
 
     def compact(self) -> None:
         """Write the current rows as a snapshot, after which older versions are no longer read."""
         self._commit(self.read().withColumn(_REMOVED, F.lit(False)), _SNAPSHOT)
 
-    def _since_snapshot(self) -> list[Version]:
-        versions = self._versions()
-        snapshots = [index for index, version in enumerate(versions) if version.label == _SNAPSHOT]
-        return versions[max(snapshots, default=0) :]
-
     def _commit(self, changes: DataFrame, label: str) -> None:
         with new_version(self._spark, self.folder, label) as path:
-            number = F.lit(version_number(path)).alias(_VERSION, metadata={"keys": self.keys})
+            number = F.lit(Version.at(path).number).alias(_VERSION, metadata={"keys": self.keys})
             self._write(changes.select("*", number), path)
 
 
@@ -121,3 +137,12 @@ def read_stored_table(spark: SparkSession, folder: str) -> DataFrame:
     if _VERSION not in rows.columns:
         return rows
     return KeyedTable(spark, folder, rows.schema[_VERSION].metadata["keys"]).read()
+
+
+def content_digest(*columns: str) -> Column:
+    """Aggregate: digits for a batch's name that change with its rows, but not with their order."""
+    return F.abs(F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).cast("string")
+
+
+def _without_removed(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED)

@@ -10,7 +10,7 @@ from tillwatch.errors import InputError
 from tillwatch.operators.core.ordering import with_input_position
 from tillwatch.session import split_skewed_joins
 from tillwatch.sources.account_documents import accepted_accounts, parse_account_documents
-from tillwatch.sources.files import list_matching
+from tillwatch.sources.files import exists, require_path
 from tillwatch.sources.outputs import CSV_DIALECT, current_output
 from tillwatch.sources.schemas import COLUMN_TYPES
 from tillwatch.sources.stored_tables import read_stored_table
@@ -23,19 +23,19 @@ def load_table(spark: SparkSession, path: str) -> DataFrame:
     """The table at a path, which may be a glob pattern.
 
     The suffix tells the format: `.parquet`, `.csv` with a header, or `.json` for account files
-    of one object each. A path without any of them is a job's output folder or a stored table.
+    of one object each. A path without any of them is a folder of Parquet files or partitions, a
+    job's output folder, or a stored table.
     """
     split_skewed_joins(spark)
     path = path.rstrip("/")
-    if not list_matching(spark, path):
-        raise InputError(f"input not found: {path}")
-    if path.endswith(".parquet"):
-        return spark.read.parquet(path)
-    if path.endswith((".csv", "/csv")):
+    require_path(spark, path)
+    if path.endswith((".csv", ".csv.gz", "/csv")):
         return _read_csv(spark, path)
     if path.endswith(".json"):
         documents = spark.read.text(path, wholetext=True).toDF("body")
         return accepted_accounts(parse_account_documents(documents))
+    if path.endswith(".parquet") or exists(spark, path + "/{*.parquet,*=*}"):
+        return spark.read.parquet(path)
     output = current_output(spark, path)
     if output is None:
         raise InputError(f"neither a known format nor a finished output: {path}")

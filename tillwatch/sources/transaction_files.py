@@ -1,8 +1,8 @@
 """Raw transaction CSV files whose layouts differ from file to file.
 
 The input has one row per line: `file_id`, `line_no` and `line_text`. A file's first line is its
-header. Every line is joined to its header and parsed on its own, so a huge file spreads over as
-many tasks as its lines do.
+header. Every line is joined to its file's layout and parsed on its own, so a huge file spreads
+over as many tasks as its lines do.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numeric import finite
 from tillwatch.functions.text import non_empty, trimmed
 from tillwatch.functions.times import TIME_COLUMN, calendar_date, purchase_time
-from tillwatch.operators.core.frames import computed_once, named
-from tillwatch.operators.core.joins import join_summary
-from tillwatch.operators.core.ordering import order_within
+from tillwatch.operators.core.frames import computed_once, named, require_columns
+from tillwatch.operators.core.joins import join_measured
+from tillwatch.operators.core.ordering import order_within, with_input_position
+from tillwatch.session import checkpointed
+from tillwatch.sources.files import require_path
 from tillwatch.sources.schemas import TRANSACTION
 
 # The columns that the jobs rely on, and how a data frame's exported index column is headed.
@@ -41,100 +43,118 @@ _DECIMAL = r"\A[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]+)?\z"
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the text files at a path, numbered from 0; `file_id` is the file's own path."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line_text"),
-    )
-    ordered = order_within(lines, ["file_id"], ["block", "read_order"])
-    numbered = ordered.with_position("line_no", first=0).rows()
-    return numbered.select("file_id", "line_no", "line_text")
+    require_path(spark, path)
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_id"), "value")
+    numbered = with_input_position(lines, "line_no", restart_by=["file_id"])
+    return numbered.select("file_id", "line_no", F.col("value").alias("line_text"))
 
 
 def typed_field(text: Column, data_type: str) -> Column:
     """A CSV field as the given type, null if it does not spell such a value."""
     if data_type == "double":
-        return F.when(trimmed(text).rlike(_DECIMAL), finite(trimmed(text)))
+        return finite(F.regexp_extract(trimmed(text), _DECIMAL, 0))
     if data_type == "date":
         return calendar_date(text)
     return text.try_cast(data_type)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every non-empty data line with its file's `header`, its `fields`, and any `defect`."""
-    text = F.col("line_text")
-    headed = join_summary(lines.where(text != ""), _headers(lines), ["file_id"])
-    data = computed_once(headed.where("line_no > header_line"), "fields", _fields(text))
-    quotes = F.length(text) - F.length(F.replace(text, F.lit('"')))
-    defect = F.when(quotes.bitwiseAND(1) == 1, UNCLOSED_QUOTE).when(
-        F.size("fields") != F.size("header"), WRONG_FIELD_COUNT
+    """Every non-empty data line as typed columns, with the `reason` if it must be rejected.
+
+    A file without `is_fraud` gets zeros. `keyed` tells whether the file has `trans_num`.
+    """
+    texts = F.transform("places", lambda place: non_empty(_unquoted(F.get("fields", place))))
+    typed = {
+        name: typed_field(F.get("texts", index), data_type)
+        for index, (name, data_type) in enumerate(TRANSACTION.items())
+    }
+    label = typed["is_fraud"]
+    typed["is_fraud"] = F.when(~_has("is_fraud"), 0).when(label.isin(0, 1), label)
+    reason = F.when(~_has(TIME_COLUMN), NO_TIME_COLUMN).otherwise(F.col("defect"))
+    return computed_once(_data_lines(lines, _layouts(lines)), "texts", texts).select(
+        "file_id",
+        "line_no",
+        *named(typed),
+        _has("trans_num").alias("keyed"),
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
     )
-    return data.select(*lines.columns, "header", "fields", defect.alias("defect"))
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that cannot be used, each with the `reason`."""
-    lines = parsed.select("file_id", "line_no", "line_text", _reason().alias("reason"))
-    return lines.where(F.col("reason").isNotNull())
+    """The parsed lines that cannot be used, as they came, each with the `reason`."""
+    rejected = parsed.where(F.col("reason").isNotNull())
+    return rejected.select("file_id", "line_no", "line_text", "reason")
 
 
 def accepted_transactions(parsed: DataFrame) -> DataFrame:
-    """The usable lines with all transaction columns, typed, and the valid time as `trans_ts`.
+    """The usable lines, with the valid time as `trans_ts`.
 
-    A file without `trans_num` gets its rows' positions instead, and one without `is_fraud` zeros.
+    A file without `trans_num` gets the positions of its usable lines instead.
     """
-    texts = parsed.where(_reason().isNull()).select(
-        "file_id",
-        "line_no",
-        *named({name: _field(name) for name in TRANSACTION}),
-        _has("trans_num").alias("keyed"),
-        _has("is_fraud").alias("labelled"),
-    )
-    typed = {name: typed_field(F.col(name), data_type) for name, data_type in TRANSACTION.items()}
-    label = typed["is_fraud"]
-    typed["is_fraud"] = F.when(~F.col("labelled"), 0).when(label.isin(0, 1), label)
-    rows = texts.withColumns(typed | {"trans_ts": purchase_time()}).drop("labelled")
+    rows = parsed.where(F.col("reason").isNull()).drop("reason", "line_text")
     numbered = (
         order_within(rows.where(~F.col("keyed")), ["file_id"], ["line_no"])
         .with_position("trans_num", first=0)
         .with_columns(trans_num=F.col("trans_num").cast("string"))
     )
-    return rows.where("keyed").unionByName(numbered.rows()).drop("keyed")
+    accepted = rows.where("keyed").unionByName(numbered.rows())
+    return accepted.drop("keyed").withColumn("trans_ts", purchase_time())
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """One row per file: missing columns, numbers of data lines and broken lines, and a status."""
-    counts = parse_lines(lines).groupBy("file_id").agg(
-        F.count("*").alias("data_lines"), F.count("defect").alias("broken_lines")
+    layouts = _layouts(lines)
+    counts = (
+        _data_lines(lines, layouts)
+        .groupBy("file_id")
+        .agg(F.count("*").alias("data_lines"), F.count("defect").alias("broken_lines"))
     )
-    missing = F.array_except(F.lit(list(EXPECTED_COLUMNS)), "header")
-    leading = F.get("header", 0)
-    has_index = F.coalesce((leading == "") | leading.startswith(INDEX_COLUMN_PREFIX), F.lit(False))
+    missing = F.array_compact(F.array(*[F.when(~_has(name), name) for name in EXPECTED_COLUMNS]))
     status = (
         F.when(~_has(TIME_COLUMN), "rejected")
         .when(F.col("data_lines") == 0, "empty")
         .when((F.size(missing) > 0) | (F.col("broken_lines") > 0), "warning")
         .otherwise("ok")
     )
+    findings = named({"status": status, "missing_columns": missing})
     return (
-        _headers(lines)
-        .join(counts, "file_id", "left")
-        .fillna(0, counts.columns[1:])
+        layouts.join(counts, "file_id", "left")
+        .fillna(0, ["data_lines", "broken_lines"])
+        .select("file_id", *findings, "has_index_column", "data_lines", "broken_lines")
+    )
+
+
+def _layouts(lines: DataFrame) -> DataFrame:
+    """Per file, its `width` in fields and the `places` of the known columns; -1 for one absent."""
+    require_columns(lines, ["file_id", "line_no", "line_text"], "transaction files")
+    header, leading = F.col("header"), F.get("header", 0)
+    places = F.transform(F.lit(list(TRANSACTION)), lambda name: F.array_position(header, name) - 1)
+    has_index = (leading == "") | leading.startswith(INDEX_COLUMN_PREFIX)
+    return checkpointed(
+        lines.groupBy("file_id")
+        .agg(F.min("line_no").alias("header_line"), F.min_by("line_text", "line_no").alias("text"))
+        .withColumn("header", F.transform(_fields(F.col("text")), _unquoted))
         .select(
             "file_id",
-            *named({"status": status, "missing_columns": missing, "has_index_column": has_index}),
-            *counts.columns[1:],
+            "header_line",
+            F.size(header).alias("width"),
+            places.cast("array<int>").alias("places"),
+            has_index.eqNullSafe(True).alias("has_index_column"),
         )
     )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    first = lines.groupBy("file_id").agg(
-        F.min("line_no").alias("header_line"), F.min_by("line_text", "line_no").alias("text")
+def _data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Every non-empty line after a header, with its file's layout, `fields` and any `defect`."""
+    text = F.col("line_text")
+    headed = join_measured(lines.where(text != ""), layouts, ["file_id"])
+    data = computed_once(headed.where("line_no > header_line"), "fields", _fields(text))
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    defect = F.when(quotes.bitwiseAND(1) == 1, UNCLOSED_QUOTE).when(
+        F.size("fields") != F.col("width"), WRONG_FIELD_COUNT
     )
-    header = F.transform(_fields(F.col("text")), _unquoted)
-    return first.select("file_id", "header_line", header.alias("header"))
+    return data.withColumn("defect", defect)
 
 
 def _fields(line: Column) -> Column:
@@ -149,13 +169,4 @@ def _unquoted(field: Column) -> Column:
 
 
 def _has(column: str) -> Column:
-    return F.array_contains("header", column)
-
-
-def _field(column: str) -> Column:
-    position = F.array_position("header", column).cast("int")
-    return non_empty(_unquoted(F.get("fields", position - 1)))
-
-
-def _reason() -> Column:
-    return F.when(~_has(TIME_COLUMN), NO_TIME_COLUMN).otherwise(F.col("defect"))
+    return F.col("places")[list(TRANSACTION).index(column)] >= 0

@@ -12,52 +12,57 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from tillwatch.sources.files import list_matching, write_text
+from tillwatch.sources.files import exists, list_backwards, write_text
 
 MARKER = "_FINISHED"
 
 _DIGITS = 9
-_GLOB = f"v{'[0-9]' * _DIGITS}*"
-_NAME = re.compile(rf"v([0-9]{{{_DIGITS}}})-?(.*)")
+_NUMBERED = f"v{'[0-9]' * _DIGITS}"
 
 
 class Version(NamedTuple):
-    """One finished write. The label says what was written, such as the name of a batch."""
+    """One write. Later ones have greater numbers; the label says what was written."""
 
     path: str
+    number: int
     label: str
-    finished_at: int
 
+    @classmethod
+    def at(cls, path: str) -> "Version":
+        """The version that lies at a path."""
+        number, _, label = path.rpartition("/")[2].partition("-")
+        return cls(path, int(number.removeprefix("v")), label)
 
-def finished_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """The finished versions in a folder, oldest first."""
-    markers = list_matching(spark, f"{folder}/{_GLOB}/{MARKER}")
-    paths = [(marker.path.removesuffix(f"/{MARKER}"), marker.modified) for marker in markers]
-    return [Version(path, _parse(path)[1], modified) for path, modified in paths]
+
+def finished_versions(spark: SparkSession, folder: str) -> Iterator[Version]:
+    """The finished versions in a folder, newest first. Only those taken are looked into."""
+    return (found for found in _begun(spark, folder) if exists(spark, f"{found.path}/{MARKER}"))
 
 
 def current_version(spark: SparkSession, folder: str) -> Version | None:
     """The latest finished version, if there is one."""
-    versions = finished_versions(spark, folder)
-    return versions[-1] if versions else None
+    return next(finished_versions(spark, folder), None)
 
 
-def version_number(path: str) -> int:
-    """The number of the version at that path; later versions have greater ones."""
-    return _parse(path)[0]
+def has_finished(spark: SparkSession, folder: str, label: str) -> bool:
+    """Whether a version with that label has been finished."""
+    return exists(spark, f"{folder}/{_NUMBERED}{_suffix(label)}/{MARKER}")
 
 
 @contextmanager
 def new_version(spark: SparkSession, folder: str, label: str = "") -> Iterator[str]:
     """Give a fresh path to write into, and mark it finished if the block raises nothing."""
-    if not re.fullmatch(r"[\w.-]*", label):
-        raise ValueError(f"a label may hold letters, digits, '_', '.' and '-' only: {label!r}")
-    taken = [version_number(entry.path) for entry in list_matching(spark, f"{folder}/{_GLOB}")]
-    path = f"{folder}/v{max(taken, default=0) + 1:0{_DIGITS}d}{'-' if label else ''}{label}"
+    number = next((version.number for version in _begun(spark, folder)), 0) + 1
+    path = f"{folder}/v{number:0{_DIGITS}d}{_suffix(label)}"
     yield path
     write_text(spark, f"{path}/{MARKER}", "")
 
 
-def _parse(path: str) -> tuple[int, str]:
-    number, label = _NAME.fullmatch(path.rpartition("/")[2]).groups()
-    return int(number), label
+def _begun(spark: SparkSession, folder: str) -> Iterator[Version]:
+    return map(Version.at, list_backwards(spark, f"{folder}/{_NUMBERED}{{,-*}}"))
+
+
+def _suffix(label: str) -> str:
+    if not re.fullmatch(r"[\w.-]*", label):
+        raise ValueError(f"a label may hold letters, digits, '_', '.' and '-' only: {label!r}")
+    return f"-{label}" if label else ""

@@ -54,7 +54,7 @@ def adaptive_scores(
     spark = deliveries.sparkSession
     profiles = KeyedTable(spark, f"{folder}/profiles", ["account_id"])
     scores = AppendTable(spark, f"{folder}/table")
-    if not profiles.batches():
+    if not profiles.exists():
         profiles.upsert(_initial_profiles(history, settings), "history")
 
     def score_then_learn(arrived: DataFrame, batch: str) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numeric import finite_or, indicator
 from tillwatch.functions.times import epoch_seconds, seconds_between
+from tillwatch.operators.core.joins import join_measured
 from tillwatch.operators.timeline import QUICK_GAP_SECONDS, timed
 from tillwatch.session import checkpointed
 from tillwatch.sources.stored_tables import KeyedTable
@@ -27,7 +28,7 @@ def quick_bursts(transactions: DataFrame, folder: str, gap: int = QUICK_GAP_SECO
         # leaves an account at most one new piece per cell, however many rows it has.
         cells = arrived.withColumn("run", F.floor(epoch_seconds("first_ts") / gap))
         pieces = checkpointed(_combined(cells))
-        if not runs.batches():
+        if not runs.exists():
             runs.upsert(_joined_up(pieces, gap), batch)
             return
         nearby = checkpointed(_nearby(runs.read(), pieces, gap))
@@ -55,7 +56,7 @@ def _nearby(stored: DataFrame, pieces: DataFrame, gap: int) -> DataFrame:
         F.min("first_ts").alias("since"), F.max("last_ts").alias("until")
     )
     return (
-        stored.join(periods, "account_id")
+        join_measured(stored, periods, ["account_id"])
         .where(seconds_between("last_ts", "since") < gap)
         .where(seconds_between("until", "first_ts") < gap)
         .select(*stored.columns)

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.times import epoch_seconds
-from tillwatch.sources.files import list_matching
+from tillwatch.sources.files import count_matching
 from tillwatch.sources.schemas import COLUMN_TYPES, schema_text
+from tillwatch.sources.tables import load_table
 
 REPLAY_BATCHES = 3
 DELIVERY_KEY = ["trans_num", "received_at"]
@@ -50,13 +51,19 @@ def first_sightings(stream: DataFrame, keys: list[str]) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
 
 
-def replay(table: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> Replay:
-    """Copy a table, unchanged, into a new landing folder and stream it in several batches."""
+def replay(spark: SparkSession, path: str, folder: str, batches: int = REPLAY_BATCHES) -> Replay:
+    """Stream a stored Parquet table in at least so many batches.
+
+    A batch is made of whole files. A table that has too few is first copied, unchanged, into
+    smaller ones in a new `folder`.
+    """
+    table = load_table(spark, path)
     rows = table.count()
-    table.write.option("maxRecordsPerFile", math.ceil(rows / batches)).parquet(folder)
-    files = len(list_matching(table.sparkSession, f"{folder}/*.parquet"))
-    stream = file_feed(table.sparkSession, folder, table.columns, max(1, files // batches))
-    return Replay(stream, rows)
+    if count_matching(spark, f"{path}/*.parquet") < batches:
+        table.write.option("maxRecordsPerFile", math.ceil(rows / batches)).parquet(folder)
+        path = folder
+    files_per_batch = max(1, count_matching(spark, f"{path}/*.parquet") // batches)
+    return Replay(file_feed(spark, path, table.columns, files_per_batch), rows)
 
 
 def replay_in_order(

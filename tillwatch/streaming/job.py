@@ -84,7 +84,7 @@ class StreamJob:
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
         batch = f"batch-{batch_id}"
-        if batch in self.table.batches():
+        if self.table.has_batch(batch):
             # Spark saves a batch's state only when its rows are consumed.
             rows.write.format("noop").mode("append").save()
         else:

@@ -7,9 +7,9 @@ per account, so a busy account is spread over tasks like any other rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.accounts import account_facts
-from tillwatch.operators.rules import is_young_account, with_velocity
-from tillwatch.operators.timeline import MOMENT, around_changes, timed
+from tillwatch.functions.times import TIME_COLUMN
+from tillwatch.operators.rules import with_velocity, young_moments
+from tillwatch.operators.timeline import MOMENT, around_changes
 from tillwatch.session import checkpointed
 from tillwatch.settings import RuleSettings
 from tillwatch.sources.stored_tables import AppendTable, KeyedTable
@@ -31,15 +31,12 @@ def velocity_alerts(
     alerts = KeyedTable(spark, f"{folder}/table", ["trans_num"])
 
     def revise(arrived: DataFrame, batch: str) -> None:
-        young = checkpointed(
-            timed(arrived, "trans_num")
-            .join(account_facts(accounts), "account_id")
-            .where(is_young_account(settings))
-            .select("trans_num", *MOMENT, F.col("trans_ts").cast("date").alias("trans_date"))
-        )
+        moments = young_moments(arrived, accounts, settings, "trans_num").distinct()
+        young = checkpointed(moments.withColumn("trans_date", F.col("trans_ts").cast("date")))
         history.append(young, batch)
         context = checkpointed(around_changes(history.read(), young).distinct())
         counted = with_velocity(context.where("due"), context, settings.max_daily_transactions)
         alerts.upsert(counted.select("trans_num", *MOMENT, "trans_24h").dropna(), batch)
 
-    return StreamJob(transactions, folder, alerts, revise)
+    used = transactions.select("trans_num", "account_id", TIME_COLUMN)
+    return StreamJob(used, folder, alerts, revise)
