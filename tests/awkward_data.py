@@ -12,6 +12,7 @@ _TIMES = [
     *(None, "", " 2025-01-10 12:00:00", "2025-01-10 12:00:00\n", "2025-1-10 12:00:00"),
     *("2025-01-10T12:00:00", "2025-01-10 24:00:00", "2025-02-29 00:00:00", "2024-02-29 23:59:59"),
     *("2025-03-09 02:30:00", "2025-03-09 03:10:00", "2024-11-03 01:30:00", "1969-12-31 23:59:59"),
+    "0001-01-01 00:00:00",
 ]
 _AMOUNTS = [None, NAN, INF, -INF, 0.0, -0.0, -1.0, -0.5, 10.0, 100.0, 1000.0, 1000.01]
 _PLACES = [
@@ -87,7 +88,7 @@ def _added_rows() -> dict[str, list[dict]]:
             holder("adrift", long=NAN, account_creation_date="2025-01-10 12:00:00"),
         ],
         "new_transactions": [
-            *(row | {"received_at": arrivals[0]} for row in _purchases()[:40] * 2),
+            *(row | {"received_at": arrivals[0]} for row in _purchases()[:41] * 2),
             purchase("copied", account_id="a", received_at=arrivals[0]),
             purchase("odd-3", account_id="fleet", merchant="New Stall", received_at=arrivals[1]),
         ],

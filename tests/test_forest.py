@@ -4,13 +4,9 @@ import numpy as np
 import pytest
 
 from tests.brute_force import roc_area
-from tillwatch.models.forest import (
-    LEAF,
-    Forest,
-    expected_path_length,
-    grow_decision_trees,
-    grow_isolation_trees,
-)
+from tillwatch.models.decision_trees import grow_decision_trees
+from tillwatch.models.forest import LEAF, Forest
+from tillwatch.models.isolation_trees import expected_path_length, grow_isolation_trees
 
 
 @pytest.fixture

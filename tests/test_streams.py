@@ -13,6 +13,7 @@ from tests.making import (
     DELIVERY_COLUMNS,
     NAN,
     START,
+    at,
     by_key,
     holder,
     holders,
@@ -158,14 +159,15 @@ def test_streamed_scores_equal_scoring_the_whole_table(spark, deliver, folder):
 def test_profiles_score_before_they_learn_and_follow_new_habits(spark, deliver, folder):
     past = [(-day * 86_400, 20.0 + day) for day in range(1, 21)]
     new = [(day * 86_400, 2000.0) for day in range(8)]
-    history = purchases(spark, [after(f"old{second}", second, amt=amt) for second, amt in past])
+    old = [after(f"old{second}", second, amt=amt) for second, amt in past]
+    history = purchases(spark, [*old, purchase("misdated", trans_date_trans_time=at(days=10**6))])
     rows = [after(str(second), second, amt=amt) for second, amt in new]
     odd = [
         after("first", 5, account_id="b"),
         after("gap", 6, amt=None),
         after("x", 7, account_id=None),
     ]
-    for batch in (rows[:3] + odd, rows[2:]):
+    for batch in (odd[2:], rows[:3] + odd, rows[2:]):
         scored = adaptive_scores(deliver(*batch), history, folder).catch_up(expected_rows=10)
 
     expected = {"first": None, "gap": None}

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numeric import indicator, is_labelled
 from tillwatch.models.classifier import train_classifier
+from tillwatch.models.decision_trees import grow_decision_trees
 from tillwatch.models.features import FEATURES, category_of, feature_names, prepared
-from tillwatch.models.forest import FOREST_FIELDS, LEAF, Forest, grow_decision_trees
+from tillwatch.models.forest import FOREST_FIELDS, LEAF, Forest
 from tillwatch.models.per_account import IDENTITY, TASK_ROWS, Account, fit_in_tasks, split_by_size
 from tillwatch.session import map_concurrently, new_work_folder
 from tillwatch.settings import ClassifierSettings

@@ -16,15 +16,17 @@ from tillwatch.functions.times import (
     purchase_time,
     seconds_between,
 )
-from tillwatch.operators.core.frames import computed_once
+from tillwatch.operators.core.frames import collect_if_within, computed_once
 from tillwatch.operators.core.joins import join_measured
 from tillwatch.operators.core.ordering import OrderedGroups, order_within
 from tillwatch.operators.geodesy import MERCHANT, is_valid_point, with_distance
+from tillwatch.session import checkpointed
 
 QUICK_GAP_SECONDS = 5 * MINUTE
 MOMENT = ["account_id", "trans_ts"]
 
 _VELOCITY_BLOCK = 7 * DAY
+_MAX_LISTED_DATES = 366
 
 
 def timed(transactions: DataFrame, *columns: str) -> DataFrame:
@@ -65,16 +67,19 @@ def around_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     rows are marked `due`. Counting for them takes the day before as well. `history` needs the
     date of each row as `trans_date`.
     """
-    changes, date = changes.select(*MOMENT).dropna(), F.col("trans_ts").cast("date")
-    reach = (
-        changes.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
-        .groupBy("account_id", F.date_add(date, "shift").alias("trans_date"))
-        .agg(F.min(F.when(F.col("shift") >= 0, F.col("trans_ts"))).alias("due_from"))
+    date, shift = F.col("trans_ts").cast("date"), F.col("shift")
+    reach = checkpointed(
+        changes.select(*MOMENT, F.explode(F.lit([-1, 0, 1])).alias("shift"))
+        .dropna()
+        .groupBy("account_id", F.date_add(date, shift).alias("trans_date"))
+        .agg(F.min(F.when(shift >= 0, F.col("trans_ts"))).alias("due_from"))
     )
-    # The plain range of dates reaches the scan, which then skips the bulk of the history.
-    first, last = changes.agg(F.min(date) - 1, F.max(date) + 1).first()
-    recent = history.where(F.col("trans_date").between(first, last))
-    nearby = join_measured(recent, reach, ["account_id", "trans_date"])
+    # A plain list of dates reaches the scan, which then skips the bulk of the history.
+    days = collect_if_within(reach.select(F.unix_date("trans_date")).distinct(), _MAX_LISTED_DATES)
+    if days is not None:
+        dates = [F.date_from_unix_date(F.lit(day)) for (day,) in days]
+        history = history.where(F.col("trans_date").isin(dates))
+    nearby = join_measured(history, reach, ["account_id", "trans_date"])
     return nearby.withColumn("due", F.col("trans_ts") >= F.col("due_from")).drop("due_from")
 
 

@@ -54,29 +54,30 @@ def adaptive_scores(
     spark = deliveries.sparkSession
     profiles = KeyedTable(spark, f"{folder}/profiles", ["account_id"])
     scores = AppendTable(spark, f"{folder}/table")
-    if not profiles.exists():
-        profiles.upsert(_initial_profiles(history, settings), "history")
 
     def score_then_learn(arrived: DataFrame, batch: str) -> None:
         observed = checkpointed(_observations(arrived, "received_at", *DELIVERY_KEY))
-        now, owners = _latest(observed), observed.select("account_id").distinct()
-        known = _aged(union_all([observed, profiles.lookup(owners)]), now, settings)
-        # A stored profile has no `received_at`, so it comes before its account's deliveries.
-        ordered = order_within(known, ["account_id"], ["received_at", "trans_num"])
-        running = ordered.with_sums({f"running_{name}": name for name in _SUMS}).rows()
-        scores.append(_scored(running.where(F.col("trans_num").isNotNull()), now, settings), batch)
-        profiles.upsert(_summed(ordered.rows(), now), batch)
+        start, now = observed.agg(F.min("as_of"), F.max("as_of")).first()
+        if now is None:
+            scores.append(_scored(observed, 0, settings), batch)
+            return
+        if not profiles.exists():
+            profiles.upsert(_initial_profiles(history, start, settings), "history")
+        stored = profiles.lookup(observed.select("account_id").distinct())
+        known = checkpointed(_aged(union_all([observed, stored]), now, settings))
+        scores.append(_scored(known, now, settings), batch)
+        profiles.upsert(_summed(known, now), batch)
 
     used = deliveries.select(*DELIVERY_KEY, "account_id", "amt", *ROW_HOME, *MERCHANT)
     distinct = first_sightings(used.dropna(subset="account_id"), DELIVERY_KEY)
-    return StreamJob(distinct, folder, profiles, score_then_learn, present=lambda _: scores.read())
+    return StreamJob(distinct, folder, profiles, score_then_learn, read_result=scores.read)
 
 
-def _initial_profiles(history: DataFrame, settings: AdaptiveSettings) -> DataFrame:
+def _initial_profiles(history: DataFrame, start: int, settings: AdaptiveSettings) -> DataFrame:
+    """The profiles when the feed starts. A purchase dated later would outweigh all real ones."""
     purchases = timed(history, "trans_num", "amt", *ROW_HOME, *MERCHANT).distinct()
-    observed = checkpointed(_observations(purchases, "trans_ts"))
-    now = _latest(observed)
-    return _summed(_aged(observed, now, settings), now)
+    earlier = _observations(purchases, "trans_ts").where(F.col("as_of") <= start)
+    return _summed(_aged(earlier, start, settings), start)
 
 
 def _observations(rows: DataFrame, time: str, *keep: str) -> DataFrame:
@@ -93,10 +94,6 @@ def _observations(rows: DataFrame, time: str, *keep: str) -> DataFrame:
     return measured.select("account_id", *keep, epoch_seconds(time).alias("as_of"), *named(sums))
 
 
-def _latest(observed: DataFrame) -> int:
-    return observed.agg(F.max("as_of")).first()[0] or 0
-
-
 def _fading(now: int, settings: AdaptiveSettings) -> Column:
     """What is left at `now` of a weight that was 1 at the row's `as_of`."""
     return F.pow(0.5, (now - F.col("as_of")) / (settings.half_life_days * DAY))
@@ -125,12 +122,16 @@ def _deviation(measure: str, now: int, settings: AdaptiveSettings) -> Column:
     return F.when(before["weight"] >= settings.least_history, (value - mean) / F.sqrt(variance))
 
 
-def _scored(running: DataFrame, now: int, settings: AdaptiveSettings) -> DataFrame:
+def _scored(known: DataFrame, now: int, settings: AdaptiveSettings) -> DataFrame:
+    """Score the deliveries. A stored profile has no `received_at`, so it comes before them."""
+    ordered = order_within(known, ["account_id"], ["received_at", "trans_num"])
+    running = ordered.with_sums({f"running_{name}": name for name in _SUMS}).rows()
     deviations = {f"{measure}_z": _deviation(measure, now, settings) for measure in _MEASURES}
     farthest = F.greatest(*map(F.abs, deviations), F.lit(0.0))
     limit = settings.anomalous_deviations
     return (
-        running.select("trans_num", "account_id", "received_at", *named(deviations))
+        running.where(F.col("trans_num").isNotNull())
+        .select("trans_num", "account_id", "received_at", *named(deviations))
         .withColumn("anomaly", indicator(farthest > limit))
         .withColumn("anomaly_score", (limit - farthest) / (limit + farthest))
     )

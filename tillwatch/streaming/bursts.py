@@ -36,6 +36,9 @@ def quick_bursts(transactions: DataFrame, folder: str, gap: int = QUICK_GAP_SECO
         grown = merged.join(nearby, [*_KEY, "transactions"], "left_anti").select(*merged.columns)
         runs.upsert(grown, batch, remove=nearby.join(merged, _KEY, "left_anti"))
 
+    def read_bursts() -> DataFrame:
+        return runs.read().where(F.col("transactions") > 1)
+
     single_runs = first_sightings(timed(transactions, "trans_num", "amt"), ["trans_num"]).select(
         "account_id",
         F.col("trans_ts").alias("first_ts"),
@@ -43,11 +46,7 @@ def quick_bursts(transactions: DataFrame, folder: str, gap: int = QUICK_GAP_SECO
         F.lit(1).alias("transactions"),
         finite_or("amt", 0.0).alias("total_amt"),
     )
-    return StreamJob(single_runs, folder, runs, merge, present=_bursts)
-
-
-def _bursts(runs: DataFrame) -> DataFrame:
-    return runs.where(F.col("transactions") > 1)
+    return StreamJob(single_runs, folder, runs, merge, read_result=read_bursts)
 
 
 def _nearby(stored: DataFrame, pieces: DataFrame, gap: int) -> DataFrame:
@@ -64,7 +63,11 @@ def _nearby(stored: DataFrame, pieces: DataFrame, gap: int) -> DataFrame:
 
 
 def _joined_up(pieces: DataFrame, gap: int) -> DataFrame:
-    """Merge the pieces that overlap or lie less than the gap apart."""
+    """Merge the pieces that overlap or lie less than the gap apart.
+
+    An account's window holds at most two pieces for each gap's length of the period that the
+    batch covers, however many transactions they stand for.
+    """
     in_order = Window.partitionBy("account_id").orderBy("first_ts")
     reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = pieces.withColumn("opens", indicator(seconds_between(reached, "first_ts") >= gap))

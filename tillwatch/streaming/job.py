@@ -36,7 +36,8 @@ class StreamJob:
     """Each micro-batch of `rows` is handed to `write_batch`, which stores it in `table`.
 
     After a restart Spark repeats the last micro-batch under the same name. The table knows the
-    names it has, so every batch takes effect exactly once.
+    names it has, so every batch takes effect exactly once. The table is also the job's result,
+    unless `read_result` gives another.
     """
 
     rows: DataFrame
@@ -44,7 +45,7 @@ class StreamJob:
     table: AppendTable | KeyedTable
     write_batch: Callable[[DataFrame, str], None]
     output_mode: str = "append"
-    present: Callable[[DataFrame], DataFrame] = lambda stored: stored
+    read_result: Callable[[], DataFrame] | None = None
 
     @classmethod
     def appending(cls, rows: DataFrame, folder: str) -> "StreamJob":
@@ -80,7 +81,7 @@ class StreamJob:
 
     def result(self) -> DataFrame:
         """The result as of the last finished batch."""
-        return self.present(self.table.read())
+        return self.read_result() if self.read_result else self.table.read()
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
         batch = f"batch-{batch_id}"
