@@ -89,6 +89,12 @@ def test_rows_without_keys_are_numbered_by_file_name_whatever_the_sizes(spark, t
     assert_same_rows(numbered, [(float(n), str(n), 0) for n in range(60)])
 
 
+def test_whole_numbers_may_be_written_with_a_zero_fraction(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("city_pop,is_fraud,zip\n7700.0,1.0,10.0\n100,0.5,\n")
+    found = load_table(spark, f"{tmp_path}/export.csv")
+    assert_same_rows(found, [(7700, 1, "10.0"), (100, None, None)])
+
+
 def test_a_partitioned_parquet_folder_needs_no_suffix(spark, folder):
     rows = purchases(spark, [purchase("1"), purchase("2", category="fuel")])
     rows.write.partitionBy("category").parquet(folder)

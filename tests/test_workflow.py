@@ -95,6 +95,8 @@ def test_a_step_names_its_missing_input(spark, data_dir, folder):
     given = {"flags": past_results(data_dir)["flags"]}
     with pytest.raises(StepError, match="missing input: anomaly_scores"):
         Workflow(spark, given, folder).run(["integrate"])
+    with pytest.raises(StepError, match="anomaly failed: missing input: transactions.*integrate"):
+        Workflow(spark, given, folder).run(["anomaly", "integrate"])
 
 
 def test_results_without_keys_are_evaluated_by_position(spark, folder):

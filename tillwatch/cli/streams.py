@@ -88,7 +88,7 @@ def _command(define: Callable[[Call], StreamJob], *required: str) -> Command:
         job, every = define(call), call.args.every
         query = job.start(processingTime=every) if every else job.start(availableNow=True)
         query.awaitTermination()
-        return {"table": job.table.folder, "batches": len(job.table.batches())}
+        return {"table": f"{job.folder}/table", "batches": job.finished_batches()}
 
     return Command(watch, [*required, "output"], ["every", "files_per_batch"])
 

@@ -17,6 +17,7 @@ from tillwatch.models.decision_trees import grow_decision_trees
 from tillwatch.models.features import FEATURES, category_of, feature_names, prepared
 from tillwatch.models.forest import FOREST_FIELDS, LEAF, Forest
 from tillwatch.models.per_account import IDENTITY, TASK_ROWS, Account, fit_in_tasks, split_by_size
+from tillwatch.operators.core.ordering import in_even_ranges
 from tillwatch.session import map_concurrently, new_work_folder
 from tillwatch.settings import ClassifierSettings
 
@@ -97,12 +98,13 @@ def _encoded(model: dict, points: np.ndarray, category: np.ndarray) -> np.ndarra
 def _train_large(featured: DataFrame, model_path: str, settings: ClassifierSettings) -> DataFrame:
     """Train the large accounts side by side; each saves its scores beside its model.
 
-    The rows are first filed by account, so that each training reads nothing but its own.
+    The rows are first filed by account, in evenly sized files, so that each training reads
+    nothing but its own, and with as many tasks as its size calls for.
     """
     spark = featured.sparkSession
     filed = new_work_folder(spark, "large-accounts")
-    by_digest = featured.withColumn("digest", F.sha2("account_id", 256)).hint("rebalance", "digest")
-    by_digest.write.partitionBy("digest").parquet(filed)
+    digested = featured.withColumn("digest", F.sha2("account_id", 256))
+    in_even_ranges(digested, ["digest", "trans_num"]).write.partitionBy("digest").parquet(filed)
 
     def train(account: Row) -> None:
         rows = spark.read.parquet(f"{filed}/digest={_digest(account.account_id)}")

@@ -122,21 +122,25 @@ class OrderedGroups:
         return replace(self, _rows=rows.drop(_CARRIED), _partitioned_by_slice=True)
 
 
+def in_even_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """The rows sorted, across partitions of about equal size.
+
+    The partition a row came from breaks ties, which lets even a mass of identical rows spread.
+    """
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.repartitionByRange(*order, "_origin").sortWithinPartitions(*order).drop("_origin")
+
+
 def order_within(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> OrderedGroups:
     """Sort the rows of each group. The keys must not be null; without keys all is one group.
 
     Spark picks range borders by sampling, so the slices are checkpointed: the rows and their
-    summary must see the same borders. The partition a row came from breaks ties, which lets
-    even a mass of identical rows spread over several slices.
+    summary must see the same borders.
     """
-    sliced = checkpointed(
-        rows.withColumn(_SLICE, F.spark_partition_id())
-        .repartitionByRange(*keys, *order, _SLICE)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({_SLICE: F.spark_partition_id(), _ORDINAL: F.monotonically_increasing_id()})
-    )
+    places = {_SLICE: F.spark_partition_id(), _ORDINAL: F.monotonically_increasing_id()}
+    sliced = checkpointed(in_even_ranges(rows, [*keys, *order]).withColumns(places))
     slices = sliced.rdd.getNumPartitions()
     return OrderedGroups(sliced, tuple(keys), slices, _partitioned_by_slice=slices == 1)
 

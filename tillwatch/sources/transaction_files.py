@@ -39,6 +39,7 @@ WRONG_FIELD_COUNT = "wrong_field_count"
 # Possessive quantifiers keep the match linear in the length of the line.
 _FIELD = r'\G((?:[^,"]++|"[^"]*+")*+),'
 _DECIMAL = r"\A[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]+)?\z"
+_ZERO_FRACTION = r"\.0*+\s*+\z"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -53,6 +54,9 @@ def typed_field(text: Column, data_type: str) -> Column:
     """A CSV field as the given type, null if it does not spell such a value."""
     if data_type == "double":
         return finite(F.regexp_extract(trimmed(text), _DECIMAL, 0))
+    if data_type in ("int", "bigint"):
+        # Data frames export a column of whole numbers as 1.0, 2.0 and so on once it has a gap.
+        return F.regexp_replace(text, _ZERO_FRACTION, "").try_cast(data_type)
     if data_type == "date":
         return calendar_date(text)
     return text.try_cast(data_type)

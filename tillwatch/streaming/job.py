@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.sources.files import is_local
 from tillwatch.sources.stored_tables import AppendTable, KeyedTable
 
+_BATCH_PREFIX = "batch-"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _ROWS_PER_STATE_PARTITION = 25_000
 
@@ -83,8 +84,12 @@ class StreamJob:
         """The result as of the last finished batch."""
         return self.read_result() if self.read_result else self.table.read()
 
+    def finished_batches(self) -> int:
+        """How many micro-batches have been stored, over all restarts."""
+        return sum(batch.startswith(_BATCH_PREFIX) for batch in self.table.batches())
+
     def _store(self, rows: DataFrame, batch_id: int) -> None:
-        batch = f"batch-{batch_id}"
+        batch = f"{_BATCH_PREFIX}{batch_id}"
         if self.table.has_batch(batch):
             # Spark saves a batch's state only when its rows are consumed.
             rows.write.format("noop").mode("append").save()
