@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.making import (
@@ -26,6 +27,7 @@ from tillwatch.models.anomaly import fit_anomaly_model, score_anomalies
 from tillwatch.models.classifier import train_classifier
 from tillwatch.models.features import prepared, with_features
 from tillwatch.operators.core import joins
+from tillwatch.operators.core.frames import local_frame
 from tillwatch.settings import ClassifierSettings
 from tillwatch.streaming import alerts, monitors
 from tillwatch.streaming.adaptive import adaptive_scores
@@ -84,7 +86,7 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(deliver, folder, written_befo
     )
 
 
-def test_accounts_too_large_to_broadcast_are_joined_with_salt(spark, deliver, folder, monkeypatch):
+def test_accounts_too_large_to_broadcast_are_joined_per_batch(spark, deliver, folder, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     far = [purchase(str(n), merch_lat=0.0) for n in range(50)]
     feed = deliver(*far, *far, purchase("near"), purchase("unowned", account_id=None, amt=2000.0))
@@ -93,6 +95,27 @@ def test_accounts_too_large_to_broadcast_are_joined_with_salt(spark, deliver, fo
     assert_same_rows(found, [*expected, ("unowned", None, ["HIGH_AMOUNT"])])
 
 
+@pytest.mark.parametrize("broadcast_limits", [(0, 1000), (1000, 0)])
+def test_the_watchlist_counts_a_redelivery_once_even_if_its_join_changes_on_restart(
+    spark, deliver, folder, monkeypatch, broadcast_limits
+):
+    known = purchases(spark, [purchase("old")]), local_frame(spark, [("Mill",)], "company string")
+    first = [after("1", 9, merchant="Fraud_Stall"), after("2", 0), after("3", 0, merchant=" MILL")]
+    second = [after("1", 0, merchant="fraud_stall "), after("4", 0, merchant=None), after("5", 0)]
+    for batch, limit in zip((first, second), broadcast_limits, strict=True):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+        found = monitors.merchant_watchlist(deliver(*batch), *known, folder).catch_up(10)
+    assert_same_rows(found, [("fraud_stall", True, START, 1)])
+
+
+def test_a_stateful_stream_writes_its_batches_with_adaptive_execution(deliver, folder):
+    def note_setting(rows):
+        return rows.select(F.lit(rows.sparkSession.conf.get("spark.sql.adaptive.enabled")))
+
+    job = StreamJob.appending(deliver(after("1", 0)).dropDuplicates(), folder)
+    assert_same_rows(job.before_writing(note_setting).catch_up(10), [("true",)])
+
+
 def test_late_rows_raise_and_revise_velocity_alerts(spark, deliver, folder):
     accounts = holders(spark, [holder(account_creation_date="2025-01-05")])
 

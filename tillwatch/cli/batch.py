@@ -95,14 +95,18 @@ def _cross_validate(call: Call) -> Output:
 
 def _account_anomaly(call: Call) -> Output:
     """Fit a personal anomaly model for every account."""
-    (transactions,), settings = call.tables("transactions"), call.settings.anomaly
-    return modelling.run_account_anomaly_models(transactions, call.args.output, settings)
+    (transactions,), settings = call.tables("transactions"), call.settings
+    return modelling.run_account_anomaly_models(
+        transactions, call.args.output, settings.anomaly, settings.personal.task_rows
+    )
 
 
 def _account_classifiers(call: Call) -> Output:
     """Train a personal classifier for every account."""
-    settings = call.settings.classifier
-    return modelling.run_account_classifiers(*call.history(), call.args.output, settings)
+    settings = call.settings
+    return modelling.run_account_classifiers(
+        *call.history(), call.args.output, settings.classifier, settings.personal.task_rows
+    )
 
 
 def _ingest(call: Call) -> dict:

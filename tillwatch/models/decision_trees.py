@@ -4,12 +4,22 @@ Spark ML trains one forest at a time across the cluster, which does not suit mil
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
 from tillwatch.models.forest import LEAF, Forest, first_child
 
 _CANDIDATE_BINS = 32
+_DRAWS_AT_ONCE = 50_000
+
+
+class _Examples(NamedTuple):
+    """Labelled rows. A row's bin of a feature counts that feature's `cuts` below its value."""
+
+    bins: np.ndarray
+    labels: np.ndarray
+    cuts: np.ndarray
 
 
 def grow_decision_trees(
@@ -18,40 +28,52 @@ def grow_decision_trees(
     """A random forest for labels 0 and 1, which both occur and weigh the same in total.
 
     Each tree sees a bootstrap sample, and each node tries the square root of the features that
-    vary. A leaf is worth the weighted share of label 1 among its rows.
+    vary. A leaf is worth the weighted share of label 1 among its rows. The more rows there are,
+    the fewer trees grow at once, which bounds the memory.
     """
     cuts = np.array([_candidate_cuts(column) for column in points.T])
-    binned = np.column_stack([np.searchsorted(*pair) for pair in zip(cuts, points.T, strict=True)])
+    bins = np.column_stack([np.searchsorted(*pair) for pair in zip(cuts, points.T, strict=True)])
+    examples, at_once = _Examples(bins, labels, cuts), max(1, _DRAWS_AT_ONCE // len(labels))
+    sizes = [min(at_once, trees - grown) for grown in range(0, trees, at_once)]
+    return Forest.merged([_grow_together(examples, size, max_depth, random) for size in sizes])
+
+
+def _grow_together(
+    examples: _Examples, trees: int, max_depth: int, random: np.random.Generator
+) -> Forest:
+    """Keep one entry per tree and drawn row: the `node` it has reached, its `row` and `weight`."""
+    bins, labels, cuts = examples
     varies = np.isfinite(cuts[:, 0])
     tries = max(1, math.ceil(math.sqrt(varies.sum())))
-
-    # One entry per tree and drawn row: the `node` it has reached, the `row`, and its `weight`.
     draws = random.multinomial(len(labels), np.full(len(labels), 1 / len(labels)), size=trees)
     node, row = np.nonzero(draws)
     weight = draws[node, row] / np.bincount(labels)[labels[row]]
+
     levels = []
     while len(row):
-        label = labels[row]
-        totals = np.bincount(2 * node + label, weight, 2 * node.max() + 2).reshape(-1, 2)
-        feature, value = np.full(len(totals), LEAF), totals[:, 1] / totals.sum(axis=1)
+        totals = np.bincount(2 * node + labels[row], weight, 2 * node.max() + 2).reshape(-1, 2)
+        feature, edge = np.full(len(totals), LEAF), np.zeros(len(totals), dtype=int)
         mixed = totals.all(axis=1) & (len(levels) < max_depth)
         if mixed.any():
-            node, row, label, weight = (part[mixed[node]] for part in (node, row, label, weight))
+            node, row, weight = _kept(mixed[node], node, row, weight)
             slot = (np.cumsum(mixed) - 1)[node]
             tried = np.argsort(random.random((mixed.sum(), len(varies))) - varies)[:, :tries]
-            choice, edge = _best_splits(slot, binned[row[:, None], tried[slot]], label, weight)
-            found = np.flatnonzero(choice != LEAF)
-            splitting = np.flatnonzero(mixed)[found]
-            feature[splitting] = tried[found, choice[found]]
-            value[splitting] = cuts[feature[splitting], edge[found]]
-        levels.append((feature, value))
-
-        # The entries of nodes that split move on to the children.
-        node, row, weight = (part[feature[node] != LEAF] for part in (node, row, weight))
-        node = first_child(feature != LEAF)[node] + (points[row, feature[node]] > value[node])
+            seen = bins[row[:, None], tried[slot]]
+            choice, edge[mixed] = _best_splits(slot, seen, labels[row], weight)
+            feature[mixed] = np.where(choice == LEAF, LEAF, tried[np.arange(len(tried)), choice])
+        splits = feature != LEAF
+        fraud_share = totals[:, 1] / totals.sum(axis=1)
+        levels.append((feature, np.where(splits, cuts[feature, edge], fraud_share)))
+
+        node, row, weight = _kept(splits[node], node, row, weight)
+        node = first_child(splits)[node] + (bins[row, feature[node]] > edge[node])
     return Forest.of_levels(levels)
 
 
+def _kept(keep: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    return [column[keep] for column in columns]
+
+
 def _candidate_cuts(column: np.ndarray) -> np.ndarray:
     """Midpoints between neighbouring values, evenly thinned out and padded with infinity."""
     values = np.unique(column)

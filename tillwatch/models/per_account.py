@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from tillwatch.operators.core.frames import arrow_schema, grouped
 from tillwatch.operators.core.joins import join_measured
 from tillwatch.session import checkpointed
+from tillwatch.settings import PersonalSettings
 
 IDENTITY = ["trans_num", "account_id", "is_fraud"]
-
-# The most rows of one account that a single task is given.
-TASK_ROWS = 25_000
+TASK_ROWS = PersonalSettings().task_rows
 
 
 class Account(NamedTuple):

@@ -10,7 +10,6 @@ from tillwatch.functions.times import (
     whole_days_between,
 )
 from tillwatch.operators.core.frames import require_columns
-from tillwatch.operators.core.joins import join_dimension
 from tillwatch.operators.geodesy import ACCOUNT_HOME, MERCHANT, ROW_HOME, with_distance
 from tillwatch.settings import RuleSettings
 
@@ -34,7 +33,7 @@ def account_facts(accounts: DataFrame) -> DataFrame:
 def with_home_distance(transactions: DataFrame, accounts: DataFrame, name: str) -> DataFrame:
     """Add the km from the home on record to the merchant, null if either is not known."""
     homes = account_facts(accounts).select("account_id", *ACCOUNT_HOME)
-    located = join_dimension(transactions, homes, "account_id", "left")
+    located = transactions.join(homes, "account_id", "left")
     return with_distance(located, name, ACCOUNT_HOME, MERCHANT).select(*transactions.columns, name)
 
 

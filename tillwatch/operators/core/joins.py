@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-SALTS = 32
 
 
 def join_summary(
@@ -24,27 +23,20 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def fits_broadcast(side: DataFrame) -> bool:
+    """Whether the table, which is read to find out, is small enough to send to every executor."""
+    size = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def join_measured(
     rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a table or a stream to a side that is usually small, and cheap to read twice.
+    """Join rows to a side that is usually small, and cheap to read twice.
 
-    Adaptive execution learns of a small side only once it has begun to shuffle the large one,
-    and stateful streams run without it. So the side is measured first and broadcast if it fits.
-    If not, both are shuffled in a way that splits hot keys.
+    Adaptive execution learns of a small side only once it has begun to shuffle the large one.
+    So the side is measured first, and both are shuffled only if it cannot be broadcast.
     """
-    size = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(side):
         return rows.join(F.broadcast(side), list(keys), how)
-    if not rows.isStreaming:
-        return join_summary(rows, side, keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
-    copies = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:
-    """Join a table or a stream to a standing table, which only a stream needs to have measured."""
-    if rows.isStreaming:
-        return join_measured(rows, dimension, [key], how)
-    return rows.join(dimension, key, how)
+    return join_summary(rows, side, keys, how)

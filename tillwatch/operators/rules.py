@@ -23,7 +23,6 @@ from tillwatch.functions.times import (
 )
 from tillwatch.operators.accounts import account_facts
 from tillwatch.operators.core.frames import computed_once, has_columns, named, require_columns
-from tillwatch.operators.core.joins import join_dimension
 from tillwatch.operators.geodesy import ACCOUNT_HOME, MERCHANT, with_distance
 from tillwatch.operators.timeline import MOMENT, timed, trailing_day_counts
 from tillwatch.session import checkpointed
@@ -40,6 +39,7 @@ NO_MERCHANT_POINT = "INFO:Missing_Merchant_Coordinates_For_Location_Check"
 NO_HOME_POINT = "INFO:Missing_Account_Coordinates_For_Location_Check"
 NO_AMOUNT = "INFO:Missing_Amount_For_Check"
 
+RULE_INPUTS = ("trans_num", "account_id", TIME_COLUMN, "amt", *MERCHANT)
 RESULT_COLUMNS = ("flag_names", "rule_flags", "rule_triggered")
 
 SWEPT_THRESHOLDS = {
@@ -91,7 +91,7 @@ def immediate_violations(
 def with_rule_facts(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add what the rules ask of a single row: `trans_ts`, its account's facts and `home_km`."""
     require_columns(transactions, [TIME_COLUMN, "account_id"], "transactions")
-    facts = join_dimension(transactions, account_facts(accounts), "account_id", "left")
+    facts = transactions.join(account_facts(accounts), "account_id", "left")
     facts = computed_once(facts, "trans_ts", purchase_time())
     if not has_columns(transactions, *MERCHANT):
         return facts
@@ -157,11 +157,8 @@ def changed_flags(
     before, after = account_facts(accounts_before), account_facts(accounts_after)
     versions = before.unionByName(after).groupBy(*before.columns).count()
     changed = versions.where(F.col("count") == 1).select("account_id")
-    affected = checkpointed(
-        transactions.select("trans_num", "account_id", TIME_COLUMN, "amt", *MERCHANT).join(
-            changed, "account_id", "left_semi"
-        )
-    )
+    used = transactions.select(*RULE_INPUTS)
+    affected = checkpointed(used.join(changed, "account_id", "left_semi"))
     results = rule_results(affected, settings)
     rows = affected.distinct().withColumn("trans_ts", purchase_time())
     rows = with_velocity(rows, timed(affected), settings.max_daily_transactions)

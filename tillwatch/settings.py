@@ -43,6 +43,16 @@ class ClassifierSettings:
     seed: int = 42
 
 
+@dataclass(frozen=True)
+class PersonalSettings:
+    """Personal models fit an account of up to `task_rows` rows in one task, and spread the others.
+
+    Raise it where very many accounts are somewhat larger: spreading has a fixed cost for each.
+    """
+
+    task_rows: int = 25_000
+
+
 @dataclass(frozen=True)
 class RiskSettings:
     """Weights of the three signals in the risk score, and the borders of the risk levels."""
@@ -78,6 +88,7 @@ class Settings:
     rules: RuleSettings = RuleSettings()
     anomaly: AnomalySettings = AnomalySettings()
     classifier: ClassifierSettings = ClassifierSettings()
+    personal: PersonalSettings = PersonalSettings()
     risk: RiskSettings = RiskSettings()
     merchants: MerchantSettings = MerchantSettings()
     reports: ReportSettings = ReportSettings()

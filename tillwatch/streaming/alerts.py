@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from tillwatch.models.anomaly import AnomalyModel, score_anomalies
 from tillwatch.models.classifier import FraudClassifier
 from tillwatch.models.features import with_features
+from tillwatch.operators.accounts import account_facts
+from tillwatch.operators.core.frames import existing_columns
+from tillwatch.operators.core.joins import fits_broadcast
 from tillwatch.operators.risk import ANOMALY_RESULTS, CLASSIFIER_RESULTS, with_risk
-from tillwatch.operators.rules import immediate_violations
+from tillwatch.operators.rules import RULE_INPUTS, immediate_violations
 from tillwatch.settings import RiskSettings, RuleSettings
 from tillwatch.streaming.feeds import DELIVERY_KEY, first_sightings
 from tillwatch.streaming.job import StreamJob
@@ -19,13 +22,21 @@ def rule_alerts(
     folder: str,
     settings: RuleSettings = RuleSettings(),
 ) -> StreamJob:
-    """Alert on the account-date, location and amount rules. Only alerts are remembered."""
-    alerts = (
-        immediate_violations(transactions, accounts, settings)
-        .where(F.size("violations") > 0)
-        .select("trans_num", "account_id", "violations")
-    )
-    return StreamJob.appending(first_sightings(alerts, ["trans_num"]), folder)
+    """Alert once on each transaction that breaks the account-date, location or amount rule.
+
+    Accounts that can be broadcast are joined first, and the stream then remembers only alerts.
+    """
+
+    def alerts_among(rows: DataFrame, holders: DataFrame = accounts) -> DataFrame:
+        checked = immediate_violations(rows, holders, settings)
+        return checked.select("trans_num", "account_id", "violations").where("size(violations) > 0")
+
+    if fits_broadcast(account_facts(accounts)):
+        alerts = alerts_among(transactions, F.broadcast(accounts))
+        return StreamJob.appending(first_sightings(alerts, ["trans_num"]), folder)
+    used = transactions.select(*existing_columns(transactions, RULE_INPUTS))
+    job = StreamJob.appending(first_sightings(used, ["trans_num"]), folder)
+    return job.before_writing(alerts_among)
 
 
 def risk_alerts(
@@ -54,7 +65,10 @@ def model_scores(
     folder: str,
 ) -> StreamJob:
     """Score each distinct delivery with both models; gaps take the training medians."""
-    distinct = first_sightings(deliveries, DELIVERY_KEY)
-    scored = classifier.predict(with_features(score_anomalies(distinct, anomaly_model), accounts))
-    columns = [*DELIVERY_KEY, *ANOMALY_RESULTS, *CLASSIFIER_RESULTS]
-    return StreamJob.appending(scored.select(*columns), folder)
+
+    def score(rows: DataFrame) -> DataFrame:
+        scored = classifier.predict(with_features(score_anomalies(rows, anomaly_model), accounts))
+        return scored.select(*DELIVERY_KEY, *ANOMALY_RESULTS, *CLASSIFIER_RESULTS)
+
+    job = StreamJob.appending(first_sightings(deliveries, DELIVERY_KEY), folder)
+    return job.before_writing(score)

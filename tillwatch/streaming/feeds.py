@@ -52,7 +52,7 @@ def first_sightings(stream: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def replay(spark: SparkSession, path: str, folder: str, batches: int = REPLAY_BATCHES) -> Replay:
-    """Stream a stored Parquet table in at least so many batches.
+    """Stream a stored Parquet table in about so many batches.
 
     A batch is made of whole files. A table that has too few is first copied, unchanged, into
     smaller ones in a new `folder`.
@@ -62,7 +62,7 @@ def replay(spark: SparkSession, path: str, folder: str, batches: int = REPLAY_BA
     if count_matching(spark, f"{path}/*.parquet") < batches:
         table.write.option("maxRecordsPerFile", math.ceil(rows / batches)).parquet(folder)
         path = folder
-    files_per_batch = max(1, count_matching(spark, f"{path}/*.parquet") // batches)
+    files_per_batch = max(1, round(count_matching(spark, f"{path}/*.parquet") / batches))
     return Replay(file_feed(spark, path, table.columns, files_per_batch), rows)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -60,6 +60,14 @@ class StreamJob:
         table = KeyedTable(aggregate.sparkSession, f"{folder}/table", keys)
         return cls(aggregate, folder, table, table.upsert, "update")
 
+    def before_writing(self, step: Callable[[DataFrame], DataFrame]) -> "StreamJob":
+        """The same job, with each micro-batch passed through `step` as an ordinary table.
+
+        This is the place to join a table too large to broadcast. Within a stateful stream Spark
+        would send all rows of a hot key to one task; here it splits them.
+        """
+        return replace(self, write_batch=lambda rows, batch: self.write_batch(step(rows), batch))
+
     def start(self, expected_rows: int | None = None, **trigger) -> StreamingQuery:
         """Start or restart the stream, with a trigger as `DataStreamWriter.trigger` takes it.
 
@@ -94,7 +102,15 @@ class StreamJob:
             # Spark saves a batch's state only when its rows are consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            self.write_batch(rows, batch)
+            self.write_batch(_in_session(self.rows.sparkSession, rows), batch)
+
+
+def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Take a micro-batch out of the stream's own session, in which adaptive execution is off.
+
+    A union is planned in the session of its left side.
+    """
+    return spark.createDataFrame([], rows.schema).limit(0).union(rows)
 
 
 def _stream_settings(spark: SparkSession, folder: str, rows: int | None) -> dict[str, str]:

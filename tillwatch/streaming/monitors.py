@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.flags import is_flagged
 from tillwatch.functions.numeric import finite, is_labelled, is_one
 from tillwatch.functions.times import purchase_time
-from tillwatch.operators.core.joins import join_dimension
+from tillwatch.operators.core.joins import fits_broadcast
 from tillwatch.operators.evaluation import confusion_counts, quality_measures
 from tillwatch.operators.merchants import has_suspicious_prefix, listed_names, with_merchant_name
 from tillwatch.session import checkpointed
@@ -69,15 +69,26 @@ def merchant_watchlist(
     folder: str,
     settings: MerchantSettings = MerchantSettings(),
 ) -> StreamJob:
-    """Keep the merchant names that are neither listed companies nor found in the history."""
-    seen = with_merchant_name(history.select("merchant").distinct()).select("merchant_name")
-    known = checkpointed(seen.union(listed_names(companies).select("merchant_name")).distinct())
-    named = with_merchant_name(deliveries).select("merchant_name", "trans_num", "received_at")
-    unknown = join_dimension(named, known, "merchant_name", "left_anti")
-    # Any delivery may be the earliest, but only a transaction's first sighting is counted.
-    sightings = first_sightings(unknown.drop("received_at"), ["merchant_name", "trans_num"])
-    watchlist = (
-        unknown.drop("trans_num")
+    """Keep the merchant names that are neither listed companies nor found in the history.
+
+    Known names that can be broadcast are left out first, so the stream need not remember them.
+    """
+    key = ["merchant_name"]
+    seen = with_merchant_name(history.select("merchant").distinct()).select(*key)
+    known = checkpointed(seen.union(listed_names(companies).select(*key)).distinct())
+    named = with_merchant_name(deliveries).select(*key, *DELIVERY_KEY)
+    if fits_broadcast(known):
+        unknown = named.join(F.broadcast(known), key, "left_anti")
+        return StreamJob.upserting(_name_activity(unknown, settings), folder, key)
+    job = StreamJob.upserting(_name_activity(named, settings), folder, key)
+    return job.before_writing(lambda names: names.join(known, key, "left_anti"))
+
+
+def _name_activity(named: DataFrame, settings: MerchantSettings) -> DataFrame:
+    """Any delivery may be a name's earliest, but only a transaction's first sighting is counted."""
+    sightings = first_sightings(named.drop("received_at"), ["merchant_name", "trans_num"])
+    return (
+        named.drop("trans_num")
         .unionByName(sightings, allowMissingColumns=True)
         .groupBy("merchant_name")
         .agg(
@@ -86,7 +97,6 @@ def merchant_watchlist(
             F.count("trans_num").alias("transactions"),
         )
     )
-    return StreamJob.upserting(watchlist, folder, ["merchant_name"])
 
 
 def _dated(rows: DataFrame) -> DataFrame:
