@@ -1,6 +1,6 @@
 """A stored table of flagged transactions, kept current by deliveries of new and corrected ones."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.core.frames import collect_within, require_columns, union_all
@@ -46,24 +46,19 @@ class FlagStore:
         flagged = self._flagged(self._with_facts(rows), moments)
         self.table.upsert(flagged.sortWithinPartitions("trans_date"), "history")
 
-    def apply(self, deliveries: DataFrame, batch: str) -> None:
-        """Merge deliveries into a started store, unless a batch of that name has been merged."""
-        self._merge(self._latest_facts(deliveries), batch)
-
     def apply_by_day(self, deliveries: DataFrame) -> None:
-        """Merge deliveries one date of arrival at a time, skipping days merged as they are."""
+        """Merge deliveries into a started store, one date of arrival at a time.
+
+        A day is skipped if it has been merged with these very deliveries.
+        """
+        require_columns(deliveries, ["trans_num", "received_at"], "deliveries")
         day = F.col("received_at").cast("date")
-        facts = self._latest_facts(deliveries, day)
+        latest_of_day = latest_per_key(deliveries, ["trans_num", day], "received_at")
+        facts = checkpointed(self._with_facts(latest_of_day))
         days = facts.groupBy(day).agg(content_digest("trans_num", "received_at"))
         for date, digest in sorted(collect_within(days, MAX_BACKLOG_DAYS, "days of deliveries")):
             self._merge(facts.where(day == date), f"day-{date}-{digest}")
 
-    def _latest_facts(self, deliveries: DataFrame, *period: Column) -> DataFrame:
-        """The facts of each transaction's latest delivery, overall or in each period."""
-        require_columns(deliveries, ["trans_num", "received_at"], "deliveries")
-        latest = latest_per_key(deliveries, ["trans_num", *period], "received_at")
-        return checkpointed(self._with_facts(latest))
-
     def _with_facts(self, transactions: DataFrame) -> DataFrame:
         return (
             with_rule_facts(transactions, self._accounts)
@@ -76,6 +71,7 @@ class FlagStore:
         return counted.withColumns(rule_results(facts, self._settings)).drop("trans_24h")
 
     def _merge(self, facts: DataFrame, batch: str) -> None:
+        """Store the deliveries that win, and those of their neighbours whose flags now differ."""
         if self.table.has_batch(batch):
             return
         winners = checkpointed(self._winners(facts))
