@@ -40,6 +40,7 @@ _CSV_FILES = [
         '2,2025-04-31 10:00:00,"",1e999,2',
         "3,,x,5d,",
         "4,,too,wide,0,0",
+        "5,,x,5,-1",
     ],
     ["Unnamed: 0,trans_num,trans_date_trans_time"],
     ["", "a,b"],

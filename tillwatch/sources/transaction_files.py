@@ -72,8 +72,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         name: typed_field(F.get("texts", index), data_type)
         for index, (name, data_type) in enumerate(TRANSACTION.items())
     }
-    label = typed["is_fraud"]
-    typed["is_fraud"] = F.when(~_has("is_fraud"), 0).when(label.isin(0, 1), label)
+    zero_or_one = F.get(F.lit([0, 1]), typed["is_fraud"])
+    typed["is_fraud"] = F.when(_has("is_fraud"), zero_or_one).otherwise(0)
     reason = F.when(~_has(TIME_COLUMN), NO_TIME_COLUMN).otherwise(F.col("defect"))
     return computed_once(_data_lines(lines, _layouts(lines)), "texts", texts).select(
         "file_id",
