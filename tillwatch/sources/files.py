@@ -35,6 +35,14 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getUri().getScheme() == "file"
 
 
+def change_suffix(spark: SparkSession, pattern: str, old: str, new: str) -> None:
+    """Give another suffix to the files that match a glob pattern followed by the old one."""
+    for path in list_backwards(spark, pattern + old):
+        file_system, location = _locate(spark, path)
+        if not file_system.rename(location, _locate(spark, path.removesuffix(old) + new)[1]):
+            raise OSError(f"cannot rename {path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new file; fail if it exists."""
     file_system, location = _locate(spark, path)
