@@ -30,7 +30,10 @@ _MAY_BE_BLANK = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition, each id's length in bytes, and whether it starts with a blank."""
+    """A tokenizer's definition, each id's length in bytes, and whether it starts with a blank.
+
+    The last id is a spare one that no text gets.
+    """
 
     definition: str
     lengths: np.ndarray
@@ -50,7 +53,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     if parts["normalizer"] or not splits_words or splitter["add_prefix_space"]:
         raise InputError(f"{file}: not a plain byte-level BPE tokenizer")
-    tokens = sorted(parts["model"]["vocab"], key=parts["model"]["vocab"].get)
+    tokens = [*sorted(parts["model"]["vocab"], key=parts["model"]["vocab"].get), ""]
     return Vocabulary(
         json.dumps(parts | {"truncation": None, "padding": None, "post_processor": None}),
         np.array([len(token) for token in tokens]),
@@ -78,6 +81,7 @@ class SubwordEncoder:
             self._forget()
         content = Ragged.from_bytes(texts)
         cut = _safe_cuts(content.values)
+        cut[content.bounds[1:] - 1] = False
         cut[content.bounds] = True
         words = Ragged(content.values, np.flatnonzero(cut))
         known = len(self._words)
