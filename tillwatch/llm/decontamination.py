@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,8 +60,8 @@ def find_leaks(
     """Each `doc_id` and `item_id` with the `containment`: the item's share of shingles in it.
 
     `benchmark` has `item_id` and `text`, and is read by the same rules as documents. Case and
-    punctuation are ignored. An item shorter than a shingle matches only a text of just its words,
-    and one without words matches nothing.
+    ASCII punctuation are ignored. An item shorter than a shingle matches only a text of just its
+    words, and one without words matches nothing.
     """
     texts, items = texts_of(docs), texts_of(benchmark, "item_id")
     total = items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
@@ -97,14 +98,18 @@ def drop_contaminated(
     return without(one_per_id(docs), find_leaks(docs, benchmark, settings))
 
 
+def _sets(texts: pa.Array, settings: SearchSettings) -> Ragged:
+    return shingle_sets(pc.utf8_lower(texts), ALPHANUMERIC, settings.shingle_words)
+
+
 def _search(texts: DataFrame, items: pa.Table, settings: SearchSettings) -> DataFrame:
     item_ids = items["item_id"].to_numpy()
-    item_sets = shingle_sets(items["text"].combine_chunks(), ALPHANUMERIC, settings.shingle_words)
+    item_sets = _sets(items["text"].combine_chunks(), settings)
     item_sizes = item_sets.sizes
     classes = _index_by_size(item_sets, settings)
 
     def probe(batch: pa.RecordBatch) -> Columns:
-        sets = shingle_sets(batch["text"], ALPHANUMERIC, settings.shingle_words)
+        sets = _sets(batch["text"], settings)
         hits = [_matching_minima(sets, size_class) for size_class in classes]
         leaks = {"doc_id": [], "item_id": [], "containment": []}
         for row in np.flatnonzero(sum(hit.sizes for hit in hits)):

@@ -113,9 +113,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BENCHMARK_CONTAMINATION_SQL = r"""
 WITH split AS (
-    SELECT is_item, id, regexp_extract_all(
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    SELECT is_item, id,
+           regexp_extract_all(lower(text), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
           UNION ALL SELECT true, item_id, text FROM benchmark)
 ), placed AS (
