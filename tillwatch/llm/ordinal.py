@@ -29,10 +29,14 @@ Featurizer = Callable[[pa.Array], tuple[Ragged, np.ndarray]]
 
 @dataclass(frozen=True)
 class OrdinalSettings:
-    """`max_examples` rated documents, drawn by hash, and `max_features` bound the fit."""
+    """`max_examples` rated documents, drawn by hash, and `max_features` bound the fit.
+
+    With `only_raising` no weight is negative, so further text can never lower a grade.
+    """
 
     max_examples: int = 30_000
     max_features: int = 1024
+    only_raising: bool = False
     l1_penalty: float = 0.5
     l2_penalty: float = 0.02
     steps: int = 200
@@ -129,7 +133,7 @@ def fit_ordinal(
         gradient = np.concatenate([by_weight + settings.l2_penalty * weights, by_gap])
         rates = optimizer.step(gradient, settings.learning_rate * (1 - step / settings.steps))
         shrinkage = settings.l1_penalty * rates[:count]
-        weights -= np.clip(weights, -shrinkage, shrinkage)
+        weights -= np.clip(weights, None if settings.only_raising else -shrinkage, shrinkage)
     return OrdinalModel(examples.features, weights, thresholds_from(gaps))
 
 

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +23,16 @@ from tillwatch.operators.core.frames import require_columns
 SEVERITIES = ("none", "mild", "moderate", "severe")
 STEM_BYTES = (4, 5, 6, 7)
 
+# Harmless words must not outweigh an insult, nor their absence make a short text suspect.
+TOXICITY_SETTINGS = OrdinalSettings(only_raising=True)
+
 
 def toxicity_features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     """Damped counts of words and of their stems, which let inflected forms share a weight.
 
     They are not divided by the length: an insult is no milder for standing in a long text.
     """
-    words = split_words(texts, ALPHANUMERIC)
+    words = split_words(pc.utf8_lower(texts), ALPHANUMERIC)
     whole = words.hashes()
     stems = [whole.holding(scramble(words.hashes(size).values, size)) for size in STEM_BYTES]
     features, counts = Ragged.side_by_side([whole, *stems]).counted()
@@ -39,7 +43,7 @@ def fit_toxicity(
     docs: DataFrame,
     ratings: DataFrame,
     n_grades: int = len(SEVERITIES),
-    settings: OrdinalSettings = OrdinalSettings(),
+    settings: OrdinalSettings = TOXICITY_SETTINGS,
 ) -> OrdinalModel:
     """Learn from `ratings` with `doc_id` and `grade`, where 0 is harmless."""
     examples = gather_examples(docs, ratings, n_grades, toxicity_features, settings)
@@ -47,7 +51,7 @@ def fit_toxicity(
 
 
 def fit_toxicity_from_flags(
-    docs: DataFrame, labels: DataFrame, settings: OrdinalSettings = OrdinalSettings()
+    docs: DataFrame, labels: DataFrame, settings: OrdinalSettings = TOXICITY_SETTINGS
 ) -> OrdinalModel:
     """Learn four severities from `labels` that only say whether a document is `toxic` (1) or not.
 
