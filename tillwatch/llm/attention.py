@@ -1,7 +1,7 @@
 """A small causal self-attention network over subword ids, with its gradients, in NumPy.
 
-It has one head and one layer. Positions enter as a learned bias per distance. A softmax over a
-whole vocabulary would cost a thousand times more than the rest, so the output is factored as
+It is one attention layer with one head and a residual connection. Positions enter as a learned bias
+per distance. A softmax over a whole vocabulary would dwarf the rest, so the output is factored as
 P(class | context) * P(id | class), after Goodman, "Classes for Fast Maximum Entropy Training"
 (2001). The network gives the first factor, and the corpus's counts give the second.
 """
@@ -18,11 +18,12 @@ from tillwatch.llm.ragged import Ragged, ranges
 # Logits are clipped to this size, so their exponentials need no shift to stay finite.
 _MAX_LOGIT = 20.0
 _SMOOTHING = 0.1
+_FIRST_BIAS_PER_DISTANCE = -0.4
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """A window holds `window` ids. Its first `overlap` are context only: the one before scored them.
+    """A window holds `window` ids. The first `overlap` are context, scored by the window before.
 
     The most frequent ids have an embedding each, and the others share the last quarter of them.
     """
@@ -120,7 +121,7 @@ class AttentionModel:
         weights = _views(parameters, shape)
         weights.output[:] = 0
         weights.output_bias[:] = np.log(np.maximum(class_shares, np.exp(-_MAX_LOGIT)))
-        weights.distance_bias[:] = -np.log1p(np.arange(shape.window))
+        weights.distance_bias[:] = _FIRST_BIAS_PER_DISTANCE * np.arange(shape.window)
         return cls(shape, parameters, slot_of, class_of, np.log(shares / class_shares[class_of]))
 
     def with_parameters(self, parameters: np.ndarray) -> Self:
@@ -149,7 +150,7 @@ class AttentionModel:
         slopes.output[:] = seen.hidden.T @ by_logit
         slopes.output_bias[:] = _row_sums(by_logit.T)
 
-        by_hidden = (by_logit @ weights.output.T) * (1 - seen.hidden**2)
+        by_hidden = by_logit @ weights.output.T
         slopes.value[:] = seen.context.T @ by_hidden
         by_context = (by_hidden @ weights.value.T).reshape(seen.queries.shape)
         by_score = by_context @ seen.inputs.mT
@@ -158,7 +159,7 @@ class AttentionModel:
         distances = np.maximum(_distances(shape), 0).ravel()
         slopes.distance_bias[:] = np.bincount(distances, by_score.sum(axis=0).ravel())
 
-        by_query = (by_score @ seen.inputs).reshape(seen.current.shape)
+        by_query = (by_score @ seen.inputs).reshape(seen.current.shape) / shape.width
         slopes.query[:] = seen.current.T @ by_query
         by_current = by_hidden + by_query @ weights.query.T
         by_input = seen.attention.mT @ by_context + by_score.mT @ seen.queries
@@ -172,7 +173,8 @@ class AttentionModel:
         slots = self.slot_of[ids]
         inputs = weights.embedding.take(slots, axis=0)
         current = inputs[:, shape.overlap :].reshape(-1, shape.width)
-        queries = (current @ weights.query).reshape(len(ids), shape.stride, shape.width)
+        # Small queries keep the head from fixing on one position before it has tried the others.
+        queries = (current @ (weights.query / shape.width)).reshape(len(ids), shape.stride, -1)
 
         distances = _distances(shape)
         causal_bias = np.where(distances >= 0, np.exp(weights.distance_bias[distances]), 0)
@@ -181,7 +183,7 @@ class AttentionModel:
         attention /= _row_sums(attention)[..., None]
 
         context = (attention @ inputs).reshape(current.shape)
-        hidden = np.tanh(current + context @ weights.value)
+        hidden = current + context @ weights.value
         logits = hidden @ weights.output
         logits += weights.output_bias
         odds = _exponentiate(logits)
