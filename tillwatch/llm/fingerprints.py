@@ -69,9 +69,9 @@ def fingerprint_texts(
     per subset, left blank if the text has no term in it. A text with fewer than `min_terms` terms,
     such as a null or empty one, has too little to go by and gets just the hash of the text itself.
     """
-    others = [name for name in rows.columns if name not in (*keys, "text", "fingerprint")]
+    others = [quoted(name) for name in rows.columns if name not in (*keys, "text", "fingerprint")]
     rows = rows.withColumn("text", F.coalesce("text", F.lit("")))
-    rest = F.struct(F.xxhash64("text").alias("verbatim"), F.struct(*map(quoted, others)).alias("of"))
+    rest = F.struct(F.xxhash64("text").alias("verbatim"), F.struct(*others).alias("of"))
     # One extra, wordless row per text carries its other columns, and keeps a text without terms.
     word = F.explode(F.array_append(_distinct_words("text"), F.lit(None).cast("string")))
     words = rows.select(*keys, rest.alias("_rest"), "text").select("*", word.alias("_word"))

@@ -154,7 +154,8 @@ def _later_near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     """
     variants = saved(_with_shared_key(_deletion_variants(lines, max_edits)))
     others = lines.select(F.struct(*_LINE).alias("earlier"), F.col("line").alias("other"))
-    pairs = _after_first(variants, "positions").distinct().join(lines, _LINE).join(others, "earlier")
+    candidates = _after_first(variants, "positions").distinct()
+    pairs = candidates.join(lines, _LINE).join(others, "earlier")
     return (
         _with_edit_distance(pairs, max_edits)
         .where("edits >= 0")
