@@ -6,7 +6,11 @@ class TillwatchError(Exception):
 
 
 class InputError(TillwatchError, ValueError):
-    """An input is missing, empty, too large for its role, or lacks a required column."""
+    """An input or a setting cannot be used."""
+
+
+class MissingInputError(InputError):
+    """An input, or a column that is required of it, is absent."""
 
 
 class ModelError(TillwatchError):

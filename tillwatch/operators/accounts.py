@@ -9,7 +9,7 @@ from tillwatch.functions.times import (
     purchase_time,
     whole_days_between,
 )
-from tillwatch.operators.core.frames import require_columns
+from tillwatch.operators.core.frames import collect_if_within, has_columns, require_columns
 from tillwatch.operators.geodesy import ACCOUNT_HOME, MERCHANT, ROW_HOME, with_distance
 from tillwatch.settings import RuleSettings
 
@@ -30,6 +30,14 @@ def account_facts(accounts: DataFrame) -> DataFrame:
     )
 
 
+def with_sole_account(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One holder's file needs no `account_id`: given a single account, all rows are that one's."""
+    if has_columns(transactions, "account_id"):
+        return transactions
+    sole = collect_if_within(account_facts(accounts).select("account_id"), 1)
+    return transactions.withColumn("account_id", F.lit(sole[0][0])) if sole else transactions
+
+
 def with_home_distance(transactions: DataFrame, accounts: DataFrame, name: str) -> DataFrame:
     """Add the km from the home on record to the merchant, null if either is not known."""
     homes = account_facts(accounts).select("account_id", *ACCOUNT_HOME)

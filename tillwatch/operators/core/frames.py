@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwatch.errors import InputError
+from tillwatch.errors import MissingInputError
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], name: str) -> None:
     """Stop unless the input called `name` has all the columns."""
     missing = [column for column in columns if column not in rows.columns]
     if missing:
-        raise InputError(f"{name}: missing required column(s) {', '.join(missing)}")
+        raise MissingInputError(f"{name}: missing required column(s) {', '.join(missing)}")
 
 
 def has_columns(rows: DataFrame, *columns: str) -> bool:
@@ -64,14 +64,6 @@ def collect_if_within(rows: DataFrame, limit: int) -> list[Row] | None:
     return fetched if len(fetched) <= limit else None
 
 
-def collect_within(rows: DataFrame, limit: int, name: str) -> list[Row]:
-    """All rows of a table that has to be small for its role; stop if it is not."""
-    fetched = collect_if_within(rows, limit)
-    if fetched is None:
-        raise InputError(f"{name}: more than {limit:,} rows")
-    return fetched
-
-
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters must not recompute.
 

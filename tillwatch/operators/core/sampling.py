@@ -4,21 +4,22 @@ All randomness is a hash of the rows' content and a seed. A sample therefore doe
 how its input is ordered or split, and a task that runs again draws the same rows.
 """
 
-import math
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.core.frames import collect_within, local_frame, task_count
+from tillwatch.operators.core.frames import task_count
+from tillwatch.operators.core.joins import join_measured
 from tillwatch.operators.core.ordering import order_within
 from tillwatch.operators.core.ranking import top_per_group
+from tillwatch.session import checkpointed
 
 RANDOM_KEY = "_random"
 COPIES_PER_TASK = 8192
-BUCKETS = 4096
+BUCKETS = 2**18
 
 
 def uniform(*parts: Column | str) -> Column:
@@ -31,7 +32,7 @@ def oversampled(wanted: int) -> float:
 
     By the Chernoff bound it falls short with a probability below 1e-30.
     """
-    return wanted + 12 * math.sqrt(wanted) + 144
+    return wanted + 12 * wanted**0.5 + 144
 
 
 def with_random_key(rows: DataFrame, seed: int) -> DataFrame:
@@ -40,27 +41,51 @@ def with_random_key(rows: DataFrame, seed: int) -> DataFrame:
     return _numbered_copies(rows).select(*rows.columns, key.alias(RANDOM_KEY))
 
 
-def sample_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    """Exactly `size` rows without replacement, or all if there are fewer.
+def rows_at_positions(rows: DataFrame, positions: np.ndarray) -> DataFrame:
+    """The row at each of some positions, with the position's index in the list as `draw`.
 
-    The rows are counted in buckets, and lots drawn among all rows give each bucket its quota.
-    Only the buckets that got one are shuffled, which for a small sample are few.
+    Rows stand in the order of their hash bucket, then of their content. The sizes of the buckets
+    tell which of them hold a wanted row, and only those are shuffled, with copies counted first.
     """
-    bucketed = rows.withColumn("_bucket", F.pmod(F.hash(*rows.columns), F.lit(BUCKETS)))
-    sizes = dict(bucketed.groupBy("_bucket").count().collect())
-    ends = np.cumsum([sizes.get(bucket, 0) for bucket in range(BUCKETS)])
-    lots = np.random.default_rng(seed).choice(ends[-1], min(size, ends[-1]), replace=False)
-    quotas = Counter(np.searchsorted(ends, lots, "right").tolist())
-    return _draw_quotas(bucketed, "_bucket", sizes, quotas, seed).select(*rows.columns)
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*rows.columns), F.lit(BUCKETS)))
+    counted = bucketed.groupBy("_bucket").count().toArrow()
+    sizes = np.zeros(BUCKETS, np.int64)
+    sizes[counted["_bucket"].to_numpy()] = counted["count"].to_numpy()
+    ends = np.cumsum(sizes)
+    bucket = np.searchsorted(ends, positions, "right")
+    place, draw = positions - (ends - sizes)[bucket], np.arange(len(positions))
+    listed = pa.table({"_bucket": bucket, "_place": place, "draw": draw})
+    wanted = rows.sparkSession.createDataFrame(listed)
+
+    end = F.sum("_copies").over(Window.partitionBy("_bucket").orderBy(*rows.columns))
+    spans = _counted(join_measured(bucketed, wanted.select("_bucket"), ["_bucket"], "left_semi"))
+    return (
+        spans.withColumn("_end", end)
+        .join(wanted, "_bucket")
+        .where("_place >= _end - _copies AND _place < _end")
+        .select(*rows.columns, "draw")
+    )
+
+
+def sample_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """Exactly `size` rows without replacement, or all if there are fewer."""
+    count = rows.count()
+    lots = np.random.default_rng(seed).choice(count, min(size, count), replace=False)
+    return rows_at_positions(rows, lots).select(*rows.columns)
 
 
 def sample_strata(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """Exactly `size` rows for each of the few values of a column, or all if it has fewer.
+    """Exactly `size` rows for each value of a column, or all if it has fewer.
 
-    `stratum_rows` gives the number of rows that each was drawn from.
+    `stratum_rows` gives the number of rows that each was drawn from. A random filter first keeps
+    just enough of them.
     """
-    sizes = dict(collect_within(rows.groupBy(key).count(), BUCKETS, f"values of {key}"))
-    return _draw_quotas(rows, key, sizes, dict.fromkeys(sizes, size), seed)
+    stratum = F.struct(key).alias("_stratum")
+    sizes = checkpointed(rows.groupBy(stratum).agg(F.count("*").alias("stratum_rows")))
+    keyed = join_measured(with_random_key(rows, seed).select("*", stratum), sizes, ["_stratum"])
+    candidates = keyed.where(F.col(RANDOM_KEY) * F.col("stratum_rows") < oversampled(size))
+    drawn = top_per_group(candidates, [key], [RANDOM_KEY], size)
+    return drawn.select(*rows.columns, "stratum_rows")
 
 
 def sample_with_replacement(rows: DataFrame, size: int, seed: int) -> DataFrame:
@@ -82,22 +107,6 @@ def in_repeatable_order(rows: DataFrame, partitions: int, order: Sequence[Column
     return _unfolded(bundles.sortWithinPartitions(*order, place)).select(*rows.columns)
 
 
-def _draw_quotas(
-    rows: DataFrame, key: str, sizes: Mapping[object, int], quotas: Mapping[object, int], seed: int
-) -> DataFrame:
-    """Its quota of rows for each value of `key`; a random filter first keeps just enough."""
-    plan = local_frame(
-        rows.sparkSession,
-        [(value, sizes[value], quota, oversampled(quota)) for value, quota in quotas.items()],
-        f"_key {dict(rows.dtypes)[key]}, stratum_rows bigint, _quota bigint, _enough double",
-    )
-    planned = rows.join(F.broadcast(plan), F.col(key).eqNullSafe(F.col("_key")))
-    passes = F.col(RANDOM_KEY) * F.col("stratum_rows") < F.col("_enough")
-    candidates = with_random_key(planned.drop("_key"), seed).where(passes)
-    drawn = top_per_group(candidates, [key], [RANDOM_KEY], max(quotas.values(), default=0))
-    return drawn.where(F.col("place") <= F.col("_quota")).select(*rows.columns, "stratum_rows")
-
-
 def _numbered_copies(rows: DataFrame) -> DataFrame:
     """Number identical rows from 1 as `_copy`; a mass of copies is unfolded by many tasks."""
     counted, is_mass = _counted(rows), F.col("_copies") > COPIES_PER_TASK

@@ -1,7 +1,8 @@
 """Small files and folder listings, on any file system that Spark can reach."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,12 @@ def list_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (entry.getPath().toString() for entry in reversed(_matching(spark, pattern)))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def is_local(spark: SparkSession, path: str) -> bool:
     """Whether the path lies on a disk of the operating system."""
     return _locate(spark, path)[0].getUri().getScheme() == "file"
@@ -43,12 +50,13 @@ def change_suffix(spark: SparkSession, pattern: str, old: str, new: str) -> None
             raise OSError(f"cannot rename {path}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new file; fail if it exists."""
+def write_text(spark: SparkSession, path: str, text: str | Iterable[str]) -> None:
+    """Write a new file, at once or piece by piece; fail if it exists."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        for pieces in batched([text] if isinstance(text, str) else text, 10_000):
+            stream.write("".join(pieces).encode())
     finally:
         stream.close()
 
@@ -58,6 +66,25 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_text(spark, path, json.dumps(document, indent=2, ensure_ascii=False, default=str) + "\n")
 
 
+def nested_json(entries: Iterable[tuple[Sequence[str], Any]]) -> Iterator[str]:
+    """Nested objects as pieces of JSON text, from paths and values that come grouped by path."""
+    inside: list[str] = []
+    comma = ""
+    yield "{"
+    for (*parents, name), value in entries:
+        while inside != parents[: len(inside)]:
+            yield f"\n{'  ' * len(inside)}}}"
+            inside.pop()
+        for key in parents[len(inside) :]:
+            inside.append(key)
+            yield f"{comma}\n{'  ' * len(inside)}{json.dumps(key)}: {{"
+            comma = ""
+        member = json.dumps({name: value}, ensure_ascii=False)[1:-1]
+        yield f"{comma}\n{'  ' * (len(inside) + 1)}{member}"
+        comma = ","
+    yield "".join(f"\n{'  ' * depth}}}" for depth in range(len(inside), -1, -1)) + "\n"
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
     file_system, location = _locate(spark, path)

@@ -11,12 +11,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.core.frames import collect_within
 from tillwatch.sources.files import exists, read_json, write_json
 from tillwatch.sources.versions import current_version, new_version
 
-MAX_REPORT_ROWS = 200_000
-
 # Quotes are doubled inside quoted fields, and blanks around a field belong to it.
 CSV_DIALECT = {
     "header": True,
@@ -43,6 +40,11 @@ class Output:
         """The folder of the saved model."""
         return f"{self.path}/model"
 
+    @property
+    def report_path(self) -> str:
+        """The file of the JSON report."""
+        return f"{self.path}/report.json"
+
     def has_table(self, name: str = "table") -> bool:
         """Whether a table of that name was stored."""
         return exists(self.spark, f"{self.path}/{name}")
@@ -53,7 +55,7 @@ class Output:
 
     def report(self) -> Any:
         """Read the report."""
-        return read_json(self.spark, f"{self.path}/report.json")
+        return read_json(self.spark, self.report_path)
 
     def write_table(self, rows: DataFrame, name: str = "table") -> DataFrame:
         """Store a table as Parquet and return the stored rows, which need no computing again."""
@@ -69,7 +71,7 @@ class Output:
 
     def write_report(self, report: Any) -> None:
         """Store the report as one JSON file."""
-        write_json(self.spark, f"{self.path}/report.json", report)
+        write_json(self.spark, self.report_path, report)
 
 
 @contextmanager
@@ -86,8 +88,8 @@ def current_output(spark: SparkSession, folder: str) -> Output | None:
 
 
 def as_records(rows: DataFrame) -> list[dict]:
-    """The rows of a summary for a report. One too large for a single document stops the job."""
-    return [row.asDict() for row in collect_within(rows, MAX_REPORT_ROWS, "report")]
+    """The rows of a summary whose size is fixed, such as a top five, for a report."""
+    return [row.asDict() for row in rows.collect()]
 
 
 def _fixed_point(name: str, decimals: int) -> Column:
