@@ -12,11 +12,10 @@ from tillwatch.models.account_anomaly import (
     score_by_account_models,
 )
 from tillwatch.models.account_classifier import (
-    large_account_path,
+    load_account_classifiers,
     saved_probabilities,
     train_account_classifiers,
 )
-from tillwatch.models.classifier import FraudClassifier
 from tillwatch.models.features import FEATURES, with_features
 from tillwatch.queries import models
 from tillwatch.settings import ClassifierSettings
@@ -84,14 +83,46 @@ def test_each_account_learns_from_its_own_labels(spark, rows, folder):
     assert all(
         classes == 2 and predicted == label for label, classes, predicted, _ in results.values()
     )
-    assert FraudClassifier.load(spark, large_account_path(folder, "fleet")).forest.getNumTrees == 20
+    assert by_key(load_account_classifiers(spark, folder), "trees", "account_id")["fleet"] == 20
 
-    saved = spark.read.parquet(f"{folder}/ordinary").where("account_id = 'thrifty'").first()
+    saved = load_account_classifiers(spark, folder).where("account_id = 'thrifty'").first()
     point = with_features(purchases(spark, rows[:1]), accounts).first()[FEATURES]
     again = saved_probabilities(saved.asDict(), np.array([point], float), np.array(["food"]))
     assert again.tolist() == [results["thrifty-0"][-1]]
 
 
+@pytest.fixture(scope="module")
+def varied(spark, rows):
+    """Accounts with noisy labels, gaps, copies and several categories, besides the odd ones."""
+    draw = np.random.default_rng(3)
+    noisy = [
+        purchase(str(n), account_id=f"a{n % 7 // 3}", amt=round(draw.lognormal(3, 1), 2))
+        | {"merch_lat": draw.normal(40, 1), "merch_long": [draw.normal(-100, 1), NAN][n % 9 == 0]}
+        | {"category": ["food", "fuel", None][n % 3], "is_fraud": draw.choice([0, 0, 0, 1, None])}
+        for n in range(900)
+    ]
+    return purchases(spark, [*noisy, *noisy[:1] * 200, *rows[-204:]])
+
+
+def test_an_anomaly_model_is_the_same_in_one_task_and_in_many(varied, folder):
+    whole, dealt = (
+        fit_account_anomaly_models(varied, f"{folder}/{size}", task_rows=size) for size in (999, 90)
+    )
+    assert_same_rows(dealt, whole)
+
+
+def test_a_classifier_is_the_same_in_one_task_and_in_many(spark, varied, folder):
+    settings = ClassifierSettings(trees=12, max_depth=5)
+    whole, dealt = (
+        train_account_classifiers(varied, None, f"{folder}/{size}", settings, size)
+        for size in (999, 90)
+    )
+    assert whole.select("fraud_probability").distinct().count() > 500
+    assert_same_rows(dealt, whole, tolerance=0)
+    saved = (load_account_classifiers(spark, f"{folder}/{size}") for size in (999, 90))
+    assert_same_rows(*saved, tolerance=0)
+
+
 def test_personal_models_find_fraud_in_the_standard_tables(spark, larger_data_dir):
     anomalies = models.per_account_anomaly_models(spark, larger_data_dir).toPandas()
     rates = anomalies.groupby("is_fraud")["anomaly"].mean()

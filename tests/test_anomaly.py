@@ -8,9 +8,11 @@ from tests.brute_force import isolation_scores
 from tests.comparing import assert_same_rows
 from tests.making import INF, NAN, by_key, purchase, purchases
 from tillwatch.errors import InputError
-from tillwatch.models.anomaly import fit_anomaly_model, score_anomalies
+from tillwatch.models.anomaly import draw_positions, fit_anomaly_model, score_anomalies
+from tillwatch.operators.core.sampling import rows_at_positions
 from tillwatch.plans.detection import run_anomaly_detection
 from tillwatch.queries import features, models
+from tillwatch.settings import AnomalySettings
 from tillwatch.sources.files import write_text
 from tillwatch.sources.outputs import publish
 
@@ -77,6 +79,18 @@ def test_scores_agree_with_a_forest_grown_node_by_node(spark):
     assert found["anomaly_score"].std() == pytest.approx(raw.std(), rel=0.1)
 
 
+def test_every_tree_draws_from_all_rows_on_its_own(spark):
+    """A third of the rows are copies of one, and must be drawn a third of the time."""
+    size, positions = 300_000, draw_positions(300_000, AnomalySettings())
+    assert [len(set(tree)) for tree in positions] == [256] * 100
+    rows = spark.range(size).select(F.least("id", F.lit(200_000)).alias("value"))
+    drawn = rows_at_positions(rows, positions.ravel()).toPandas()
+    assert sorted(drawn["draw"]) == list(range(25_600))
+    assert (drawn["value"] == 200_000).mean() == pytest.approx(1 / 3, abs=0.01)
+    independent = 200_000 * (1 - (1 - 256 / size) ** 100)
+    assert drawn["value"].nunique() == pytest.approx(independent, rel=0.02)
+
+
 def test_a_small_input_has_one_anomaly_and_a_lone_row_none(spark, rows):
     scored = fit_and_score(purchases(spark, rows[:10] + rows[-1:]).select("trans_num", "amt"))
     assert list(by_key(scored.where("anomaly = 1"), "anomaly")) == ["outlier"]

@@ -48,7 +48,7 @@ def test_identical_rows_are_never_split(random):
 def test_decision_trees_learn_a_rule_that_holds_on_unseen_rows(random):
     points = np.column_stack([random.normal(size=(2000, 4)), np.zeros(2000)])
     labels = ((points[:, 0] > 0.5) & (points[:, 1] < -0.5)).astype(int)
-    forest = grow_decision_trees(points[:1000], labels[:1000], 50, 4, random)
+    forest = grow_decision_trees(points[:1000], labels[:1000], np.arange(1000), 50, 4, seed=1)
     probabilities = forest.predict(points[1000:])
     assert roc_area(labels[1000:], probabilities) > 0.98
     assert 0 <= probabilities.min() <= probabilities.max() <= 1
@@ -56,7 +56,7 @@ def test_decision_trees_learn_a_rule_that_holds_on_unseen_rows(random):
     assert 4 not in forest.feature
 
 
-def test_a_rare_class_weighs_as_much_as_the_common_one(random):
+def test_a_rare_class_weighs_as_much_as_the_common_one():
     labels = np.array([1] * 40 + [0] * 960)
-    forest = grow_decision_trees(np.zeros((1000, 2)), labels, 100, 10, random)
+    forest = grow_decision_trees(np.zeros((1000, 2)), labels, np.arange(1000), 100, 10, seed=1)
     assert forest.predict(np.zeros((1, 2))) == pytest.approx([0.5], abs=0.03)

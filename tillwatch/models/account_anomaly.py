@@ -2,10 +2,10 @@
 
 An account of ordinary size is fitted and scored inside one task. A large account never is: Spark
 aggregates its medians, moments and score offset from all its rows, only the rows that its trees
-are grown on come together, and it is scored in pieces.
+have drawn come together, and it is scored in pieces. Both ways draw the same positions among the
+rows in the order of their features, so they give the same model.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -18,11 +18,23 @@ from tillwatch.models.anomaly import (
     MODEL_FIELDS,
     RAW_SCORE,
     AnomalyModel,
+    draw_positions,
     isolate,
     usable_features,
     with_verdict,
 )
-from tillwatch.models.per_account import IDENTITY, TASK_ROWS, Account, fit_in_tasks, split_by_size
+from tillwatch.models.per_account import (
+    IDENTITY,
+    TASK_ROWS,
+    Account,
+    account_medians,
+    as_points,
+    fit_in_tasks,
+    in_pieces,
+    load_models,
+    score_in_pieces,
+    split_by_size,
+)
 from tillwatch.models.projection import (
     Moments,
     Projection,
@@ -34,17 +46,15 @@ from tillwatch.operators.core.frames import (
     arrow_schema,
     cogrouped,
     existing_columns,
+    grouped,
     named,
-    union_all,
 )
 from tillwatch.operators.core.joins import join_summary
-from tillwatch.operators.core.quantiles import group_medians, ranked_values, value_at
-from tillwatch.operators.core.sampling import RANDOM_KEY, oversampled, with_random_key
+from tillwatch.operators.core.ordering import order_within
+from tillwatch.operators.core.quantiles import ranked_values, value_at
 from tillwatch.session import checkpointed
 from tillwatch.settings import AnomalySettings
 
-ACCOUNT_MODEL_FIELDS = f"account_id string, {MODEL_FIELDS}"
-
 
 def fit_account_anomaly_models(
     transactions: DataFrame,
@@ -59,17 +69,15 @@ def fit_account_anomaly_models(
 
     fit = partial(_fit_in_task, settings=settings)
     fitted = fit_in_tasks(ordinary, features, fit, MODEL_FIELDS, f"{model_path}/ordinary")
-    raw = fitted.select(*IDENTITY, F.col("score").alias(RAW_SCORE), "score_offset")
+    raw = fitted.select(*IDENTITY, "score", "score_offset")
     if large is not None:
-        path = f"{model_path}/large"
-        raw = raw.unionByName(_fit_large(large, features, path, settings, task_rows))
-    return with_verdict(raw, F.col("score_offset")).drop("score_offset")
+        raw = raw.unionByName(_fit_large(large, features, f"{model_path}/large", settings))
+    return _judged(raw)
 
 
 def load_account_anomaly_models(spark: SparkSession, model_path: str) -> DataFrame:
     """One row per account, each of which `AnomalyModel.from_record` can read."""
-    reader = spark.read.schema(ACCOUNT_MODEL_FIELDS).option("recursiveFileLookup", True)
-    return reader.parquet(model_path)
+    return load_models(spark, model_path, MODEL_FIELDS)
 
 
 def score_by_account_models(
@@ -85,107 +93,92 @@ def score_by_account_models(
     features = usable_features(transactions, settings)
     keep = existing_columns(transactions, [*IDENTITY, "received_at"])
     rows = transactions.select(*keep, *named({name: finite(name) for name in features}))
-    sizes = rows.groupBy("account_id").agg(F.count("*").alias("rows"))
-    offsets = models.select("account_id", "score_offset")
-    modelled = sizes.join(offsets, "account_id", "left_semi")
-    keyed = with_random_key(rows, settings.seed)
-    sized = checkpointed(join_summary(keyed, modelled, ["account_id"], "left"))
+    dealt = in_pieces(rows, checkpointed(rows.groupBy("account_id").count()), task_rows)
+    raw = score_in_pieces(dealt, models, _score_piece, keep)
+    scored = _judged(raw.join(models.select("account_id", "score_offset"), "account_id", "left"))
+    unowned = rows.where(F.col("account_id").isNull()).select(*keep)
+    return unowned.unionByName(scored, allowMissingColumns=True)
+
+
+def _judged(raw: DataFrame) -> DataFrame:
+    scored = with_verdict(raw.withColumnRenamed("score", RAW_SCORE), F.col("score_offset"))
+    return scored.drop("score_offset")
 
-    has_model, needed = F.col("rows").isNotNull(), models.join(sizes, "account_id")
-    raw = _score_in_pieces(sized.where(has_model), needed, features, keep, task_rows)
-    scored = with_verdict(raw.join(offsets, "account_id"), F.col("score_offset"))
-    return union_all([sized.where(~has_model).select(*keep), scored.drop("score_offset")])
+
+def _score_piece(record: dict, piece: pa.Table) -> np.ndarray:
+    points = as_points(piece, record["features"])
+    gapless = np.where(np.isnan(points), record["medians"], points)
+    return AnomalyModel.from_record(record).raw_scores(gapless)
 
 
 def _fit_in_task(account: Account, settings: AnomalySettings) -> tuple[dict, np.ndarray]:
-    moments = Moments.of_array(account.points, list(account.medians.values()))
-    model = _grown(account.points, list(account.medians), moments, settings)
+    ordered = account.points[np.lexsort(account.points.T[::-1])]
+    moments = Moments.of_array(ordered, list(account.medians.values()))
+    drawn = draw_positions(len(ordered), settings)
+    model = _grown(ordered, drawn, list(account.medians), moments, settings)
     raw = model.raw_scores(account.points)
     offset = float(np.quantile(raw, settings.contamination_for(len(raw))))
     return model._replace(offset=offset).to_record(), raw
 
 
 def _grown(
-    points: np.ndarray, features: list[str], moments: Moments, settings: AnomalySettings
+    points: np.ndarray,
+    drawn: np.ndarray,
+    features: list[str],
+    moments: Moments,
+    settings: AnomalySettings,
 ) -> AnomalyModel:
-    """A model, as yet without offset, whose trees each draw their sample from `points`."""
-    random = np.random.default_rng(settings.seed)
+    """A model, as yet without offset, with one tree for each row of positions in `drawn`."""
     projection = Projection.from_moments(moments, settings.max_components)
-    drawn = np.tile(np.arange(len(points)), (settings.trees, 1))
-    if len(points) > settings.rows_per_tree:
-        drawn = random.permuted(drawn, axis=1)[:, : settings.rows_per_tree]
-    forest = isolate(projection.apply(points)[drawn], random)
+    forest = isolate(projection.apply(points)[drawn], np.random.default_rng(settings.seed))
     return AnomalyModel(dict(zip(features, moments.medians, strict=True)), projection, forest)
 
 
 def _fit_large(
-    rows: DataFrame, features: list[str], path: str, settings: AnomalySettings, task_rows: int
+    rows: DataFrame, features: list[str], path: str, settings: AnomalySettings
 ) -> DataFrame:
-    """Write the models to `path`; return each row's raw score and its account's offset."""
+    """Write the models to `path`; return each row's raw `score` and its account's offset."""
     medians = {name: F.col("medians")[index] for index, name in enumerate(features)}
-    keyed = with_random_key(rows, settings.seed)
-    sized = join_summary(keyed, _sizes_and_medians(rows, features), ["account_id"])
-    sized = checkpointed(sized.withColumns(filled(medians)))
-    moments = (
-        sized.withColumns(centred_features(medians))
-        .groupBy("account_id", "rows", "medians")
-        .agg(*moment_aggregates(features))
+    gapless = join_summary(rows, account_medians(rows, features), ["account_id"])
+    gapless = checkpointed(gapless.select("account_id", "medians", *named(filled(medians))))
+    moments = checkpointed(
+        gapless.withColumns(centred_features(medians))
+        .groupBy("account_id", "medians")
+        .agg(F.count("*").alias("rows"), *moment_aggregates(features))
     )
-    models = checkpointed(_grow_from_pools(sized, moments, features, settings))
-    raw = checkpointed(_score_in_pieces(sized, models, features, IDENTITY, task_rows))
+    models = checkpointed(_grow_from_draws(gapless.drop("medians"), moments, features, settings))
+    raw = checkpointed(score_in_pieces(rows, models, _score_piece, IDENTITY))
 
     total = F.col("total")
     share = F.when(total < settings.small_input_rows, 1 / total).otherwise(settings.contamination)
-    ranked = ranked_values(raw, ["account_id"], RAW_SCORE)
+    ranked = ranked_values(raw, ["account_id"], "score")
     offsets = ranked.groupBy("account_id").agg(value_at(share * (total - 1)).alias("score_offset"))
-    models.drop("rows", "score_offset").join(offsets, "account_id").write.parquet(path)
+    models.drop("score_offset").join(offsets, "account_id").write.parquet(path)
     saved = rows.sparkSession.read.parquet(path)
     return raw.join(saved.select("account_id", "score_offset"), "account_id")
 
 
-def _sizes_and_medians(rows: DataFrame, features: list[str]) -> DataFrame:
-    return (
-        rows.groupBy("account_id")
-        .agg(F.count("*").alias("rows"))
-        .join(group_medians(rows, "account_id", features), "account_id", "left")
-        .select("account_id", "rows", F.array(*map(F.zeroifnull, features)).alias("medians"))
-    )
-
-
-def _grow_from_pools(
-    sized: DataFrame, moments: DataFrame, features: list[str], settings: AnomalySettings
+def _grow_from_draws(
+    gapless: DataFrame, moments: DataFrame, features: list[str], settings: AnomalySettings
 ) -> DataFrame:
-    """Grow each forest from a random pool that is just large enough for all its trees."""
-    fields = f"rows bigint, {ACCOUNT_MODEL_FIELDS}"
-    schema, pool_rows = arrow_schema(fields), oversampled(settings.trees * settings.rows_per_tree)
-
-    def grow(pool: pa.Table, summary: pa.Table) -> pa.Table:
-        (account,) = summary.to_pylist()
-        points = np.column_stack(pool.sort_by(RANDOM_KEY).select(features).columns)
+    """Draw each account's positions from its size alone, fetch those rows, and grow its trees."""
+    fields = f"account_id string, {MODEL_FIELDS}"
+    schema = arrow_schema(fields)
+
+    def draw(size: pa.Table) -> pa.Table:
+        positions = np.unique(draw_positions(size["rows"][0].as_py(), settings))
+        owner = pa.repeat(size["account_id"][0], len(positions))
+        return pa.table({"account_id": owner, "position": positions})
+
+    def grow(fetched: pa.Table, summary: pa.Table) -> pa.Table:
+        (account,), fetched = summary.to_pylist(), fetched.sort_by("position")
+        drawn = np.searchsorted(fetched["position"], draw_positions(account["rows"], settings))
         own = Moments(*(account[field] for field in Moments._fields))
-        model = _grown(points, features, own, settings)
+        model = _grown(as_points(fetched, features), drawn, features, own, settings)
         return pa.Table.from_pylist([account | model.to_record()], schema)
 
-    pools = sized.where(F.col(RANDOM_KEY) * F.col("rows") < pool_rows)
-    return cogrouped(pools, moments, ["account_id"]).applyInArrow(grow, fields)
-
-
-def _score_in_pieces(
-    sized: DataFrame, models: DataFrame, features: list[str], keep: Sequence[str], task_rows: int
-) -> DataFrame:
-    """Deal each account's rows into pieces at random, and give each piece a copy of the model.
-
-    Both tables have the account's number of `rows`. The result has `keep` and the raw score.
-    """
-
-    def score(piece: pa.Table, saved: pa.Table) -> pa.Table:
-        model = AnomalyModel.from_record(saved.to_pylist()[0])
-        filled_up = [piece[name].fill_null(median) for name, median in model.medians.items()]
-        raw = model.raw_scores(np.column_stack(filled_up))
-        return piece.select(keep).append_column(RAW_SCORE, pa.array(raw))
-
-    pieces = F.ceil(F.col("rows") / task_rows)
-    dealt = sized.select(*keep, *features, F.floor(F.col(RANDOM_KEY) * pieces).alias("piece"))
-    copies = models.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    schema = sized.select(*keep).schema.add(RAW_SCORE, "double")
-    return cogrouped(dealt, copies, ["account_id", "piece"]).applyInArrow(score, schema)
+    sizes = grouped(moments.select("account_id", "rows"), ["account_id"])
+    wanted = sizes.applyInArrow(draw, "account_id string, position bigint")
+    numbered = order_within(gapless, ["account_id"], features).with_position("position", first=0)
+    fetched = numbered.rows().join(wanted, ["account_id", "position"])
+    return cogrouped(fetched, moments, ["account_id"]).applyInArrow(grow, fields)

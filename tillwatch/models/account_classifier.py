@@ -1,30 +1,38 @@
 """A personal fraud classifier for every account, trained on its own labelled history.
 
-An account of ordinary size is trained and scored inside one task. A large account gets a forest
-from Spark ML, trained across the cluster on all its labelled rows.
+An account of ordinary size is trained and scored inside one task, and the larger ones together
+across the cluster. Either way it gets the very same forest.
 """
 
-import hashlib
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numeric import indicator, is_labelled
-from tillwatch.models.classifier import train_classifier
+from tillwatch.functions.numeric import indicator
+from tillwatch.models.account_forests import (
+    MODEL_FIELDS,
+    ROW_KEY,
+    constant_forest,
+    encoded,
+    train_large_accounts,
+)
 from tillwatch.models.decision_trees import grow_decision_trees
 from tillwatch.models.features import FEATURES, category_of, feature_names, prepared
-from tillwatch.models.forest import FOREST_FIELDS, LEAF, Forest
-from tillwatch.models.per_account import IDENTITY, TASK_ROWS, Account, fit_in_tasks, split_by_size
-from tillwatch.operators.core.ordering import in_even_ranges
-from tillwatch.session import map_concurrently, new_work_folder
-from tillwatch.settings import ClassifierSettings
-
-MODEL_FIELDS = (
-    "classes int, features array<string>, medians array<double>, categories array<string>, "
-    + FOREST_FIELDS
+from tillwatch.models.forest import Forest
+from tillwatch.models.per_account import (
+    IDENTITY,
+    TASK_ROWS,
+    Account,
+    as_points,
+    fit_in_tasks,
+    load_models,
+    score_in_pieces,
+    split_by_size,
 )
+from tillwatch.settings import ClassifierSettings
 
 
 def train_account_classifiers(
@@ -37,15 +45,21 @@ def train_account_classifiers(
     """Save each account's classifier under `model_path`, and return its transactions' scores.
 
     `classes` counts the labels that the account has. With none its results are null; with one
-    they equal that label.
+    they equal that label. Copies of a transaction enter and leave a tree's sample together.
     """
-    ordinary, large = split_by_size(prepared(transactions, accounts, *IDENTITY), task_rows)
-    flat = ordinary.select(*IDENTITY, category_of(ordinary).alias("category"), f"{FEATURES}.*")
-    train, path = partial(_train_in_task, settings=settings), f"{model_path}/ordinary"
-    fitted = fit_in_tasks(flat, feature_names(ordinary), train, MODEL_FIELDS, path)
+    featured = prepared(transactions, accounts, *IDENTITY)
+    features, category = feature_names(featured), category_of(featured).alias("category")
+    flat = featured.select(*IDENTITY, category, f"{FEATURES}.*")
+    ordinary, large = split_by_size(flat.withColumn(ROW_KEY, F.xxhash64("trans_num")), task_rows)
+
+    train = partial(_train_in_task, settings=settings)
+    fitted = fit_in_tasks(ordinary, features, train, MODEL_FIELDS, f"{model_path}/ordinary")
     scores = fitted.select(*IDENTITY, "classes", "score")
     if large is not None:
-        scores = scores.unionByName(_train_large(large, model_path, settings))
+        train_large_accounts(large, features, settings).write.parquet(f"{model_path}/large")
+        models = load_account_classifiers(large.sparkSession, f"{model_path}/large")
+        scored = score_in_pieces(large, models, _score_piece, IDENTITY)
+        scores = scores.unionByName(scored.join(models["account_id", "classes"], "account_id"))
     score = F.col("score")
     verdict = F.when(score.isNotNull(), indicator(score > settings.fraud_above))
     return scores.select(
@@ -53,69 +67,38 @@ def train_account_classifiers(
     )
 
 
+def load_account_classifiers(spark: SparkSession, model_path: str) -> DataFrame:
+    """One row per account, each of which `saved_probabilities` can apply."""
+    return load_models(spark, model_path, MODEL_FIELDS)
+
+
 def saved_probabilities(model: dict, points: np.ndarray, category: np.ndarray) -> np.ndarray:
-    """Apply a row of the table `ordinary` under the model path; NaN if it had no labels."""
+    """Apply an account's saved classifier; NaN if it had no labels."""
     if not model["classes"]:
         return np.full(len(points), np.nan)
-    return Forest.from_record(model).predict(_encoded(model, points, category))
-
+    return Forest.from_record(model).predict(encoded(model, points, category))
 
-def large_account_path(model_path: str, account_id: str) -> str:
-    """Where `FraudClassifier.load` finds the classifier of a large account."""
-    return f"{model_path}/large/{_digest(account_id)}"
 
-
-def _digest(account_id: str) -> str:
-    """A folder name for an account, whatever characters its id holds."""
-    return hashlib.sha256(account_id.encode()).hexdigest()
+def _score_piece(model: dict, piece: pa.Table) -> np.ndarray:
+    points = as_points(piece, model["features"])
+    return saved_probabilities(model, points, piece["category"].to_numpy())
 
 
 def _train_in_task(account: Account, settings: ClassifierSettings) -> tuple[dict, np.ndarray]:
-    labels, category = (account.rows[name].to_numpy() for name in ("is_fraud", "category"))
+    labels, category, keys = (account.rows[n].to_numpy() for n in ("is_fraud", "category", ROW_KEY))
     labelled = (labels == 0) | (labels == 1)
     classes = np.unique(labels[labelled])
     model = {
         "classes": len(classes),
         "features": list(account.medians),
         "medians": list(account.medians.values()),
-        "categories": sorted(set(category) - {None}) if len(classes) == 2 else [],
+        "categories": sorted(set(category) - {None}),
     }
     if len(classes) == 1:
-        model |= Forest.of_levels([(np.array([LEAF]), classes)]).to_record()
+        model |= constant_forest(*classes).to_record()
     elif len(classes) == 2:
-        examples = _encoded(model, account.points, category)[labelled], labels[labelled].astype(int)
-        random = np.random.default_rng(settings.seed)
-        forest = grow_decision_trees(*examples, settings.trees, settings.max_depth, random)
+        points = encoded(model, account.points, category)
+        examples = points[labelled], labels[labelled].astype(int), keys[labelled]
+        forest = grow_decision_trees(*examples, settings.trees, settings.max_depth, settings.seed)
         model |= forest.to_record()
     return model, saved_probabilities(model, account.points, category)
-
-
-def _encoded(model: dict, points: np.ndarray, category: np.ndarray) -> np.ndarray:
-    gapless = np.where(np.isnan(points), model["medians"], points)
-    return np.column_stack([gapless, *(category == known for known in model["categories"])])
-
-
-def _train_large(featured: DataFrame, model_path: str, settings: ClassifierSettings) -> DataFrame:
-    """Train the large accounts side by side; each saves its scores beside its model.
-
-    The rows are first filed by account, in evenly sized files, so that each training reads
-    nothing but its own, and with as many tasks as its size calls for.
-    """
-    spark = featured.sparkSession
-    filed = new_work_folder(spark, "large-accounts")
-    digested = featured.withColumn("digest", F.sha2("account_id", 256))
-    in_even_ranges(digested, ["digest", "trans_num"]).write.partitionBy("digest").parquet(filed)
-
-    def train(account: Row) -> None:
-        rows = spark.read.parquet(f"{filed}/digest={_digest(account.account_id)}")
-        path, score = large_account_path(model_path, account.account_id), F.lit(None).cast("double")
-        if account.classes:
-            model = train_classifier(rows, settings)
-            model.save(spark, path)
-            rows, score = model.predict(rows), F.col("fraud_probability")
-        results = [F.lit(account.classes).alias("classes"), score.alias("score")]
-        rows.select(*IDENTITY, *results).write.parquet(f"{path}/scores")
-
-    classes = F.count_distinct(F.when(is_labelled(), F.col("is_fraud"))).alias("classes")
-    map_concurrently(spark, train, featured.groupBy("account_id").agg(classes).toLocalIterator())
-    return spark.read.parquet(f"{model_path}/large/*/scores")

@@ -1,6 +1,9 @@
-"""Growing the random forest of one ordinary account inside a task.
+"""The random forest of one account, grown level by level from counts.
 
 Spark ML trains one forest at a time across the cluster, which does not suit millions of small ones.
+Here all chance comes from hashes, of a row's key for the bootstrap and of a node's place for its
+features, and each level is decided by whole-number counts. Counts of parts of the rows add up, so
+the forest is the same whether one task holds the account or many share it.
 """
 
 import math
@@ -8,97 +11,214 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillwatch.models.forest import LEAF, Forest, first_child
+from tillwatch.models.forest import FOREST_FIELDS, LEAF, Forest, first_child
 
-_CANDIDATE_BINS = 32
+MAX_CUTS = 31
+SAPLING_FIELDS = f"first_tree int, {FOREST_FIELDS}, tips array<bigint>"
+
+_BINS = MAX_CUTS + 1
 _DRAWS_AT_ONCE = 50_000
+_FINISHED = -1
+_POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
 
 
-class _Examples(NamedTuple):
-    """Labelled rows. A row's bin of a feature counts that feature's `cuts` below its value."""
+class Examples(NamedTuple):
+    """Labelled rows. A row's bin of a feature counts that feature's cuts below its value."""
 
+    points: np.ndarray
     bins: np.ndarray
     labels: np.ndarray
+    keys: np.ndarray
+
+
+class Sapling(NamedTuple):
+    """Some trees in the making, numbered from `first_tree`, whose last level is leaves for now.
+
+    For each node there, `tips` names the place among all trees, or says that it is finished.
+    """
+
+    first_tree: int
+    forest: Forest
+    tips: np.ndarray
+
+    @classmethod
+    def planted(cls, first_tree: int, trees: int) -> "Sapling":
+        """Bare roots. One that never draws a row stays undecided."""
+        roots = Forest.of_levels([(np.full(trees, LEAF), np.full(trees, 0.5))])
+        return cls(first_tree, roots, (first_tree + np.arange(trees) << 32) + 1)
+
+    @classmethod
+    def from_record(cls, record: dict) -> "Sapling":
+        """Read the `SAPLING_FIELDS` of a table row."""
+        return cls(record["first_tree"], Forest.from_record(record), np.array(record["tips"], int))
+
+    def to_record(self) -> dict:
+        """The sapling as `SAPLING_FIELDS`."""
+        return {"first_tree": self.first_tree, **self.forest.to_record(), "tips": self.tips}
+
+    @property
+    def growing(self) -> np.ndarray:
+        """Which tips may still split."""
+        return self.tips != _FINISHED
+
+
+class _Draws(NamedTuple):
+    """One entry per tree and drawn row: the `node` it has reached, and the `times` it counts."""
+
+    node: np.ndarray
+    row: np.ndarray
+    times: np.ndarray
+
+    def where(self, keep: np.ndarray) -> "_Draws":
+        return _Draws(*(column[keep] for column in self))
+
+
+class Grower(NamedTuple):
+    """What all parts of an account's rows share: each feature's cuts, and the rows per label.
+
+    Both labels weigh the same in total. Each tree sees a Poisson bootstrap sample, each node tries
+    the square root of the features that vary, and a leaf is worth its weighted share of label 1.
+    """
+
     cuts: np.ndarray
+    class_rows: np.ndarray
+    max_depth: int
+    seed: int
+
+    def examples(self, points: np.ndarray, labels: np.ndarray, keys: np.ndarray) -> Examples:
+        """Bin some labelled rows."""
+        bins = [np.searchsorted(*pair) for pair in zip(self.cuts, points.T, strict=True)]
+        return Examples(points, np.column_stack(bins), labels, keys)
+
+    def grow(self, sapling: Sapling, examples: Examples) -> Forest:
+        """Grow bare roots to the end, on all of the account's examples."""
+        draws = self._bootstrap(sapling, examples)
+        while sapling.growing.any():
+            draws = _at_growing_tips(sapling, examples, draws)
+            sapling = self.extended(sapling, self._counts(sapling, examples, draws))
+        return sapling.forest
+
+    def tally(self, sapling: Sapling, examples: Examples) -> np.ndarray:
+        """These examples' part of the counts that decide the next level."""
+        draws = _at_growing_tips(sapling, examples, self._bootstrap(sapling, examples))
+        return self._counts(sapling, examples, draws)
+
+    def cells(self, sapling: Sapling) -> int:
+        """The length of the sapling's tallies."""
+        return _BINS * 2 * int(sapling.growing.sum()) * self._tries
+
+    def extended(self, sapling: Sapling, counts: np.ndarray) -> Sapling:
+        """Split each growing tip where that leaves the least Gini impurity, if any cut parts it."""
+        (first_tree, forest, tips), tried = sapling, self._tried(sapling)
+        left = counts.reshape(_BINS, 2, *tried.shape).cumsum(axis=0)
+        sides = np.stack([left, left[-1] - left]) / self.class_rows[:, None, None]
+        genuine, fraud = sides[:, :, 0], sides[:, :, 1]
+        with np.errstate(invalid="ignore"):
+            fraud_shares = fraud / (genuine + fraud)
+        impurity = (genuine * fraud_shares).sum(axis=0)
+        impurity[np.isnan(impurity)] = np.inf
+        least = impurity.min(axis=0)
+        split = np.flatnonzero(np.isfinite(least.min(axis=1)))
+        choice = least[split].argmin(axis=1)
+        edge = impurity[:, split, choice].argmin(axis=0)
+        children = fraud_shares[:, edge, split, choice].T.ravel()
+
+        tip = np.flatnonzero(sapling.growing)[split]
+        node = len(forest.feature) - len(tips) + tip
+        feature = np.append(forest.feature, np.full(len(children), LEAF, forest.feature.dtype))
+        value = np.append(forest.value, children.astype(forest.value.dtype))
+        feature[node] = tried[split, choice]
+        value[node] = self.cuts[feature[node], edge]
+
+        # The lower half of a tip's name is a 1, followed by one bit for each turn on its path.
+        path = tips[tip] % 2**32
+        names = ((tips[tip] + path)[:, None] + [0, 1]).ravel()
+        may_split = (children > 0) & (children < 1) & (names % 2**32 < 2**self.max_depth)
+        grown = Forest(forest.trees, feature, value)
+        return Sapling(first_tree, grown, np.where(may_split, names, _FINISHED))
+
+    @property
+    def _varies(self) -> np.ndarray:
+        return np.isfinite(self.cuts[:, 0])
+
+    @property
+    def _tries(self) -> int:
+        return max(1, math.ceil(math.sqrt(self._varies.sum())))
+
+    def _tried(self, sapling: Sapling) -> np.ndarray:
+        lots = _uniform(self.seed, sapling.tips[sapling.growing, None], np.arange(len(self.cuts)))
+        return np.argsort(lots - self._varies)[:, : self._tries]
+
+    def _bootstrap(self, sapling: Sapling, examples: Examples) -> _Draws:
+        numbers = sapling.first_tree + np.arange(sapling.forest.trees)
+        lots = _uniform(self.seed, numbers[:, None], examples.keys)
+        times = np.searchsorted(_POISSON_STEPS, lots)
+        node, row = np.nonzero(times)
+        return _Draws(node, row, times[node, row])
+
+    def _counts(self, sapling: Sapling, examples: Examples, draws: _Draws) -> np.ndarray:
+        """The draws by bin, label, growing tip and tried feature."""
+        tried = self._tried(sapling)
+        tips, tries = tried.shape
+        slot = (np.cumsum(sapling.growing) - 1)[draws.node - len(sapling.forest.feature)]
+        bins, labels = examples.bins[draws.row[:, None], tried[slot]], examples.labels[draws.row]
+        cell = ((2 * bins + labels[:, None]) * tips + slot[:, None]) * tries + np.arange(tries)
+        return np.bincount(cell.ravel(), np.repeat(draws.times, tries), self.cells(sapling))
 
 
 def grow_decision_trees(
-    points: np.ndarray, labels: np.ndarray, trees: int, max_depth: int, random: np.random.Generator
+    points: np.ndarray, labels: np.ndarray, keys: np.ndarray, trees: int, max_depth: int, seed: int
 ) -> Forest:
-    """A random forest for labels 0 and 1, which both occur and weigh the same in total.
+    """The forest of rows that one task holds, among which both labels occur.
 
-    Each tree sees a bootstrap sample, and each node tries the square root of the features that
-    vary. A leaf is worth the weighted share of label 1 among its rows. The more rows there are,
-    the fewer trees grow at once, which bounds the memory.
+    The more rows there are, the fewer trees grow at once, which bounds the memory.
     """
-    cuts = np.array([_candidate_cuts(column) for column in points.T])
-    bins = np.column_stack([np.searchsorted(*pair) for pair in zip(cuts, points.T, strict=True)])
-    examples, at_once = _Examples(bins, labels, cuts), max(1, _DRAWS_AT_ONCE // len(labels))
-    sizes = [min(at_once, trees - grown) for grown in range(0, trees, at_once)]
-    return Forest.merged([_grow_together(examples, size, max_depth, random) for size in sizes])
+    cuts = np.array([padded_cuts(_midpoints(column)) for column in points.T])
+    grower = Grower(cuts, np.bincount(labels), max_depth, seed)
+    examples, at_once = grower.examples(points, labels, keys), _DRAWS_AT_ONCE // len(labels)
+    return Forest.merged([grower.grow(part, examples) for part in plant(trees, max(1, at_once))])
 
 
-def _grow_together(
-    examples: _Examples, trees: int, max_depth: int, random: np.random.Generator
-) -> Forest:
-    """Keep one entry per tree and drawn row: the `node` it has reached, its `row` and `weight`."""
-    bins, labels, cuts = examples
-    varies = np.isfinite(cuts[:, 0])
-    tries = max(1, math.ceil(math.sqrt(varies.sum())))
-    draws = random.multinomial(len(labels), np.full(len(labels), 1 / len(labels)), size=trees)
-    node, row = np.nonzero(draws)
-    weight = draws[node, row] / np.bincount(labels)[labels[row]]
-
-    levels = []
-    while len(row):
-        totals = np.bincount(2 * node + labels[row], weight, 2 * node.max() + 2).reshape(-1, 2)
-        feature, edge = np.full(len(totals), LEAF), np.zeros(len(totals), dtype=int)
-        mixed = totals.all(axis=1) & (len(levels) < max_depth)
-        if mixed.any():
-            node, row, weight = _kept(mixed[node], node, row, weight)
-            slot = (np.cumsum(mixed) - 1)[node]
-            tried = np.argsort(random.random((mixed.sum(), len(varies))) - varies)[:, :tries]
-            seen = bins[row[:, None], tried[slot]]
-            choice, edge[mixed] = _best_splits(slot, seen, labels[row], weight)
-            feature[mixed] = np.where(choice == LEAF, LEAF, tried[np.arange(len(tried)), choice])
-        splits = feature != LEAF
-        fraud_share = totals[:, 1] / totals.sum(axis=1)
-        levels.append((feature, np.where(splits, cuts[feature, edge], fraud_share)))
-
-        node, row, weight = _kept(splits[node], node, row, weight)
-        node = first_child(splits)[node] + (bins[row, feature[node]] > edge[node])
-    return Forest.of_levels(levels)
-
-
-def _kept(keep: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
-    return [column[keep] for column in columns]
-
-
-def _candidate_cuts(column: np.ndarray) -> np.ndarray:
-    """Midpoints between neighbouring values, evenly thinned out and padded with infinity."""
-    values = np.unique(column)
-    midpoints = ((values[1:] + values[:-1]) / 2).astype(np.float32)
-    cuts = np.full(_CANDIDATE_BINS - 1, np.inf)
-    if len(midpoints) > len(cuts):
-        midpoints = midpoints[np.linspace(0, len(midpoints) - 1, len(cuts)).astype(int)]
-    cuts[: len(midpoints)] = midpoints
+def plant(trees: int, at_once: int) -> list[Sapling]:
+    """Saplings for so many trees."""
+    return [Sapling.planted(n, min(at_once, trees - n)) for n in range(0, trees, at_once)]
+
+
+def padded_cuts(midpoints: np.ndarray | list[float]) -> np.ndarray:
+    """A feature's ascending cuts in the precision of a forest, filled up with infinity."""
+    cuts = np.full(MAX_CUTS, np.inf)
+    cuts[: len(midpoints)] = np.float32(midpoints)
     return cuts
 
 
-def _best_splits(
-    node: np.ndarray, bins: np.ndarray, label: np.ndarray, weight: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the tried feature and the cut with the least Gini impurity; `LEAF` if none cuts."""
-    nodes, tries = node.max() + 1, bins.shape[1]
-    shape = (_CANDIDATE_BINS, 2, nodes, tries)
-    cell = ((2 * bins + label[:, None]) * nodes + node[:, None]) * tries + np.arange(tries)
-    counts = np.bincount(cell.ravel(), np.repeat(weight, tries), math.prod(shape))
-    left = counts.reshape(shape).cumsum(axis=0)
-    right = left[-1] - left
-    with np.errstate(invalid="ignore"):
-        impurity = sum(side.prod(axis=1) / side.sum(axis=1) for side in (left, right))
-    impurity[np.isnan(impurity)] = np.inf
-    least = impurity.min(axis=0)
-    choice = least.argmin(axis=1)
-    edge = impurity[:, np.arange(nodes), choice].argmin(axis=0)
-    return np.where(np.isfinite(least.min(axis=1)), choice, LEAF), edge
+def _midpoints(column: np.ndarray) -> np.ndarray:
+    """The midpoints between neighbouring distinct values, evenly thinned out."""
+    values = np.unique(column)
+    midpoints = (values[1:] + values[:-1]) / 2
+    if len(midpoints) <= MAX_CUTS:
+        return midpoints
+    return midpoints[np.arange(MAX_CUTS) * (len(midpoints) - 1) // (MAX_CUTS - 1)]
+
+
+def _at_growing_tips(sapling: Sapling, examples: Examples, draws: _Draws) -> _Draws:
+    """Lead draws that stand on one level down to the tips, and drop those that end elsewhere."""
+    forest = sapling.forest
+    splits = forest.feature != LEAF
+    left, alive = forest.trees + first_child(splits), splits.copy()
+    alive[len(alive) - len(sapling.tips) :] = sapling.growing
+    while True:
+        node, row, times = draws = draws.where(alive[draws.node])
+        if not splits[node[:1]].any():
+            return draws
+        goes_right = examples.points[row, forest.feature[node]] > forest.value[node]
+        draws = _Draws(left[node] + goes_right, row, times)
+
+
+def _uniform(seed: int, *parts: np.ndarray) -> np.ndarray:
+    """Numbers in [0, 1) that depend on the parts alone, by the mixing step of SplitMix64."""
+    mixed = np.array([seed]).astype(np.uint64)
+    for part in (np.zeros(1), *parts):
+        mixed = mixed + part.astype(np.uint64)
+        for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            mixed = (mixed ^ mixed >> shift) * multiplier
+    return (mixed >> 11) / 2.0**53

@@ -1,19 +1,21 @@
-"""What the personal models share: telling large accounts apart, and fitting all the others."""
+"""What the personal models share: fitting an account in one task, or dealing it into pieces."""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.core.frames import arrow_schema, grouped
+from tillwatch.operators.core.frames import arrow_schema, cogrouped, grouped
 from tillwatch.operators.core.joins import join_measured
+from tillwatch.operators.core.quantiles import group_medians
 from tillwatch.session import checkpointed
 from tillwatch.settings import PersonalSettings
 
 IDENTITY = ["trans_num", "account_id", "is_fraud"]
+PIECE = ["account_id", "piece"]
 TASK_ROWS = PersonalSettings().task_rows
 
 
@@ -28,24 +30,79 @@ class Account(NamedTuple):
     def of(cls, rows: pa.Table, features: Sequence[str]) -> "Account":
         """Put the rows in a fixed order. A feature without any value becomes a constant 0."""
         rows = rows.sort_by("trans_num")
-        points = np.column_stack([rows[name].to_numpy() for name in features]).astype(float)
+        points = as_points(rows, features)
         known = np.count_nonzero(~np.isnan(points), axis=0)
         ordered, column = np.sort(points, axis=0), np.arange(len(features))
-        middle = (ordered[(known - 1) // 2, column] + ordered[known // 2, column]) / 2
-        medians = np.where(known > 0, middle, 0.0)
+        lower, upper = ordered[(known - 1) // 2, column], ordered[known // 2, column]
+        medians = np.where(known > 0, lower + (upper - lower) / 2, 0.0)
         gapless = np.where(np.isnan(points), medians, points)
         return cls(rows, gapless, dict(zip(features, medians.tolist(), strict=True)))
 
 
+def as_points(rows: pa.Table, features: Sequence[str]) -> np.ndarray:
+    """The features as an array of doubles, with NaN in the gaps."""
+    return np.column_stack([rows[name].to_numpy() for name in features]).astype(float)
+
+
 def split_by_size(rows: DataFrame, task_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of accounts that fit into one task, and those of larger ones if there are any."""
+    """The rows of accounts that fit into one task, and those of any larger ones `in_pieces`."""
     rows = rows.where(F.col("account_id").isNotNull())
-    sizes = rows.groupBy("account_id").count()
-    large = checkpointed(sizes.where(F.col("count") > task_rows).drop("count"))
+    large = checkpointed(rows.groupBy("account_id").count().where(F.col("count") > task_rows))
     if large.isEmpty():
         return rows, None
     ordinary = join_measured(rows, large, ["account_id"], "left_anti")
-    return ordinary, checkpointed(join_measured(rows, large, ["account_id"], "left_semi"))
+    return ordinary, in_pieces(rows, large, task_rows)
+
+
+def in_pieces(rows: DataFrame, sizes: DataFrame, task_rows: int) -> DataFrame:
+    """The rows of the accounts whose `count` is in `sizes`, each in one `piece` of its `pieces`.
+
+    Rows are dealt by where they stand, so even copies spread. The checkpoint pins the deal, on
+    which no result may depend.
+    """
+    pieces = sizes.select("account_id", F.ceil(F.col("count") / task_rows).alias("pieces"))
+    piece = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "pieces")
+    return checkpointed(join_measured(rows, pieces, ["account_id"]).withColumn("piece", piece))
+
+
+def to_each_piece(per_account: DataFrame) -> DataFrame:
+    """Repeat rows that have their account's number of `pieces` once for each `piece`."""
+    return per_account.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+
+
+def account_medians(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each account's `medians` as a list, with 0 for a feature without any value."""
+    return (
+        rows.select("account_id")
+        .distinct()
+        .join(group_medians(rows, "account_id", features), "account_id", "left")
+        .select("account_id", F.array(*map(F.zeroifnull, features)).alias("medians"))
+    )
+
+
+def score_in_pieces(
+    dealt: DataFrame,
+    models: DataFrame,
+    score: Callable[[dict, pa.Table], np.ndarray],
+    keep: Sequence[str],
+) -> DataFrame:
+    """Give each piece a copy of its account's model. The `score` is null without one, or if NaN."""
+
+    def score_piece(piece: pa.Table, saved: pa.Table) -> pa.Table:
+        scores = np.full(len(piece), np.nan)
+        if len(piece) and len(saved):
+            scores = score(saved.to_pylist()[0], piece)
+        return piece.select(keep).append_column("score", pa.array(scores, mask=np.isnan(scores)))
+
+    copies = models.join(dealt.select("account_id", "pieces").distinct(), "account_id")
+    schema = dealt.select(*keep).schema.add("score", "double")
+    return cogrouped(dealt, to_each_piece(copies), PIECE).applyInArrow(score_piece, schema)
+
+
+def load_models(spark: SparkSession, path: str, model_fields: str) -> DataFrame:
+    """The saved models under a path, one row per account, whatever way each was fitted."""
+    reader = spark.read.schema(f"account_id string, {model_fields}")
+    return reader.option("recursiveFileLookup", True).parquet(path)
 
 
 def fit_in_tasks(
