@@ -1,7 +1,7 @@
 """Stored tables: all-or-nothing batches, repeated batches, and batches in any order."""
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
@@ -26,7 +26,7 @@ from tillwatch.plans.account_store import AccountStore
 from tillwatch.plans.assessment_store import AssessmentStore
 from tillwatch.plans.flag_store import FlagStore
 from tillwatch.sources import stored_tables
-from tillwatch.sources.stored_tables import KeyedTable
+from tillwatch.sources.stored_tables import AppendTable, KeyedTable
 from tillwatch.sources.tables import load_table
 from tillwatch.sources.versions import current_version, new_version
 
@@ -70,7 +70,7 @@ def test_a_keyed_table_replaces_removes_and_compacts(spark, folder):
 def test_many_change_sets_are_folded_and_many_keys_are_looked_up(spark, folder, monkeypatch):
     monkeypatch.setattr(stored_tables, "MAX_CHANGE_SETS", 2)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    stored = KeyedTable(spark, folder, ["key"])
+    stored = KeyedTable(spark, folder, ["key"], partitioning="0")
     for number in range(4):
         stored.upsert(entries(spark, latest=number, **{f"k{number}": number}), f"batch-{number}")
     assert stored.batches() == [f"batch-{number}" for number in range(4)]
@@ -78,6 +78,47 @@ def test_many_change_sets_are_folded_and_many_keys_are_looked_up(spark, folder,
     assert_same_rows(stored.lookup(entries(spark, latest=0, k0=0)), [("latest", 3), ("k0", 0)])
 
 
+def test_merging_leaves_large_slices_and_other_partitions_alone(spark, folder, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_CHANGE_SETS", 2)
+    stored = KeyedTable(spark, folder, ["key"], partitioning="length(key)")
+    stored.upsert(entries(spark, a=0, **{f"k{n}": n for n in range(1000, 3000)}), "large")
+    stored.upsert(entries(spark, k1000=0), "change", remove=entries(spark, k1001=0))
+    stored.upsert(entries(spark, k9999=0), "addition")
+    versions = sorted(file.split("/")[-3].partition("-")[2] for file in stored.read().inputFiles())
+    assert versions == ["_merged", "large", "large"]
+    found = by_key(stored.read(), "value", "key")
+    assert (len(found), found["k1000"], "k1001" in found) == (2001, 0, False)
+
+
+def test_appended_slices_are_merged_too(spark, folder, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_CHANGE_SETS", 2)
+    stored = AppendTable(spark, folder, partitioning="value")
+    for batch in "abcc":
+        stored.append(entries(spark, same=1, unplaced=None), batch)
+    assert len(stored.read().inputFiles()) == 2
+    assert_same_rows(stored.read(), [("same", 1), ("unplaced", None)] * 3)
+    assert (stored.read([1]).count(), stored.read([]).count()) == (3, 0)
+
+
+def test_a_day_of_deliveries_opens_only_the_dates_around_it(spark, folder, monkeypatch):
+    store = FlagStore(spark, folder, holders(spark, [holder(account_creation_date="2025-01-05")]))
+    history = [purchase(str(n), trans_date_trans_time=at(days=n)) for n in range(12)]
+    store.start_from(purchases(spark, history))
+    opened, scan = set(), KeyedTable._scan
+
+    def noting(self, contents, slices):
+        opened.update(int(name.rpartition("=")[2]) for name, _ in slices if self is store.table)
+        return scan(self, contents, slices)
+
+    monkeypatch.setattr(KeyedTable, "_scan", noting)
+    redated = purchase("2", trans_date_trans_time=at(days=9), received_at=datetime(2025, 2, 1))
+    store.apply_by_day(table(spark, [redated], DELIVERY_COLUMNS))
+    first_day = (date(2025, 1, 10) - date(1970, 1, 1)).days
+    assert {day - first_day for day in opened} == {1, 2, 3, 8, 9, 10}
+    expected = [(str(n), at(days=9 if n == 2 else n)) for n in range(12)]
+    assert_same_rows(store.table.read().select("trans_num", "trans_date_trans_time"), expected)
+
+
 def test_account_uploads_may_come_in_any_order_and_twice(spark, folder):
     def uploads(*rows):
         bodies = [(number, datetime(2025, 4, day), json.dumps(body)) for number, day, body in rows]

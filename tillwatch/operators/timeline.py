@@ -16,17 +16,17 @@ from tillwatch.functions.times import (
     purchase_time,
     seconds_between,
 )
-from tillwatch.operators.core.frames import collect_if_within, computed_once
+from tillwatch.operators.core.frames import computed_once
 from tillwatch.operators.core.joins import join_measured
 from tillwatch.operators.core.ordering import OrderedGroups, order_within
 from tillwatch.operators.geodesy import MERCHANT, is_valid_point, with_distance
 from tillwatch.session import checkpointed
+from tillwatch.sources.stored_tables import AppendTable, KeyedTable
 
 QUICK_GAP_SECONDS = 5 * MINUTE
 MOMENT = ["account_id", "trans_ts"]
 
 _VELOCITY_BLOCK = 7 * DAY
-_MAX_LISTED_DATES = 366
 
 
 def timed(transactions: DataFrame, *columns: str) -> DataFrame:
@@ -60,12 +60,12 @@ def trailing_day_counts(moments: DataFrame) -> DataFrame:
     )
 
 
-def around_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
+def around_changes(history: AppendTable | KeyedTable, changes: DataFrame) -> DataFrame:
     """The rows of `history` needed to recount velocities after rows came or went at some moments.
 
     A change affects its account's counts from its own time until some time the next day; those
-    rows are marked `due`. Counting for them takes the day before as well. `history` needs the
-    date of each row as `trans_date`.
+    rows are marked `due`. Counting for them takes the day before as well. `history` has to be
+    partitioned by its column `trans_date`, and only the partitions of those days are opened.
     """
     date, shift = F.col("trans_ts").cast("date"), F.col("shift")
     reach = checkpointed(
@@ -74,12 +74,8 @@ def around_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy("account_id", F.date_add(date, shift).alias("trans_date"))
         .agg(F.min(F.when(shift >= 0, F.col("trans_ts"))).alias("due_from"))
     )
-    # A plain list of dates reaches the scan, which then skips the bulk of the history.
-    days = collect_if_within(reach.select(F.unix_date("trans_date")).distinct(), _MAX_LISTED_DATES)
-    if days is not None:
-        dates = [F.date_from_unix_date(F.lit(day)) for (day,) in days]
-        history = history.where(F.col("trans_date").isin(dates))
-    nearby = join_measured(history, reach, ["account_id", "trans_date"])
+    those_days = history.read(history.partitions_of(reach))
+    nearby = join_measured(those_days, reach, ["account_id", "trans_date"])
     return nearby.withColumn("due", F.col("trans_ts") >= F.col("due_from")).drop("due_from")
 
 

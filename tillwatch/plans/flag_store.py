@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.core.frames import collect_within, require_columns, union_all
+from tillwatch.operators.core.frames import require_columns, union_all
 from tillwatch.operators.core.ranking import latest_per_key
 from tillwatch.operators.rules import (
     is_young_account,
@@ -15,9 +15,9 @@ from tillwatch.operators.rules import (
 from tillwatch.operators.timeline import MOMENT, around_changes
 from tillwatch.session import checkpointed
 from tillwatch.settings import RuleSettings
-from tillwatch.sources.stored_tables import KeyedTable, content_digest
+from tillwatch.sources.stored_tables import KeyedTable, by_date, content_digest
 
-MAX_BACKLOG_DAYS = 100_000
+_INDEXED = ["trans_num", "received_at", *MOMENT, "young"]
 
 
 class FlagStore:
@@ -26,6 +26,7 @@ class FlagStore:
     Only the velocity rule looks at other rows: 24 hours back, and only on young accounts. So a
     delivery can change no flags but those of its young account on its own date and the next.
     Rows are stored with the facts that the rules judged, and only those few are judged again.
+    The table is partitioned by date, and a narrow index tells where each transaction lies.
     """
 
     def __init__(
@@ -35,7 +36,8 @@ class FlagStore:
         accounts: DataFrame,
         settings: RuleSettings = RuleSettings(),
     ):
-        self.table = KeyedTable(spark, folder, ["trans_num"])
+        self.table = KeyedTable(spark, folder, ["trans_num"], by_date("trans_date"))
+        self._index = KeyedTable(spark, f"{folder}/index", ["trans_num"])
         self._accounts, self._settings = accounts, settings
 
     def start_from(self, history: DataFrame) -> None:
@@ -44,7 +46,8 @@ class FlagStore:
         rows = history.distinct().withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
         moments = young_moments(history, self._accounts, self._settings, "trans_num").distinct()
         flagged = self._flagged(self._with_facts(rows), moments)
-        self.table.upsert(flagged.sortWithinPartitions("trans_date"), "history")
+        self.table.upsert(flagged, "history")
+        self._index.upsert(self.table.read().select(*_INDEXED), "history")
 
     def apply_by_day(self, deliveries: DataFrame) -> None:
         """Merge deliveries into a started store, one date of arrival at a time.
@@ -56,7 +59,7 @@ class FlagStore:
         latest_of_day = latest_per_key(deliveries, ["trans_num", day], "received_at")
         facts = checkpointed(self._with_facts(latest_of_day))
         days = facts.groupBy(day).agg(content_digest("trans_num", "received_at"))
-        for date, digest in sorted(collect_within(days, MAX_BACKLOG_DAYS, "days of deliveries")):
+        for date, digest in sorted(days.collect()):
             self._merge(facts.where(day == date), f"day-{date}-{digest}")
 
     def _with_facts(self, transactions: DataFrame) -> DataFrame:
@@ -71,19 +74,26 @@ class FlagStore:
         return counted.withColumns(rule_results(facts, self._settings)).drop("trans_24h")
 
     def _merge(self, facts: DataFrame, batch: str) -> None:
-        """Store the deliveries that win, and those of their neighbours whose flags now differ."""
-        if self.table.has_batch(batch):
+        """Store the deliveries that win, and those of their neighbours whose flags now differ.
+
+        The index is written last, so a day that stopped in between finds the same winners again.
+        """
+        if self._index.has_batch(batch):
             return
         winners = checkpointed(self._winners(facts))
         arrivals = winners.drop("replaced").withColumn("due", F.lit(True))
         context = checkpointed(union_all([self._neighbours(winners), arrivals]))
         is_news = F.col("due") & ~F.col("rule_flags").eqNullSafe(F.col("stored_flags"))
         changes = self._flagged(context, context.where("young")).where(is_news)
-        self.table.upsert(changes.drop("due", "stored_flags"), batch)
+        old_date = F.col("replaced.trans_ts").cast("date")
+        moved = winners.dropna(subset="replaced").where(~old_date.eqNullSafe(F.col("trans_date")))
+        left_behind = moved.select("trans_num", old_date.alias("trans_date"))
+        self.table.upsert(changes.drop("due", "stored_flags"), batch, remove=left_behind)
+        self._index.upsert(winners.select(*_INDEXED), batch)
 
     def _winners(self, facts: DataFrame) -> DataFrame:
         """The deliveries newer than what is stored, with the moment of the row each `replaced`."""
-        stored = self.table.lookup(facts).select(
+        stored = self._index.lookup(facts).select(
             "trans_num",
             F.col("received_at").alias("stored_at"),
             F.struct(*MOMENT, "young").alias("replaced"),
@@ -98,7 +108,8 @@ class FlagStore:
         """The stored rows near to where a row of a young account has come or gone."""
         places = winners.select(F.inline(F.array(F.struct(*MOMENT, "young"), "replaced")))
         return (
-            around_changes(self.table.read().where("young"), places.where("young"))
+            around_changes(self.table, places.where("young"))
+            .where("young")
             .join(winners, "trans_num", "left_anti")
             .withColumnRenamed("rule_flags", "stored_flags")
         )

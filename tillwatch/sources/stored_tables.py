@@ -1,10 +1,12 @@
-"""Parquet tables that grow batch by batch.
+"""Partitioned Parquet tables that grow batch by batch.
 
-A batch is written as one version, labelled with its name. Writing costs as much as the batch,
-not as the table; a batch counts wholly or not at all; and one that is already there is skipped.
+A batch is written as one version, labelled with its name, and adds a *slice* to each partition that
+it touches. It counts wholly or not at all, and one that is already there is skipped. Each version
+lists the slices in use, so a reader opens one small file and then only the partitions it asks for.
+Once a partition has many slices, its newest are merged; old, large ones are rarely written again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from pyspark.sql.types import StructType
 from tillwatch.errors import InputError
 from tillwatch.operators.core.joins import join_measured
 from tillwatch.operators.core.ranking import latest_per_key
+from tillwatch.sources.files import list_backwards, read_json, total_bytes, write_json
 from tillwatch.sources.versions import (
     Version,
     current_version,
@@ -23,14 +26,24 @@ from tillwatch.sources.versions import (
 
 MAX_CHANGE_SETS = 32
 
-_VERSION, _REMOVED = "_version", "_removed"
-_SNAPSHOT = "_snapshot"
+_VERSION, _REMOVED, _PART = "_version", "_removed", "_part"
+_MERGED = "_merged"
+_CONTENTS = "_contents.json"
+_NULL_PARTITION = -(2**63)
+
+
+def by_date(column: str) -> str:
+    """Partitioning by the calendar date of a column. A partition's number is its day since 1970."""
+    return f"unix_date(cast({column} AS date))"
 
 
 class _BatchedTable:
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self.folder = spark, folder
-        self._schema: StructType | None = None
+    """`partitioning` is SQL for a whole number. That of a table's first batch holds for good."""
+
+    keys: Sequence[str] = ()
+
+    def __init__(self, spark: SparkSession, folder: str, partitioning: str = "0"):
+        self._spark, self.folder, self._first_partitioning = spark, folder, partitioning
 
     def exists(self) -> bool:
         """Whether any batch has been written."""
@@ -43,26 +56,55 @@ class _BatchedTable:
     def batches(self) -> list[str]:
         """The names of the batches that have been written, oldest first."""
         labels = [version.label for version in finished_versions(self._spark, self.folder)]
-        return [label for label in reversed(labels) if label != _SNAPSHOT]
-
-    def _live_paths(self) -> list[str]:
-        """The versions from the last snapshot on, oldest first."""
-        paths = []
-        for version in finished_versions(self._spark, self.folder):
-            paths.append(version.path)
-            if version.label == _SNAPSHOT:
-                break
-        if not paths:
-            raise InputError(f"nothing has been written to {self.folder} yet")
-        return paths[::-1]
+        return [label for label in reversed(labels) if label != _MERGED]
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        self._schema = self._schema or self._spark.read.parquet(paths[0]).schema
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions in which these rows would lie."""
+        return {part for (part,) in rows.select(_partition(self._contents())).distinct().collect()}
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
-        self._schema = self._schema or rows.schema
+    def compact(self) -> None:
+        """Merge all slices of every partition."""
+        self._merge(dict.fromkeys(self._contents()["slices"], 0))
+
+    def _contents(self) -> dict:
+        return _read_contents(self._spark, self.folder)
+
+    def _scan(self, contents: dict, slices: Iterable[Sequence]) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(contents["schema"]))
+        return reader.parquet(*(f"{self.folder}/{name}" for name, _ in slices))
+
+    def _add(self, rows: DataFrame, batch: str) -> None:
+        slices = self._commit(rows, batch, {})
+        crowded = [part for part in slices if len(slices[part]) > MAX_CHANGE_SETS]
+        if crowded:
+            self._merge({part: _worth_keeping(slices[part]) for part in crowded})
+
+    def _merge(self, kept: Mapping[str, int]) -> None:
+        """In each of these partitions, replace all but so many of the oldest slices by one."""
+        contents = self._contents()
+        newest = [entry for part in kept for entry in contents["slices"][part][kept[part] :]]
+        rows = self._scan(contents, newest)
+        if self.keys:
+            # A removal has to be remembered for as long as an older slice may hold its key.
+            has_older = _partition(contents).isin([int(part) for part in kept if kept[part]])
+            rows = _latest(rows, contents).where(~F.col(_REMOVED) | has_older)
+        self._commit(rows, _MERGED, kept)
+
+    def _commit(self, rows: DataFrame, label: str, kept: Mapping[str, int]) -> dict[str, list]:
+        fresh = {"keys": self.keys, "partitioning": self._first_partitioning, "slices": {}}
+        contents = self._contents() if self.exists() else fresh
+        slices = {part: entries[: kept.get(part)] for part, entries in contents["slices"].items()}
+        with new_version(self._spark, self.folder, label) as path:
+            if self.keys:
+                rows = rows.withColumn(_VERSION, F.lit(Version.at(path).number))
+            dealt = rows.withColumn(_PART, _partition(contents)).hint("rebalance", _PART)
+            dealt.write.partitionBy(_PART).parquet(path)
+            for written in list_backwards(self._spark, f"{path}/{_PART}=*"):
+                name, size = "/".join(written.split("/")[-2:]), total_bytes(self._spark, written)
+                slices.setdefault(name.rpartition("=")[2], []).append((name, size))
+            contents = {"schema": rows.schema.jsonValue()} | contents | {"slices": slices}
+            write_json(self._spark, f"{path}/{_CONTENTS}", contents)
+        return slices
 
 
 class AppendTable(_BatchedTable):
@@ -71,72 +113,64 @@ class AppendTable(_BatchedTable):
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows, unless a batch of that name has been added before."""
         if not self.has_batch(batch):
-            with new_version(self._spark, self.folder, batch) as path:
-                self._write(rows, path)
+            self._add(rows, batch)
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._scan(self._live_paths())
+    def read(self, partitions: Container[int] | None = None) -> DataFrame:
+        """All rows, or those of some partitions."""
+        contents = self._contents()
+        return self._scan(contents, _slices(contents, partitions))
 
 
 class KeyedTable(_BatchedTable):
     """A table with one row per non-null key, in which later batches replace or remove rows.
 
-    Reading lays the change sets over the last snapshot. When they have become many, they are
-    folded into a new snapshot.
+    By default the keys are hashed into one partition per core. Under another partitioning, a row
+    that moves has to be removed from its old partition.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], partitioning: str | None = None
+    ):
+        buckets = f"pmod(xxhash64({', '.join(keys)}), {spark.sparkContext.defaultParallelism})"
+        super().__init__(spark, folder, partitioning or buckets)
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, batch: str, remove: DataFrame | None = None) -> None:
-        """Insert or replace `rows` and drop the keys in `remove`, unless that batch is there.
+        """Insert or replace `rows` and drop those in `remove`, unless that batch is there.
 
-        No key may occur twice among the two together.
+        No key may occur twice in a partition among the two together.
         """
         if self.has_batch(batch):
             return
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if remove is not None:
-            removed = remove.select(*self.keys, F.lit(True).alias(_REMOVED))
-            changes = changes.unionByName(removed, allowMissingColumns=True)
-        self._commit(changes, batch)
-        if len(self._live_paths()) > MAX_CHANGE_SETS:
-            self.compact()
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        snapshot, *change_sets = self._live_paths()
-        rows = self._scan([snapshot])
-        if change_sets:
-            changes = self._scan(change_sets)
-            untouched = rows.join(changes, self.keys, "left_anti").select(*rows.columns)
-            rows = untouched.unionByName(latest_per_key(changes, self.keys, _VERSION))
+            removed = remove.withColumn(_REMOVED, F.lit(True))
+            changes = changes.unionByName(removed, allowMissingColumns=True)[changes.columns]
+        self._add(changes, batch)
+
+    def read(self, partitions: Container[int] | None = None) -> DataFrame:
+        """The current rows of all or some partitions: later slices laid over the oldest."""
+        contents = self._contents()
+        rows = self._scan(contents, _slices(contents, partitions, slice(1)))
+        if later := _slices(contents, partitions, slice(1, None)):
+            changes = self._scan(contents, later)
+            sides = (side.withColumn(_PART, _partition(contents)) for side in (rows, changes))
+            untouched = next(sides).join(next(sides), [_PART, *self.keys], "left_anti")
+            rows = untouched.select(*rows.columns).unionByName(_latest(changes, contents))
         return _without_removed(rows)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in `wanted`. For few keys the table is not shuffled."""
-        history = self._scan(self._live_paths())
+        contents = self._contents()
+        history = self._scan(contents, _slices(contents, self.partitions_of(wanted)))
         own = join_measured(history, wanted.select(*self.keys), self.keys, "left_semi")
-        return _without_removed(latest_per_key(own, self.keys, _VERSION))
-
-    def compact(self) -> None:
-        """Write the current rows as a snapshot, after which older versions are no longer read."""
-        self._commit(self.read().withColumn(_REMOVED, F.lit(False)), _SNAPSHOT)
-
-    def _commit(self, changes: DataFrame, label: str) -> None:
-        with new_version(self._spark, self.folder, label) as path:
-            number = F.lit(Version.at(path).number).alias(_VERSION, metadata={"keys": self.keys})
-            self._write(changes.select("*", number), path)
+        return _without_removed(_latest(own, contents))
 
 
 def read_stored_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The current rows of either kind of table. A keyed one names its keys in its own schema."""
-    rows = AppendTable(spark, folder).read()
-    if _VERSION not in rows.columns:
-        return rows
-    return KeyedTable(spark, folder, rows.schema[_VERSION].metadata["keys"]).read()
+    """The current rows of either kind of table."""
+    keys = _read_contents(spark, folder)["keys"]
+    return (KeyedTable(spark, folder, keys) if keys else AppendTable(spark, folder)).read()
 
 
 def content_digest(*columns: str) -> Column:
@@ -144,5 +178,34 @@ def content_digest(*columns: str) -> Column:
     return F.abs(F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).cast("string")
 
 
+def _read_contents(spark: SparkSession, folder: str) -> dict:
+    version = current_version(spark, folder)
+    if version is None:
+        raise InputError(f"nothing has been written to {folder} yet")
+    return read_json(spark, f"{version.path}/{_CONTENTS}")
+
+
+def _partition(contents: dict) -> Column:
+    return F.coalesce(F.expr(contents["partitioning"]), F.lit(_NULL_PARTITION))
+
+
+def _slices(contents: dict, partitions: Container[int] | None, ages: slice = slice(None)) -> list:
+    """The names and sizes of slices; each partition lists its own from the oldest on."""
+    wanted = [part for part in contents["slices"] if partitions is None or int(part) in partitions]
+    return [entry for part in wanted for entry in contents["slices"][part][ages]]
+
+
+def _worth_keeping(slices: Sequence[Sequence]) -> int:
+    """How many of the oldest slices are each larger than all that follow them together."""
+    sizes, kept = [size for _, size in slices], 0
+    while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+        kept += 1
+    return kept
+
+
+def _latest(rows: DataFrame, contents: dict) -> DataFrame:
+    return latest_per_key(rows, [_partition(contents), *contents["keys"]], _VERSION)
+
+
 def _without_removed(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED)

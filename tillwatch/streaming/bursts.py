@@ -1,27 +1,30 @@
 """Bursts of transactions in quick succession, kept as rows arrive in any order.
 
 A *run* is a stretch of one account's transactions with less than the gap between neighbours.
-All runs are stored, single transactions too, since a late row may extend one or join two.
+All runs are stored, single transactions too, since a late row may extend one or join two. They
+are partitioned by the date on which they end, so a batch opens none that ended before its start.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numeric import finite_or, indicator
-from tillwatch.functions.times import epoch_seconds, seconds_between
+from tillwatch.functions.times import DAY, epoch_seconds, seconds_between
 from tillwatch.operators.core.joins import join_measured
 from tillwatch.operators.timeline import QUICK_GAP_SECONDS, timed
 from tillwatch.session import checkpointed
-from tillwatch.sources.stored_tables import KeyedTable
+from tillwatch.sources.stored_tables import KeyedTable, by_date
 from tillwatch.streaming.feeds import first_sightings
 from tillwatch.streaming.job import StreamJob
 
-_KEY = ["account_id", "first_ts"]
+_KEY = ["account_id", "last_ts"]
 
 
 def quick_bursts(transactions: DataFrame, folder: str, gap: int = QUICK_GAP_SECONDS) -> StreamJob:
     """Keep the runs of at least two transactions; copies of a transaction count once."""
-    runs = KeyedTable(transactions.sparkSession, f"{folder}/table", _KEY)
+    runs = KeyedTable(transactions.sparkSession, f"{folder}/table", _KEY, by_date("last_ts"))
 
     def merge(arrived: DataFrame, batch: str) -> None:
         # Transactions in one cell of the gap's length belong to one run. Merging them first
@@ -31,7 +34,9 @@ def quick_bursts(transactions: DataFrame, folder: str, gap: int = QUICK_GAP_SECO
         if not runs.exists():
             runs.upsert(_joined_up(pieces, gap), batch)
             return
-        nearby = checkpointed(_nearby(runs.read(), pieces, gap))
+        start = pieces.agg(F.min(epoch_seconds("first_ts"))).first()[0]
+        recent = runs.read(() if start is None else range((start - gap) // DAY, sys.maxsize))
+        nearby = checkpointed(_nearby(recent, pieces, gap))
         merged = checkpointed(_joined_up(pieces.unionByName(nearby), gap))
         grown = merged.join(nearby, [*_KEY, "transactions"], "left_anti").select(*merged.columns)
         runs.upsert(grown, batch, remove=nearby.join(merged, _KEY, "left_anti"))

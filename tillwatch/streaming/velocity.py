@@ -12,7 +12,7 @@ from tillwatch.operators.rules import with_velocity, young_moments
 from tillwatch.operators.timeline import MOMENT, around_changes
 from tillwatch.session import checkpointed
 from tillwatch.settings import RuleSettings
-from tillwatch.sources.stored_tables import AppendTable, KeyedTable
+from tillwatch.sources.stored_tables import AppendTable, KeyedTable, by_date
 from tillwatch.streaming.job import StreamJob
 
 
@@ -27,14 +27,14 @@ def velocity_alerts(
     Counts only ever rise, so an alert may be revised but is never withdrawn.
     """
     spark = transactions.sparkSession
-    history = AppendTable(spark, f"{folder}/young_transactions")
-    alerts = KeyedTable(spark, f"{folder}/table", ["trans_num"])
+    history = AppendTable(spark, f"{folder}/young_transactions", by_date("trans_date"))
+    alerts = KeyedTable(spark, f"{folder}/table", ["trans_num"], by_date("trans_ts"))
 
     def revise(arrived: DataFrame, batch: str) -> None:
         moments = young_moments(arrived, accounts, settings, "trans_num").distinct()
         young = checkpointed(moments.withColumn("trans_date", F.col("trans_ts").cast("date")))
         history.append(young, batch)
-        context = checkpointed(around_changes(history.read(), young).distinct())
+        context = checkpointed(around_changes(history, young).distinct())
         counted = with_velocity(context.where("due"), context, settings.max_daily_transactions)
         alerts.upsert(counted.select("trans_num", *MOMENT, "trans_24h").dropna(), batch)
 
