@@ -155,6 +155,25 @@ def test_a_risk_alert_waits_for_all_three_results(spark, folder):
 
     assert alerts_after(1, 2).isEmpty()
     assert_same_rows(alerts_after(0), [("t", 1, None, 0.7, "High")])
+    assert_same_rows(alerts_after(0, 2), [("t", 1, None, 0.7, "High")] * 4)
+
+
+def test_running_totals_go_on_after_a_restart(spark, tmp_path):
+    columns = ["trans_date_trans_time", "is_fraud", "rule_flags", "rule_triggered"]
+    columns.append("predicted_fraud")
+    caught = purchase("1", is_fraud=1, rule_flags="X", rule_triggered=1, predicted_fraud=1)
+    missed = purchase("2", is_fraud=1, rule_flags="INFO:x", trans_date_trans_time=at(days=1))
+    for batch in ([caught, missed], [purchase("late", predicted_fraud=1), {}]):
+        table(spark, batch, columns).write.mode("append").parquet(f"{tmp_path}/feed")
+        feed = file_feed(spark, f"{tmp_path}/feed", columns)
+        counts = monitors.daily_flag_counts(feed, f"{tmp_path}/counts").catch_up(10)
+        metrics = monitors.sliding_classifier_metrics(feed, f"{tmp_path}/metrics", 2).catch_up(10)
+    assert {row[0].day: row[1:] for row in counts.collect()} == {10: (2, 1, 1), 11: (1, 1, 0)}
+    assert {row[0].day: row[1:] for row in metrics.collect()} == {
+        9: (0, 1, 0, 1, 0.5, 1.0),
+        10: (0, 1, 1, 1, 0.5, 0.5),
+        11: (0, 0, 1, 0, 0.0, 0.0),
+    }
 
 
 def test_streamed_scores_equal_scoring_the_whole_table(spark, deliver, folder):
@@ -203,4 +222,26 @@ def test_profiles_score_before_they_learn_and_follow_new_habits(spark, deliver,
     assert scored.count() == len(expected)
     assert by_key(scored, "amount_z") == pytest.approx(expected)
     verdicts = by_key(scored, "anomaly")
-    assert (verdicts["0"], verdicts[rows[-1]["trans_num"]], verdicts["first"]) == (1, 0, 0)
+    assert (verdicts["0"], verdicts[rows[-1]["trans_num"]], verdicts["first"]) == (1, 0, None)
+
+
+def test_a_score_depends_on_nothing_but_its_accounts_earlier_rows(spark, deliver, folder):
+    accounts = ["alone", "later in the batch", "later in an earlier batch"]
+    history = [
+        after(f"{account}{day}", -day * 86_400, account_id=account, amt=30.0 + day)
+        for account in accounts
+        for day in range(1, 21)
+    ]
+
+    def spree(account: str, days: range) -> list[dict]:
+        return [after(f"{account}+{n}", n * 86_400, account_id=account, amt=2000.0) for n in days]
+
+    others = [after(f"other{n}", n * 86_400, account_id="other") for n in (-400, 36_500)]
+    first = spree(accounts[0], range(1)) + spree(accounts[2], range(1, 6))
+    second = spree(accounts[1], range(6)) + spree(accounts[2], range(1)) + others[1:]
+    for batch in (others[:1], first, second):
+        scored = adaptive_scores(deliver(*batch), purchases(spark, history), folder).catch_up(10)
+    found = by_key(scored, "amount_z")
+    assert found["alone+0"] > 10
+    assert [found[f"{account}+0"] for account in accounts] == pytest.approx([found["alone+0"]] * 3)
+    assert by_key(scored, "anomaly_score")["other36500"] is None

@@ -2,7 +2,10 @@
 
 An account's profile is the weighted mean and variance of two measures on a log scale: the amount
 and the distance from home. A purchase's weight halves with every half-life, so old habits fade.
-Each delivery is scored against the profile as it stood just before, and then becomes part of it.
+
+A delivery is judged by all of its account's purchases that are known when it lands and that came
+before it: the history by its time of purchase, other deliveries by `received_at`. A late delivery
+thus never sees later ones, and scores once given are not revised. Other accounts never matter.
 
 A profile consists of sums alone. The profile before each row is therefore a running sum, which
 many tasks can compute at once even for a single account.
@@ -13,9 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numeric import finite, indicator
+from tillwatch.functions.numeric import finite
 from tillwatch.functions.times import DAY, epoch_seconds
 from tillwatch.operators.core.frames import named, union_all
+from tillwatch.operators.core.joins import join_measured, join_summary
 from tillwatch.operators.core.ordering import order_within
 from tillwatch.operators.geodesy import MERCHANT, ROW_HOME, with_distance
 from tillwatch.operators.timeline import timed
@@ -28,6 +32,10 @@ _MEASURES = ("amount", "distance")
 _POWERS = {"weight": 0, "sum": 1, "squares": 2}
 _SUMS = [f"{measure}_{kind}" for measure in _MEASURES for kind in _POWERS]
 
+# Running sums start anew after so many half-lives, so that no weight overflows. They take over the
+# rows of the last half-lives before; older ones weigh less than a double can tell.
+_ERA_HALF_LIVES, _FELT_HALF_LIVES = 512, 128
+
 
 @dataclass(frozen=True)
 class AdaptiveSettings:
@@ -38,6 +46,10 @@ class AdaptiveSettings:
     prior_variance: float = 1
     anomalous_deviations: float = 3
 
+    def half_lives(self, seconds: Column) -> Column:
+        """A span of time in half-lives."""
+        return seconds / (self.half_life_days * DAY)
+
 
 def adaptive_scores(
     deliveries: DataFrame,
@@ -45,42 +57,40 @@ def adaptive_scores(
     folder: str,
     settings: AdaptiveSettings = AdaptiveSettings(),
 ) -> StreamJob:
-    """Score each distinct delivery that has an account. Profiles start from the history.
+    """Score each distinct delivery that has an account and a time. Profiles start from the history.
 
     `amount_z` and `distance_z` are deviations from the account's mean, null while it has too
-    little history. `anomaly_score` lies in (-1, 1] and is negative if either is anomalous.
-    Deliveries must arrive in order of `received_at` for batch borders not to matter.
+    little history. `anomaly_score` lies in (-1, 1] and is negative if either is anomalous. With
+    neither, there is no basis for a verdict, and both results are null.
     """
     spark = deliveries.sparkSession
+    seen = AppendTable(spark, f"{folder}/observations")
     profiles = KeyedTable(spark, f"{folder}/profiles", ["account_id"])
     scores = AppendTable(spark, f"{folder}/table")
 
     def score_then_learn(arrived: DataFrame, batch: str) -> None:
-        observed = checkpointed(_observations(arrived, "received_at", *DELIVERY_KEY))
-        start, now = observed.agg(F.min("as_of"), F.max("as_of")).first()
-        if now is None:
-            scores.append(_scored(observed, 0, settings), batch)
-            return
         if not profiles.exists():
-            profiles.upsert(_initial_profiles(history, start, settings), "history")
-        stored = profiles.lookup(observed.select("account_id").distinct())
-        known = checkpointed(_aged(union_all([observed, stored]), now, settings))
-        scores.append(_scored(known, now, settings), batch)
-        profiles.upsert(_summed(known, now), batch)
+            seen.append(_past_observations(history), "history")
+            profiles.upsert(_summed(seen.read(), settings), "history")
+        observed = checkpointed(_observations(arrived, "received_at", batch))
+        stored = checkpointed(profiles.lookup(observed.select("account_id").distinct()))
+        basis = _basis(observed, stored, seen.read().where(F.col("batch") != batch))
+        scores.append(_scored(union_all([observed, basis]), batch, settings), batch)
+        seen.append(observed, batch)
+        profiles.upsert(_summed(union_all([observed, stored]), settings), batch)
 
     used = deliveries.select(*DELIVERY_KEY, "account_id", "amt", *ROW_HOME, *MERCHANT)
-    distinct = first_sightings(used.dropna(subset="account_id"), DELIVERY_KEY)
+    distinct = first_sightings(used.dropna(subset=["account_id", "received_at"]), DELIVERY_KEY)
     return StreamJob(distinct, folder, profiles, score_then_learn, read_result=scores.read)
 
 
-def _initial_profiles(history: DataFrame, start: int, settings: AdaptiveSettings) -> DataFrame:
-    """The profiles when the feed starts. A purchase dated later would outweigh all real ones."""
+def _past_observations(history: DataFrame) -> DataFrame:
     purchases = timed(history, "trans_num", "amt", *ROW_HOME, *MERCHANT).distinct()
-    earlier = _observations(purchases, "trans_ts").where(F.col("as_of") <= start)
-    return _summed(_aged(earlier, start, settings), start)
+    unreceived = purchases.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    return _observations(unreceived, "trans_ts", "history")
 
 
-def _observations(rows: DataFrame, time: str, *keep: str) -> DataFrame:
+def _observations(rows: DataFrame, time: str, batch: str) -> DataFrame:
     """Each row as a profile of its own, valid `as_of` its time."""
     amount = finite("amt")
     measured = with_distance(rows, "km", ROW_HOME, MERCHANT).withColumns(
@@ -91,30 +101,46 @@ def _observations(rows: DataFrame, time: str, *keep: str) -> DataFrame:
         for measure in _MEASURES
         for kind, power in _POWERS.items()
     }
-    return measured.select("account_id", *keep, epoch_seconds(time).alias("as_of"), *named(sums))
+    origin = {"batch": F.lit(batch), "as_of": epoch_seconds(time)}
+    return measured.select("account_id", *DELIVERY_KEY, *named(origin | sums))
 
 
-def _fading(now: int, settings: AdaptiveSettings) -> Column:
-    """What is left at `now` of a weight that was 1 at the row's `as_of`."""
-    return F.pow(0.5, (now - F.col("as_of")) / (settings.half_life_days * DAY))
+def _basis(observed: DataFrame, profiles: DataFrame, seen: DataFrame) -> DataFrame:
+    """What is known of each account: its profile, unless that holds something too recent.
+
+    Only for such accounts, if there are any, are the single observations read again.
+    """
+    firsts = observed.groupBy("account_id").agg(F.min("as_of").alias("first"))
+    ahead = profiles.join(firsts, "account_id").where("as_of >= first").select("account_id")
+    ahead = checkpointed(ahead)
+    if ahead.isEmpty():
+        return profiles
+    singly = join_measured(seen, ahead, ["account_id"], "left_semi")
+    return checkpointed(union_all([profiles.join(ahead, "account_id", "left_anti"), singly]))
 
 
-def _aged(rows: DataFrame, now: int, settings: AdaptiveSettings) -> DataFrame:
-    return rows.withColumns({name: F.col(name) * _fading(now, settings) for name in _SUMS})
+def _weighted(rows: DataFrame, half_lives: Column) -> DataFrame:
+    """Scale the sums by the `factor` of rows that lie so long after some point in time."""
+    scaled = {name: F.col(name) * F.col("factor") for name in _SUMS}
+    return rows.withColumn("factor", F.pow(2.0, half_lives)).withColumns(scaled)
 
 
-def _summed(aged: DataFrame, now: int) -> DataFrame:
-    totals = [F.sum(name).alias(name) for name in _SUMS]
-    return aged.groupBy("account_id").agg(F.lit(now).cast("bigint").alias("as_of"), *totals)
+def _summed(rows: DataFrame, settings: AdaptiveSettings) -> DataFrame:
+    """Each account's profile as of its own latest row."""
+    latest = rows.groupBy("account_id").agg(F.max("as_of").alias("latest"))
+    age = settings.half_lives(F.col("latest") - F.col("as_of"))
+    aged = _weighted(join_summary(rows, latest, ["account_id"]), -age)
+    totals = {"as_of": F.max("as_of")} | {name: F.sum(name) for name in _SUMS}
+    return aged.groupBy("account_id").agg(*named(totals))
 
 
-def _deviation(measure: str, now: int, settings: AdaptiveSettings) -> Column:
+def _deviation(measure: str, settings: AdaptiveSettings) -> Column:
     """How many deviations the row lies from the rows before it, as weighted at its own time."""
     own, before = {}, {}
     for kind in _POWERS:
         name = f"{measure}_{kind}"
         own[kind] = F.col(name)
-        before[kind] = F.try_divide(F.col(f"running_{name}") - own[kind], _fading(now, settings))
+        before[kind] = (F.col(f"running_{name}") - own[kind]) / F.col("factor")
     mean = before["sum"] / before["weight"]
     scatter = before["squares"] - mean * before["sum"]
     variance = (scatter + settings.prior_variance) / before["weight"]
@@ -122,16 +148,19 @@ def _deviation(measure: str, now: int, settings: AdaptiveSettings) -> Column:
     return F.when(before["weight"] >= settings.least_history, (value - mean) / F.sqrt(variance))
 
 
-def _scored(known: DataFrame, now: int, settings: AdaptiveSettings) -> DataFrame:
-    """Score the deliveries. A stored profile has no `received_at`, so it comes before them."""
-    ordered = order_within(known, ["account_id"], ["received_at", "trans_num"])
+def _scored(known: DataFrame, batch: str, settings: AdaptiveSettings) -> DataFrame:
+    """Score the batch's deliveries by the rows that stand before them."""
+    time = settings.half_lives(F.col("as_of"))
+    own_era, last_era = (F.floor((time + n) / _ERA_HALF_LIVES) for n in (0, _FELT_HALF_LIVES))
+    in_eras = known.withColumn("era", F.explode(F.sequence(own_era, last_era)))
+    weighted = _weighted(in_eras, time - F.col("era") * _ERA_HALF_LIVES)
+    ordered = order_within(weighted, ["account_id", "era"], ["as_of", "received_at", "trans_num"])
     running = ordered.with_sums({f"running_{name}": name for name in _SUMS}).rows()
-    deviations = {f"{measure}_z": _deviation(measure, now, settings) for measure in _MEASURES}
-    farthest = F.greatest(*map(F.abs, deviations), F.lit(0.0))
-    limit = settings.anomalous_deviations
+    deviations = {f"{measure}_z": _deviation(measure, settings) for measure in _MEASURES}
+    farthest, limit = F.greatest(*map(F.abs, deviations)), settings.anomalous_deviations
     return (
-        running.where(F.col("trans_num").isNotNull())
+        running.where((F.col("batch") == batch) & (F.col("era") == own_era))
         .select("trans_num", "account_id", "received_at", *named(deviations))
-        .withColumn("anomaly", indicator(farthest > limit))
+        .withColumn("anomaly", (farthest > limit).cast("int"))
         .withColumn("anomaly_score", (limit - farthest) / (limit + farthest))
     )

@@ -5,16 +5,25 @@ from pyspark.sql import functions as F
 
 from tillwatch.models.anomaly import AnomalyModel, score_anomalies
 from tillwatch.models.classifier import FraudClassifier
-from tillwatch.models.features import with_features
+from tillwatch.models.features import FEATURE_INPUTS, with_features
 from tillwatch.operators.accounts import account_facts
-from tillwatch.operators.core.frames import existing_columns
-from tillwatch.operators.core.joins import fits_broadcast
+from tillwatch.operators.core.frames import existing_columns, union_all
+from tillwatch.operators.core.joins import fits_broadcast, join_measured
 from tillwatch.operators.risk import ANOMALY_RESULTS, CLASSIFIER_RESULTS, with_risk
 from tillwatch.operators.rules import RULE_INPUTS, immediate_violations
+from tillwatch.session import checkpointed
 from tillwatch.settings import RiskSettings, RuleSettings
+from tillwatch.sources.stored_tables import AppendTable
 from tillwatch.streaming.feeds import DELIVERY_KEY, first_sightings
 from tillwatch.streaming.job import StreamJob
 
+# What each of the three result feeds brings to a risk alert.
+_SIGNALS = {
+    "flag": ["account_id", "rule_triggered"],
+    "anomaly_model": ["anomaly_score"],
+    "classifier": ["fraud_probability"],
+}
+
 
 def rule_alerts(
     transactions: DataFrame,
@@ -46,15 +55,34 @@ def risk_alerts(
     folder: str,
     settings: RiskSettings = RiskSettings(),
 ) -> StreamJob:
-    """Alert on medium and high risks once a run's three results for a transaction have arrived."""
-    key = ["trans_num", "run_id"]
-    signals = (
-        flags.select(*key, "account_id", "rule_triggered")
-        .join(anomaly_scores.select(*key, "anomaly_score"), key)
-        .join(classifier_scores.select(*key, "fraud_probability"), key)
+    """Alert on medium and high risks once a run's three results for a transaction have arrived.
+
+    The results wait in a table partitioned by run, not in the stream's state. Each batch joins
+    those of its own transactions as ordinary tables, in which Spark can split a hot key.
+    """
+    spark, key = flags.sparkSession, ["trans_num", "run_id"]
+    waiting = AppendTable(spark, f"{folder}/results", "run_id")
+    alerts = AppendTable(spark, f"{folder}/table")
+
+    def combine(arrived: DataFrame, batch: str) -> None:
+        arrived = checkpointed(arrived.withColumn("batch", F.lit(batch)))
+        waiting.append(arrived, batch)
+        runs = waiting.read(waiting.partitions_of(arrived))
+        known = checkpointed(join_measured(runs, arrived.select(*key), key, "left_semi"))
+        flag, anomaly, classifier = (
+            known.where(F.col("source") == source).select(*key, *own, F.col("batch").alias(source))
+            for source, own in _SIGNALS.items()
+        )
+        is_news = F.array_contains(F.array(*_SIGNALS), batch)
+        risks = with_risk(flag.join(anomaly, key).join(classifier, key).where(is_news), settings)
+        raised = risks.where(F.col("risk_score") >= settings.medium_from)
+        alerts.append(raised.select(*key, "account_id", "risk_score", "risk_level"), batch)
+
+    feeds = zip(_SIGNALS.items(), (flags, anomaly_scores, classifier_scores), strict=True)
+    results = union_all(
+        feed.select(*key, *own, F.lit(source).alias("source")) for (source, own), feed in feeds
     )
-    risks = with_risk(signals, settings).select(*key, "account_id", "risk_score", "risk_level")
-    return StreamJob.appending(risks.where(F.col("risk_score") >= settings.medium_from), folder)
+    return StreamJob(results.dropna(subset=key), folder, alerts, combine)
 
 
 def model_scores(
@@ -70,5 +98,7 @@ def model_scores(
         scored = classifier.predict(with_features(score_anomalies(rows, anomaly_model), accounts))
         return scored.select(*DELIVERY_KEY, *ANOMALY_RESULTS, *CLASSIFIER_RESULTS)
 
-    job = StreamJob.appending(first_sightings(deliveries, DELIVERY_KEY), folder)
+    needed = dict.fromkeys([*DELIVERY_KEY, *FEATURE_INPUTS, *anomaly_model.medians])
+    used = deliveries.select(*existing_columns(deliveries, needed))
+    job = StreamJob.appending(first_sightings(used, DELIVERY_KEY), folder)
     return job.before_writing(score)

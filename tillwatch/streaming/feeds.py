@@ -9,11 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.times import epoch_seconds
-from tillwatch.sources.files import count_matching
+from tillwatch.sources.files import count_matching, total_bytes
 from tillwatch.sources.schemas import COLUMN_TYPES, schema_text
 from tillwatch.sources.tables import load_table
 
 REPLAY_BATCHES = 3
+MAX_BATCH_BYTES = 32 * 2**30
 DELIVERY_KEY = ["trans_num", "received_at"]
 
 
@@ -52,13 +53,14 @@ def first_sightings(stream: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def replay(spark: SparkSession, path: str, folder: str, batches: int = REPLAY_BATCHES) -> Replay:
-    """Stream a stored Parquet table in about so many batches.
+    """Stream a stored Parquet table in about so many batches, or more if they would be too large.
 
     A batch is made of whole files. A table that has too few is first copied, unchanged, into
     smaller ones in a new `folder`.
     """
     table = load_table(spark, path)
     rows = table.count()
+    batches = max(batches, math.ceil(total_bytes(spark, path) / MAX_BATCH_BYTES))
     if count_matching(spark, f"{path}/*.parquet") < batches:
         table.write.option("maxRecordsPerFile", math.ceil(rows / batches)).parquet(folder)
         path = folder

@@ -14,8 +14,7 @@ _BATCH_PREFIX = "batch-"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _ROWS_PER_STATE_PARTITION = 25_000
 
-# Without a watermark the state only grows. Beyond this many rows it belongs on disk.
-_MAX_ROWS_IN_MEMORY = 1_000_000
+# Without a watermark the state only grows, so it is kept on disk.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -115,9 +114,7 @@ def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
 
 def _stream_settings(spark: SparkSession, folder: str, rows: int | None) -> dict[str, str]:
     """Settings that suit the stream. Apart from the partitions, the session's own choices win."""
-    wanted = _PLAIN_RENAMES if is_local(spark, folder) else {}
-    if rows is None or rows > _MAX_ROWS_IN_MEMORY:
-        wanted = wanted | _STATE_ON_DISK
+    wanted = _STATE_ON_DISK | (_PLAIN_RENAMES if is_local(spark, folder) else {})
     settings = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     if rows is not None:
         needed = rows // _ROWS_PER_STATE_PARTITION + 1
