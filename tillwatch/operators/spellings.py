@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.errors import InputError
 from tillwatch.functions.numeric import is_one
 from tillwatch.operators.core.components import component_roots
+from tillwatch.operators.core.frames import computed_once
 from tillwatch.operators.core.joins import join_summary
 from tillwatch.operators.merchants import listed_names, with_merchant_name
 from tillwatch.session import checkpointed
@@ -45,15 +46,19 @@ def find_lookalikes(
         .withColumn("piece", F.substring(merchant, F.col("at"), piece))
     )
     edits, longer = F.col("edits"), F.greatest(F.length(merchant), F.length(company))
-    return (
+    pairs = (
         stretches.join(pieces, "piece")
         .where(F.abs(F.col("at") - F.col("from")) <= F.col("reach"))
         .where(F.abs(F.length(merchant) - F.length(company)) <= F.col("reach"))
-        .withColumn("edits", F.levenshtein(merchant, company))
-        .where(100 * edits <= spare * longer)
+        .select(merchant, company, "reach", "transactions")
+        .distinct()
+    )
+    within_reach = F.call_function("levenshtein", merchant, company, F.col("reach"))
+    return (
+        computed_once(pairs, "edits", within_reach)
+        .where((edits >= 0) & (100 * edits <= spare * longer))
         .withColumn("similarity", 100 * (1 - edits / longer))
         .select(merchant, company, edits, "similarity", "transactions")
-        .distinct()
     )
 
 
