@@ -1,7 +1,7 @@
 """Run a fraud analytics job.
 
-An input is a path ending in .parquet, .csv or (for accounts) .json, or the output folder of
-another job. What a job reports is printed as JSON, with the path of its output.
+An input is a path ending in .parquet, .csv or (for accounts and evaluations) .json, or the output
+folder of another job. What a job reports is printed as JSON, with the path of its output.
 """
 
 import argparse
@@ -37,12 +37,13 @@ _OPTIONS = {
     "anomaly_scores": {"help": "results of the anomaly model"},
     "classifier_scores": {"help": "results of the classifier"},
     "assessment": {"help": "integrated risk assessment"},
-    "evaluation": {"help": "output folder of an evaluation"},
+    "evaluation": {"help": "output folder or JSON report of an evaluation"},
     "deliveries": {"help": "new and corrected transactions, with received_at"},
     "uploads": {"help": "raw account files, as upload_id, received_at and body"},
     "files": {"help": "raw CSV files, which may differ in layout"},
     "model": {"help": "folder of a saved model to use; by default a new one goes into the output"},
     "retrain": {"action": "store_true", "help": "fit anew even if a saved model exists"},
+    "score_only": {"action": "store_true", "help": "apply the saved model even to labelled rows"},
     "name": {"help": "one merchant name to check"},
     "holdout_start": {"default": HOLDOUT_START, "help": "first time that is held out"},
     "steps": {"nargs": "+", "choices": STEPS, "default": STEPS, "help": "run only these"},

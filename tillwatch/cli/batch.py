@@ -2,7 +2,7 @@
 
 from tillwatch.cli.call import Call, Command
 from tillwatch.errors import InputError
-from tillwatch.plans import assessment, detection, ingest, merchant_review, modelling
+from tillwatch.plans import assessment, detection, ingest, merchant_review, modelling, scoring
 from tillwatch.plans.account_store import AccountStore
 from tillwatch.plans.assessment_store import AssessmentStore
 from tillwatch.plans.chart_export import export_charts
@@ -43,7 +43,16 @@ def _anomaly(call: Call) -> Output:
 def _classify(call: Call) -> Output:
     """Train the classifier on labelled transactions, or apply a saved one to unlabelled ones."""
     output, settings = call.args.output, call.settings.classifier
-    return detection.run_classifier(*call.history(), output, call.model_folder(), settings)
+    return detection.run_classifier(
+        *call.history(), output, call.model_folder(), settings, call.args.score_only
+    )
+
+
+def _score(call: Call) -> Output:
+    """Assess raw CSV files with the rules and both saved models, without training on them."""
+    args, (accounts,) = call.args, call.tables("accounts")
+    lines, models = read_lines(call.spark, args.files), (args.anomaly_model, args.classifier_model)
+    return scoring.score_raw_files(lines, accounts, *models, args.output, call.settings)
 
 
 def _integrate(call: Call) -> Output:
@@ -52,8 +61,11 @@ def _integrate(call: Call) -> Output:
 
 
 def _evaluate(call: Call) -> Output:
-    """Measure all detectors against the fraud labels."""
+    """Measure all detectors against the fraud labels; the risk as stored, if it is given."""
     tables, curves = call.tables(*RESULTS), call.settings.reports.curves
+    if call.args.assessment:
+        stored = load_available(call.spark, call.paths("assessment")).get("assessment")
+        return assessment.run_stored_evaluation(*tables, stored, call.args.output, curves)
     return assessment.run_evaluation(*tables, call.args.output, call.settings.risk, curves)
 
 
@@ -152,9 +164,10 @@ BATCH_COMMANDS = {
     "run": Command(_run, ["output"], [*_RUN_INPUTS, "steps", "resume", "detailed", "curves"]),
     "rules": Command(_rules, ["transactions", "accounts", "output"]),
     "anomaly": Command(_anomaly, ["transactions", "output"], ["model", "retrain"]),
-    "classify": Command(_classify, ["transactions", "output"], ["accounts", "model"]),
+    "classify": Command(_classify, ["transactions", "output"], ["accounts", "model", "score_only"]),
+    "score": Command(_score, ["files", "accounts", "anomaly_model", "classifier_model", "output"]),
     "integrate": Command(_integrate, [*RESULTS, "output"]),
-    "evaluate": Command(_evaluate, [*RESULTS, "output"], ["curves"]),
+    "evaluate": Command(_evaluate, [*RESULTS, "output"], ["assessment", "curves"]),
     "analyze": Command(_analyze, ["flags", "output"], ["detailed"]),
     "charts": Command(_charts, ["output"], CHART_INPUTS),
     "merchants": Command(_merchants, ["companies"], ["name", "transactions", "output"]),

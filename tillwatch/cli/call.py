@@ -24,7 +24,7 @@ class Call(NamedTuple):
 
     def tables(self, *names: str) -> list[DataFrame]:
         """The tables behind required options."""
-        return [load_table(self.spark, getattr(self.args, name)) for name in names]
+        return [load_table(self.spark, getattr(self.args, name), name) for name in names]
 
     def paths(self, *names: str) -> dict[str, str]:
         """The paths of those options that were given."""

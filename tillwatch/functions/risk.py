@@ -11,6 +11,8 @@ LOW, MEDIUM, HIGH = "Low", "Medium", "High"
 # An anomaly score this far below zero counts as fully anomalous.
 FULL_ANOMALY = 0.1
 
+_PUBLISHED_STEPS = 10_000
+
 
 def risk_signals() -> dict[str, Column]:
     """The rule, anomaly and classifier signals; one that is missing or not finite counts as 0."""
@@ -32,6 +34,11 @@ def risk_score(settings: RiskSettings = RiskSettings()) -> Column:
     return clamp(weighted, 0.0, 1.0)
 
 
+def published_risk() -> Column:
+    """`risk_score` as it is published and judged: with four decimals, halves rounded up."""
+    return F.floor(_PUBLISHED_STEPS * finite_or("risk_score", 0.0) + 0.5) / _PUBLISHED_STEPS
+
+
 def risk_level(score: ColumnOrName, settings: RiskSettings = RiskSettings()) -> Column:
     """Low, Medium or High; a score on a border takes the higher level."""
     score = as_column(score)

@@ -4,8 +4,6 @@ Each is small whatever the input, apart from the list of disagreements: a scatte
 grid of counts or a sample of stated size.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +11,8 @@ from tillwatch.functions.flags import rule_types
 from tillwatch.functions.numeric import finite, indicator, is_one, sum_or_zero
 from tillwatch.functions.times import TIME_COLUMN, purchase_time
 from tillwatch.operators.core.binning import full_grid, histograms, with_grid_cell
+from tillwatch.operators.core.density import density_curves
 from tillwatch.operators.core.frames import (
-    collect_within,
     computed_once,
     existing_columns,
     local_frame,
@@ -26,7 +24,7 @@ from tillwatch.operators.core.joins import join_summary
 from tillwatch.operators.core.quantiles import quartiles, ranked_values
 from tillwatch.operators.core.ranking import top_rows
 from tillwatch.operators.core.sampling import sample_strata
-from tillwatch.operators.evaluation import ANOMALY_MODEL, CLASSIFIER
+from tillwatch.operators.evaluation import ANOMALY_MODEL, CLASSIFIER, CONFUSION
 from tillwatch.operators.geodesy import MERCHANT, ROW_HOME, with_distance
 from tillwatch.operators.risk import ANOMALY_RESULTS, CLASSIFIER_RESULTS
 from tillwatch.operators.rules import trigger_summary
@@ -35,49 +33,67 @@ from tillwatch.session import checkpointed
 BINS = 30
 SPLIT_BINS = 20
 WHISKER_REACH = 1.5
+SCORES = ("anomaly_score", "fraud_probability", "risk_score")
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
-_DENSITY_ERROR = 1e-9
-_MAX_VERDICT_COMBINATIONS = 1000
+
+def amount_series(transactions: DataFrame) -> DataFrame:
+    """As `series` and `value`: the amount, and ln(1 + amount) for amounts above 0."""
+    amount = finite("amt")
+    series = {"amount": amount, "log_amount": F.when(amount > 0, F.log1p(amount))}
+    return transactions.select(*named(series)).unpivot([], list(series), "series", "value")
+
+
+def distance_series(checked: DataFrame) -> DataFrame:
+    """The km from the row's own home: overall, and by whether a rule fired."""
+    measured = with_distance(checked, "value", ROW_HOME, MERCHANT)
+    status = F.when(is_one("rule_triggered"), "triggered").otherwise("not_triggered")
+    return checkpointed(measured.select("rule_triggered", "value")).select(
+        F.explode(F.array(F.lit("all"), status)).alias("series"), "value"
+    )
+
+
+def score_series(
+    anomaly_scores: DataFrame | None,
+    classifier_scores: DataFrame | None,
+    assessment: DataFrame | None,
+) -> DataFrame:
+    """The anomaly score, the fraud probability and the risk score, as far as they are given."""
+    risks = None if assessment is None else checkpointed(assessment.select("risk_score"))
+    return union_all(
+        table.select(F.lit(score).alias("series"), finite(score).alias("value"))
+        for score, table in zip(SCORES, (anomaly_scores, classifier_scores, risks), strict=True)
+        if table is not None
+    )
 
 
 def amount_bins(transactions: DataFrame) -> DataFrame:
     """Histograms of the amount, and of ln(1 + amount) for amounts above 0."""
-    amount = finite("amt")
-    series = {"amount": amount, "log_amount": F.when(amount > 0, F.log1p(amount))}
-    values = transactions.select(*named(series)).unpivot([], list(series), "series", "value")
-    return histograms(values, dict.fromkeys(series, BINS))
+    return histograms(amount_series(transactions), {"amount": BINS, "log_amount": BINS})
 
 
 def amount_density(transactions: DataFrame, points: int = 200) -> DataFrame:
-    """A Gaussian kernel density of the amounts at evenly spaced points, with Scott's bandwidth.
-
-    An amount is only added to the points within its kernel's reach. That reach grows with the
-    number of rows so that all that is left out stays below a billionth of the curve's peak.
-    """
-    spark, schema = transactions.sparkSession, "point int, amt double, density double"
-    amounts = transactions.select(finite("amt").alias("value")).dropna()
-    rows, low, high, deviation = amounts.agg(
-        F.count("*"), F.min("value"), F.max("value"), F.stddev_samp("value")
-    ).first()
-    if low == high:
-        return local_frame(spark, [], schema)
-    bandwidth = deviation * rows**-0.2
-    reach = bandwidth * math.sqrt(2 * math.log(rows / _DENSITY_ERROR))
-    step = (high - low) / (points - 1)
-
-    value, at = F.col("value"), low + F.col("point") * (high - low) / (points - 1)
-    first = F.greatest(F.floor((value - reach - low) / step), F.lit(0)).cast("int")
-    last = F.least(F.ceil((value + reach - low) / step), F.lit(points - 1)).cast("int")
-    kernel = F.exp(-0.5 * F.pow((at - value) / bandwidth, 2)) / (bandwidth * math.sqrt(math.tau))
-    shares = (
-        amounts.groupBy("value")
-        .count()
-        .withColumn("point", F.explode(F.sequence(first, last)))
-        .select("point", (kernel * F.col("count") / rows).alias("density"))
-    )
-    curve = zero_filled(shares, local_frame(spark, zip(range(points)), "point int"))
-    return curve.select("point", at.alias("amt"), "density")
+    """The smooth curve over the histogram of the amounts."""
+    curve = density_curves(amount_series(transactions).where("series = 'amount'"), points)
+    return curve.select("point", F.col("x").alias("amt"), "density")
+
+
+def histogram_densities(
+    transactions: DataFrame,
+    checked: DataFrame,
+    anomaly_scores: DataFrame,
+    classifier_scores: DataFrame,
+    assessment: DataFrame,
+    points: int = 200,
+) -> DataFrame:
+    """The smooth curves over the histograms of log amount, distance, both scores and risk."""
+    name = F.concat_ws("_", F.lit("distance"), F.nullif("series", F.lit("all")))
+    series = [
+        amount_series(transactions).where("series = 'log_amount'"),
+        distance_series(checked).withColumn("series", name),
+        score_series(anomaly_scores, classifier_scores, assessment),
+    ]
+    return density_curves(union_all(series), points)
 
 
 def box_stats(rows: DataFrame, key: str, value: Column) -> DataFrame:
@@ -142,12 +158,8 @@ def hourly_trigger_rates(flags: DataFrame) -> DataFrame:
 
 def distance_bins(checked: DataFrame) -> DataFrame:
     """Histograms of the km from the row's own home: overall, and by whether a rule fired."""
-    measured = with_distance(checked, "value", ROW_HOME, MERCHANT)
-    status = F.when(is_one("rule_triggered"), "triggered").otherwise("not_triggered")
-    values = checkpointed(measured.select("rule_triggered", "value")).select(
-        F.explode(F.array(F.lit("all"), status)).alias("series"), "value"
-    )
-    return histograms(values, {"all": BINS, "triggered": SPLIT_BINS, "not_triggered": SPLIT_BINS})
+    bins = {"all": BINS, "triggered": SPLIT_BINS, "not_triggered": SPLIT_BINS}
+    return histograms(distance_series(checked), bins)
 
 
 def amount_by_distance(transactions: DataFrame) -> DataFrame:
@@ -155,27 +167,24 @@ def amount_by_distance(transactions: DataFrame) -> DataFrame:
     points = with_distance(transactions, "distance", ROW_HOME, MERCHANT).select(
         "distance", finite("amt").alias("amount")
     )
-    return full_grid(points, {"distance_bin": "distance", "amount_bin": "amount"}, BINS)
+    cell = {"distance_bin": "distance", "amount_bin": "amount"}
+    return full_grid(checkpointed(points), cell, BINS)
 
 
 def score_bins(
-    anomaly_scores: DataFrame, classifier_scores: DataFrame, assessment: DataFrame
+    anomaly_scores: DataFrame | None,
+    classifier_scores: DataFrame | None,
+    assessment: DataFrame | None,
 ) -> DataFrame:
-    """Histograms of the anomaly score, the fraud probability and the risk score."""
-    tables = {
-        "anomaly_score": anomaly_scores,
-        "fraud_probability": classifier_scores,
-        "risk_score": checkpointed(assessment.select("risk_score")),
-    }
-    values = union_all(
-        table.select(F.lit(score).alias("series"), finite(score).alias("value"))
-        for score, table in tables.items()
-    )
-    return histograms(values, dict.fromkeys(tables, BINS))
+    """Histograms of those of the three scores whose table is given."""
+    values = score_series(anomaly_scores, classifier_scores, assessment)
+    return histograms(values, dict.fromkeys(SCORES, BINS))
 
 
-def amount_by_score(anomaly_scores: DataFrame, classifier_scores: DataFrame) -> DataFrame:
-    """For each model the occupied cells of a grid: amount against score, split by its verdict."""
+def amount_by_score(
+    anomaly_scores: DataFrame | None, classifier_scores: DataFrame | None
+) -> DataFrame:
+    """For each given model the occupied cells of a grid: amount against score, by its verdict."""
     tables = {
         ANOMALY_MODEL: (anomaly_scores, *ANOMALY_RESULTS),
         CLASSIFIER: (classifier_scores, *CLASSIFIER_RESULTS),
@@ -188,6 +197,7 @@ def amount_by_score(anomaly_scores: DataFrame, classifier_scores: DataFrame) ->
             indicator(is_one(verdict)).alias("predicted"),
         )
         for model, (table, verdict, score) in tables.items()
+        if table is not None
     )
     cell = {"score_bin": "score", "amount_bin": "amount"}
     return (
@@ -216,15 +226,12 @@ def pair_scores(anomaly_scores: DataFrame, classifier_scores: DataFrame) -> Data
 def verdict_crosstab(score_pairs: DataFrame) -> DataFrame:
     """The pairs for each combination of the verdicts that occur, zeros included."""
     verdicts = ["anomaly", "predicted_fraud"]
-    counts = score_pairs.dropna(subset=verdicts).groupBy(*verdicts).count()
-    fetched = collect_within(counts, _MAX_VERDICT_COMBINATIONS, "combinations of verdicts")
-    pairs = {(row.anomaly, row.predicted_fraud): row["count"] for row in fetched}
-    table = [
-        (anomaly, predicted, pairs.get((anomaly, predicted), 0))
-        for anomaly in sorted({row.anomaly for row in fetched})
-        for predicted in sorted({row.predicted_fraud for row in fetched})
-    ]
-    return local_frame(counts.sparkSession, table, "anomaly int, predicted_fraud int, pairs bigint")
+    counts = score_pairs.dropna(subset=verdicts).groupBy(*verdicts).agg(F.count("*").alias("pairs"))
+    counts = checkpointed(counts)
+    cells = counts.agg(*(F.collect_set(name).alias(name) for name in verdicts))
+    for name in verdicts:
+        cells = cells.withColumn(name, F.explode(name))
+    return zero_filled(counts, cells)
 
 
 def score_against_score(score_pairs: DataFrame) -> DataFrame:
@@ -253,6 +260,12 @@ def compare_performance(evaluation: DataFrame) -> DataFrame:
     return evaluation.select("model", "precision", "recall", "f1_score", "auprc").fillna(0.0)
 
 
+def classifier_confusion(evaluation: DataFrame) -> DataFrame:
+    """The four cells of the classifier's confusion matrix."""
+    own = evaluation.where(F.col("model") == CLASSIFIER)
+    return own.unpivot([], list(CONFUSION), "cell", "row_count")
+
+
 def most_anomalous(anomaly_scores: DataFrame, count: int = 5) -> DataFrame:
     """The rows with the lowest anomaly scores."""
     return _extreme_scores(anomaly_scores, "anomaly_score", F.asc("score"), count)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numeric import finite_or, indicator, is_labelled, is_one, percent, ratio
-from tillwatch.functions.risk import HIGH
+from tillwatch.functions.risk import HIGH, published_risk
 from tillwatch.operators.core.frames import local_frame, named, union_all, zero_filled
 from tillwatch.operators.core.ordering import order_within
 from tillwatch.operators.core.ranking import top_per_group
@@ -30,9 +30,6 @@ MODELS = (RULES, *SCORED_MODELS)
 VERDICT_COLUMNS = {RULES: "rule_triggered", ANOMALY_MODEL: "anomaly", CLASSIFIER: "predicted_fraud"}
 CONFUSION = ("tn", "fp", "fn", "tp")
 
-# The integrated score is judged as it is published: with four decimals.
-_RISK_STEPS = 10_000
-
 
 def labelled_results(
     flags: DataFrame,
@@ -50,12 +47,12 @@ def detector_verdicts(
 ) -> DataFrame:
     """Turn assessed, labelled rows into verdicts."""
     alerts = {model: is_one(column) for model, column in VERDICT_COLUMNS.items()}
-    alerts[INTEGRATED] = F.col("risk_level") == HIGH
+    alerts[INTEGRATED] = F.col("risk_level").eqNullSafe(HIGH)
     scores = {
         RULES: F.lit(None).cast("double"),
         ANOMALY_MODEL: 0.0 - F.col("anomaly_score"),
         CLASSIFIER: 0.0 + F.col("fraud_probability"),
-        INTEGRATED: F.floor(_RISK_STEPS * F.col("risk_score") + 0.5) / _RISK_STEPS,
+        INTEGRATED: published_risk(),
     }
     verdicts = [
         F.struct(*named({"model": F.lit(model), "alert": alerts[model], "score": scores[model]}))
@@ -125,9 +122,9 @@ def measure_models(verdicts: DataFrame, models: Sequence[str] = MODELS) -> DataF
     )
 
 
-def evaluate_results(results: DataFrame) -> DataFrame:
+def evaluate_results(results: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
     """Measure the rules, both models and the integrated score on assessed, labelled rows."""
-    return measure_models(detector_verdicts(results))
+    return measure_models(detector_verdicts(results, models), models)
 
 
 def curves(results: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from tillwatch.settings import RiskSettings
 FLAG_RESULTS = ("is_fraud", "rule_triggered")
 ANOMALY_RESULTS = ("anomaly", "anomaly_score")
 CLASSIFIER_RESULTS = ("predicted_fraud", "fraud_probability")
+SCORE_TABLES = {"anomaly_scores": ANOMALY_RESULTS, "classifier_scores": CLASSIFIER_RESULTS}
 RESULTS = {"flag": FLAG_RESULTS, "anomaly": ANOMALY_RESULTS, "classifier": CLASSIFIER_RESULTS}
 
 ASSESSMENT_COLUMNS = (
@@ -42,13 +43,18 @@ ASSESSMENT_COLUMNS = (
 def join_results(
     flags: DataFrame, anomaly_scores: DataFrame, classifier_scores: DataFrame, how: str
 ) -> DataFrame:
-    """The flag rows with both models' verdicts and scores, by a `left` or an `inner` join."""
+    """The flag rows with both models' verdicts and scores, by a `left` or an `inner` join.
+
+    `scored_by_both` tells whether both tables had a row, even one with null results.
+    """
     require_columns(flags, ["trans_num", *FLAG_RESULTS], "flags")
     require_columns(anomaly_scores, ["trans_num", *ANOMALY_RESULTS], "anomaly scores")
     require_columns(classifier_scores, ["trans_num", *CLASSIFIER_RESULTS], "classifier scores")
-    return flags.join(anomaly_scores.select("trans_num", *ANOMALY_RESULTS), "trans_num", how).join(
-        classifier_scores.select("trans_num", *CLASSIFIER_RESULTS), "trans_num", how
-    )
+    anomalies = anomaly_scores.select("trans_num", *ANOMALY_RESULTS, F.lit(1).alias("_one"))
+    classified = classifier_scores.select("trans_num", *CLASSIFIER_RESULTS, F.lit(1).alias("_two"))
+    joined = flags.join(anomalies, "trans_num", how).join(classified, "trans_num", how)
+    found = F.col("_one").isNotNull() & F.col("_two").isNotNull()
+    return joined.withColumn("scored_by_both", found).drop("_one", "_two")
 
 
 def with_risk(signals: DataFrame, settings: RiskSettings = RiskSettings()) -> DataFrame:
@@ -70,10 +76,19 @@ def assess_risk(
     return with_risk(join_results(flags, anomaly_scores, classifier_scores, "left"), settings)
 
 
-def assessment_columns(assessed: DataFrame) -> DataFrame:
+def without_unscored(
+    assessed: DataFrame, anomaly_scores: DataFrame, classifier_scores: DataFrame
+) -> DataFrame:
+    """The rows of a stored assessment whose transaction neither model missed."""
+    for scores in (anomaly_scores, classifier_scores):
+        assessed = assessed.join(scores.select("trans_num"), "trans_num", "left_semi")
+    return assessed
+
+
+def assessment_columns(assessed: DataFrame, *leading: str) -> DataFrame:
     """The columns of the published assessment, with unusable amounts and empty flags as null."""
     tidied = {"amt": finite("amt"), "rule_flags": non_empty("rule_flags")}
-    kept = existing_columns(assessed, ASSESSMENT_COLUMNS)
+    kept = existing_columns(assessed, [*leading, *ASSESSMENT_COLUMNS])
     return assessed.select(*[tidied.get(name, F.col(name)).alias(name) for name in kept])
 
 

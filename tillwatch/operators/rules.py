@@ -21,12 +21,13 @@ from tillwatch.functions.times import (
     purchase_time,
     seconds_between,
 )
-from tillwatch.operators.accounts import account_facts
+from tillwatch.operators.accounts import account_facts, with_sole_account
 from tillwatch.operators.core.frames import computed_once, has_columns, named, require_columns
 from tillwatch.operators.geodesy import ACCOUNT_HOME, MERCHANT, with_distance
 from tillwatch.operators.timeline import MOMENT, timed, trailing_day_counts
 from tillwatch.session import checkpointed
 from tillwatch.settings import RuleSettings
+from tillwatch.sources.schemas import LOCATED
 
 # The names of the violations and notes, as they appear in stored flag texts.
 BEFORE_CREATION = "TRANSACTION_BEFORE_ACCOUNT_CREATION"
@@ -39,6 +40,7 @@ NO_MERCHANT_POINT = "INFO:Missing_Merchant_Coordinates_For_Location_Check"
 NO_HOME_POINT = "INFO:Missing_Account_Coordinates_For_Location_Check"
 NO_AMOUNT = "INFO:Missing_Amount_For_Check"
 
+VIOLATIONS = (BEFORE_CREATION, FAR_FROM_HOME, HIGH_AMOUNT, HIGH_VELOCITY)
 RULE_INPUTS = ("trans_num", "account_id", TIME_COLUMN, "amt", *MERCHANT)
 RESULT_COLUMNS = ("flag_names", "rule_flags", "rule_triggered")
 
@@ -72,7 +74,7 @@ def check_rules(
     transactions: DataFrame, accounts: DataFrame, settings: RuleSettings = RuleSettings()
 ) -> DataFrame:
     """Every transaction with `flag_names`, their stored text `rule_flags`, and `rule_triggered`."""
-    transactions = transactions.drop(*RESULT_COLUMNS)
+    transactions = with_sole_account(transactions.drop(*RESULT_COLUMNS), accounts)
     facts = with_rule_facts(transactions, accounts)
     moments = young_moments(transactions, accounts, settings)
     facts = with_velocity(facts, moments, settings.max_daily_transactions)
@@ -218,7 +220,8 @@ def _row_flags(transactions: DataFrame, settings: RuleSettings) -> list[Flag]:
         Flag(BEFORE_CREATION, F.col("trans_ts") < F.col("created_at"), dates),
     ]
     if has_columns(transactions, *MERCHANT):
-        flags += _location_flags(settings.max_distance_km)
+        located = F.col(LOCATED) if has_columns(transactions, LOCATED) else F.lit(True)
+        flags += _location_flags(settings.max_distance_km, located)
     else:
         flags.append(Flag(NO_MERCHANT_POINT, F.lit(True)))
     if has_columns(transactions, "amt"):
@@ -226,12 +229,13 @@ def _row_flags(transactions: DataFrame, settings: RuleSettings) -> list[Flag]:
     return flags
 
 
-def _location_flags(limit: float) -> list[Flag]:
+def _location_flags(limit: float, located: Column) -> list[Flag]:
     whole_km = F.coalesce(F.rint("home_km").cast("bigint").cast("string"), F.lit("inf"))
     details = F.concat(whole_km, F.lit(f"km > {limit:.15g}km"))
     return [
-        Flag(FAR_FROM_HOME, _distance_for_rule() > limit, details),
-        Flag(NO_HOME_POINT, ~_has_home()),
+        Flag(FAR_FROM_HOME, located & (_distance_for_rule() > limit), details),
+        Flag(NO_HOME_POINT, located & ~_has_home()),
+        Flag(NO_MERCHANT_POINT, ~located),
     ]
 
 

@@ -1,17 +1,19 @@
 """Writing the tables behind all charts, as far as the given inputs allow, with an index."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.errors import InputError
+from tillwatch.errors import InputError, MissingInputError
+from tillwatch.functions.numeric import is_labelled
 from tillwatch.functions.times import TIME_COLUMN
 from tillwatch.operators import charts
 from tillwatch.operators.core.frames import existing_columns, local_frame, require_columns
-from tillwatch.operators.evaluation import evaluate_results, labelled_results
+from tillwatch.operators.evaluation import CONFUSION, evaluate_results
 from tillwatch.operators.geodesy import MERCHANT, ROW_HOME
 from tillwatch.operators.risk import (
     ANOMALY_RESULTS,
@@ -34,18 +36,29 @@ INDEX_FIELDS = "chart_table string, row_count bigint, path string"
 
 
 class Recipe(NamedTuple):
-    """How a table is built, and the inputs it is built from, each with the columns needed."""
+    """How a table is built, and the inputs it is built from, each with the columns needed.
+
+    With `any_one`, a single input is enough, and `build` gets None for those that are missing.
+    """
 
     build: Callable[..., DataFrame]
     needs: Mapping[str, Sequence[str]]
+    any_one: bool = False
 
     def apply(self, tables: Tables) -> DataFrame:
-        """Build the table; raise `InputError` if an input or a column is missing."""
+        """Build the table; raise `MissingInputError` if too few inputs or columns are there."""
+        usable, gaps = dict.fromkeys(self.needs), []
         for name, columns in self.needs.items():
-            if tables.get(name) is None:
-                raise InputError(f"{name}: not available")
-            require_columns(tables[name], columns, name)
-        return self.build(*(tables[name] for name in self.needs))
+            try:
+                if tables.get(name) is None:
+                    raise MissingInputError(f"{name}: not available")
+                require_columns(tables[name], columns, name)
+                usable[name] = tables[name]
+            except MissingInputError as gap:
+                gaps.append(str(gap))
+        if len(gaps) >= (len(self.needs) if self.any_one else 1):
+            raise MissingInputError("; ".join(gaps))
+        return self.build(*usable.values())
 
 
 CHARTS = {
@@ -70,6 +83,7 @@ CHARTS = {
             "classifier_scores": ["fraud_probability"],
             "assessment": ["risk_score"],
         },
+        any_one=True,
     ),
     "score_amount_grids": Recipe(
         charts.amount_by_score,
@@ -77,6 +91,7 @@ CHARTS = {
             "anomaly_scores": ["amt", *ANOMALY_RESULTS],
             "classifier_scores": ["amt", *CLASSIFIER_RESULTS],
         },
+        any_one=True,
     ),
     "model_agreement": Recipe(
         charts.verdict_crosstab, {"score_pairs": ["anomaly", "predicted_fraud"]}
@@ -93,13 +108,19 @@ CHARTS = {
         charts.compare_performance,
         {"evaluation": ["model", "precision", "recall", "f1_score", "auprc"]},
     ),
+    "confusion_matrix_rf": Recipe(
+        charts.classifier_confusion, {"evaluation": ["model", *CONFUSION]}
+    ),
 }
 
 
 def export_charts(
-    inputs: Mapping[str, DataFrame], folder: str, settings: Settings = Settings()
+    inputs: Mapping[str, DataFrame],
+    folder: str,
+    settings: Settings = Settings(),
+    wanted: Collection[str] = tuple(CHARTS),
 ) -> Output:
-    """Store each chart table under its name; the output's main table is their index.
+    """Store each wanted chart table under its name; the output's main table is their index.
 
     All inputs are optional: `transactions`, `accounts`, `flags`, `anomaly_scores` and
     `classifier_scores`. From these come `checked_transactions`, `score_pairs`, `assessment` and
@@ -108,9 +129,8 @@ def export_charts(
     if not inputs:
         raise InputError("no input for any chart")
     spark = next(iter(inputs.values())).sparkSession
-    recipes = {name: recipe for name, recipe in _derived(settings).items() if name not in inputs}
-    derived = map_concurrently(spark, partial(_built, inputs), recipes.items())
-    tables = {**inputs, **dict(zip(recipes, derived, strict=True))}
+    tables = _with_derived(spark, inputs, settings)
+    chosen = [chart for chart in CHARTS.items() if chart[0] in wanted]
 
     with publish(spark, folder) as output:
 
@@ -120,7 +140,7 @@ def export_charts(
                 return None
             return name, output.write_table(table, name).count(), f"{output.path}/{name}"
 
-        index = [entry for entry in map_concurrently(spark, export, CHARTS.items()) if entry]
+        index = [entry for entry in map_concurrently(spark, export, chosen) if entry]
         output.write_table(local_frame(spark, index, INDEX_FIELDS).coalesce(1))
         output.write_report({name: {"row_count": rows, "path": path} for name, rows, path in index})
     return output
@@ -130,31 +150,32 @@ def _built(tables: Tables, named_recipe: tuple[str, Recipe]) -> DataFrame | None
     name, recipe = named_recipe
     try:
         return recipe.apply(tables)
-    except InputError as error:
+    except MissingInputError as error:
         log.warning("skipping %s: %s", name, error)
         return None
 
 
-def _derived(settings: Settings) -> dict[str, Recipe]:
+def _with_derived(spark: SparkSession, inputs: Tables, settings: Settings) -> Tables:
+    """Add what follows from the inputs. One join of the results serves risk and evaluation."""
     scores = {
         "anomaly_scores": ["trans_num", *ANOMALY_RESULTS],
         "classifier_scores": ["trans_num", *CLASSIFIER_RESULTS],
     }
-    results = {"flags": ["trans_num", *FLAG_RESULTS], **scores}
-
-    def assess(*tables: DataFrame) -> DataFrame:
-        assessed = assess_risk(*tables, settings.risk)
-        charted = existing_columns(assessed, ["trans_num", "amt", "risk_score", "risk_level"])
-        return checkpointed(assessed.select(*charted))
 
-    def evaluate(*tables: DataFrame) -> DataFrame:
-        return evaluate_results(labelled_results(*tables, settings.risk))
+    def assess(flags: DataFrame, *tables: DataFrame) -> DataFrame:
+        charted = flags.select(*existing_columns(flags, ["trans_num", "amt", *FLAG_RESULTS]))
+        return checkpointed(assess_risk(charted, *tables, settings.risk))
 
-    return {
+    recipes = {
         "checked_transactions": Recipe(
             partial(check_rules, settings=settings.rules), {"transactions": [], "accounts": []}
         ),
-        "score_pairs": Recipe(charts.pair_scores, scores),
-        "assessment": Recipe(assess, results),
-        "evaluation": Recipe(evaluate, results),
+        "score_pairs": Recipe(lambda *both: checkpointed(charts.pair_scores(*both)), scores),
+        "assessment": Recipe(assess, {"flags": ["trans_num", *FLAG_RESULTS], **scores}),
     }
+    needed = {name: recipe for name, recipe in recipes.items() if name not in inputs}
+    derived = dict(zip(needed, map_concurrently(spark, partial(_built, inputs), needed.items())))
+    if derived.get("assessment") is not None and "evaluation" not in inputs:
+        judged = derived["assessment"].where(F.col("scored_by_both") & is_labelled())
+        derived["evaluation"] = evaluate_results(judged)
+    return {**inputs, **derived}

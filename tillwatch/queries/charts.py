@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import charts
+from tillwatch.operators.core.frames import union_all
 from tillwatch.operators.evaluation import ANOMALY_MODEL, CLASSIFIER
 from tillwatch.operators.risk import assess_risk
 from tillwatch.operators.rules import check_rules
-from tillwatch.plans.chart_export import export_charts
+from tillwatch.plans.assessment import run_evaluation
+from tillwatch.plans.chart_export import CHARTS, export_charts
 from tillwatch.queries import inputs
 from tillwatch.queries import sql_terms as sql
 from tillwatch.queries.rules import checked_sql
-from tillwatch.session import new_work_folder
+from tillwatch.session import map_concurrently, new_work_folder
+from tillwatch.sources.outputs import Output, publish
 from tillwatch.sources.tables import load_available
 
 _BOX = """count(value) AS row_count, max(q1) AS q1, median(value) AS median, max(q3) AS q3,
@@ -26,7 +29,43 @@ _SCORE_PAIRS = "past_anomaly_scores JOIN past_classifier_scores USING (trans_num
 def chart_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the tables behind all charts, and return the index of what was written."""
     paths = inputs.paths(data_dir, "transactions", "accounts", *inputs.PAST_RESULTS)
-    return export_charts(load_available(spark, paths), new_work_folder(spark, "charts")).table()
+    folder, wanted = new_work_folder(spark, "charts"), CHARTS.keys() - {"confusion_matrix_rf"}
+    return export_charts(load_available(spark, paths), folder, wanted=wanted).table()
+
+
+def charts_from_stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the charts that the evaluation report, or one model's scores, give alone."""
+    folder, (flags, *scores) = new_work_folder(spark, "charts"), inputs.results(spark, data_dir)
+    predictions = dict(zip(("anomaly", "classifier"), scores, strict=True))
+
+    def chart_alone(source: str) -> DataFrame:
+        if source == "evaluation":
+            paths = {source: run_evaluation(flags, *scores, f"{folder}/{source}").report_path}
+        else:
+            paths = {f"{source}_scores": f"{folder}/{source}"}
+            with publish(spark, f"{folder}/{source}") as stored:
+                stored.write_table(predictions[source])
+        exported = export_charts(load_available(spark, paths), f"{folder}/{source}_charts")
+        return union_all(
+            _cells(exported, name).select(
+                F.lit(source).alias("source"), F.lit(name).alias("chart_table"), "item", "value"
+            )
+            for name in exported.report()
+        )
+
+    return union_all(map_concurrently(spark, chart_alone, ["evaluation", *predictions]))
+
+
+def _cells(exported: Output, name: str) -> DataFrame:
+    """A chart table with one row per figure: the `item` that names it, and its `value`."""
+    table = exported.table(name)
+    if "row_count" in table.columns:
+        table = table.drop("series", "model", "bin_start", "bin_end")
+    else:
+        table = table.unpivot("model", None, "measure", "value")
+    *names, value = table.columns
+    item = F.concat_ws("/", *(F.col(part).cast("string") for part in names))
+    return table.select(item.alias("item"), F.col(value).cast("double").alias("value"))
 
 
 def amount_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +83,14 @@ def amount_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.amount_density(inputs.transactions(spark, data_dir))
 
 
+def histogram_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The density curves over the histograms of log amount, distance, both scores and risk."""
+    transactions, accounts = inputs.history(spark, data_dir)
+    flags, *scores = inputs.results(spark, data_dir)
+    checked, assessed = check_rules(transactions, accounts), assess_risk(flags, *scores)
+    return charts.histogram_densities(transactions, checked, *scores, assessed)
+
+
 def amount_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles, whiskers and outlier count of all amounts."""
     return charts.amount_box(inputs.transactions(spark, data_dir))

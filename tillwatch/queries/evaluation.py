@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import calibration, evaluation
 from tillwatch.operators.charts import compare_performance
-from tillwatch.plans.assessment import run_evaluation
+from tillwatch.plans.assessment import run_evaluation, run_integration, run_stored_evaluation
 from tillwatch.queries import inputs
 from tillwatch.queries import sql_terms as sql
 from tillwatch.session import new_work_folder
+from tillwatch.settings import RiskSettings
+from tillwatch.sources.tables import load_table
 
 _SCORED_MODELS = "'pca_isolation_forest', 'random_forest', 'integrated_score'"
 _VERDICTS = f"""(
@@ -64,6 +66,15 @@ SELECT counts.*, {sql.ratio("tn + tp", "tn + fp + fn + tp")} AS accuracy,
 FROM counts LEFT JOIN areas USING (model)"""
 
 
+def stored_assessment_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish an assessment that leans on the classifier, then evaluate it as it was stored."""
+    folder, results = new_work_folder(spark, "evaluation"), inputs.results(spark, data_dir)
+    weights = RiskSettings(rule_weight=0.2, anomaly_weight=0.2, classifier_weight=0.6)
+    run_integration(*results, f"{folder}/assessment", weights)
+    stored = load_table(spark, f"{folder}/assessment")
+    return run_stored_evaluation(*results, stored, f"{folder}/evaluation").table()
+
+
 def performance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and curve area of the four detectors side by side."""
     return compare_performance(evaluation.evaluate_results(_labelled(spark, data_dir)))

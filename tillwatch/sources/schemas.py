@@ -59,8 +59,17 @@ RESULT = {
     "risk_level": "string",
 }
 
+EVALUATION = {
+    "model": "string",
+    **dict.fromkeys(["tn", "fp", "fn", "tp"], "bigint"),
+    **dict.fromkeys(["accuracy", "precision", "recall", "f1_score", "auprc"], "double"),
+}
+
 COLUMN_TYPES = TRANSACTION | ACCOUNT | DELIVERY | RESULT
 
+# Where files of several layouts meet, this column tells whose file had merchant coordinates at all.
+LOCATED = "file_has_coordinates"
+
 
 def schema_text(columns: Mapping[str, str]) -> str:
     """The columns as a schema that Spark's readers accept."""

@@ -3,57 +3,61 @@
 import logging
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.errors import InputError
+from tillwatch.operators.core.frames import local_frame
 from tillwatch.operators.core.ordering import with_input_position
 from tillwatch.session import split_skewed_joins
 from tillwatch.sources.account_documents import accepted_accounts, parse_account_documents
-from tillwatch.sources.files import exists, require_path
+from tillwatch.sources.files import exists, read_json, require_path
 from tillwatch.sources.outputs import CSV_DIALECT, current_output
-from tillwatch.sources.schemas import COLUMN_TYPES
-from tillwatch.sources.stored_tables import read_stored_table
+from tillwatch.sources.schemas import COLUMN_TYPES, EVALUATION, schema_text
+from tillwatch.sources.stored_tables import content_digest, read_stored_table
 from tillwatch.sources.transaction_files import INDEX_COLUMN_PREFIX, typed_field
 
 log = logging.getLogger(__name__)
 
 
-def load_table(spark: SparkSession, path: str) -> DataFrame:
-    """The table at a path, which may be a glob pattern.
+def load_table(spark: SparkSession, path: str, role: str = "accounts") -> DataFrame:
+    """The table at a path, which may be a glob pattern; `InputError` if it cannot be opened.
 
-    The suffix tells the format: `.parquet`, `.csv` with a header, or `.json` for account files
-    of one object each. A path without any of them is a folder of Parquet files or partitions, a
-    job's output folder, or a stored table.
+    The suffix tells the format: `.parquet`, `.csv` with a header, or `.json`. A path without any
+    of them is a folder of Parquet files or partitions, a job's output folder, or a stored table.
+    The `role` tells what JSON holds: `accounts`, one object per file, or an `evaluation` report.
     """
     split_skewed_joins(spark)
     path = path.rstrip("/")
     require_path(spark, path)
-    if path.endswith((".csv", ".csv.gz", "/csv")):
-        return _read_csv(spark, path)
-    if path.endswith(".json"):
-        documents = spark.read.text(path, wholetext=True).toDF("body")
-        return accepted_accounts(parse_account_documents(documents))
-    if path.endswith(".parquet") or exists(spark, path + "/{*.parquet,*=*}"):
-        return spark.read.parquet(path)
-    output = current_output(spark, path)
-    if output is None:
-        raise InputError(f"neither a known format nor a finished output: {path}")
-    return output.table() if output.has_table() else read_stored_table(spark, path)
+    try:
+        return _read_json(spark, path, role) if path.endswith(".json") else _read(spark, path)
+    except (PySparkException, Py4JJavaError) as error:
+        raise InputError(f"unreadable input: {path}") from error
 
 
 def load_available(spark: SparkSession, paths: Mapping[str, str | None]) -> dict[str, DataFrame]:
-    """The tables that can be loaded, by name. The others are skipped with a warning."""
+    """The tables that can be loaded, by role. The others are skipped with a warning."""
     tables = {}
-    for name, path in paths.items():
+    for role, path in paths.items():
         try:
             if path:
-                tables[name] = load_table(spark, path)
+                tables[role] = load_table(spark, path, role)
         except InputError as error:
-            log.warning("skipping %s: %s", name, error)
+            log.warning("skipping %s: %s", role, error)
     return tables
 
 
+def listing_digest(spark: SparkSession, path: str) -> str | None:
+    """Digits that change with the names, sizes and times of the files at a path; None without."""
+    if not exists(spark, path):
+        return None
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.agg(content_digest("path", "length", "modificationTime")).first()[0]
+
+
 def with_placeholders(transactions: DataFrame) -> DataFrame:
     """Supply an absent `trans_num` as the row's position, and an absent `is_fraud` as 0."""
     if "trans_num" not in transactions.columns:
@@ -66,6 +70,34 @@ def with_placeholders(transactions: DataFrame) -> DataFrame:
     return transactions
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    if path.endswith((".csv", ".csv.gz", "/csv")):
+        return _read_csv(spark, path)
+    if path.endswith(".parquet") or exists(spark, path + "/{*.parquet,*=*}"):
+        return spark.read.parquet(path)
+    output = current_output(spark, path)
+    if output is None:
+        raise InputError(f"neither a known format nor a finished output: {path}")
+    return output.table() if output.has_table() else read_stored_table(spark, path)
+
+
+def _read_json(spark: SparkSession, path: str, role: str) -> DataFrame:
+    if role == "accounts":
+        documents = spark.read.text(path, wholetext=True).toDF("body")
+        return accepted_accounts(parse_account_documents(documents))
+    if role != "evaluation":
+        raise InputError(f"{role} cannot be read from JSON: {path}")
+    try:
+        models = [
+            {"model": model, **figures, **figures["confusion_matrix"]}
+            for model, figures in read_json(spark, path).items()
+        ]
+        rows = [[figures[name] for name in EVALUATION] for figures in models]
+        return local_frame(spark, rows, schema_text(EVALUATION))
+    except (AttributeError, KeyError, TypeError, ValueError) as error:
+        raise InputError(f"not an evaluation report: {path}") from error
+
+
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read files of one layout as text, drop a leading index column, and type known columns."""
     rows = spark.read.options(**CSV_DIALECT, enforceSchema=False).csv(path)

@@ -16,7 +16,7 @@ from tillwatch.operators.core.joins import join_measured
 from tillwatch.operators.core.ordering import order_within, with_input_position
 from tillwatch.session import checkpointed
 from tillwatch.sources.files import require_path
-from tillwatch.sources.schemas import TRANSACTION
+from tillwatch.sources.schemas import LOCATED, TRANSACTION
 
 # The columns that the jobs rely on, and how a data frame's exported index column is headed.
 EXPECTED_COLUMNS = (
@@ -79,6 +79,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "file_id",
         "line_no",
         *named(typed),
+        (_has("merch_lat") & _has("merch_long")).alias(LOCATED),
         _has("trans_num").alias("keyed"),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
