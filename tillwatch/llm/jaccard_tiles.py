@@ -85,7 +85,8 @@ def _close_sketches(
 def _in_chunks(members: DataFrame) -> DataFrame:
     """Give a `chunk` to the members of those groups that span several components.
 
-    A component that fills a chunk gets chunks of its own, which name it as their `owner`.
+    A component that fills a chunk gets chunks of its own, which name it as their `owner`. The
+    small components share the others, whose owner has a null `id`.
     """
     members = saved(members)
     capacity = F.least(F.lit(CHUNK_SETS), F.ceil(CHUNK_SHINGLES / F.pow(2, "band")))
@@ -96,11 +97,11 @@ def _in_chunks(members: DataFrame) -> DataFrame:
     plan = join_summary(components, groups.where("components > 1"), GROUP).select(
         *GROUP,
         "component_id",
-        F.when(is_large, F.col("component_id")).alias("owner"),
+        F.struct(F.when(is_large, F.col("component_id")).alias("id")).alias("owner"),
         F.ceil(F.coalesce(F.when(is_large, F.col("count")), "mixed") / capacity).alias("chunks"),
     )
     number = F.pmod(F.xxhash64("doc_id"), "chunks")
-    chunk = F.xxhash64(number, F.col("owner").isNull(), "owner")
+    chunk = F.xxhash64(number, F.col("owner.id").isNull(), "owner.id")
     planned = join_summary(members, plan, [*GROUP, "component_id"])
     return saved(planned.withColumn("chunk", chunk).drop("chunks"))
 
@@ -108,10 +109,14 @@ def _in_chunks(members: DataFrame) -> DataFrame:
 def _in_tiles(members: DataFrame) -> DataFrame:
     """Repeat each member for every `tile` that its chunk is part of."""
     chunks = members.select(*GROUP, "chunk", "owner").distinct()
+    owners = chunks.drop("chunk").distinct()
+    unsettled = F.coalesce(F.col("owner.id") != F.col("other.id"), F.lit(True))
     ends = ("chunk", "other_chunk")
     tiles = (
-        chunks.join(chunks.toDF(*GROUP, "other_chunk", "other_owner"), GROUP)
-        .where(F.coalesce(F.col("owner") != F.col("other_owner"), F.lit(True)))
+        owners.join(owners.toDF(*GROUP, "other"), GROUP)
+        .where(unsettled)
+        .join(chunks, [*GROUP, "owner"])
+        .join(chunks.toDF(*GROUP, "other_chunk", "other"), [*GROUP, "other"])
         .select(*GROUP, "chunk", F.xxhash64(F.least(*ends), F.greatest(*ends)).alias("tile"))
     )
     return members.join(tiles, [*GROUP, "chunk"]).select(*_TILE, "doc_id", "component_id")
