@@ -11,12 +11,14 @@ from tillwatch.functions.times import (
 )
 from tillwatch.operators.core.frames import collect_if_within, has_columns, require_columns
 from tillwatch.operators.geodesy import ACCOUNT_HOME, MERCHANT, ROW_HOME, with_distance
+from tillwatch.session import split_skewed_joins
 from tillwatch.settings import RuleSettings
 
 
 def account_facts(accounts: DataFrame) -> DataFrame:
     """What the rules and models need of each account. A field that is absent counts as null."""
     require_columns(accounts, ["account_id"], "accounts")
+    split_skewed_joins(accounts.sparkSession)
     lat, long, created = (
         F.col(name) if name in accounts.columns else F.lit(None)
         for name in ("lat", "long", "account_creation_date")
@@ -56,6 +58,7 @@ def enrich_with_account(
     transactions: DataFrame, accounts: DataFrame, settings: RuleSettings = RuleSettings()
 ) -> DataFrame:
     """Each transaction with its account's contact details and age at the time of purchase."""
+    split_skewed_joins(accounts.sparkSession)
     records = accounts.select(
         "account_id",
         F.lit(True).alias("found"),
