@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -64,8 +65,9 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 class SubwordEncoder:
     """Gives the tokenizer's own ids, but asks it only once for each distinct word.
 
-    A byte-level tokenizer never merges across the last blank before a word, so texts can be cut
-    there. The names of special tokens are ordinary text: no document can forge a separator.
+    A byte-level tokenizer never merges across the last blank before a word, nor a letter with the
+    punctuation after it, so texts can be cut there. The names of special tokens are ordinary text:
+    no document can forge a separator.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
@@ -80,7 +82,7 @@ class SubwordEncoder:
         if self._words.nbytes > REMEMBERED_BYTES:
             self._forget()
         content = Ragged.from_bytes(texts)
-        cut = _safe_cuts(content.values)
+        cut = _before_words(content.values) | _after_words(content.values)
         cut[content.bounds[1:] - 1] = False
         cut[content.bounds] = True
         words = Ragged(content.values, np.flatnonzero(cut))
@@ -98,7 +100,7 @@ class SubwordEncoder:
 
     def _learn(self, words: Ragged) -> None:
         """Encode new words in runs, and tell their ids apart by the bytes that each id covers."""
-        may_follow = _safe_cuts(words.values)[words.bounds[:-1]] & (words.sizes > 1)
+        may_follow = _before_words(words.values)[words.bounds[:-1]] & (words.sizes > 1)
         opens_run = np.append(~may_follow, True)
         opens_run[::_WORDS_PER_CALL] = True
         runs = Ragged(words.values, words.bounds[opens_run]).to_bytes().cast(pa.large_string())
@@ -114,18 +116,26 @@ class SubwordEncoder:
         return np.array(encoding.ids, "<u4")
 
 
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
+def _before_words(data: np.ndarray) -> np.ndarray:
     """For each byte and the end: whether it is a blank before something that is surely none."""
-    content = data.tobytes()
+    cut = np.zeros(len(data) + 1, bool)
+    cut[:-2] = _among(data, _BLANKS)[:-1] & ~_among(data, _MAY_BE_BLANK)[1:]
+    return cut
 
-    def among(members: bytes) -> np.ndarray:
-        return np.frombuffer(content.translate(bytes(b in members for b in range(256))), bool)
 
+def _after_words(data: np.ndarray) -> np.ndarray:
+    """For each byte and the end: whether it is punctuation after a letter."""
     cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = among(_BLANKS)[:-1] > among(_MAY_BE_BLANK)[1:]
+    letters, marks = string.ascii_letters.encode(), string.punctuation.encode()
+    cut[1:-1] = _among(data, letters)[:-1] & _among(data, marks)[1:]
     return cut
 
 
+def _among(data: np.ndarray, members: bytes) -> np.ndarray:
+    table = bytes(byte in members for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
 def map_subwords(
     texts: DataFrame,
     vocabulary: Vocabulary,
