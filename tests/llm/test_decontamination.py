@@ -36,10 +36,10 @@ def test_every_contained_item_is_found_in_documents_of_any_length(spark, setting
     corpus[201] = f"{ODD_TEXTS[2**40]} {ITEMS[0]} {ITEMS[3].replace(' ', ', ')}"
     corpus |= ODD_TEXTS
 
-    wanted, held = (
-        {n: shingles_of(text, settings.shingle_words, ALPHANUMERIC_WORD) for n, text in of.items()}
-        for of in (items, corpus)
-    )
+    def shingled(text: str | None) -> set:
+        return shingles_of((text or "").lower(), settings.shingle_words, ALPHANUMERIC_WORD)
+
+    wanted, held = ({n: shingled(text) for n, text in of.items()} for of in (items, corpus))
     expected = [
         (doc_id, item_id, len(item & held[doc_id]) / len(item))
         for doc_id in corpus

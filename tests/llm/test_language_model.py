@@ -15,7 +15,7 @@ from tillwatch.llm.language_model import TrainingSettings, held_out_tenth, score
 from tillwatch.llm.ragged import Ragged, bounds_of
 from tillwatch.llm.unigrams import score_by_unigrams
 
-SHAPE = Architecture(window=6, overlap=2, width=3, embeddings=8, classes=4)
+SHAPE = Architecture(window=6, overlap=2, width=4, embeddings=8, classes=4)
 IDS, START = 12, 11
 
 

@@ -6,8 +6,10 @@ P(class | context) * P(id | class), after Goodman, "Classes for Fast Maximum Ent
 (2001). The network gives the first factor, and the corpus's counts give the second.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import accumulate, pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -35,14 +37,22 @@ class Architecture:
     classes: int = 64
 
     def __post_init__(self) -> None:
-        if not 0 <= self.overlap < self.window or min(self.classes, self.embeddings) < 4:
-            raise InputError("overlap must be below window; classes and embeddings at least 4")
+        if not 0 <= self.overlap < self.window:
+            raise InputError("overlap must be at least 0 and less than window")
+        if self.width % 2 or min(self.classes, self.embeddings) < 4:
+            raise InputError("width must be even, and classes and embeddings at least 4")
 
     @property
     def stride(self) -> int:
         """The number of ids that one window scores."""
         return self.window - self.overlap
 
+    @property
+    def distances(self) -> np.ndarray:
+        """How far each scoring position lies after each input; `window` marks the masked future."""
+        distances = np.arange(self.overlap, self.window)[:, None] - np.arange(self.window)
+        return np.where(distances < 0, self.window, distances)
+
 
 class Weights(NamedTuple):
     """Views of one flat array. With one head, query and key projections merge into `query`."""
@@ -73,6 +83,7 @@ class _Activations(NamedTuple):
     context: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
+    prior_odds: np.ndarray
     total_odds: np.ndarray
 
 
@@ -130,65 +141,60 @@ class AttentionModel:
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural log probability of each target; 0 beyond a text's end."""
-        seen = self._forward(_views(self.parameters, self.shape), windows.inputs)
-        classes = self.class_of[windows.targets].ravel()
-        of_class = np.log(seen.odds[np.arange(len(classes)), classes] / seen.total_odds)
-        total = of_class.reshape(windows.targets.shape) + self.log_within_class[windows.targets]
-        return total * windows.real
+        seen, classes = self._forward(windows.inputs), self.class_of.take(windows.targets.ravel())
+        own_odds = seen.odds.take(_cells(classes, seen.odds)) * seen.prior_odds.take(classes)
+        of_class = np.log(own_odds / seen.total_odds).reshape(windows.targets.shape)
+        return (of_class + self.log_within_class.take(windows.targets)) * windows.real
 
     def gradient(self, windows: Windows) -> np.ndarray:
         """The slope of the targets' mean negative log probability by each parameter."""
-        shape, weights = self.shape, _views(self.parameters, self.shape)
-        seen = self._forward(weights, windows.inputs)
+        shape, seen = self.shape, self._forward(windows.inputs)
         flat = np.zeros_like(self.parameters)
-        slopes = _views(flat, shape)
+        weights, slopes = _views(self.parameters, shape), _views(flat, shape)
 
-        share = (windows.real.ravel() / windows.real.sum()).astype(flat.dtype)
-        by_logit = seen.odds
-        by_logit *= (share / seen.total_odds)[:, None]
-        by_logit[np.arange(len(share)), self.class_of[windows.targets].ravel()] -= share
-        slopes.output[:] = seen.hidden.T @ by_logit
-        slopes.output_bias[:] = _row_sums(by_logit.T)
+        # A logit's slope is `share * excess * prior_odds`. The outer two go on the narrow factors.
+        classes, excess = self.class_of.take(windows.targets.ravel()), seen.odds
+        excess.ravel()[_cells(classes, excess)] -= seen.total_odds / seen.prior_odds.take(classes)
+        share = windows.real.ravel() / (int(windows.real.sum()) * seen.total_odds)
+        slopes.output[:] = (seen.hidden * share[:, None]).T @ excess * seen.prior_odds
+        slopes.output_bias[:] = share @ excess * seen.prior_odds
+        by_hidden = excess @ (weights.output * seen.prior_odds).T
+        by_hidden *= share[:, None]
 
-        by_hidden = by_logit @ weights.output.T
         slopes.value[:] = seen.context.T @ by_hidden
         by_context = (by_hidden @ weights.value.T).reshape(seen.queries.shape)
         by_score = by_context @ seen.inputs.mT
         by_score -= _row_sums(by_context * seen.context.reshape(by_context.shape))[..., None]
         by_score *= seen.attention
-        distances = np.maximum(_distances(shape), 0).ravel()
-        slopes.distance_bias[:] = np.bincount(distances, by_score.sum(axis=0).ravel())
-
-        by_query = (by_score @ seen.inputs).reshape(seen.current.shape) / shape.width
-        slopes.query[:] = seen.current.T @ by_query
-        by_current = by_hidden + by_query @ weights.query.T
-        by_input = seen.attention.mT @ by_context + by_score.mT @ seen.queries
-        by_input[:, shape.overlap :] += by_current.reshape(seen.queries.shape)
-        for axis, along in enumerate(by_input.reshape(-1, shape.width).T):
-            slopes.embedding[:, axis] = np.bincount(seen.slots.ravel(), along, shape.embeddings)
+        slopes.distance_bias[:] = np.bincount(shape.distances.ravel(), by_score.sum(0).ravel())[:-1]
+
+        by_query = (by_score @ seen.inputs).reshape(seen.current.shape)
+        slopes.query[:] = seen.current.T @ by_query / shape.width
+        by_hidden += by_query @ (weights.query.T / shape.width)
+        by_input = seen.attention.mT @ by_context
+        by_input += by_score.mT @ seen.queries
+        by_input[:, shape.overlap :] += by_hidden.reshape(seen.queries.shape)
+        _add_rows(slopes.embedding, seen.slots.ravel(), by_input.reshape(-1, shape.width))
         return flat
 
-    def _forward(self, weights: Weights, ids: np.ndarray) -> _Activations:
-        shape = self.shape
-        slots = self.slot_of[ids]
+    def _forward(self, ids: np.ndarray) -> _Activations:
+        shape, weights = self.shape, _views(self.parameters, self.shape)
+        slots = self.slot_of.take(ids)
         inputs = weights.embedding.take(slots, axis=0)
         current = inputs[:, shape.overlap :].reshape(-1, shape.width)
         # Small queries keep the head from fixing on one position before it has tried the others.
         queries = (current @ (weights.query / shape.width)).reshape(len(ids), shape.stride, -1)
 
-        distances = _distances(shape)
-        causal_bias = np.where(distances >= 0, np.exp(weights.distance_bias[distances]), 0)
         attention = _exponentiate(queries @ inputs.mT)
-        attention *= causal_bias
-        attention /= _row_sums(attention)[..., None]
+        attention *= np.pad(np.exp(weights.distance_bias), (0, 1)).take(shape.distances)
+        attention *= 1 / _row_sums(attention)[..., None]
 
         context = (attention @ inputs).reshape(current.shape)
-        hidden = current + context @ weights.value
-        logits = hidden @ weights.output
-        logits += weights.output_bias
-        odds = _exponentiate(logits)
+        hidden = context @ weights.value
+        hidden += current
+        odds, prior = _exponentiate(hidden @ weights.output), np.exp(weights.output_bias)
         return _Activations(
-            slots, inputs, current, queries, attention, context, hidden, odds, _row_sums(odds)
+            slots, inputs, current, queries, attention, context, hidden, odds, prior, odds @ prior
         )
 
 
@@ -213,17 +219,26 @@ def _shapes(shape: Architecture) -> list[tuple[int, ...]]:
 
 def _views(flat: np.ndarray, shape: Architecture) -> Weights:
     shapes = _shapes(shape)
-    parts = np.split(flat, np.cumsum([np.prod(part) for part in shapes])[:-1])
-    return Weights(*map(np.reshape, parts, shapes))
+    spans = pairwise(accumulate(map(math.prod, shapes), initial=0))
+    return Weights(*(flat[start:stop].reshape(part) for (start, stop), part in zip(spans, shapes)))
+
+
+def _cells(columns: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """The flat position of one given column in each row."""
+    return np.arange(0, matrix.size, matrix.shape[1]) + columns
 
 
-def _distances(shape: Architecture) -> np.ndarray:
-    """How far each scoring position lies after each input; negative for the future."""
-    return np.arange(shape.overlap, shape.window)[:, None] - np.arange(shape.window)
+def _add_rows(table: np.ndarray, slots: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to its slot. Viewed as complex numbers, two columns go at the price of one."""
+    pair = np.result_type(table, np.complex64)
+    for target, column in zip(table.view(pair).T, rows.view(pair).T):
+        np.add.at(target, slots, column)
 
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+    if logits.max() > _MAX_LOGIT or logits.min() < -_MAX_LOGIT:
+        np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    return np.exp(logits, out=logits)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
