@@ -102,10 +102,13 @@ def train_language_model(
     opens_word = corpus.vocabulary.opens_word
     model = AttentionModel.from_counts(_count(corpus), opens_word, settings.shape, settings.seed)
     cores = corpus.rows.sparkSession.sparkContext.defaultParallelism
+    partitions = corpus.rows.rdd.getNumPartitions()
     borders = [0, *(5**phase for phase in range(settings.phases))]
     lot = F.pmod(F.xxhash64("doc_id", F.lit(settings.seed)), F.lit(borders[-1]))
     for done, (start, stop) in enumerate(settings.epochs * list(pairwise(borders))):
-        share = corpus.rows.where((lot >= start) & (lot < stop)).select("ids").coalesce(cores)
+        # However small the phase, a task gets about as much text as one partition holds.
+        tasks = max(cores, partitions * (stop - start) // borders[-1])
+        share = corpus.rows.where((lot >= start) & (lot < stop)).select("ids").coalesce(tasks)
         rate = settings.learning_rate / (1 + done)
         model = _descend(share, model, corpus.border_id, settings.step_windows, rate)
     return model
