@@ -103,7 +103,7 @@ def test_the_model_learns_an_agreement_across_words(spark, vocabulary, encode):
     corpus = {n: sentences(n, n not in wrong) for n in range(400)}
     corpus |= {doc_id: text for doc_id, text in ODD_TEXTS.items() if len(text or "") < 100}
     corpus[next(filter(is_held_out, range(400, 999)))] = prose(1, 40_000)
-    settings = TrainingSettings(epochs=2, phases=1, step_windows=2)
+    settings = TrainingSettings(task_tokens=10_000, step_windows=2)
     found = by_id(score_corpus(untidy(spark, corpus), vocabulary, held_out_tenth(), settings))
 
     assert found.keys() == corpus.keys()

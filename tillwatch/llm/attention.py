@@ -18,7 +18,7 @@ from tillwatch.errors import InputError
 from tillwatch.llm.ragged import Ragged, ranges
 
 # Logits are clipped to this size, so their exponentials need no shift to stay finite.
-_MAX_LOGIT = 20.0
+_MAX_LOGIT = 40.0
 _SMOOTHING = 0.1
 _FIRST_BIAS_PER_DISTANCE = -0.4
 
@@ -131,7 +131,7 @@ class AttentionModel:
         parameters = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
         weights = _views(parameters, shape)
         weights.output[:] = 0
-        weights.output_bias[:] = np.log(np.maximum(class_shares, np.exp(-_MAX_LOGIT)))
+        weights.output_bias[:] = np.log(np.maximum(class_shares, 1e-9))
         weights.distance_bias[:] = _FIRST_BIAS_PER_DISTANCE * np.arange(shape.window)
         return cls(shape, parameters, slot_of, class_of, np.log(shares / class_shares[class_of]))
 

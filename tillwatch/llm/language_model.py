@@ -1,9 +1,11 @@
 """Training the attention model across the cluster, and scoring whole texts with it.
 
 Training is local gradient descent with model averaging (McDonald et al., 2010). The training
-documents are dealt by hash into phases of growing size. In each phase every task descends from the
-current parameters through its own documents, and Spark averages the results by their tokens. An
-epoch learns from every token once. The parameters depend slightly on how the input is partitioned.
+documents are dealt by hash into phases of growing size and falling learning rate. In each phase
+every task descends from the current parameters through its own documents, and Spark averages the
+results by their tokens. Copies that set out from random parameters drift too far apart to average
+well, so the first phase is just one task's load. An epoch learns from every token once. The
+parameters depend slightly on how the input is partitioned.
 """
 
 import math
@@ -28,16 +30,17 @@ from tillwatch.llm.unigrams import score_by_unigrams
 
 SCORING_WINDOWS = 128
 
+_GROWTH = 5
 _PARAMETER_SLICES = 32
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Each phase is four times as large as all before it, and has a lower learning rate."""
+    """A task gets about `task_tokens`, or its partition's share of the phase if that is more."""
 
     shape: Architecture = Architecture()
     epochs: int = 1
-    phases: int = 4
+    task_tokens: int = 2_000_000
     step_windows: int = 256
     learning_rate: float = 0.02
     seed: int = 42
@@ -99,15 +102,13 @@ def train_language_model(
     corpus: EncodedCorpus, settings: TrainingSettings = TrainingSettings()
 ) -> AttentionModel:
     """A model that has counted, and learned from, every token of the corpus."""
-    opens_word = corpus.vocabulary.opens_word
-    model = AttentionModel.from_counts(_count(corpus), opens_word, settings.shape, settings.seed)
-    cores = corpus.rows.sparkSession.sparkContext.defaultParallelism
-    partitions = corpus.rows.rdd.getNumPartitions()
-    borders = [0, *(5**phase for phase in range(settings.phases))]
+    counts, opens_word = _count(corpus), corpus.vocabulary.opens_word
+    model = AttentionModel.from_counts(counts, opens_word, settings.shape, settings.seed)
+    loads = max(1, counts.sum() / settings.task_tokens)
+    borders = [0, *(_GROWTH**phase for phase in range(math.ceil(math.log(loads, _GROWTH)) + 1))]
     lot = F.pmod(F.xxhash64("doc_id", F.lit(settings.seed)), F.lit(borders[-1]))
     for done, (start, stop) in enumerate(settings.epochs * list(pairwise(borders))):
-        # However small the phase, a task gets about as much text as one partition holds.
-        tasks = max(cores, partitions * (stop - start) // borders[-1])
+        tasks = math.ceil(loads * (stop - start) / borders[-1])
         share = corpus.rows.where((lot >= start) & (lot < stop)).select("ids").coalesce(tasks)
         rate = settings.learning_rate / (1 + done)
         model = _descend(share, model, corpus.border_id, settings.step_windows, rate)
