@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, untidy
+from tillwatch.llm.__main__ import main
 from tillwatch.llm.fingerprints import (
     FingerprintSettings,
     build_lexicon,
@@ -70,3 +71,11 @@ def test_no_python_runs_on_executors_and_no_documents_give_no_rows(spark, capsys
     assert (rows.columns, rows.collect()) == (["doc_id", "fingerprint"], [])
     fingerprint_documents(documents(spark, {1: "a"})).explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+
+
+def test_the_command_gives_copies_in_the_standard_table_one_fingerprint(spark, data_dir, folder):
+    main(["fingerprints", f"--data={data_dir}", f"--output={folder}"])
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    found = docs.join(spark.read.parquet(folder), "doc_id").toPandas()
+    assert len(found) == docs.count() > found["text"].nunique()
+    assert found.groupby("text")["fingerprint"].nunique().max() == 1

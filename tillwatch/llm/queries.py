@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.decontamination import flag_contamination
+from tillwatch.llm.fingerprints import fingerprint_documents
 from tillwatch.llm.jaccard import jaccard_components
 from tillwatch.llm.language_model import held_out_tenth, score_corpus
 from tillwatch.llm.licenses import scan_licenses
@@ -106,6 +107,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, fit_quality(docs, ratings))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's I-Match fingerprint."""
+    return fingerprint_documents(table(spark, data_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds four fifths of a benchmark item's 5-word shingles."""
     return flag_contamination(_documents(spark, data_dir), table(spark, data_dir, "benchmark"))
