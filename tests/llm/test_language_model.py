@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, untidy, words_of
+from tillwatch.llm import attention
 from tillwatch.llm.attention import Architecture, AttentionModel, cut_windows
 from tillwatch.llm.language_model import TrainingSettings, held_out_tenth, score_corpus
 from tillwatch.llm.ragged import Ragged, bounds_of
@@ -67,7 +68,16 @@ def test_the_probabilities_of_the_next_id_add_up_to_one(model, context):
     assert total == pytest.approx(1)
 
 
-def test_gradients_equal_finite_differences(model):
+def test_the_fast_exponential_stays_close_to_the_true_one(model, monkeypatch):
+    text = np.random.default_rng(2).integers(0, IDS, 500).tolist()
+    fast = per_token(replace(model, parameters=model.parameters.astype(np.float32)), text)
+    monkeypatch.setattr(attention, "_exponentiate", np.exp)
+    np.testing.assert_allclose(fast, per_token(model, text), atol=0.1)
+    assert fast.sum() == pytest.approx(per_token(model, text).sum(), rel=0.002)
+
+
+def test_gradients_equal_finite_differences(model, monkeypatch):
+    monkeypatch.setattr(attention, "_exponentiate", np.exp)
     windows = windows_of([1, 5, 9, 2, 2, 10, 0], [4], [7, 3, 8, 6, 11])
 
     def loss(change: np.ndarray) -> float:

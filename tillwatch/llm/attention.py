@@ -236,9 +236,18 @@ def _add_rows(table: np.ndarray, slots: np.ndarray, rows: np.ndarray) -> None:
 
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
+    """The exponential, drawn as straight lines between powers of two (Schraudolph, 1999).
+
+    Writing the logit into a number's exponent bits is several times faster than `exp`. Results are
+    divided by their own sum, so probabilities still add up to one.
+    """
     if logits.max() > _MAX_LOGIT or logits.min() < -_MAX_LOGIT:
         np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
-    return np.exp(logits, out=logits)
+    layout = np.finfo(logits.dtype)
+    logits *= 2**layout.nmant / math.log(2)
+    bits = logits.astype(f"i{logits.itemsize}")
+    bits += (layout.maxexp - 1) << layout.nmant
+    return bits.view(logits.dtype)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
