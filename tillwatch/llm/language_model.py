@@ -138,6 +138,14 @@ def _unpack(batch: pa.RecordBatch, border_id: int) -> Ragged:
     return Ragged.from_bytes(batch["ids"], np.min_scalar_type(border_id))
 
 
+def _keep_freed_memory() -> None:
+    """Free one large block, after which the C library keeps that much instead of handing it back.
+
+    Otherwise every training step has to fault its working memory in anew.
+    """
+    np.empty(24 * 2**20, np.uint8)
+
+
 def _count(corpus: EncodedCorpus) -> np.ndarray:
     """How often each id occurs. No more rows are fetched than the vocabulary has ids."""
     size, border_id = len(corpus.vocabulary), corpus.border_id
@@ -159,6 +167,7 @@ def _descend(
     """One phase: train a copy of the model in each task, and average the copies."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        _keep_freed_memory()
         local = model.with_parameters(model.parameters)
         optimizer, tokens = Adam(local.parameters), 0
         for batch in batches:
