@@ -68,6 +68,11 @@ def test_remembered_words_give_the_tokenizers_own_ids(encoder, encode, texts):
     assert encoder.encode(column(texts)).to_lists().to_pylist() == list(map(encode, texts))
 
 
+def test_every_early_character_is_cut_as_the_tokenizer_cuts_it(encoder, encode):
+    texts = [f"{c}, a{c}b {c}'s\n{c}a\n\na{c}. {c}{c}!? \nb {c}" for c in map(chr, range(0x530))]
+    assert encoder.encode(column(texts)).to_lists().to_pylist() == list(map(encode, texts))
+
+
 def test_a_full_memory_is_cleared_without_changing_ids(encoder, encode, monkeypatch):
     monkeypatch.setattr(subwords, "REMEMBERED_BYTES", 100)
     for text in ODD_TEXTS.values():

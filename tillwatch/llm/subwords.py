@@ -5,6 +5,7 @@ import os
 import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillwatch.errors import InputError
 from tillwatch.llm.batches import Columns, map_tasks
@@ -27,11 +29,18 @@ _BLANKS = b" \t\n\r"
 _WRITTEN_BLANKS = tuple("ĠĉĊč")
 # In UTF-8, each white-space character starts with one of these bytes.
 _MAY_BE_BLANK = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# Latin, Greek and Cyrillic letters: the tokenizer's splitting leaves such a word whole.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏα-ωЀ-џ]+$"
+# The byte-level alphabet keeps printable bytes, and numbers the others from 256.
+_PRINTABLE = np.array([chr(byte).isprintable() and chr(byte) != " " for byte in range(256)])
+_ALPHABET = np.where(_PRINTABLE, np.arange(256), 255 + np.cumsum(~_PRINTABLE)).astype("<u2")
+# It is not in that alphabet, so nothing merges across it.
+_GAP = " "
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition, each id's length in bytes, and whether it starts with a blank.
+    """The merging step of a tokenizer, each id's length in bytes, and if it starts with a blank.
 
     The last id is a spare one that no text gets.
     """
@@ -50,30 +59,42 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         raise InputError("name a tokenizer file, or set TOKENIZER_DIR")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     parts = json.loads(file.read_text(encoding="utf-8"))
-    splitter = parts["pre_tokenizer"] or {}
-    splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    if parts["normalizer"] or not splits_words or splitter["add_prefix_space"]:
+    if not _is_plain_byte_level(parts):
         raise InputError(f"{file}: not a plain byte-level BPE tokenizer")
-    tokens = [*sorted(parts["model"]["vocab"], key=parts["model"]["vocab"].get), ""]
+    ids = parts["model"]["vocab"]
+    tokens = [*sorted(ids, key=ids.get), ""]
     return Vocabulary(
-        json.dumps(parts | {"truncation": None, "padding": None, "post_processor": None}),
+        json.dumps({"model": parts["model"] | {"vocab": ids | {_GAP: len(ids)}}}),
         np.array([len(token) for token in tokens]),
         np.array([token.startswith(_WRITTEN_BLANKS) for token in tokens]),
     )
 
 
+def _is_plain_byte_level(parts: dict) -> bool:
+    """Whether the tokenizer does nothing but split a text into words and merge their bytes."""
+    splitter = parts["pre_tokenizer"] or {}
+    options = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
+    return (
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not (parts["normalizer"] or splitter["add_prefix_space"])
+        and not any(map(parts["model"].get, options))
+        and all(token["special"] for token in parts["added_tokens"])
+    )
+
+
 class SubwordEncoder:
     """Gives the tokenizer's own ids, but asks it only once for each distinct word.
 
     A byte-level tokenizer never merges across the last blank before a word, nor a letter with the
-    punctuation after it, so texts can be cut there. The names of special tokens are ordinary text:
-    no document can forge a separator.
+    line break before it or the punctuation after it, so texts can be cut there. The names of
+    special tokens are ordinary text: no document can forge a separator.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.encode_special_tokens = True
+        self._splitter = ByteLevel(add_prefix_space=False)
+        self._merger = Tokenizer.from_str(vocabulary.definition)
         self._lengths = vocabulary.lengths
         self._forget()
 
@@ -82,7 +103,7 @@ class SubwordEncoder:
         if self._words.nbytes > REMEMBERED_BYTES:
             self._forget()
         content = Ragged.from_bytes(texts)
-        cut = _before_words(content.values) | _after_words(content.values)
+        cut = _before_words(content.values) | _beside_letters(content.values)
         cut[content.bounds[1:] - 1] = False
         cut[content.bounds] = True
         words = Ragged(content.values, np.flatnonzero(cut))
@@ -90,7 +111,7 @@ class SubwordEncoder:
         coded = pc.dictionary_encode(pa.concat_arrays([self._words, words.to_bytes()]))
         self._words = coded.dictionary
         if len(self._words) > known:
-            self._learn(Ragged.from_bytes(self._words[known:]))
+            self._learn(self._words[known:].cast(pa.large_string()))
         ids = self._ids.take(coded.indices.to_numpy()[known:])
         return Ragged(ids.values, ids.bounds[np.searchsorted(words.bounds, content.bounds)])
 
@@ -98,21 +119,33 @@ class SubwordEncoder:
         self._words = pa.array([], pa.large_binary())
         self._ids = Ragged(np.empty(0, "<u4"), np.zeros(1, np.int64))
 
-    def _learn(self, words: Ragged) -> None:
+    def _learn(self, words: pa.Array) -> None:
         """Encode new words in runs, and tell their ids apart by the bytes that each id covers."""
-        may_follow = _before_words(words.values)[words.bounds[:-1]] & (words.sizes > 1)
-        opens_run = np.append(~may_follow, True)
-        opens_run[::_WORDS_PER_CALL] = True
-        runs = Ragged(words.values, words.bounds[opens_run]).to_bytes().cast(pa.large_string())
-        ids = np.concatenate([self._encode_run(run) for run in runs.to_pylist()])
-        ends = np.searchsorted(bounds_of(self._lengths[ids]), words.bounds[1:])
+        content = Ragged.from_bytes(words)
+        cuts = self._split(words, content.bounds)
+        written = np.insert(_ALPHABET[content.values], cuts, ord(_GAP)).tobytes().decode("utf-16le")
+        starts = (cuts + np.arange(len(cuts)))[::_WORDS_PER_CALL]
+        runs = pairwise([*starts.tolist(), len(written)])
+        ids = np.concatenate([self._merge(written[start:stop]) for start, stop in runs])
+        ids = ids[self._lengths[ids] > 0]
+        ends = np.searchsorted(bounds_of(self._lengths[ids]), content.bounds[1:])
         self._ids = Ragged(
             np.concatenate([self._ids.values, ids]),
             np.concatenate([self._ids.bounds, len(self._ids.values) + ends]),
         )
 
-    def _encode_run(self, run: str) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast([run], add_special_tokens=False)
+    def _split(self, words: pa.Array, bounds: np.ndarray) -> np.ndarray:
+        """The words' bounds, and the places where the tokenizer splits those that are not plain."""
+        mixed = pc.indices_nonzero(pc.invert(pc.match_substring_regex(words, _PLAIN_WORD)))
+        inner = []
+        for word, place in zip(words.take(mixed).to_pylist(), bounds[mixed.to_numpy()].tolist()):
+            for part, _ in self._splitter.pre_tokenize_str(word)[:-1]:
+                place += len(part)
+                inner.append(place)
+        return np.sort(np.concatenate([bounds, np.array(inner, np.int64)]))
+
+    def _merge(self, run: str) -> np.ndarray:
+        [encoding] = self._merger.encode_batch_fast([run], add_special_tokens=False)
         return np.array(encoding.ids, "<u4")
 
 
@@ -123,11 +156,15 @@ def _before_words(data: np.ndarray) -> np.ndarray:
     return cut
 
 
-def _after_words(data: np.ndarray) -> np.ndarray:
-    """For each byte and the end: whether it is punctuation after a letter."""
+def _beside_letters(data: np.ndarray) -> np.ndarray:
+    """For each byte and the end: whether it is punctuation after a letter, or a line's initial."""
     cut = np.zeros(len(data) + 1, bool)
-    letters, marks = string.ascii_letters.encode(), string.punctuation.encode()
-    cut[1:-1] = _among(data, letters)[:-1] & _among(data, marks)[1:]
+    letter = _among(data, string.ascii_letters.encode())
+    ends_letter = letter.copy()
+    # The characters from À to ÿ are letters, but for × and ÷.
+    ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    cut[1:-1] = ends_letter[:-1] & _among(data, string.punctuation.encode())[1:]
+    cut[1:-1] |= (data[:-1] == ord("\n")) & letter[1:]
     return cut
 
 
