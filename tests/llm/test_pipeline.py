@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, untidy
+from tillwatch.operators.core import joins
 from tillwatch.operators.core.frames import local_frame
 
 FOOTER = "Subscribe to our newsletter, issue 1"
@@ -27,7 +28,15 @@ def data(spark, tmp_path) -> str:
     return str(tmp_path)
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data, encode):
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch, configure) -> None:
+    """Run a test again as on a corpus so large that no measured side can be broadcast."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+        configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data, encode, either_join):
     planted = {
         200: f"{prose(200, 50)}\n{FOOTER}",
         201: f"{prose(201, 50)}\n{FOOTER[:-1]}2",
