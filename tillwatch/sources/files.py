@@ -101,5 +101,6 @@ def _matching(spark: SparkSession, pattern: str):
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # The whole name takes one call to the JVM, where dotted access takes one for each part.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

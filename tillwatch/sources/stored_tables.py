@@ -95,14 +95,16 @@ class _BatchedTable:
         contents = self._contents() if self.exists() else fresh
         slices = {part: entries[: kept.get(part)] for part, entries in contents["slices"].items()}
         with new_version(self._spark, self.folder, label) as path:
-            if self.keys:
-                rows = rows.withColumn(_VERSION, F.lit(Version.at(path).number))
             dealt = rows.withColumn(_PART, _partition(contents)).hint("rebalance", _PART)
+            if self.keys:
+                # Added last, so that all batches share the generated code before the shuffle.
+                dealt = dealt.withColumn(_VERSION, F.lit(Version.at(path).number))
             dealt.write.partitionBy(_PART).parquet(path)
             for written in list_backwards(self._spark, f"{path}/{_PART}=*"):
                 name, size = "/".join(written.split("/")[-2:]), total_bytes(self._spark, written)
                 slices.setdefault(name.rpartition("=")[2], []).append((name, size))
-            contents = {"schema": rows.schema.jsonValue()} | contents | {"slices": slices}
+            schema = dealt.drop(_PART).schema.jsonValue()
+            contents = {"schema": schema} | contents | {"slices": slices}
             write_json(self._spark, f"{path}/{_CONTENTS}", contents)
         return slices
 
