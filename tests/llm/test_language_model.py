@@ -8,11 +8,13 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, untidy, words_of
 from tillwatch.llm import attention
 from tillwatch.llm.attention import Architecture, AttentionModel, cut_windows
-from tillwatch.llm.language_model import TrainingSettings, held_out_tenth, score_corpus
+from tillwatch.llm.language_model import TrainingSettings, deal_phases, held_out_tenth, score_corpus
 from tillwatch.llm.ragged import Ragged, bounds_of
 from tillwatch.llm.unigrams import score_by_unigrams
 
@@ -102,6 +104,20 @@ def test_unigram_scores_equal_plain_counting(spark, common_words):
         assert found[doc_id][1:] == (len(own), known, counts.total(), pytest.approx(score, 1e-10))
 
 
+def test_phases_hold_each_document_once_and_no_task_scans_the_corpus_for_them(spark):
+    reader = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    rows = spark.range(0, 2000, 1, 8).toDF("doc_id").withColumn("read_by", reader("doc_id"))
+    phases = deal_phases(rows, loads=24, seed=1)
+    found = [phase.collect() for phase in phases]
+
+    assert [phase.rdd.getNumPartitions() for phase in phases] == [1, 4, 8]
+    assert sorted(row.doc_id for phase in found for row in phase) == list(range(2000))
+    assert list(map(len, found)) == pytest.approx([80, 320, 1600], rel=0.3)
+    first, second, _ = ({row.read_by for row in phase} for phase in found)
+    assert len(first) == 8
+    assert first == second
+
+
 def test_the_model_learns_an_agreement_across_words(spark, vocabulary, encode):
     def sentences(seed: int, agreeing: bool) -> str:
         draw, sounds = random.Random(seed), ["bark", "sing"][:: 1 if agreeing else -1]

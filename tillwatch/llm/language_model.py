@@ -105,16 +105,31 @@ def train_language_model(
     counts, opens_word = _count(corpus), corpus.vocabulary.opens_word
     model = AttentionModel.from_counts(counts, opens_word, settings.shape, settings.seed)
     loads = max(1, counts.sum() / settings.task_tokens)
-    borders = [0, *(_GROWTH**phase for phase in range(math.ceil(math.log(loads, _GROWTH)) + 1))]
-    lot = F.pmod(F.xxhash64("doc_id", F.lit(settings.seed)), F.lit(borders[-1]))
-    for done, (start, stop) in enumerate(settings.epochs * list(pairwise(borders))):
-        tasks = math.ceil(loads * (stop - start) / borders[-1])
-        share = corpus.rows.where((lot >= start) & (lot < stop)).select("ids").coalesce(tasks)
+    for done, share in enumerate(settings.epochs * deal_phases(corpus.rows, loads, settings.seed)):
         rate = settings.learning_rate / (1 + done)
-        model = _descend(share, model, corpus.border_id, settings.step_windows, rate)
+        model = _descend(share.select("ids"), model, corpus.border_id, settings.step_windows, rate)
     return model
 
 
+def deal_phases(rows: DataFrame, loads: float, seed: int) -> list[DataFrame]:
+    """Deal documents that would fill `loads` tasks into phases of growing size, each into one.
+
+    Large phases are read where they lie. A phase that is spread too thinly for that is gathered,
+    together with all smaller ones, and these are then cut from the gathered rows. So no task scans
+    the corpus for its share, and the number of passes over it does not grow with its size.
+    """
+    borders = [0, *(_GROWTH**phase for phase in range(math.ceil(math.log(loads, _GROWTH)) + 1))]
+    draw = F.xxhash64("doc_id", F.lit(seed))
+    lot, phases = F.pmod(draw, F.lit(borders[-1])), []
+    for stop, start in pairwise(reversed(borders)):
+        tasks = math.ceil(loads * (stop - start) / borders[-1])
+        rows = rows.where(lot < stop)
+        if rows.rdd.getNumPartitions() >= 2 * tasks:
+            rows = saved(rows.repartition(tasks, "doc_id").sortWithinPartitions(draw))
+        phases.append(rows.where(lot >= start))
+    return phases[::-1]
+
+
 def score_texts(corpus: EncodedCorpus, model: AttentionModel) -> DataFrame:
     """Per document: the log10 probability `score`, `n_subwords`, and the `perplexity` per id."""
     border_id = corpus.border_id
