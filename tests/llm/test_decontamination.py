@@ -52,6 +52,22 @@ def test_every_contained_item_is_found_in_documents_of_any_length(spark, setting
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("settings", [SearchSettings(13), SearchSettings(min_phrase_words=2)])
+def test_items_shorter_than_a_shingle_are_found_as_phrases(spark, settings):
+    words = [f"word{n}" for n in range(8)]
+    items = {size: " ".join(words[:size]) for size in (0, 1, 2, 4, 5, 8)}
+    corpus = {held: f"{prose(held, 3000)} {', '.join(words[:held])}. End" for held in range(9)}
+    corpus |= {9: " ".join(reversed(words)), **ODD_TEXTS}
+    expected = [
+        (held, size, 1.0)
+        for held in range(9)
+        for size in items
+        if settings.min_phrase_words <= size <= held
+    ]
+    found = find_leaks(untidy(spark, corpus), untidy(spark, items, "item_id"), settings)
+    assert_same_rows(found, expected)
+
+
 def test_documents_are_flagged_by_their_fullest_item_and_dropped(spark):
     items = documents(spark, {5: ITEMS[3], 4: ITEMS[3], 3: ITEMS[2]}, "item_id")
     eight_words = " ".join(ITEMS[2].split()[:8])

@@ -10,6 +10,7 @@ verified by its exact containment.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.errors import InputError
-from tillwatch.llm.batches import Columns, map_batches
+from tillwatch.llm.batches import Columns, map_tasks
 from tillwatch.llm.documents import one_per_id, saved, texts_of, without
 from tillwatch.llm.ragged import Ragged, ranges
-from tillwatch.llm.words import ALPHANUMERIC, scramble, shingle_sets
+from tillwatch.llm.words import ALPHANUMERIC, scramble, shingles, split_words
 from tillwatch.operators.core.frames import union_all
 
 
@@ -31,17 +32,22 @@ from tillwatch.operators.core.frames import union_all
 class SearchSettings:
     """`miss_probability` bounds the chance of overlooking a pair that reaches `min_percent`.
 
-    A benchmark of more than `block_bytes` is searched in blocks, with one pass for each.
+    A benchmark of more than `block_bytes` is searched in blocks, with one pass for each. An item
+    that is shorter than a shingle is sought as a phrase if it has `min_phrase_words` or more.
+    Lower that with care: a few common words stand in many clean documents.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
     miss_probability: float = 1e-9
     block_bytes: int = 8 * 2**20
+    min_phrase_words: int = 5
 
     def __post_init__(self) -> None:
         if not (0 < self.min_percent <= 100 and 0 < self.miss_probability < 1):
             raise InputError("min_percent must be from 1 to 100, miss_probability within (0, 1)")
+        if min(self.shingle_words, self.min_phrase_words) < 1:
+            raise InputError("shingle_words and min_phrase_words must be positive")
 
 
 @dataclass(frozen=True)
@@ -54,14 +60,39 @@ class _SizeClass:
     items: Ragged
 
 
+class _ItemIndex:
+    """Items that are sought by their shingles of one `width`, in classes by their size."""
+
+    def __init__(self, ids: np.ndarray, words: Ragged, width: int, settings: SearchSettings):
+        self._ids, self._width, self._min_percent = ids, width, settings.min_percent
+        self._sets = shingles(words, width).distinct()
+        self._classes = _index_by_size(self._sets, settings)
+
+    def leaks_in(self, doc_ids: np.ndarray, words: Ragged) -> Columns:
+        """The items that share a minimum with a document and that it really contains."""
+        sets = shingles(words, self._width).distinct()
+        hits = [_matching_minima(sets, size_class) for size_class in self._classes]
+        leaks = {"doc_id": [], "item_id": [], "containment": []}
+        for row in np.flatnonzero(sum(hit.sizes for hit in hits)):
+            listed = [of.items.take(hit[row]).values for of, hit in zip(self._classes, hits)]
+            candidates = np.unique(np.concatenate(listed))
+            wanted = self._sets.take(candidates)
+            shared = wanted.overlaps(sets[row])
+            contained = 100 * shared >= self._min_percent * wanted.sizes
+            leaks["doc_id"] += [doc_ids[row]] * contained.sum()
+            leaks["item_id"] += self._ids[candidates[contained]].tolist()
+            leaks["containment"] += (shared / wanted.sizes)[contained].tolist()
+        return leaks
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
     """Each `doc_id` and `item_id` with the `containment`: the item's share of shingles in it.
 
     `benchmark` has `item_id` and `text`, and is read by the same rules as documents. Case and
-    ASCII punctuation are ignored. An item shorter than a shingle matches only a text of just its
-    words, and one without words matches nothing.
+    ASCII punctuation are ignored. An item too short for a shingle or a phrase matches only a text
+    of just its words, and one without words matches nothing.
     """
     texts, items = texts_of(docs), texts_of(benchmark, "item_id")
     total = items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
@@ -98,40 +129,37 @@ def drop_contaminated(
     return without(one_per_id(docs), find_leaks(docs, benchmark, settings))
 
 
-def _sets(texts: pa.Array, settings: SearchSettings) -> Ragged:
-    return shingle_sets(pc.utf8_lower(texts), ALPHANUMERIC, settings.shingle_words)
+def _words(texts: pa.Array) -> Ragged:
+    return split_words(pc.utf8_lower(texts), ALPHANUMERIC).hashes()
 
 
 def _search(texts: DataFrame, items: pa.Table, settings: SearchSettings) -> DataFrame:
-    item_ids = items["item_id"].to_numpy()
-    item_sets = _sets(items["text"].combine_chunks(), settings)
-    item_sizes = item_sets.sizes
-    classes = _index_by_size(item_sets, settings)
-
-    def probe(batch: pa.RecordBatch) -> Columns:
-        sets = _sets(batch["text"], settings)
-        hits = [_matching_minima(sets, size_class) for size_class in classes]
-        leaks = {"doc_id": [], "item_id": [], "containment": []}
-        for row in np.flatnonzero(sum(hit.sizes for hit in hits)):
-            listed = [of.items.take(hit[row]).values for of, hit in zip(classes, hits)]
-            candidates = np.unique(np.concatenate(listed))
-            shared, sizes = item_sets.take(candidates).overlaps(sets[row]), item_sizes[candidates]
-            contained = 100 * shared >= settings.min_percent * sizes
-            leaks["doc_id"] += [batch["doc_id"][row].as_py()] * contained.sum()
-            leaks["item_id"] += item_ids[candidates[contained]].tolist()
-            leaks["containment"] += (shared / sizes)[contained].tolist()
-        return leaks
+    indexes = list(_index_by_width(items, settings))
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            doc_ids, words = batch["doc_id"].to_numpy(), _words(batch["text"])
+            for index in indexes:
+                yield index.leaks_in(doc_ids, words)
 
-    return map_batches(texts, probe, "doc_id long, item_id long, containment double")
+    return map_tasks(texts, probe, "doc_id long, item_id long, containment double")
+
+
+def _index_by_width(items: pa.Table, settings: SearchSettings) -> Iterator[_ItemIndex]:
+    """One index for whole shingles, and one for the phrases of each shorter length."""
+    ids, words = items["item_id"].to_numpy(), _words(items["text"].combine_chunks())
+    is_phrase = (words.sizes >= settings.min_phrase_words) & (words.sizes < settings.shingle_words)
+    widths = np.where(is_phrase, words.sizes, settings.shingle_words)
+    for width in np.unique(widths).tolist():
+        members = np.flatnonzero(widths == width)
+        yield _ItemIndex(ids[members], words.take(members), width, settings)
 
 
 def _index_by_size(item_sets: Ragged, settings: SearchSettings) -> list[_SizeClass]:
     classes, sizes = [], item_sets.sizes
     for size in {1 << (count - 1).bit_length() for count in sizes[sizes > 0].tolist()}:
         members = np.flatnonzero((sizes > size // 2) & (sizes <= size))
-        least = sizes[members].min()
-        agreement = settings.min_percent / 100 * least / (least + size)
-        permutations = math.ceil(math.log(settings.miss_probability) / math.log1p(-agreement))
+        permutations = _permutations(sizes[members].min(), size, settings)
         multipliers = scramble(np.arange(permutations)).astype(np.uint32) | 1
         _, signatures = _signatures(item_sets.take(members), size, multipliers)
         slots, minima = pd.factorize(signatures.ravel())
@@ -140,6 +168,14 @@ def _index_by_size(item_sets: Ragged, settings: SearchSettings) -> list[_SizeCla
     return classes
 
 
+def _permutations(least: int, size: int, settings: SearchSettings) -> int:
+    """How many a class needs for its `least` item. A lone shingle is its own minimum under any."""
+    if size == 1:
+        return 1
+    agreement = settings.min_percent / 100 * least / (least + size)
+    return math.ceil(math.log(settings.miss_probability) / math.log1p(-agreement))
+
+
 def _matching_minima(sets: Ragged, size_class: _SizeClass) -> Ragged:
     """For each document, the minima of the class that one of its parts has too."""
     owners, signatures = _signatures(sets, size_class.size, size_class.multipliers)
