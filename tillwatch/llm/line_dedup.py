@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.errors import InputError
-from tillwatch.llm.documents import one_per_id, only, quoted, saved, texts_of
+from tillwatch.llm.documents import one_per_id, quoted, saved, texts_of
 from tillwatch.operators.core.frames import computed_once, task_count
 from tillwatch.operators.core.joins import join_measured, join_summary
 
@@ -58,8 +58,7 @@ def find_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()
         return copies
     originals = join_measured(lines, copies.select(*_LINE), _LINE, "anti")
     segments = originals.select(*_LINE, F.explode("segments").alias("key"))
-    places = saved(_with_shared_key(segments).select(*_LINE).distinct())
-    suspects = saved(join_measured(_lines(only(texts, places)), places, _LINE, "semi"))
+    suspects = saved(_lines_at(texts, _with_shared_key(segments)))
     return copies.unionByName(saved(_later_near_copies(suspects, settings.max_edits)))
 
 
@@ -93,8 +92,20 @@ def drop_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    raw = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    trimmed = raw.withColumn("line", F.btrim("line", F.lit(_BLANKS)))
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    return _trimmed(texts.select("doc_id", numbered))
+
+
+def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The lines at some places. Each text meets all its places at once, so one join is enough."""
+    wanted = saved(places.groupBy("doc_id").agg(F.collect_set("line_no").alias("line_no")))
+    split = computed_once(join_measured(texts, wanted, ["doc_id"]), "lines", F.split("text", "\n"))
+    picked = F.transform("line_no", lambda number: F.col("lines")[number]).alias("line")
+    return _trimmed(split.select("doc_id", F.inline(F.arrays_zip("line_no", picked))))
+
+
+def _trimmed(lines: DataFrame) -> DataFrame:
+    trimmed = lines.withColumn("line", F.btrim("line", F.lit(_BLANKS)))
     return trimmed.where(F.col("line") != "").withColumn("length", F.length("line"))
 
 
