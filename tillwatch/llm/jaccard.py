@@ -141,22 +141,25 @@ def _candidates(texts: DataFrame, membership: DataFrame, similarity: Similarity)
 
 
 def _hopeful(texts: DataFrame, membership: DataFrame, similarity: Similarity) -> DataFrame:
-    """The representatives and bands with no more `private` keys than differences `allowed`."""
+    """The representatives and bands with no more `private` keys than differences `allowed`.
+
+    Copies are left out only after keying: if that takes a shuffle, keys are lighter than texts.
+    """
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for band, rows, banded in _by_band(_sets(batch, similarity), similarity):
-                keys = similarity.block_keys(banded, band)
                 yield {
-                    "doc_id": np.repeat(batch["doc_id"].to_numpy()[rows], keys.shape[1]),
-                    "band": np.full(keys.size, band),
-                    "key": keys.ravel(),
+                    "doc_id": batch["doc_id"].take(rows),
+                    "band": np.full(len(rows), band),
+                    "keys": list(similarity.block_keys(banded, band)),
                 }
 
     is_copy = F.col("doc_id") != F.col("representative")
-    distinct = without(texts, membership.where(is_copy))
+    keys = map_tasks(texts, keyed, "doc_id long, band int, keys array<long>")
     private = (
-        map_tasks(distinct, keyed, "doc_id long, band int, key long")
+        without(keys, membership.where(is_copy))
+        .select(*_IN_BAND, F.explode("keys").alias("key"))
         .groupBy("key", "band")
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
         .where("holders = 1")
