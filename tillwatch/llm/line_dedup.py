@@ -10,6 +10,8 @@ cannot be within k edits of one.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,7 +107,11 @@ def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _trimmed(lines: DataFrame) -> DataFrame:
-    trimmed = lines.withColumn("line", F.btrim("line", F.lit(_BLANKS)))
+    """The lines that are not blank. Trimming walks a whole line, so only padded ones get it."""
+    line = F.col("line")
+    padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    bare = F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
+    trimmed = lines.withColumn("line", bare)
     return trimmed.where(F.col("line") != "").withColumn("length", F.length("line"))
 
 
@@ -190,18 +196,27 @@ def _deletion_variants(lines: DataFrame, max_edits: int) -> DataFrame:
     tails = characters.withColumn("tails", F.array(*(F.bit_xor(term).over(to_end) for term in own)))
     tail = F.col("tails")
 
-    latest = variants = tails.where("at = 0").select(
-        *_LINE, tail[0].alias("key"), F.lit(-1).alias("last"), F.lit(0).alias("positions")
-    )
-    for deletion in range(1, max_edits + 1):
+    def after(deletion: int) -> Column:
         change = tail[deletion - 1].bitwiseXOR(tail[deletion]).bitwiseXOR(own[deletion])
-        further = latest.join(tails, _LINE).where("at > last")
-        latest = further.select(
-            *_LINE,
+        return F.struct(
             F.col("key").bitwiseXOR(change).alias("key"),
             F.col("at").alias("last"),
             F.xxhash64("positions", "at").alias("positions"),
         )
+
+    # The whole line and its single deletions come from one pass; each further deletion is a join.
+    throughout = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = {
+        "key": F.bit_xor(own[0]).over(throughout),
+        "last": F.lit(None).cast("int"),
+        "positions": F.lit(0).cast("long"),
+    }
+    here = F.when(F.col("at") == 0, F.array(F.struct(*whole), after(1)))
+    emitted = F.inline(here.otherwise(F.array(after(1))))
+    latest = variants = tails.withColumns(whole).select(*_LINE, emitted)
+    for deletion in range(2, max_edits + 1):
+        further = latest.join(tails, _LINE).where("at > last")
+        latest = further.withColumn("variant", after(deletion)).select(*_LINE, "variant.*")
         variants = variants.unionByName(latest)
     return variants.groupBy(*_LINE, "key").agg(F.bit_xor("positions").alias("positions"))
 
