@@ -3,14 +3,14 @@
 import math
 import re
 from collections import Counter
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, untidy
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, untidy
 from tillwatch.llm.__main__ import main
 from tillwatch.llm.fingerprints import (
     FingerprintSettings,
@@ -37,6 +37,19 @@ def prints(spark) -> dict:
     return {doc_id: row.fingerprint for doc_id, row in found.items()}
 
 
+def mean_likeness(spark, corpus: dict, *groups) -> list[float]:
+    """For each group of ids, the mean likeness of its neighbours under the default settings."""
+    found = by_id(fingerprint_documents(documents(spark, corpus)))
+    pairs = [
+        (number, found[one].fingerprint, found[other].fingerprint)
+        for number, group in enumerate(groups)
+        for one, other in pairwise(group)
+    ]
+    table = local_frame(spark, pairs, "number int, a string, b string")
+    means = table.groupBy("number").agg(F.avg(likeness(F.col("a"), F.col("b"))))
+    return [mean for _, mean in sorted(means.collect())]
+
+
 def test_the_lexicon_is_the_band_of_document_frequencies(spark):
     holders = Counter(word for text in BACKGROUND.values() for word in set(text.split()))
     band = [(word,) for word, count in holders.items() if 1 <= math.log(201 / count) <= 4.5]
@@ -56,6 +69,28 @@ def test_texts_with_too_few_terms_match_only_their_copies(prints):
     assert prints[-4] == prints[1001] != prints[-2]
 
 
+@pytest.mark.parametrize("count", [100, 600], ids=["a third", "three quarters"])
+def test_near_copies_stay_alike_when_they_fill_much_of_the_corpus(spark, count):
+    words = prose(500, 300).split()
+    copies = {
+        1000 + n: " ".join([*words[: n % 300], prose(1000 + n, 1), *words[n % 300 + 1 :]])
+        for n in range(count)
+    }
+    near, unrelated = mean_likeness(spark, BACKGROUND | copies, copies, BACKGROUND)
+    assert near > 0.6 and unrelated < 0.02
+
+
+def test_a_text_that_fills_a_third_of_the_corpus_is_like_its_rewritten_version(spark):
+    copies = {1000 + n: edited(prose(500, 300), n, 1) for n in range(100)}
+    rewritten = {2000: f"{prose(500, 270)} {prose(501, 30)}"}
+    assert mean_likeness(spark, BACKGROUND | copies | rewritten, [1000, 2000])[0] > 0.2
+
+
+def test_texts_with_too_few_terms_are_compared_by_all_their_words(spark):
+    short = {1000: "red green blue", 1001: "Blue, GREEN; red!", 1002: "up down left"}
+    assert mean_likeness(spark, BACKGROUND | short, [1000, 1001], [1000, 1002]) == [1, 0]
+
+
 def test_likeness_falls_as_more_is_replaced(spark, prints):
     pairs = [(0, -4), (-7, -6), (-4, -2)]
     pairs += [(n, 100 * kept + n) for n, kept in product(range(10), KEPT_WORDS)]

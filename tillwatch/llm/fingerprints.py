@@ -25,10 +25,11 @@ _SEPARATOR = "-"
 class FingerprintSettings:
     """The band of ln(documents / documents with the term), and the number of subsets.
 
-    By default a term is in at most a tenth and at least a ten-thousandth of the documents.
+    By default a term is in at most half and at least a ten-thousandth of the documents, so the
+    words that a large group of near copies shares stay in the lexicon.
     """
 
-    min_idf: float = math.log(10)
+    min_idf: float = math.log(2)
     max_idf: float = math.log(10_000)
     families: int = 6
     halvings: int = 10
@@ -45,7 +46,7 @@ def build_lexicon(
     """The hashed `term`s within the band, counted over all documents."""
     texts = texts_of(docs)
     idf = F.log(F.lit(texts.count()) / F.col("count"))
-    terms = texts.select(F.explode(_distinct_words("text")).alias("word")).where("word != ''")
+    terms = texts.select(F.explode(_distinct_words("text")).alias("word"))
     counts = terms.groupBy(F.xxhash64("word").alias("term")).count()
     return saved(counts.where(idf.between(settings.min_idf, settings.max_idf)).select("term"))
 
@@ -66,8 +67,9 @@ def fingerprint_texts(
     """Replace `text` by its `fingerprint`, in rows that `keys` tell apart.
 
     A fingerprint joins hexadecimal hashes with dashes: first that over the whole lexicon, then one
-    per subset, left blank if the text has no term in it. A text with fewer than `min_terms` terms,
-    such as a null or empty one, has too little to go by and gets just the hash of the text itself.
+    per subset, left blank if the text has no term in it. If fewer than `min_terms` of a text's
+    words are in the lexicon, all its distinct words are its terms. A text without any word, such
+    as a null or empty one, gets just the hash of the text itself.
     """
     others = [quoted(name) for name in rows.columns if name not in (*keys, "text", "fingerprint")]
     rows = rows.withColumn("text", F.coalesce("text", F.lit("")))
@@ -84,15 +86,18 @@ def fingerprint_texts(
     known = lexicon.select(F.col("term").alias("_term"), F.lit(True).alias("_known"))
     gathered = (
         join_measured(terms, known, ["_term"], "left")
-        .where(F.col("_known") | F.col("_term").isNull())
         .groupBy(*keys)
         .agg(
             F.first("_rest", ignorenulls=True).alias("_rest"),
-            F.sort_array(F.collect_list("_term")).alias("_terms"),
+            F.collect_list(F.when(F.col("_known"), F.col("_term"))).alias("_inside"),
+            F.collect_list(F.when(F.col("_known").isNull(), F.col("_term"))).alias("_outside"),
         )
     )
+    enough = F.size("_inside") >= settings.min_terms
+    chosen = F.when(enough, F.col("_inside")).otherwise(F.concat("_inside", "_outside"))
+    gathered = gathered.withColumn("_terms", F.sort_array(chosen))
     fingerprint = F.when(
-        F.size("_terms") >= settings.min_terms,
+        F.size("_terms") > 0,
         F.array_join(_hashes(F.col("_terms"), settings), _SEPARATOR),
     ).otherwise(F.hex("_rest.verbatim"))
     return gathered.select(*keys, "_rest.of.*", fingerprint.alias("fingerprint"))
@@ -109,7 +114,7 @@ def likeness(first: Column, second: Column) -> Column:
 
 
 def _distinct_words(text: str) -> Column:
-    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"))
+    return F.array_remove(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+")), "")
 
 
 def _hashes(terms: Column, settings: FingerprintSettings) -> Column:
