@@ -28,7 +28,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines within one edit of an earlier line, and the documents that this empties."""
+    """Drop the lines within one edit of an earlier line, and the documents that this empties.
+
+    If either line has under ten characters, only an exact copy counts.
+    """
     cleaned = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return cleaned

@@ -65,6 +65,14 @@ def test_texts_lose_only_their_repeated_lines(spark):
     assert all((row.text, row.n_removed) == (corpus[n] or "", 0) for n, row in found.items())
 
 
+def test_lines_match_within_one_edit_from_ten_characters_on(spark):
+    # The lines and their misspellings are made up for the test.
+    corpus = {1: "Yes, we are at home.\nRead more!\nChapter 1"}
+    corpus[2] = "Yes we are at home.\nRead mare!\nChapter 2"
+    found = by_id(dedup_lines(documents(spark, corpus)))
+    assert {n: row.text for n, row in found.items()} == {1: corpus[1], 2: "Chapter 2"}
+
+
 def test_emptied_documents_go_and_others_keep_their_columns(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     docs = untidy(spark, {1: FOOTER, 2: f"\n{FOOTER}!\n", 3: f"own\n{FOOTER}", 4: None, 5: ""})

@@ -29,11 +29,12 @@ _LINE = ["doc_id", "line_no"]
 class LineSettings:
     """Lines match within `max_edits` characters, but only exactly if either is below `min_chars`.
 
+    In shorter lines one edit mostly gives another word or number, as with "Yes" and "Yet".
     The number of variants grows with the line's length to the power of `max_edits`.
     """
 
     max_edits: int = 1
-    min_chars: int = 20
+    min_chars: int = 10
 
     def __post_init__(self) -> None:
         if not 0 <= 2 * self.max_edits < self.min_chars:

@@ -146,7 +146,10 @@ FROM documents LEFT JOIN leaks USING (doc_id) GROUP BY doc_id
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the lines that are within one edit of an earlier line anywhere."""
+    """Each text without the lines that are within one edit of an earlier line anywhere.
+
+    If either line has under ten characters, only an exact copy counts.
+    """
     return dedup_lines(table(spark, data_dir, "documents"))
 
 
