@@ -44,7 +44,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold four fifths of a benchmark item's 5-word shingles."""
+    """Drop the documents that hold four fifths of a benchmark item's 5-word shingles.
+
+    An item of three or four words is sought as a phrase; a shorter one must be the whole text.
+    """
     return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 

@@ -68,6 +68,20 @@ def test_items_shorter_than_a_shingle_are_found_as_phrases(spark, settings):
     assert_same_rows(found, expected)
 
 
+def test_items_of_three_or_four_words_are_found_by_default_and_in_sql(spark, tmp_path):
+    items = {1: "red", 2: "red fox", 3: "Old grey wolf", 4: "big brown bear cub", 5: ITEMS[3]}
+    corpus = {n: f"{prose(n, 50)} {item.upper()}, {prose(-n, 50)}" for n, item in items.items()}
+    corpus |= {6: "Red fox!", 7: "old grey wolf", 8: "a big brown bear and its cub", 9: None}
+    corpus |= {10: "old grey", 11: f"{items[4]}; {items[3]}"}
+    docs, benchmark = documents(spark, corpus), documents(spark, items, "item_id")
+    assert by_id(drop_contaminated(docs, benchmark)).keys() == {1, 2, 8, 9, 10}
+
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = queries.benchmark_contamination(spark, str(tmp_path))
+    assert_matches_sql(found, queries.BENCHMARK_CONTAMINATION_SQL, str(tmp_path))
+
+
 def test_documents_are_flagged_by_their_fullest_item_and_dropped(spark):
     items = documents(spark, {5: ITEMS[3], 4: ITEMS[3], 3: ITEMS[2]}, "item_id")
     eight_words = " ".join(ITEMS[2].split()[:8])

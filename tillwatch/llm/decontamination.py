@@ -34,14 +34,14 @@ class SearchSettings:
 
     A benchmark of more than `block_bytes` is searched in blocks, with one pass for each. An item
     that is shorter than a shingle is sought as a phrase if it has `min_phrase_words` or more.
-    Lower that with care: a few common words stand in many clean documents.
+    Lower that with care: one or two common words stand in many clean documents.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
     miss_probability: float = 1e-9
     block_bytes: int = 8 * 2**20
-    min_phrase_words: int = 5
+    min_phrase_words: int = 3
 
     def __post_init__(self) -> None:
         if not (0 < self.min_percent <= 100 and 0 < self.miss_probability < 1):

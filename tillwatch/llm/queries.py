@@ -113,7 +113,10 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds four fifths of a benchmark item's 5-word shingles."""
+    """Whether each document holds four fifths of a benchmark item's 5-word shingles.
+
+    An item of three or four words is sought as a phrase; a shorter one must be the whole text.
+    """
     return flag_contamination(_documents(spark, data_dir), table(spark, data_dir, "benchmark"))
 
 
@@ -123,14 +126,18 @@ WITH split AS (
            regexp_extract_all(lower(text), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
           UNION ALL SELECT true, item_id, text FROM benchmark)
+), sized AS (
+    SELECT *, CASE WHEN len(words) IN (3, 4) THEN len(words) ELSE 5 END AS own_width FROM split
 ), placed AS (
-    SELECT is_item, id, len(words) AS n, unnest(words) AS word,
+    SELECT is_item, id, width, len(words) AS n, unnest(words) AS word,
            generate_subscripts(words, 1) AS place
-    FROM split
+    FROM sized, (SELECT DISTINCT own_width AS width FROM sized WHERE is_item)
+    WHERE NOT is_item OR width = own_width
 ), shingles AS (
     SELECT DISTINCT is_item, id, string_agg(word, ' ') OVER (
-        PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
-    FROM placed QUALIFY place <= greatest(n - 4, 1)
+        PARTITION BY is_item, id, width ORDER BY place
+        ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING) AS shingle
+    FROM placed QUALIFY place <= greatest(n - width + 1, 1)
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size
     FROM shingles WHERE is_item
