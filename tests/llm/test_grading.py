@@ -84,6 +84,23 @@ def test_severity_grades_are_predicted_for_unseen_forms(spark):
     assert by_id(kept).keys() == {doc_id for doc_id, row in found.items() if not row.toxic}
 
 
+@pytest.mark.parametrize("grader", ["toxicity", "quality"])
+def test_every_word_of_a_large_vocabulary_counts(spark, grader):
+    draw = random.Random(1)
+    words = ["".join(draw.choices("bcdfghjklmnpqrstvwxz", k=9)) for _ in range(2400)]
+    corpus = {n: f"ka lo {words[n % len(words)]}" for n in range(6 * len(words))}
+    docs = documents(spark, corpus)
+    rows = [(n, 1 - n % 2, n % 2) for n in corpus]
+    labels = local_frame(spark, rows, "doc_id long, quality int, toxic int")
+    if grader == "toxicity":
+        rejected = score_toxicity(docs, fit_toxicity_from_flags(docs, labels)).where("toxic")
+    else:
+        model = fit_quality(docs, ratings_from_labels(labels))
+        rejected = score_quality(docs, model).where("NOT keep")
+    wrong = by_id(rejected).keys() ^ {n for n in corpus if n % 2}
+    assert len(wrong) == 0
+
+
 def test_the_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     docs = documents(spark, {n: abusive(n, n % 2) for n in range(200)})
     rated, bounds = ratings(spark, {n: n % 2 for n in range(900)}), OrdinalSettings(50, 10)

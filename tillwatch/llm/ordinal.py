@@ -2,12 +2,15 @@
 
 All grades share one weight per feature. A text's weighted sum is its latent value, and
 P(grade >= k) = sigmoid(latent - threshold[k]) with ascending thresholds. Spark draws the examples,
-chooses the features and scores the corpus; only the bounded example matrix is fitted in one place.
+chooses the features and scores the corpus; only the example matrix is fitted in one place.
+
+The L1 penalty decides which features get a weight. The matrix holds a working set of them, which
+grows until no feature outside it pulls on the likelihood harder than the penalty holds it at zero.
 """
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -29,13 +32,14 @@ Featurizer = Callable[[pa.Array], tuple[Ragged, np.ndarray]]
 
 @dataclass(frozen=True)
 class OrdinalSettings:
-    """`max_examples` rated documents, drawn by hash, and `max_features` bound the fit.
+    """`max_examples` rated documents, drawn by hash, bound the fit.
 
+    It starts from `first_features` features and takes in as many more as earn a weight.
     With `only_raising` no weight is negative, so further text can never lower a grade.
     """
 
     max_examples: int = 30_000
-    max_features: int = 1024
+    first_features: int = 1024
     only_raising: bool = False
     l1_penalty: float = 0.5
     l2_penalty: float = 0.02
@@ -44,6 +48,15 @@ class OrdinalSettings:
     seed: int = 42
 
 
+@dataclass(frozen=True)
+class Source:
+    """The `texts` behind some examples, and their ascending `doc_ids`, one per row."""
+
+    texts: DataFrame
+    doc_ids: np.ndarray
+    featurize: Featurizer
+
+
 @dataclass(frozen=True)
 class Examples:
     """A sparse matrix with one graded row per text; `columns` are positions in `features`."""
@@ -52,6 +65,7 @@ class Examples:
     columns: Ragged
     values: np.ndarray
     grades: np.ndarray
+    source: Source | None = None
 
     def latent(self, weights: np.ndarray) -> np.ndarray:
         """Each row's weighted sum."""
@@ -90,28 +104,31 @@ def gather_examples(
         .limit(settings.max_examples)
     )
     sample = saved(texts.join(F.broadcast(drawn), "doc_id"))
-    features = _telling_features(sample, featurize, settings.max_features)
-    index = pd.Index(features)
+    features = _telling_features(sample, featurize, settings.first_features)
+    return _described(sample, featurize, features)
 
-    def describe(batch: pa.RecordBatch) -> Columns:
-        columns, values = _known_features(index, *featurize(batch["text"]))
-        return {
-            "doc_id": batch["doc_id"],
-            "grade": batch["grade"],
-            "columns": columns.to_lists(),
-            "values": columns.holding(values.astype(np.float32)).to_lists(),
-        }
 
-    schema = "doc_id long, grade int, columns array<int>, values array<float>"
-    matrix = map_batches(sample, describe, schema).toArrow().sort_by("doc_id")
-    columns, values = (Ragged.from_lists(matrix[n].combine_chunks()) for n in ("columns", "values"))
-    return Examples(features, columns, values.values, matrix["grade"].to_numpy())
+def fit_all_features(
+    examples: Examples, n_grades: int, settings: OrdinalSettings, default_grade: int = 0
+) -> tuple[OrdinalModel, Examples]:
+    """Fit gathered examples over every feature that two or more of their texts have.
+
+    Also returns the examples as described by the features of the model.
+    """
+    while True:
+        model = fit_ordinal(examples, n_grades, settings, default_grade)
+        missing = _missing_features(examples, model, settings)
+        if not len(missing):
+            return model, examples
+        features = np.union1d(examples.features, missing)
+        wider = _described(examples.source.texts, examples.source.featurize, features)
+        examples = replace(wider, grades=examples.grades)
 
 
 def fit_ordinal(
     examples: Examples, n_grades: int, settings: OrdinalSettings, default_grade: int = 0
 ) -> OrdinalModel:
-    """Maximize the penalized likelihood.
+    """Maximize the penalized likelihood over the features of the matrix.
 
     If the examples show just one grade every text gets it, and `default_grade` if there are none.
     """
@@ -215,6 +232,68 @@ def _telling_features(sample: DataFrame, featurize: Featurizer, limit: int) -> n
     return np.array(sorted(row.feature for row in best.collect()), np.int64)
 
 
+def _missing_features(
+    examples: Examples, model: OrdinalModel, settings: OrdinalSettings
+) -> np.ndarray:
+    """The next features for the working set; none once the penalty holds all others at zero.
+
+    Those that pull nearly as hard come along, which saves passes. One pass at most doubles the
+    set, since most features stop pulling once the strongest have their weight.
+    """
+    if len(np.unique(examples.grades)) < 2:
+        return np.empty(0, np.int64)
+    gaps = np.concatenate([model.thresholds[:1], np.log(np.diff(model.thresholds))])
+    by_latent, _ = likelihood_gradients(examples.latent(model.weights), gaps, examples.grades)
+    doc_ids, featurize = examples.source.doc_ids, examples.source.featurize
+    index = pd.Index(examples.features)
+
+    def slopes(batch: pa.RecordBatch) -> Columns:
+        features, values = featurize(batch["text"])
+        slots, distinct = pd.factorize(features.values)
+        by_row = by_latent[np.searchsorted(doc_ids, batch["doc_id"].to_numpy())]
+        outside = index.get_indexer(distinct) < 0
+        return {
+            "feature": distinct[outside],
+            "texts": np.bincount(slots)[outside],
+            "squares": np.bincount(slots, values**2)[outside],
+            "slope": np.bincount(slots, values * by_row[features.rows])[outside],
+        }
+
+    schema = "feature long, texts long, squares double, slope double"
+    pull = -F.sum("slope") if settings.only_raising else F.abs(F.sum("slope"))
+    gain = (pull - settings.l1_penalty) / F.sqrt(F.sum("squares") + 1e-6)
+    strongest = (
+        map_batches(examples.source.texts, slopes, schema)
+        .groupBy("feature")
+        .agg(F.sum("texts").alias("texts"), pull.alias("pull"), gain.cast("float").alias("gain"))
+        .where((F.col("texts") > 1) & (F.col("pull") > settings.l1_penalty / 2))
+        .orderBy(F.desc("gain"), "feature")
+        .limit(max(len(index), 1))
+        .collect()
+    )
+    settled = not strongest or strongest[0].gain <= 0
+    return np.array([] if settled else [row.feature for row in strongest], np.int64)
+
+
+def _described(sample: DataFrame, featurize: Featurizer, features: np.ndarray) -> Examples:
+    index = pd.Index(features)
+
+    def describe(batch: pa.RecordBatch) -> Columns:
+        columns, values = _known_features(index, *featurize(batch["text"]))
+        return {
+            "doc_id": batch["doc_id"],
+            "grade": batch["grade"],
+            "columns": columns.to_lists(),
+            "values": columns.holding(values.astype(np.float32)).to_lists(),
+        }
+
+    schema = "doc_id long, grade int, columns array<int>, values array<float>"
+    matrix = map_batches(sample, describe, schema).toArrow().sort_by("doc_id")
+    columns, values = (Ragged.from_lists(matrix[n].combine_chunks()) for n in ("columns", "values"))
+    source = Source(sample, matrix["doc_id"].to_numpy(), featurize)
+    return Examples(features, columns, values.values, matrix["grade"].to_numpy(), source)
+
+
 def _known_features(
     index: pd.Index, features: Ragged, values: np.ndarray
 ) -> tuple[Ragged, np.ndarray]:

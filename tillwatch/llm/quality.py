@@ -11,7 +11,7 @@ from tillwatch.errors import InputError
 from tillwatch.llm.ordinal import (
     OrdinalModel,
     OrdinalSettings,
-    fit_ordinal,
+    fit_all_features,
     gather_examples,
     grade_texts,
 )
@@ -57,7 +57,7 @@ def fit_quality(
 ) -> OrdinalModel:
     """Learn from `ratings` with `doc_id` and `grade`, 0 being worst. Without any, all is best."""
     examples = gather_examples(docs, ratings, n_grades, quality_features, settings)
-    return fit_ordinal(examples, n_grades, settings, default_grade=n_grades - 1)
+    return fit_all_features(examples, n_grades, settings, default_grade=n_grades - 1)[0]
 
 
 def score_quality(

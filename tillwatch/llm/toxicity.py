@@ -12,7 +12,7 @@ from tillwatch.llm.documents import one_per_id, saved, without
 from tillwatch.llm.ordinal import (
     OrdinalModel,
     OrdinalSettings,
-    fit_ordinal,
+    fit_all_features,
     gather_examples,
     grade_texts,
 )
@@ -47,7 +47,7 @@ def fit_toxicity(
 ) -> OrdinalModel:
     """Learn from `ratings` with `doc_id` and `grade`, where 0 is harmless."""
     examples = gather_examples(docs, ratings, n_grades, toxicity_features, settings)
-    return fit_ordinal(examples, n_grades, settings)
+    return fit_all_features(examples, n_grades, settings)[0]
 
 
 def fit_toxicity_from_flags(
@@ -63,10 +63,11 @@ def fit_toxicity_from_flags(
     examples = gather_examples(docs, flags, 2, toxicity_features, settings)
     grades, flagged = examples.grades.copy(), examples.grades == 1
     if flagged.any():
-        abuse = examples.latent(fit_ordinal(examples, 2, settings).weights)[flagged]
+        model, examples = fit_all_features(examples, 2, settings)
+        abuse = examples.latent(model.weights)[flagged]
         borders = np.quantile(abuse, np.linspace(0, 1, len(SEVERITIES))[1:-1])
         grades[flagged] += np.searchsorted(borders, abuse)
-    return fit_ordinal(replace(examples, grades=grades), len(SEVERITIES), settings)
+    return fit_all_features(replace(examples, grades=grades), len(SEVERITIES), settings)[0]
 
 
 def score_toxicity(docs: DataFrame, model: OrdinalModel, reject_from: float = 0.5) -> DataFrame:
