@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.session import split_skewed_joins
+from tillwatch.session import checkpointed, split_skewed_joins
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -43,3 +43,23 @@ def join_measured(
     if fits_broadcast(side):
         return rows.join(F.broadcast(side), list(keys), how)
     return join_summary(rows, side, keys, how)
+
+
+def split_by_keys(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is surely not `listed`, and those whose key may be, without a shuffle.
+
+    If the list is too long to be broadcast, no row is sure.
+    """
+    listed = checkpointed(listed)
+    if not fits_broadcast(listed):
+        return rows.limit(0), rows
+    side, keys = F.broadcast(listed), listed.columns
+    return rows.join(side, keys, "left_anti"), rows.join(side, keys, "left_semi")
+
+
+def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key surely occurs once, and the others. Only hashes of keys are shuffled."""
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    single, others = split_by_keys(hashed, repeated)
+    return single.drop("_hash"), others.drop("_hash")

@@ -16,13 +16,16 @@ from tillwatch.functions.flags import SEPARATOR, violation_text
 from tillwatch.functions.numeric import finite, indicator, is_one, percent
 from tillwatch.functions.times import (
     DAY,
+    MINUTE,
     TIME_COLUMN,
+    epoch_seconds,
     is_unreadable,
     purchase_time,
     seconds_between,
 )
 from tillwatch.operators.accounts import account_facts, with_sole_account
 from tillwatch.operators.core.frames import computed_once, has_columns, named, require_columns
+from tillwatch.operators.core.joins import join_measured
 from tillwatch.operators.geodesy import ACCOUNT_HOME, MERCHANT, with_distance
 from tillwatch.operators.timeline import MOMENT, timed, trailing_day_counts
 from tillwatch.session import checkpointed
@@ -113,12 +116,30 @@ def young_moments(
 
 
 def with_velocity(facts: DataFrame, moments: DataFrame, above: int) -> DataFrame:
-    """Add `trans_24h`, counted among `moments`, where it exceeds `above`.
+    """Add `trans_24h`, counted among `moments`, where it exceeds `above`."""
+    return with_busy_counts(facts, busy_minutes(moments, above))
 
-    Leaving out the lower counts keeps that side of the join small.
+
+def busy_minutes(moments: DataFrame, above: int) -> DataFrame:
+    """Per account and minute, the 24-hour counts of those seconds at which they exceed `above`.
+
+    Leaving out the lower counts, and listing the others by the minute, keeps the table small
+    even for an account that pays every second.
     """
-    busy = trailing_day_counts(moments).where(F.col("trans_24h") > above)
-    return facts.join(busy, MOMENT, "left")
+    entry = F.struct(F.second("trans_ts"), "trans_24h")
+    return checkpointed(
+        trailing_day_counts(moments)
+        .where(F.col("trans_24h") > above)
+        .groupBy("account_id", _minute())
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("_counts"))
+    )
+
+
+def with_busy_counts(facts: DataFrame, busy: DataFrame) -> DataFrame:
+    """Add `trans_24h` from `busy_minutes`. While those are few, the facts are not shuffled."""
+    rows = join_measured(facts.select("*", _minute()), busy, ["account_id", "_minute"], "left")
+    count = F.try_element_at("_counts", F.second("trans_ts")).alias("trans_24h")
+    return rows.select(*MOMENT, *facts.drop(*MOMENT).columns, count)
 
 
 def rule_results(transactions: DataFrame, settings: RuleSettings) -> dict[str, Column]:
@@ -203,6 +224,10 @@ def sweep_thresholds(
     return measures.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
+def _minute() -> Column:
+    return F.floor(epoch_seconds("trans_ts") / MINUTE).alias("_minute")
+
+
 def _has_home() -> Column:
     return F.col("home_lat").isNotNull() & F.col("home_long").isNotNull()
 

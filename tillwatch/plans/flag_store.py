@@ -1,13 +1,24 @@
 """A stored table of flagged transactions, kept current by deliveries of new and corrected ones."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.accounts import account_facts
 from tillwatch.operators.core.frames import require_columns, union_all
+from tillwatch.operators.core.joins import (
+    fits_broadcast,
+    join_measured,
+    split_by_keys,
+    split_repeats,
+)
 from tillwatch.operators.core.ranking import latest_per_key
 from tillwatch.operators.rules import (
+    busy_minutes,
     is_young_account,
     rule_results,
+    with_busy_counts,
     with_rule_facts,
     with_velocity,
     young_moments,
@@ -38,16 +49,26 @@ class FlagStore:
     ):
         self.table = KeyedTable(spark, folder, ["trans_num"], by_date("trans_date"))
         self._index = KeyedTable(spark, f"{folder}/index", ["trans_num"])
-        self._accounts, self._settings = accounts, settings
+        self._given_accounts, self._settings = accounts, settings
 
     def start_from(self, history: DataFrame) -> None:
-        """Flag and store the history, each transaction once, unless the store has been started."""
+        """Flag and store the history, each transaction once, unless the store has been started.
+
+        Whole rows are costly to shuffle. So they are compared only where a `trans_num` repeats,
+        and joined to the velocity counts only where their account has any.
+        """
         require_columns(history, ["trans_num"], "transactions")
-        rows = history.distinct().withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
-        moments = young_moments(history, self._accounts, self._settings, "trans_num").distinct()
-        flagged = self._flagged(self._with_facts(rows), moments)
-        self.table.upsert(flagged, "history")
-        self._index.upsert(self.table.read().select(*_INDEXED), "history")
+        single, repeated = split_repeats(history, ["trans_num"])
+        rows = single.unionByName(repeated.distinct())
+        rows = rows.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+        moments = young_moments(single, self._accounts, self._settings)
+        copies = young_moments(repeated, self._accounts, self._settings, "trans_num")
+        moments = moments.unionByName(copies.distinct().drop("trans_num"))
+        busy = busy_minutes(moments, self._settings.max_daily_transactions)
+        calm, others = split_by_keys(rows, busy.select("account_id").distinct())
+        parts = [with_busy_counts(self._with_facts(others), busy), self._with_facts(calm)]
+        self.table.upsert(self._flagged(union_all(parts)), "history")
+        self._index.upsert(_index_entries(self.table.read()), "history")
 
     def apply_by_day(self, deliveries: DataFrame) -> None:
         """Merge deliveries into a started store, one date of arrival at a time.
@@ -62,6 +83,12 @@ class FlagStore:
         for date, digest in sorted(days.collect()):
             self._merge(facts.where(day == date), f"day-{date}-{digest}")
 
+    @cached_property
+    def _accounts(self) -> DataFrame:
+        """The accounts, measured once for all the joins with them."""
+        accounts = self._given_accounts
+        return F.broadcast(accounts) if fits_broadcast(account_facts(accounts)) else accounts
+
     def _with_facts(self, transactions: DataFrame) -> DataFrame:
         return (
             with_rule_facts(transactions, self._accounts)
@@ -69,9 +96,8 @@ class FlagStore:
             .withColumn("young", is_young_account(self._settings))
         )
 
-    def _flagged(self, facts: DataFrame, moments: DataFrame) -> DataFrame:
-        counted = with_velocity(facts, moments, self._settings.max_daily_transactions)
-        return counted.withColumns(rule_results(facts, self._settings)).drop("trans_24h")
+    def _flagged(self, counted: DataFrame) -> DataFrame:
+        return counted.withColumns(rule_results(counted, self._settings)).drop("trans_24h")
 
     def _merge(self, facts: DataFrame, batch: str) -> None:
         """Store the deliveries that win, and those of their neighbours whose flags now differ.
@@ -84,12 +110,13 @@ class FlagStore:
         arrivals = winners.drop("replaced").withColumn("due", F.lit(True))
         context = checkpointed(union_all([self._neighbours(winners), arrivals]))
         is_news = F.col("due") & ~F.col("rule_flags").eqNullSafe(F.col("stored_flags"))
-        changes = self._flagged(context, context.where("young")).where(is_news)
+        young, limit = context.where("young"), self._settings.max_daily_transactions
+        changes = self._flagged(with_velocity(context, young, limit)).where(is_news)
         old_date = F.col("replaced.trans_ts").cast("date")
         moved = winners.dropna(subset="replaced").where(~old_date.eqNullSafe(F.col("trans_date")))
         left_behind = moved.select("trans_num", old_date.alias("trans_date"))
         self.table.upsert(changes.drop("due", "stored_flags"), batch, remove=left_behind)
-        self._index.upsert(winners.select(*_INDEXED), batch)
+        self._index.upsert(_index_entries(winners), batch)
 
     def _winners(self, facts: DataFrame) -> DataFrame:
         """The deliveries newer than what is stored, with the moment of the row each `replaced`."""
@@ -99,7 +126,7 @@ class FlagStore:
             F.struct(*MOMENT, "young").alias("replaced"),
         )
         return (
-            facts.join(stored, "trans_num", "left")
+            join_measured(facts, checkpointed(stored), ["trans_num"], "left")
             .where(F.col("stored_at").isNull() | (F.col("received_at") > F.col("stored_at")))
             .drop("stored_at")
         )
@@ -113,3 +140,8 @@ class FlagStore:
             .join(winners, "trans_num", "left_anti")
             .withColumnRenamed("rule_flags", "stored_flags")
         )
+
+
+def _index_entries(rows: DataFrame) -> DataFrame:
+    """Where each row lies. Its account is only ever looked up if it was young."""
+    return rows.select(*_INDEXED).withColumn("account_id", F.expr("if(young, account_id, NULL)"))

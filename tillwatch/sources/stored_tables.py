@@ -99,7 +99,7 @@ class _BatchedTable:
             if self.keys:
                 # Added last, so that all batches share the generated code before the shuffle.
                 dealt = dealt.withColumn(_VERSION, F.lit(Version.at(path).number))
-            dealt.write.partitionBy(_PART).parquet(path)
+            dealt.write.partitionBy(_PART).parquet(path, compression="zstd")
             for written in list_backwards(self._spark, f"{path}/{_PART}=*"):
                 name, size = "/".join(written.split("/")[-2:]), total_bytes(self._spark, written)
                 slices.setdefault(name.rpartition("=")[2], []).append((name, size))
@@ -151,14 +151,20 @@ class KeyedTable(_BatchedTable):
         self._add(changes, batch)
 
     def read(self, partitions: Container[int] | None = None) -> DataFrame:
-        """The current rows of all or some partitions: later slices laid over the oldest."""
+        """The current rows of all or some partitions: later slices laid over the oldest.
+
+        A partition with just one slice is read as it is, without a join.
+        """
         contents = self._contents()
-        rows = self._scan(contents, _slices(contents, partitions, slice(1)))
-        if later := _slices(contents, partitions, slice(1, None)):
-            changes = self._scan(contents, later)
-            sides = (side.withColumn(_PART, _partition(contents)) for side in (rows, changes))
+        changed = {int(part) for part, slices in contents["slices"].items() if len(slices) > 1}
+        wanted = {p for p in map(int, contents["slices"]) if partitions is None or p in partitions}
+        rows = self._scan(contents, _slices(contents, wanted - changed))
+        if overlaid := wanted & changed:
+            oldest = self._scan(contents, _slices(contents, overlaid, slice(1)))
+            changes = self._scan(contents, _slices(contents, overlaid, slice(1, None)))
+            sides = (side.withColumn(_PART, _partition(contents)) for side in (oldest, changes))
             untouched = next(sides).join(next(sides), [_PART, *self.keys], "left_anti")
-            rows = untouched.select(*rows.columns).unionByName(_latest(changes, contents))
+            rows = rows.unionByName(untouched.drop(_PART)).unionByName(_latest(changes, contents))
         return _without_removed(rows)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
