@@ -26,6 +26,7 @@ from tillwatch.models.per_account import (
     IDENTITY,
     TASK_ROWS,
     Account,
+    as_array,
     as_points,
     fit_in_tasks,
     load_models,
@@ -76,16 +77,19 @@ def saved_probabilities(model: dict, points: np.ndarray, category: np.ndarray) -
     """Apply an account's saved classifier; NaN if it had no labels."""
     if not model["classes"]:
         return np.full(len(points), np.nan)
-    return Forest.from_record(model).predict(encoded(model, points, category))
+    forest = Forest.from_record(model)
+    if model["classes"] == 1:
+        return np.full(len(points), float(forest.value[0]))
+    return forest.predict(encoded(model, points, category))
 
 
-def _score_piece(model: dict, piece: pa.Table) -> np.ndarray:
+def _score_piece(model: dict, piece: pa.RecordBatch) -> np.ndarray:
     points = as_points(piece, model["features"])
-    return saved_probabilities(model, points, piece["category"].to_numpy())
+    return saved_probabilities(model, points, as_array(piece, "category"))
 
 
 def _train_in_task(account: Account, settings: ClassifierSettings) -> tuple[dict, np.ndarray]:
-    labels, category, keys = (account.rows[n].to_numpy() for n in ("is_fraud", "category", ROW_KEY))
+    labels, category, keys = (as_array(account.rows, n) for n in ("is_fraud", "category", ROW_KEY))
     labelled = (labels == 0) | (labels == 1)
     classes = np.unique(labels[labelled])
     model = {

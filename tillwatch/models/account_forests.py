@@ -44,7 +44,9 @@ _TALLY_FIELDS = "account_id string, first_tree int, cell bigint, draws double"
 def encoded(model: dict, points: np.ndarray, category: np.ndarray) -> np.ndarray:
     """A forest's input: the features with medians in their gaps, then one column per category."""
     gapless = np.where(np.isnan(points), model["medians"], points)
-    return np.column_stack([gapless, *(category == known for known in model["categories"])])
+    places = {known: place for place, known in enumerate(model["categories"])}
+    place = np.array([places.get(name, -1) for name in category], int)
+    return np.hstack([gapless, place[:, None] == np.arange(len(places))])
 
 
 def constant_forest(label: int) -> Forest:

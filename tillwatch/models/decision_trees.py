@@ -16,7 +16,6 @@ from tillwatch.models.forest import FOREST_FIELDS, LEAF, Forest, first_child
 MAX_CUTS = 31
 SAPLING_FIELDS = f"first_tree int, {FOREST_FIELDS}, tips array<bigint>"
 
-_BINS = MAX_CUTS + 1
 _DRAWS_AT_ONCE = 50_000
 _FINISHED = -1
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
@@ -70,7 +69,16 @@ class _Draws(NamedTuple):
     times: np.ndarray
 
     def where(self, keep: np.ndarray) -> "_Draws":
-        return _Draws(*(column[keep] for column in self))
+        kept = np.flatnonzero(keep)
+        return self if len(kept) == len(keep) else _Draws(*(column.take(kept) for column in self))
+
+
+class _Trials(NamedTuple):
+    """The `features` that each growing tip tries. Each trial has a cell for each of its bins."""
+
+    features: np.ndarray
+    bins: np.ndarray
+    borders: np.ndarray
 
 
 class Grower(NamedTuple):
@@ -87,47 +95,38 @@ class Grower(NamedTuple):
 
     def examples(self, points: np.ndarray, labels: np.ndarray, keys: np.ndarray) -> Examples:
         """Bin some labelled rows."""
-        bins = [np.searchsorted(*pair) for pair in zip(self.cuts, points.T, strict=True)]
-        return Examples(points, np.column_stack(bins), labels, keys)
+        bins = [cuts.searchsorted(column) for cuts, column in zip(self.cuts, points.T, strict=True)]
+        return Examples(points, np.array(bins, np.uint8).T.copy(), labels, keys)
 
     def grow(self, sapling: Sapling, examples: Examples) -> Forest:
         """Grow bare roots to the end, on all of the account's examples."""
         draws = self._bootstrap(sapling, examples)
         while sapling.growing.any():
-            draws = _at_growing_tips(sapling, examples, draws)
-            sapling = self.extended(sapling, self._counts(sapling, examples, draws))
+            draws, trials = _at_growing_tips(sapling, examples, draws), self._trials(sapling)
+            sapling = self._extended(sapling, trials, _counts(sapling, trials, examples, draws))
         return sapling.forest
 
     def tally(self, sapling: Sapling, examples: Examples) -> np.ndarray:
         """These examples' part of the counts that decide the next level."""
         draws = _at_growing_tips(sapling, examples, self._bootstrap(sapling, examples))
-        return self._counts(sapling, examples, draws)
+        return _counts(sapling, self._trials(sapling), examples, draws)
 
     def cells(self, sapling: Sapling) -> int:
         """The length of the sapling's tallies."""
-        return _BINS * 2 * int(sapling.growing.sum()) * self._tries
+        return 2 * int(self._trials(sapling).borders[-1])
 
     def extended(self, sapling: Sapling, counts: np.ndarray) -> Sapling:
         """Split each growing tip where that leaves the least Gini impurity, if any cut parts it."""
-        (first_tree, forest, tips), tried = sapling, self._tried(sapling)
-        left = counts.reshape(_BINS, 2, *tried.shape).cumsum(axis=0)
-        sides = np.stack([left, left[-1] - left]) / self.class_rows[:, None, None]
-        genuine, fraud = sides[:, :, 0], sides[:, :, 1]
-        with np.errstate(invalid="ignore"):
-            fraud_shares = fraud / (genuine + fraud)
-        impurity = (genuine * fraud_shares).sum(axis=0)
-        impurity[np.isnan(impurity)] = np.inf
-        least = impurity.min(axis=0)
-        split = np.flatnonzero(np.isfinite(least.min(axis=1)))
-        choice = least[split].argmin(axis=1)
-        edge = impurity[:, split, choice].argmin(axis=0)
-        children = fraud_shares[:, edge, split, choice].T.ravel()
-
-        tip = np.flatnonzero(sapling.growing)[split]
+        return self._extended(sapling, self._trials(sapling), counts)
+
+    def _extended(self, sapling: Sapling, trials: _Trials, counts: np.ndarray) -> Sapling:
+        first_tree, forest, tips = sapling
+        trial, edge, children = self._best_splits(trials, counts.reshape(2, -1))
+        tip = np.flatnonzero(sapling.growing)[trial // trials.features.shape[1]]
         node = len(forest.feature) - len(tips) + tip
         feature = np.append(forest.feature, np.full(len(children), LEAF, forest.feature.dtype))
         value = np.append(forest.value, children.astype(forest.value.dtype))
-        feature[node] = tried[split, choice]
+        feature[node] = trials.features.take(trial)
         value[node] = self.cuts[feature[node], edge]
 
         # The lower half of a tip's name is a 1, followed by one bit for each turn on its path.
@@ -137,33 +136,45 @@ class Grower(NamedTuple):
         grown = Forest(forest.trees, feature, value)
         return Sapling(first_tree, grown, np.where(may_split, names, _FINISHED))
 
-    @property
-    def _varies(self) -> np.ndarray:
-        return np.isfinite(self.cuts[:, 0])
-
-    @property
-    def _tries(self) -> int:
-        return max(1, math.ceil(math.sqrt(self._varies.sum())))
-
-    def _tried(self, sapling: Sapling) -> np.ndarray:
+    def _best_splits(self, trials: _Trials, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For the tips that can split: the trial, its cut, and both children's share of label 1.
+
+        Only a cut between two filled bins is weighed; any other repeats one or parts nothing.
+        Among equally good cuts the first wins.
+        """
+        cell = np.flatnonzero(counts[0] + counts[1] > 0)
+        trial = np.repeat(np.arange(len(trials.bins)), trials.bins).take(cell)
+        running = np.zeros((2, len(cell) + 1))
+        counts.take(cell, axis=1).cumsum(axis=1, out=running[:, 1:])
+        filled = np.bincount(trial + 1, minlength=len(trials.borders))
+        at_borders = running.take(filled.cumsum(), axis=1)
+
+        inner = np.flatnonzero(trial[:-1] == trial[1:])
+        trial, up_to = trial.take(inner), running.take(inner + 1, axis=1)
+        left = (up_to - at_borders.take(trial, axis=1)) / self.class_rows[:, None]
+        right = (at_borders.take(trial + 1, axis=1) - up_to) / self.class_rows[:, None]
+        shares = [fraud / (genuine + fraud) for genuine, fraud in (left, right)]
+        impurity = left[0] * shares[0] + right[0] * shares[1]
+
+        best = _first_least(impurity, trial // trials.features.shape[1], len(trials.features))
+        children = np.array([share[best] for share in shares]).T.ravel()
+        return trial[best], cell[inner[best]] - trials.borders[trial[best]], children
+
+    def _trials(self, sapling: Sapling) -> _Trials:
+        varies = np.isfinite(self.cuts[:, 0])
+        tries = max(1, math.ceil(math.sqrt(np.count_nonzero(varies))))
         lots = _uniform(self.seed, sapling.tips[sapling.growing, None], np.arange(len(self.cuts)))
-        return np.argsort(lots - self._varies)[:, : self._tries]
+        features = np.argsort(lots - varies)[:, :tries]
+        bins = ((self.cuts < np.inf).sum(axis=1) + 1).take(features).ravel()
+        return _Trials(features, bins, np.concatenate([[0], bins.cumsum()]))
 
     def _bootstrap(self, sapling: Sapling, examples: Examples) -> _Draws:
         numbers = sapling.first_tree + np.arange(sapling.forest.trees)
         lots = _uniform(self.seed, numbers[:, None], examples.keys)
-        times = np.searchsorted(_POISSON_STEPS, lots)
-        node, row = np.nonzero(times)
-        return _Draws(node, row, times[node, row])
-
-    def _counts(self, sapling: Sapling, examples: Examples, draws: _Draws) -> np.ndarray:
-        """The draws by bin, label, growing tip and tried feature."""
-        tried = self._tried(sapling)
-        tips, tries = tried.shape
-        slot = (np.cumsum(sapling.growing) - 1)[draws.node - len(sapling.forest.feature)]
-        bins, labels = examples.bins[draws.row[:, None], tried[slot]], examples.labels[draws.row]
-        cell = ((2 * bins + labels[:, None]) * tips + slot[:, None]) * tries + np.arange(tries)
-        return np.bincount(cell.ravel(), np.repeat(draws.times, tries), self.cells(sapling))
+        drawn = np.flatnonzero(lots > _POISSON_STEPS[0])
+        times = (lots.take(drawn) > _POISSON_STEPS[:, None]).sum(axis=0, dtype=np.uint8)
+        node = drawn // len(examples.keys)
+        return _Draws(node, drawn - node * len(examples.keys), times.astype(float))
 
 
 def grow_decision_trees(
@@ -173,8 +184,7 @@ def grow_decision_trees(
 
     The more rows there are, the fewer trees grow at once, which bounds the memory.
     """
-    cuts = np.array([padded_cuts(_midpoints(column)) for column in points.T])
-    grower = Grower(cuts, np.bincount(labels), max_depth, seed)
+    grower = Grower(_cuts(points), np.bincount(labels), max_depth, seed)
     examples, at_once = grower.examples(points, labels, keys), _DRAWS_AT_ONCE // len(labels)
     return Forest.merged([grower.grow(part, examples) for part in plant(trees, max(1, at_once))])
 
@@ -191,13 +201,39 @@ def padded_cuts(midpoints: np.ndarray | list[float]) -> np.ndarray:
     return cuts
 
 
-def _midpoints(column: np.ndarray) -> np.ndarray:
-    """The midpoints between neighbouring distinct values, evenly thinned out."""
-    values = np.unique(column)
-    midpoints = (values[1:] + values[:-1]) / 2
-    if len(midpoints) <= MAX_CUTS:
-        return midpoints
-    return midpoints[np.arange(MAX_CUTS) * (len(midpoints) - 1) // (MAX_CUTS - 1)]
+def _cuts(points: np.ndarray) -> np.ndarray:
+    """Each feature's `padded_cuts`: the midpoints between distinct values, evenly thinned out."""
+    values = np.sort(points.T, axis=1)
+    steps = values[:, 1:] != values[:, :-1]
+    midpoints = (values[:, 1:][steps] + values[:, :-1][steps]) / 2
+    found, place = steps.sum(axis=1, keepdims=True), np.arange(MAX_CUTS)
+    chosen = np.where(found > MAX_CUTS, place * (found - 1) // (MAX_CUTS - 1), place)
+    cuts, used = np.full(chosen.shape, np.inf), place < found
+    cuts[used] = midpoints[(found.cumsum(axis=0) - found + chosen)[used]].astype(np.float32)
+    return cuts
+
+
+def _counts(sapling: Sapling, trials: _Trials, examples: Examples, draws: _Draws) -> np.ndarray:
+    """The draws by label, trial and bin."""
+    cells, starts = trials.borders[-1], trials.borders[:-1].reshape(trials.features.shape)
+    first_tip = len(sapling.forest.feature) - len(sapling.tips)
+    slot = (sapling.growing.cumsum() - 1).take(draws.node - first_tip)
+    row_start = draws.row * examples.bins.shape[1]
+    label_start = (examples.labels * cells).take(draws.row)
+    counts = np.zeros(2 * cells)
+    for feature, start in zip(trials.features.T, starts.T, strict=True):
+        bins = examples.bins.take(row_start + feature.take(slot))
+        np.add.at(counts, label_start + start.take(slot) + bins, draws.times)
+    return counts
+
+
+def _first_least(values: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
+    """For each group that has values, the position of the first of its least ones."""
+    least, first = np.full(groups, np.inf), np.full(groups, len(values))
+    np.minimum.at(least, group, values)
+    tied = np.flatnonzero(values == least.take(group))
+    np.minimum.at(first, group.take(tied), tied)
+    return first[first < len(values)]
 
 
 def _at_growing_tips(sapling: Sapling, examples: Examples, draws: _Draws) -> _Draws:
@@ -207,11 +243,11 @@ def _at_growing_tips(sapling: Sapling, examples: Examples, draws: _Draws) -> _Dr
     left, alive = forest.trees + first_child(splits), splits.copy()
     alive[len(alive) - len(sapling.tips) :] = sapling.growing
     while True:
-        node, row, times = draws = draws.where(alive[draws.node])
+        node, row, times = draws = draws.where(alive.take(draws.node))
         if not splits[node[:1]].any():
             return draws
-        goes_right = examples.points[row, forest.feature[node]] > forest.value[node]
-        draws = _Draws(left[node] + goes_right, row, times)
+        values = examples.points.take(row * examples.points.shape[1] + forest.feature.take(node))
+        draws = _Draws(left.take(node) + (values > forest.value.take(node)), row, times)
 
 
 def _uniform(seed: int, *parts: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """What the personal models share: fitting an account in one task, or dealing it into pieces."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.core.frames import arrow_schema, cogrouped, grouped
+from tillwatch.operators.core.frames import arrow_schema, cogrouped, map_groups
 from tillwatch.operators.core.joins import join_measured
 from tillwatch.operators.core.quantiles import group_medians
 from tillwatch.session import checkpointed
@@ -18,18 +18,19 @@ IDENTITY = ["trans_num", "account_id", "is_fraud"]
 PIECE = ["account_id", "piece"]
 TASK_ROWS = PersonalSettings().task_rows
 
+_ROWS_PER_RESULT = 5_000
+
 
 class Account(NamedTuple):
     """One account inside a task: its rows, their features, and the medians that filled the gaps."""
 
-    rows: pa.Table
+    rows: pa.RecordBatch
     points: np.ndarray
     medians: dict[str, float]
 
     @classmethod
-    def of(cls, rows: pa.Table, features: Sequence[str]) -> "Account":
-        """Put the rows in a fixed order. A feature without any value becomes a constant 0."""
-        rows = rows.sort_by("trans_num")
+    def of(cls, rows: pa.RecordBatch, features: Sequence[str]) -> "Account":
+        """A feature without any value becomes a constant 0."""
         points = as_points(rows, features)
         known = np.count_nonzero(~np.isnan(points), axis=0)
         ordered, column = np.sort(points, axis=0), np.arange(len(features))
@@ -39,9 +40,16 @@ class Account(NamedTuple):
         return cls(rows, gapless, dict(zip(features, medians.tolist(), strict=True)))
 
 
-def as_points(rows: pa.Table, features: Sequence[str]) -> np.ndarray:
+def as_points(rows: pa.Table | pa.RecordBatch, features: Sequence[str]) -> np.ndarray:
     """The features as an array of doubles, with NaN in the gaps."""
-    return np.column_stack([rows[name].to_numpy() for name in features]).astype(float)
+    if isinstance(rows, pa.RecordBatch) and len(rows):
+        return rows.select(features).to_tensor(null_to_nan=True).to_numpy().astype(float)
+    return np.column_stack([as_array(rows, name) for name in features]).astype(float)
+
+
+def as_array(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    """One column as an array. Gaps are NaN among numbers, and None among texts."""
+    return rows.column(name).to_numpy(zero_copy_only=False)
 
 
 def split_by_size(rows: DataFrame, task_rows: int) -> tuple[DataFrame, DataFrame | None]:
@@ -122,16 +130,42 @@ def fit_in_tasks(
     *described, scores_field = arrow_schema(fields)
     model_schema = pa.schema(described)
 
-    def fit_group(key: tuple, group: pa.Table) -> pa.Table:
+    def fit_account(group: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, dict]:
         account = Account.of(group, features)
         model, scores = fit(account)
-        columns = [account.rows[name].combine_chunks() for name in ("trans_num", "is_fraud")]
-        columns.append(pa.array(scores, mask=np.isnan(scores)))
-        entries = pa.StructArray.from_arrays(columns, type=scores_field.type.value_type)
-        listed = pa.ListArray.from_arrays([0, len(entries)], entries, scores_field.type)
-        record = pa.Table.from_pylist([model | {"account_id": key[0]}], model_schema)
-        return record.append_column(scores_field, listed)
-
-    grouped(rows, ["account_id"]).applyInArrow(fit_group, fields).write.parquet(path)
+        owner = {"account_id": group["account_id"][0].as_py()}
+        return account.rows.select(["trans_num", "is_fraud"]), scores, model | owner
+
+    def fit_accounts(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for done in _gathered(map(fit_account, groups)):
+            parts, scores, models = zip(*done, strict=True)
+            columns = _with_scores(parts, scores).columns
+            entries = pa.StructArray.from_arrays(columns, type=scores_field.type.value_type)
+            borders = np.cumsum([0, *map(len, parts)])
+            listed = pa.ListArray.from_arrays(borders, entries, scores_field.type)
+            records = pa.RecordBatch.from_pylist(list(models), model_schema)
+            yield records.append_column(scores_field, listed)
+
+    order = [F.asc_nulls_last("trans_num")]
+    map_groups(rows, ["account_id"], fit_accounts, fields, order).write.parquet(path)
     saved = rows.sparkSession.read.schema(fields).parquet(path)
     return saved.select(*model_schema.names, F.inline("scores"))
+
+
+def _gathered(results: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Results, each of which begins with its rows, in lists that are worth sending together."""
+    held, rows = [], 0
+    for result in results:
+        held.append(result)
+        rows += len(result[0])
+        if rows >= _ROWS_PER_RESULT:
+            yield held
+            held, rows = [], 0
+    if held:
+        yield held
+
+
+def _with_scores(parts: Sequence[pa.RecordBatch], scores: Sequence[np.ndarray]) -> pa.RecordBatch:
+    """The parts as one batch with their `score`, which is null for NaN."""
+    score = np.concatenate(scores)
+    return pa.concat_batches(parts).append_column("score", pa.array(score, mask=np.isnan(score)))

@@ -1,9 +1,11 @@
 """Small helpers for checking, reshaping and fetching DataFrames."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import groupby, pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -95,6 +97,34 @@ def cogrouped(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasC
     return first.cogroup(second)
 
 
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+    order: Sequence[Column] = (),
+) -> DataFrame:
+    """Give `work` each task's groups in turn, each sorted by `order`. Keys must not be null.
+
+    `applyInArrow` passes each group to Python on its own, which costs a small one more than its
+    work. Here the rows travel in full batches, and are cut into groups on arrival.
+    """
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            changes = reduce(pc.or_, (pc.not_equal(batch[k][1:], batch[k][:-1]) for k in keys))
+            borders = [0, *(pc.indices_nonzero(changes).to_numpy() + 1).tolist(), len(batch)]
+            yield from (batch.slice(start, end - start) for start, end in pairwise(borders))
+
+    def regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby(runs(batches), lambda run: [run[key][0].as_py() for key in keys])
+        listed = (list(parts) for _, parts in groups)
+        return work(parts[0] if len(parts) == 1 else pa.concat_batches(parts) for parts in listed)
+
+    dealt = rows.repartition(task_count(rows.sparkSession), *keys)
+    return dealt.sortWithinPartitions(*keys, *order).mapInArrow(regrouped, schema)
+
+
 def spread(scanned: DataFrame) -> DataFrame:
     """Share a small input among all cores before costly work; leave a large one as it is.
 
