@@ -4,6 +4,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_same_rows
+from tests.making import purchase, purchases
+from tillwatch.models.account_anomaly import (
+    fit_account_anomaly_models,
+    load_account_anomaly_models,
+    score_by_account_models,
+)
 from tillwatch.models.decision_trees import Grower, Sapling, padded_cuts
 from tillwatch.operators.core.frames import map_groups
 
@@ -26,3 +33,14 @@ def test_a_feature_is_counted_in_just_the_bins_that_it_has():
     grower = Grower(np.array([padded_cuts([0.5]), padded_cuts([0.5, 1.5])]), np.array([2, 1]), 3, 1)
     tally = grower.tally(Sapling.planted(0, 10), grower.examples(points, labels, np.arange(3)))
     assert len(tally) == 10 * 2 * (2 + 3)
+
+
+def test_saved_models_travel_in_the_batches_of_their_rows(spark, folder, configure, capsys):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    rows = [purchase(str(n), account_id=f"a{n % 30}", amt=float(n**2)) for n in range(200)]
+    fitted = fit_account_anomaly_models(purchases(spark, rows), folder)
+    saved = load_account_anomaly_models(spark, folder)
+    rescored = score_by_account_models(purchases(spark, rows), saved, task_rows=2)
+    rescored.explain()
+    assert "FlatMapCoGroups" not in capsys.readouterr().out
+    assert_same_rows(rescored, fitted, tolerance=0)

@@ -105,7 +105,7 @@ def _judged(raw: DataFrame) -> DataFrame:
     return scored.drop("score_offset")
 
 
-def _score_piece(record: dict, piece: pa.Table) -> np.ndarray:
+def _score_piece(record: dict, piece: pa.RecordBatch) -> np.ndarray:
     points = as_points(piece, record["features"])
     gapless = np.where(np.isnan(points), record["medians"], points)
     return AnomalyModel.from_record(record).raw_scores(gapless)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.core.frames import arrow_schema, cogrouped, map_groups
+from tillwatch.operators.core.frames import arrow_schema, map_groups, union_all
 from tillwatch.operators.core.joins import join_measured
 from tillwatch.operators.core.quantiles import group_medians
 from tillwatch.session import checkpointed
@@ -18,6 +18,7 @@ IDENTITY = ["trans_num", "account_id", "is_fraud"]
 PIECE = ["account_id", "piece"]
 TASK_ROWS = PersonalSettings().task_rows
 
+_MODEL = "_model"
 _ROWS_PER_RESULT = 5_000
 
 
@@ -91,20 +92,27 @@ def account_medians(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def score_in_pieces(
     dealt: DataFrame,
     models: DataFrame,
-    score: Callable[[dict, pa.Table], np.ndarray],
+    score: Callable[[dict, pa.RecordBatch], np.ndarray],
     keep: Sequence[str],
 ) -> DataFrame:
     """Give each piece a copy of its account's model. The `score` is null without one, or if NaN."""
 
-    def score_piece(piece: pa.Table, saved: pa.Table) -> pa.Table:
-        scores = np.full(len(piece), np.nan)
-        if len(piece) and len(saved):
-            scores = score(saved.to_pylist()[0], piece)
-        return piece.select(keep).append_column("score", pa.array(scores, mask=np.isnan(scores)))
-
-    copies = models.join(dealt.select("account_id", "pieces").distinct(), "account_id")
-    schema = dealt.select(*keep).schema.add("score", "double")
-    return cogrouped(dealt, to_each_piece(copies), PIECE).applyInArrow(score_piece, schema)
+    def score_piece(piece: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+        saved = piece[_MODEL].flatten().to_pylist()
+        rows = piece.slice(len(saved))
+        return rows.select(keep), score(saved[0], rows) if saved else np.full(len(rows), np.nan)
+
+    def score_pieces(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for done in _gathered(map(score_piece, pieces)):
+            yield _with_scores(*zip(*done, strict=True))
+
+    sizes = checkpointed(dealt.select("account_id", "pieces").distinct())
+    copies = to_each_piece(join_measured(models, sizes, ["account_id"]))
+    carriers = copies.select(*PIECE, F.array(F.struct(*models.columns)).alias(_MODEL))
+    # The model leads its piece. The other rows have an empty list: null structs are slow to send.
+    plain = dealt.withColumn(_MODEL, F.array().cast(carriers.schema[_MODEL].dataType))
+    schema, order = dealt.select(*keep).schema.add("score", "double"), [F.size(_MODEL).desc()]
+    return map_groups(union_all([plain, carriers]), PIECE, score_pieces, schema, order)
 
 
 def load_models(spark: SparkSession, path: str, model_fields: str) -> DataFrame:
