@@ -4,10 +4,13 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.making import DELIVERY_COLUMNS, at, by_key, holder, holders, purchase, purchases, table
-from tillwatch.operators.core import joins
+from tillwatch.operators.core import joins, ordering
+from tillwatch.operators.core.frames import task_count
 from tillwatch.operators.rules import check_rules
+from tillwatch.plans.detection import run_rule_check
 from tillwatch.plans.flag_store import FlagStore
 from tillwatch.sources.stored_tables import KeyedTable
 
@@ -35,6 +38,28 @@ def burst() -> list[dict]:
     return [purchase(f"{n:03}", trans_date_trans_time=at(seconds=n)) for n in range(150)]
 
 
+def test_an_account_that_pays_every_second_is_counted_in_place(
+    spark, accounts, burst, wide_shuffles, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 12 * len(burst))
+    checked = check_rules(purchases(spark, burst), F.broadcast(accounts))
+    assert wide_shuffles(checked) == 0
+    flags = by_key(checked, "rule_flags")
+    counts = [re.findall(r"(\d+) trans in 24h", flags[row["trans_num"]]) for row in burst]
+    assert counts == [[]] * 5 + [[str(n)] for n in range(6, 151)]
+
+
+def test_a_long_file_is_sorted_in_more_ranges(spark, accounts, folder, monkeypatch):
+    monkeypatch.setattr(ordering, "_ROWS_PER_RANGE", 5)
+    ranges = 2 * task_count(spark)
+    rows = [purchase(str(n), trans_date_trans_time=at(hours=n)) for n in range(5 * ranges)]
+    output = run_rule_check(purchases(spark, rows[::-1]), accounts, folder)
+    lines = spark.read.csv(output.csv_path, header=True).select(F.input_file_name(), "trans_num")
+    files, numbers = zip(*sorted(lines.collect(), key=lambda line: line[0]), strict=True)
+    assert len(set(files)) == ranges
+    assert list(numbers) == [row["trans_num"] for row in rows]
+
+
 def test_a_history_without_copies_reaches_the_store_unshuffled(
     spark, accounts, burst, folder, wide_shuffles, monkeypatch
 ):
