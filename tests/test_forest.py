@@ -33,6 +33,21 @@ def test_prediction_equals_walking_each_tree_also_after_merging_and_saving(rando
     np.testing.assert_allclose(restored.predict(points), expected, rtol=1e-12)
 
 
+def test_many_points_are_not_walked_yet_score_exactly_as_in_small_batches(random, monkeypatch):
+    parts = [grow_isolation_trees(random.normal(size=(9, n, 3)), random) for n in (1, 2, 256)]
+    noise = random.normal(size=(3000, 3)), random.integers(2, size=3000)
+    bushy = grow_decision_trees(*noise, np.arange(3000), 1, 20, seed=1)
+    assert np.count_nonzero(bushy.feature == LEAF) > 256
+    forest = Forest.merged([*parts, bushy])
+    on_cuts = random.choice(forest.value[forest.feature != LEAF], (5000, 3)).astype(float)
+    odd = [[np.nan, np.inf, -np.inf]]
+    points = np.vstack([random.normal(size=(10_000, 3)), on_cuts, np.nextafter(on_cuts, 9), odd])
+    expected = np.concatenate([forest.predict(part) for part in np.array_split(points, 100)])
+
+    monkeypatch.setattr(Forest, "depths", lambda _: pytest.fail("walked level by level"))
+    np.testing.assert_array_equal(forest.predict(points), expected)
+
+
 def test_outliers_are_isolated_sooner(random):
     forest = grow_isolation_trees(random.normal(size=(100, 256, 2)), random)
     centre, edge, outlier = forest.predict(np.array([[0.0, 0.0], [2.0, 0.0], [6.0, 6.0]]))
